@@ -1,0 +1,62 @@
+"""Documents as sparse vectors of bounded width, whatever the size of the vocabulary.
+
+MLlib keeps a number per feature in the memory of every executor, so the width needs a bound. Up
+to that bound each term has a *slot* of its own. Beyond it the rarest terms share slots, so no
+term and no token is left out. The vocabulary itself remains a distributed table.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tablelab.frames import aggregate, derive, project
+from tablelab.functions.arrays import item_counts, sparse_vector
+from tablelab.functions.sql import quoted
+from tablelab.operators.terms import MIN_DOCUMENTS, look_up_terms, vocabulary
+from tablelab.workspace import materialize
+
+MAX_SLOTS = 2**18
+DOCUMENT = "_document"
+
+
+def store_documents(documents: DataFrame) -> DataFrame:
+    """Tokenize once for all later passes, and tell equal documents apart by a number."""
+    return materialize(derive(documents, **{DOCUMENT: "monotonically_increasing_id()"}))
+
+
+@dataclass(frozen=True)
+class TermSpace:
+    """``terms`` has ``(term, n_documents, n_tokens, slot)`` for each of the ``n_terms`` terms."""
+
+    terms: DataFrame
+    n_terms: int
+    width: int
+
+    @classmethod
+    def of(
+        cls, documents: DataFrame, min_documents: int = MIN_DOCUMENTS, max_slots: int = MAX_SLOTS
+    ) -> TermSpace:
+        terms = vocabulary(documents, min_documents)
+        n_terms = terms.count()
+        shared = max(max_slots // 4, 1)
+        own = max_slots - shared
+        slot = f"int(if(term_index < {own}, term_index, {own} + (term_index - {own}) % {shared}))"
+        return cls(derive(terms, slot=slot).drop("term_index"), n_terms, min(n_terms, max_slots))
+
+    def slots(self, stored: DataFrame) -> DataFrame:
+        """The rows of ``store_documents`` with the array ``slots`` in place of ``tokens``.
+
+        It has one entry per occurrence of a term, in rising order.
+        """
+        keys = [column for column in stored.columns if column != "tokens"]
+        tokens = stored.selectExpr(*map(quoted, keys), "explode_outer(tokens) AS term")
+        placed = look_up_terms(tokens, self.terms.drop("n_documents"))
+        return aggregate(placed, keys, slots="sort_array(collect_list(slot))")
+
+    def vectorize(self, slotted: DataFrame, values: str = "counts") -> DataFrame:
+        """Add ``features``. ``values`` is SQL for its entries, given the array of their ``counts``."""
+        counted = derive(slotted.withColumn("_runs", item_counts("slots")), counts="_runs.n")
+        features = sparse_vector(self.width, "_runs.item", values)
+        return project(counted.withColumn("features", features), [*slotted.columns, "features"])

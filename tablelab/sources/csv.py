@@ -86,7 +86,7 @@ def infer_column_types(spark: SparkSession, path: str, width: int | None = None)
         [],
         ordinal="position + 1",
         column_name=f"array({strings(names)})[position]",
-        data_type=f"coalesce(array({strings(_TYPES_BY_WIDTH)})[width], 'string')",
+        data_type=f"coalesce(get(array({strings(_TYPES_BY_WIDTH)}), width), 'string')",
     )
 
 
@@ -114,7 +114,7 @@ def _header(spark: SparkSession, path: str) -> list[str]:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return []
-    return [name.removeprefix("﻿").removesuffix("\r") for name in names]
+    return [name.removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r") for name in names]
 
 
 def _type_width(field: str) -> str:

@@ -37,7 +37,18 @@ def double(value: float | None) -> str:
     """A double constant that keeps every bit of ``value``; NULL for None."""
     if value is None:
         return "double(NULL)"
-    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
+def doubles(values: Iterable[float | None]) -> str:
+    """An array of double constants."""
+    return f"array({', '.join(map(double, values))})"
+
+
+def stacked(values: Iterable[tuple[str, str]], key: str, value: str) -> str:
+    """A generator of one row ``(key, value)`` per pair of a label and an expression."""
+    rows = [f"{string(label)}, {expression}" for label, expression in values]
+    return f"stack({len(rows)}, {', '.join(rows)}) AS ({listed([key, value])})"
 
 
 def is_finite(expression: str) -> str:

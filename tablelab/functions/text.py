@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_letters
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from tablelab.functions.sql import listed, quoted, string
 
 # The characters that words are made of: ASCII letters, the apostrophe and the vertical bar.
-WORD_CHARACTERS = "A-Za-z'|"
+# Java matches a class that lists its members several times faster than one made of ranges.
+WORD_CHARACTERS = ascii_letters + "'|"
 
 # A tag, or else a "<" that nothing closes together with the rest of the text, which is put
 # back. Taking that rest at once spares every further "<" its own search to the end.
@@ -35,7 +37,7 @@ def blank_out(column: str, placeholder: str) -> Column:
 def clean_text(column: str) -> Column:
     """The text with a space for each tag, ``&nbsp;`` and code point that words are not made of."""
     other = string(f"[^{WORD_CHARACTERS} ]")
-    return F.expr(f"array_join(split({_without_markup(column)}, {other}), ' ')")
+    return F.expr(f"regexp_replace({_without_markup(column)}, {other}, ' ')")
 
 
 def words(column: str, min_length: int) -> Column:

@@ -11,7 +11,7 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import combinations_with_replacement
+from itertools import chain, combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from tablelab.functions.numbers import all_finite
-from tablelab.functions.sql import quoted
+from tablelab.functions.sql import listed, quoted
 from tablelab.models.design import Category, Design, Number
 from tablelab.models.scaling import Scaler
 from tablelab.operators.moments import GroupedMoments, Moments, collect_moments
@@ -31,11 +31,11 @@ MAX_FEATURES = 4096
 class _Cell(NamedTuple):
     """The rows of a fold with two given levels. Categories go by position; the two may be one."""
 
-    fold: int | None
-    category: int
-    level: str
-    other_category: int
-    other_level: str
+    fold: int | None = None
+    category: int = 0
+    level: str = ""
+    other_category: int = 0
+    other_level: str = ""
 
 
 @dataclass(frozen=True)
@@ -63,28 +63,30 @@ class Census:
         schema = df.schema
         numbers = tuple(c for c in columns if isinstance(schema[c].dataType, NumericType))
         categories = tuple(c for c in columns if c not in numbers)
-        sides = [(place, f"string({quoted(c)})") for place, c in enumerate(categories)] or [(0, "''")]
-        pairs = combinations_with_replacement(sides, 2) if crossed else zip(sides, sides)
-        cells = [f"{i}, {a}, {j}, {b}" for (i, a), (j, b) in pairs]
-        keys = [f"_{field}" for field in _Cell._fields]
-        complete = df.where(all_finite(numbers)).dropna(subset=[quoted(c) for c in categories])
-        keyed = complete.selectExpr(
-            "*",
-            f"int({quoted(fold) if fold else 'NULL'}) AS _fold",
-            f"stack({len(cells)}, {', '.join(cells)}) AS ({', '.join(keys[1:])})",
-        )
-        found = collect_moments(keyed, numbers, keys, weight)
-        groups = {_Cell(*key): sums for key, sums in found.groups.items()}
+        rows = df.where(all_finite(numbers))
+        keys = {"fold": fold} if fold else {}
+        if categories:
+            sides = [f"{place}, string({quoted(c)})" for place, c in enumerate(categories)]
+            pairs = list(combinations_with_replacement(sides, 2) if crossed else zip(sides, sides))
+            added = {field: f"_{field}" for field in _Cell._fields[1:]}
+            cells = f"stack({len(pairs)}, {', '.join(chain(*pairs))}) AS ({listed(added.values())})"
+            rows = rows.dropna(subset=list(map(quoted, categories))).selectExpr("*", cells)
+            keys |= added
+        found = collect_moments(rows, numbers, list(keys.values()), weight)
+        groups = {_Cell(**dict(zip(keys, key))): sums for key, sums in found.groups.items()}
         return cls(numbers, categories, replace(found, groups=groups))
 
     @property
     def count(self) -> int:
         return self._overall().count
 
+    def only(self, fold: int) -> Census:
+        """The census of the rows in a fold."""
+        return replace(self, cells=self.cells.where(lambda cell: cell.fold == fold))
+
     def without(self, fold: int) -> Census:
-        """The census of the rows outside a fold."""
-        groups = {cell: sums for cell, sums in self.cells.groups.items() if cell.fold != fold}
-        return replace(self, cells=replace(self.cells, groups=groups))
+        """The census of the rows in all other folds."""
+        return replace(self, cells=self.cells.where(lambda cell: cell.fold not in (fold, None)))
 
     def scaler(self, column: str) -> Scaler:
         overall, place = self._overall(), self.numbers.index(column)
@@ -116,17 +118,19 @@ class Census:
             raise ValueError(f"{list(predictors)} encode to more than {MAX_FEATURES} features.")
         return design
 
-    def moments(self, columns: Sequence[str]) -> Moments:
-        """The moments of the features of ``design(columns)``. The census must be ``crossed``."""
+    def moments(self, design: Design, label: str) -> Moments:
+        """The moments of a design's unscaled features and the label. Needs a ``crossed`` census."""
         indicators: dict[tuple[int, str], int] = {}
         places, sources = [0], [0]
-        for column in columns:
-            if column in self.numbers:
-                places.append(len(places) + len(indicators))
-                sources.append(1 + self.numbers.index(column))
+        for term in (*design.terms, Number(label, label)):
+            start = len(places) + len(indicators)
+            if isinstance(term, Number):
+                places.append(start)
+                sources.append(1 + self.numbers.index(term.column))
             else:
-                for level in self.levels(column)[:-1]:
-                    indicators[self.categories.index(column), level] = len(places) + len(indicators)
+                category = self.categories.index(term.column)
+                for place, level in enumerate(term.levels[:-1], start):
+                    indicators[category, level] = place
 
         size = len(places) + len(indicators)
         origin, sums = np.zeros(size), np.zeros((size, size))
@@ -143,4 +147,4 @@ class Census:
         return Moments(origin[1:], sums)
 
     def _overall(self) -> Moments:
-        return self.cells.merged(lambda cell: cell.category == cell.other_category == 0)
+        return self.cells.where(lambda cell: cell.category == cell.other_category == 0).merged()

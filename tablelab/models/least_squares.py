@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+from statistics import fmean
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.frames import aggregate, derive, project
+from tablelab.frames import aggregate, derive, local_table, project
 from tablelab.functions.numbers import all_finite
-from tablelab.functions.sql import double, over, quoted, string
+from tablelab.functions.sql import double, quoted, stacked
 from tablelab.models.census import Census
-from tablelab.models.folds import with_every_fold
+from tablelab.models.design import Category
 from tablelab.models.formula import Formula
-from tablelab.models.linear import LinearModel, out_of_fold_prediction
+from tablelab.models.linear import LinearModel
 from tablelab.operators.quantiles import exact_quantiles
 
 # Directions in which the standardized features have less variance than this count as collinear.
 _COLLINEAR = 1e-11
+# An unexplained share of the label's variance below this is floating-point noise.
+_EXACT_FIT = 1e-12
 _NEGLIGIBLE = 1e-9
 
 _RESIDUAL_QUANTILES = {
@@ -33,7 +40,7 @@ _RESIDUAL_QUANTILES = {
 def fit_least_squares(df: DataFrame, formula: str) -> LinearModel:
     """Fit ``formula`` on the rows that have a usable value in each of its columns."""
     parsed = Formula.parse(formula, df.columns)
-    return _solve(Census.take(df, parsed.columns, crossed=True), parsed)[0]
+    return _solve(Census.take(df, parsed.columns, crossed=True), parsed)
 
 
 def regression_summary(df: DataFrame, formula: str) -> DataFrame:
@@ -43,15 +50,17 @@ def regression_summary(df: DataFrame, formula: str) -> DataFrame:
     of the residuals.
     """
     parsed = Formula.parse(formula, df.columns)
-    model, unexplained, total = _solve(Census.take(df, parsed.columns, crossed=True), parsed)
+    census = Census.take(df, parsed.columns, crossed=True)
+    model = _solve(census, parsed)
+    error = _error(model, census, parsed.label)
     residuals = df.select((F.col(quoted(parsed.label)) - model.prediction()).alias("residual"))
     spread = exact_quantiles(residuals, "residual", list(_RESIDUAL_QUANTILES.values()))
-    terms = ", ".join(f"{string(t)}, {double(e)}" for t, e in zip(model.terms, model.estimates))
+    terms = stacked(zip(model.terms, map(double, model.estimates)), "term", "estimate")
     return project(
-        spread.where("n > 0").selectExpr("*", f"stack({len(model.terms)}, {terms}) AS (term, estimate)"),
+        spread.where("n > 0").selectExpr("*", terms),
         ["term", "estimate", "n"],
-        r2=double(1 - unexplained / total if total else None),
-        rmse=f"sqrt({double(unexplained)} / n)",
+        r2=double(error.r2),
+        rmse=double(error.rmse),
         **{name: f"quantiles[{place}]" for place, name in enumerate(_RESIDUAL_QUANTILES)},
     )
 
@@ -61,30 +70,28 @@ def cross_validate_least_squares(
 ) -> DataFrame:
     """``(variant, fold, n_heldout, rmse, mean_rmse)`` for each named formula and fold.
 
-    All variants use the rows that are complete for all of them. However many variants and
-    folds there are, one scan fits every model and a second scores every held-out row. Rows with
-    a level that their model never saw are not scored.
+    All variants use the rows that are complete for all of them. Both the fits and their held-out
+    errors follow from sums per fold, so one scan serves any number of variants and folds. Rows
+    with a level that no other fold has cannot be scored, and leaving them out takes one more.
     """
     parsed = {variant: Formula.parse(text, df.columns) for variant, text in formulas.items()}
     columns = list(dict.fromkeys(c for formula in parsed.values() for c in formula.columns))
     census = Census.take(df, columns, fold, crossed=True)
-    errors = {}
-    for place, formula in enumerate(parsed.values()):
-        models = [_solve(census.without(k), formula)[0] for k in range(1, folds + 1)]
-        errors[f"_error{place}"] = F.col(quoted(formula.label)) - out_of_fold_prediction(models, fold)
-    complete = df.where(all_finite(census.numbers)).dropna(subset=list(map(quoted, census.categories)))
-    scored = project(complete.withColumns(errors), [fold, *errors])
-    variants = ", ".join(
-        f"struct({string(variant)} AS variant, count({error}) AS n_heldout,"
-        f" sqrt(avg({error} * {error})) AS rmse)"
-        for variant, error in zip(parsed, errors)
-    )
-    by_fold = aggregate(with_every_fold(scored, fold, folds), [fold], variants=f"array({variants})")
-    rows = by_fold.coalesce(1).selectExpr(quoted(fold), "inline(variants)")
-    return derive(
-        project(rows, ["variant", fold, "n_heldout", "rmse"]),
-        mean_rmse=f"avg(rmse) {over(['variant'])}",
-    )
+    numbers = range(1, folds + 1)
+    rows = []
+    for variant, formula in parsed.items():
+        models = {k: _solve(census.without(k), formula) for k in numbers}
+        scorable = census
+        width = len(census.design(formula.predictors).names)
+        if any(len(model.design.names) < width for model in models.values()):
+            known = [(F.col(quoted(fold)) == k) & m.design.encodable() for k, m in models.items()]
+            scorable = Census.take(df.where(reduce(or_, known)), columns, fold, crossed=True)
+        errors = {k: _error(models[k], scorable.only(k), formula.label) for k in numbers}
+        defined = [error.rmse for error in errors.values() if error.rmse is not None]
+        mean = fmean(defined) if defined else None
+        rows += [(variant, k, error.n, error.rmse, mean) for k, error in errors.items()]
+    schema = "variant string, fold int, n_heldout bigint, rmse double, mean_rmse double"
+    return local_table(df.sparkSession, rows, schema)
 
 
 def lines_by_group(df: DataFrame, by: Sequence[str], y: str, x: str) -> DataFrame:
@@ -112,13 +119,34 @@ def lines_by_group(df: DataFrame, by: Sequence[str], y: str, x: str) -> DataFram
     return derive(project(sums, [*by, "n"], **tidied), r2="if(r2 > 1, 1D, r2)")
 
 
-def _solve(census: Census, formula: Formula) -> tuple[LinearModel, float, float]:
-    """The model, with its residual and total sums of squares."""
+class _Error(NamedTuple):
+    n: int
+    rmse: float | None
+    r2: float | None
+
+
+def _error(model: LinearModel, census: Census, label: str) -> _Error:
+    """How well a model predicts the rows of a census, all of whose levels it must know."""
+    moments = census.moments(model.design, label)
+    n = moments.count
+    if not n or not model.n_fit:
+        knows_no_level = any(isinstance(term, Category) for term in model.design.terms)
+        return _Error(0 if knows_no_level else n, None, None)
+    intercept, *slopes = model.estimates
+    residual = np.append(np.negative(slopes), 1.0)
+    squares = residual @ moments.scatter @ residual + n * (residual @ moments.means - intercept) ** 2
+    total = moments.scatter[-1, -1]
+    squares = squares if squares > _EXACT_FIT * total else 0.0
+    return _Error(n, math.sqrt(squares / n), 1 - squares / total if total else None)
+
+
+def _solve(census: Census, formula: Formula) -> LinearModel:
+    """The least-squares model; of several equally good ones, that with the smallest slopes."""
     design = census.design(formula.predictors)
-    moments = census.moments(formula.columns)
+    moments = census.moments(design, formula.label)
     n, width = moments.count, len(design.names)
     if not n:
-        return LinearModel.unfitted(design, "identity"), 0.0, 0.0
+        return LinearModel.unfitted(design, "identity")
     scatter, means = moments.scatter, moments.means
     within, with_label, total = scatter[:-1, :-1], scatter[:-1, -1], scatter[-1, -1]
 
@@ -129,11 +157,11 @@ def _solve(census: Census, formula: Formula) -> tuple[LinearModel, float, float]
     inverse = (directions[:, solid] / variances[solid]) @ directions[:, solid].T / units
     slopes = inverse @ with_label
     estimates = np.append(means[-1] - means[:-1] @ slopes, slopes).tolist()
-    unexplained = max(total - with_label @ slopes, 0.0)
 
     unique = bool(solid.all())
     std_errors = [None] * (width + 1)
     if unique and n > width + 1:
+        noise = max(total - with_label @ slopes, 0.0) / (n - width - 1)
         leverage = np.append(1 / n + means[:-1] @ inverse @ means[:-1], inverse.diagonal())
-        std_errors = np.sqrt(leverage * unexplained / (n - width - 1)).tolist()
-    return LinearModel(design, "identity", n, unique, estimates, std_errors), unexplained, total
+        std_errors = np.sqrt(leverage * noise).tolist()
+    return LinearModel(design, "identity", n, unique, estimates, std_errors)

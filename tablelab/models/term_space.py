@@ -1,62 +1,77 @@
 """Documents as sparse vectors of bounded width, whatever the size of the vocabulary.
 
 MLlib keeps a number per feature in the memory of every executor, so the width needs a bound. Up
-to that bound each term has a *slot* of its own. Beyond it the rarest terms share slots, so no
-term and no token is left out. The vocabulary itself remains a distributed table.
+to that bound each term is a *slot* of its own. Beyond it the rarest terms share slots, so no term
+and no token is left out, and the vocabulary stays a distributed table.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablelab.frames import aggregate, derive, project
-from tablelab.functions.arrays import item_counts, sparse_vector
+from tablelab.frames import aggregate, collect_at_most, derive, project
 from tablelab.functions.sql import quoted
-from tablelab.operators.terms import MIN_DOCUMENTS, look_up_terms, vocabulary
+from tablelab.operators.ordering import number_rows
+from tablelab.operators.terms import MIN_DOCUMENTS, frequent_terms, look_up_terms
 from tablelab.workspace import materialize
 
 MAX_SLOTS = 2**18
-DOCUMENT = "_document"
-
-
-def store_documents(documents: DataFrame) -> DataFrame:
-    """Tokenize once for all later passes, and tell equal documents apart by a number."""
-    return materialize(derive(documents, **{DOCUMENT: "monotonically_increasing_id()"}))
+_MAX_SLOT_NAME = 256
 
 
 @dataclass(frozen=True)
 class TermSpace:
-    """``terms`` has ``(term, n_documents, n_tokens, slot)`` for each of the ``n_terms`` terms."""
+    """``terms`` has ``(term, n_tokens, slot)`` for each term.
+
+    ``slots`` has the tokens of each slot, by its name and in the order of the features.
+    """
 
     terms: DataFrame
     n_terms: int
-    width: int
+    slots: dict[str, int]
+    shared: bool
 
     @classmethod
     def of(
         cls, documents: DataFrame, min_documents: int = MIN_DOCUMENTS, max_slots: int = MAX_SLOTS
     ) -> TermSpace:
-        terms = vocabulary(documents, min_documents)
-        n_terms = terms.count()
-        shared = max(max_slots // 4, 1)
-        own = max_slots - shared
-        slot = f"int(if(term_index < {own}, term_index, {own} + (term_index - {own}) % {shared}))"
-        return cls(derive(terms, slot=slot).drop("term_index"), n_terms, min(n_terms, max_slots))
-
-    def slots(self, stored: DataFrame) -> DataFrame:
-        """The rows of ``store_documents`` with the array ``slots`` in place of ``tokens``.
-
-        It has one entry per occurrence of a term, in rising order.
-        """
-        keys = [column for column in stored.columns if column != "tokens"]
-        tokens = stored.selectExpr(*map(quoted, keys), "explode_outer(tokens) AS term")
-        placed = look_up_terms(tokens, self.terms.drop("n_documents"))
-        return aggregate(placed, keys, slots="sort_array(collect_list(slot))")
-
-    def vectorize(self, slotted: DataFrame, values: str = "counts") -> DataFrame:
-        """Add ``features``. ``values`` is SQL for its entries, given the array of their ``counts``."""
-        counted = derive(slotted.withColumn("_runs", item_counts("slots")), counts="_runs.n")
-        features = sparse_vector(self.width, "_runs.item", values)
-        return project(counted.withColumn("features", features), [*slotted.columns, "features"])
+        terms = materialize(frequent_terms(documents, min_documents).drop("n_documents"))
+        nameable = f"length(term) <= {_MAX_SLOT_NAME}"
+        named = terms.selectExpr(f"if({nameable}, term, NULL)", "n_tokens")
+        rows = collect_at_most(named, max_slots)
+        if rows is not None and all(name for name, _ in rows):
+            return cls(derive(terms, slot="term"), len(rows), dict(sorted(rows)), shared=False)
+
+        n_shared = max(max_slots // 4, 1)
+        ranked = number_rows(terms, [F.desc("n_tokens"), "term"], "place")
+        own = f"place <= {max_slots - n_shared} AND {nameable}"
+        terms = derive(ranked, slot=f"if({own}, term, concat('#', place % {n_shared}))").drop("place")
+        rows = aggregate(terms, ["slot"], n_tokens="sum(n_tokens)").collect()
+        return cls(terms, terms.count(), dict(sorted(rows)), shared=True)
+
+    def to_slots(self, documents: DataFrame) -> DataFrame:
+        """The documents with each term among their tokens replaced by the name of its slot."""
+        if not self.shared:
+            return documents
+        numbered = materialize(derive(documents, _document="monotonically_increasing_id()"))
+        keys = [column for column in numbered.columns if column != "tokens"]
+        tokens = numbered.selectExpr(*map(quoted, keys), "explode_outer(tokens) AS term")
+        slotted = aggregate(look_up_terms(tokens, self.terms), keys, tokens="sort_array(collect_list(slot))")
+        return project(slotted, documents.columns)
+
+    def count_slots(self, slotted: DataFrame, binary: bool = False) -> DataFrame:
+        """Add ``features``, which counts the slots that ``to_slots`` named, or only marks them."""
+        # from_vocabulary would hand the names to the JVM one call at a time.
+        jvm = slotted.sparkSession._jvm
+        names = getattr(jvm, "java.util.regex.Pattern").compile(" ").split(" ".join(self.slots))
+        counter = getattr(jvm, "org.apache.spark.ml.feature.CountVectorizerModel")(names)
+        model = CountVectorizerModel(counter).setInputCol("tokens").setOutputCol("features")
+        return model.setBinary(binary).transform(slotted)
+
+    def vectorize(self, documents: DataFrame, binary: bool = False) -> DataFrame:
+        """Replace ``tokens`` with ``features``. Nothing is shuffled unless slots are shared."""
+        return self.count_slots(self.to_slots(documents), binary).drop("tokens")

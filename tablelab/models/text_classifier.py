@@ -5,22 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from tablelab.frames import project
 from tablelab.functions.sql import double, quoted
-from tablelab.models.term_space import DOCUMENT, TermSpace
-from tablelab.workspace import materialize
+from tablelab.models.term_space import TermSpace
 
-# A term counts by being there, and a document is scaled to length 1 however long it is.
-_UNIT_PRESENCE = "array_repeat(pow(size(counts), -0.5D), size(counts))"
 _TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Without terms or with only one class there is no ``model``, and ``base_rate`` is predicted."""
+    """Without terms or with one class only there is no ``model``, and ``base_rate`` is predicted."""
 
     space: TermSpace
     base_rate: float
@@ -28,17 +26,16 @@ class TextClassifier:
 
     @classmethod
     def fit(
-        cls, stored: DataFrame, label: str, penalty: float = 1.0, iterations: int = 15
+        cls, documents: DataFrame, label: str, penalty: float = 1.0, iterations: int = 15
     ) -> TextClassifier:
-        """Fit a 0/1 ``label`` on rows of ``store_documents``, over their own frequent terms.
+        """Fit a 0/1 ``label`` on stored documents, over their own frequent terms.
 
         ``penalty`` is the ridge weight against the summed loss, so it fades as the data grows.
         """
-        space = TermSpace.of(stored)
-        n, rate = stored.selectExpr("count(*)", f"coalesce(avg({quoted(label)}), 0.5D)").first()
+        space = TermSpace.of(documents)
+        n, rate = documents.selectExpr("count(*)", f"coalesce(avg({quoted(label)}), 0.5D)").first()
         if not space.n_terms or rate in (0, 1):
             return cls(space, rate, None)
-        vectors = space.vectorize(space.slots(project(stored, [DOCUMENT, label, "tokens"])), _UNIT_PRESENCE)
         ridge = LogisticRegression(
             labelCol=label,
             regParam=penalty / n,
@@ -46,13 +43,19 @@ class TextClassifier:
             maxIter=iterations,
             tol=_TOLERANCE,
         )
-        return cls(space, rate, ridge.fit(materialize(project(vectors, [label, "features"]))))
+        return cls(space, rate, ridge.fit(_features(space, project(documents, [label, "tokens"]))))
 
-    def score(self, stored: DataFrame) -> DataFrame:
-        """Replace the ``tokens`` of stored documents with their ``probability`` of class 1."""
-        kept = [column for column in stored.columns if column not in (DOCUMENT, "tokens")]
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Replace the documents' ``tokens`` with their ``probability`` of class 1."""
+        kept = [column for column in documents.columns if column != "tokens"]
         if self.model is None:
-            return project(stored, kept, probability=double(self.base_rate))
-        scored = self.model.transform(self.space.vectorize(self.space.slots(stored), _UNIT_PRESENCE))
+            return project(documents, kept, probability=double(self.base_rate))
+        scored = self.model.transform(_features(self.space, documents))
         scored = scored.withColumn("probability", vector_to_array(scored.probability)[1])
         return project(scored, [*kept, "probability"])
+
+
+def _features(space: TermSpace, documents: DataFrame) -> DataFrame:
+    """A term counts by being there, and a document has length 1 however long its text is."""
+    present = space.vectorize(documents, binary=True).withColumnRenamed("features", "_present")
+    return Normalizer(inputCol="_present", outputCol="features").transform(present)

@@ -66,7 +66,7 @@ def area_under_roc(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Pairs within a slice of the score range are settled by sorting that slice. Pairs across
     slices follow from the slices' totals. ``auc`` is NULL if a class is absent.
     """
-    so_far = f"sum(positives) {over([*by, SLICE], '_falling', UP_TO_HERE)}"
+    so_far = f"sum(positives) {over([SLICE, *by], '_falling', UP_TO_HERE)}"
     steps = derive(_steps(outcomes, by), wins=f"negatives * ({so_far} - positives / 2D)")
     slices = aggregate(
         steps, [*by, SLICE], positives="sum(positives)", negatives="sum(negatives)", wins="sum(wins)"

@@ -43,8 +43,7 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         bits = [f"if({quoted(c)} IS NULL, 0, {1 << place})" for place, c in enumerate(scanned)]
         patterns = collect_moments(derive(values, _present=" + ".join(bits)), scanned, ["_present"])
         for (i, x), (j, y) in combinations_with_replacement(enumerate(scanned), 2):
-            both = 1 << i | 1 << j
-            moments = patterns.merged(lambda key: key[0] & both == both)
+            moments = patterns.merged(present=[i, j])
             found[x, y] = found[y, x] = (moments.count, None if i == j else _pearson(moments, i, j))
     rows = [(x, y, *found[x, y]) for x, y in product(columns, repeat=2)]
     return local_table(df.sparkSession, rows, "x string, y string, n bigint, r double")

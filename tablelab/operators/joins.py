@@ -46,11 +46,13 @@ def salted_full_join(facts: DataFrame, lookup: DataFrame) -> DataFrame:
     return salted.join(copies, [*keys, "_salt"], "full").drop("_salt")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inner join in which NULL matches NULL, as it does in a grouping."""
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The join in which NULL matches NULL, as it does in a grouping."""
     twins = {key: f"_right_{key}" for key in keys}
     equal = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
-    return left.join(right.withColumnsRenamed(twins), F.expr(equal)).drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())
 
 
 def _shared_columns(left: DataFrame, right: DataFrame) -> list[str]:

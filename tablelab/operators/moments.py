@@ -7,7 +7,7 @@ add up to those of their union.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -55,11 +55,15 @@ class GroupedMoments:
     origin: np.ndarray
     groups: dict[tuple, np.ndarray]
 
-    def merged(self, wanted: Callable[[tuple], bool] = lambda key: True) -> Moments:
-        """The moments of the rows in the wanted groups."""
-        empty = np.zeros((len(self.origin) + 1,) * 2)
-        chosen = (sums for key, sums in self.groups.items() if wanted(key))
-        return Moments(self.origin, sum(chosen, empty))
+    def where(self, wanted: Callable[[tuple], bool]) -> GroupedMoments:
+        """The groups whose key is wanted."""
+        return replace(self, groups={key: s for key, s in self.groups.items() if wanted(key)})
+
+    def merged(self, present: Sequence[int] = ()) -> Moments:
+        """All groups together, but for those in which a column at one of these places is NULL."""
+        needed = np.array(present, dtype=int) + 1
+        chosen = (sums for sums in self.groups.values() if not np.isnan(sums[0, needed]).any())
+        return Moments(self.origin, sum(chosen, np.zeros((len(self.origin) + 1,) * 2)))
 
 
 def collect_moments(
@@ -74,7 +78,7 @@ def collect_moments(
     grouped = _sum_products(df, columns, by, weight, np.zeros(len(columns)))
     means, imprecise = np.zeros(len(columns)), False
     for place in range(len(columns)):
-        present = grouped.merged(lambda key: not np.isnan(grouped.groups[key][0, place + 1]))
+        present = grouped.merged(present=[place])
         means[place] = present.means[place]
         imprecise |= present.scatter[place, place] < _IMPRECISE * present.sums[place + 1, place + 1]
     return _sum_products(df, columns, by, weight, means) if imprecise else grouped

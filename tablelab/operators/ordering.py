@@ -16,17 +16,17 @@ from pyspark.sql import Column, DataFrame
 from tablelab.execution import shuffle_partitions
 from tablelab.frames import aggregate, derive, project
 from tablelab.functions.sql import over, quoted
-from tablelab.operators.sketches import approximate_quantiles
+from tablelab.operators.sketches import even_cuts
 from tablelab.workspace import materialize
 
 SLICE = "_slice"
 UP_TO_HERE = "ROWS UNBOUNDED PRECEDING"
 WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
-# Several slices to a shuffle partition even out the luck of the hash.
-_SLICES_PER_PARTITION = 4
+# Many small slices even out the luck of the hash, and are quick to sort.
+_MIN_SLICES_PER_PARTITION = 4
+_ROWS_PER_SLICE = 4096
 MAX_SLICES = 16_384
-_MIN_SKETCH_SIZE = 200
 
 
 def slice_by_value(df: DataFrame, column: str) -> DataFrame:
@@ -35,12 +35,9 @@ def slice_by_value(df: DataFrame, column: str) -> DataFrame:
     The cuts are approximate quantiles. They decide how evenly the work is spread, never what
     comes out of it. Equal values share a slice, so aggregate them before sorting one.
     """
-    count = min(_SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SLICES)
-    estimates = approximate_quantiles(
-        df, [column], [cut / count for cut in range(1, count)], max(2 * count, _MIN_SKETCH_SIZE)
-    )
-    cuts = sorted({row.estimate or 0.0 for row in estimates.collect()})
-    splits = [-math.inf, *cuts, math.inf]
+    fewest = _MIN_SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    cuts = even_cuts(df, column, lambda n: min(max(fewest, n // _ROWS_PER_SLICE), MAX_SLICES))
+    splits = [-math.inf, *(cuts or [0.0]), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(df)
 
 
@@ -95,7 +92,7 @@ def running_totals(
         _carried="true",
         **{amount: quoted(f"{amount}_before") for amount in amounts},
     )
-    window = over([*by, SLICE], f"_carried NULLS LAST, {quoted(key)}", UP_TO_HERE)
+    window = over([SLICE, *by], f"_carried NULLS LAST, {quoted(key)}", UP_TO_HERE)
     totals = {}
     for amount in amounts:
         totals[f"{amount}_so_far"] = f"sum({quoted(amount)}) {window}"

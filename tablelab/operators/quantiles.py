@@ -1,7 +1,8 @@
-"""Exact quantiles by selection.
+"""Exact quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here rows are
-counted per slice of the value range, and only the slices that hold a wanted rank are sorted.
+Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here only groups
+counted as small are sorted whole. Of the others, rows are counted per slice of the value range,
+and only the few slices that hold a wanted rank are shuffled and sorted.
 """
 
 from __future__ import annotations
@@ -9,16 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablelab.frames import aggregate, derive, project
 from tablelab.functions.numbers import finite
-from tablelab.functions.sql import double, over, quoted
+from tablelab.functions.sql import double, doubles, over, quoted
 from tablelab.operators.joins import null_safe_join
 from tablelab.operators.ordering import SLICE, UP_TO_HERE, slice_by_value, slice_offsets
+from tablelab.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+MAX_SMALL_GROUP = 20_000
+MAX_BROADCAST_GROUPS = 200_000
+
 
 def exact_quantiles(
     df: DataFrame, column: str, probabilities: Sequence[float] = QUARTILES, by: Sequence[str] = ()
@@ -29,54 +33,71 @@ def exact_quantiles(
     """
     if not probabilities or not all(0 <= p <= 1 for p in probabilities):
         raise ValueError("Probabilities between 0 and 1 are needed.")
-    positions = [f"{double(p)} * (_n_total - 1)" for p in probabilities]
-    candidates = _values_near(df, column, positions, by)
-    ranked = derive(
-        candidates, _reach=f"_n_before + sum(_n) {over([*by, SLICE], '_value', UP_TO_HERE)}"
-    )
-    neighbours = ", ".join(
-        f"struct(min(_value) FILTER (WHERE _reach > floor({position})) AS low,"
-        f" min(_value) FILTER (WHERE _reach > ceil({position})) AS high,"
-        f" max({position} - floor({position})) AS part)"
-        for position in positions
-    )
-    return project(
-        aggregate(ranked, by, n="coalesce(max(_n_total), 0)", _around=f"array({neighbours})"),
-        [*by, "n"],
-        quantiles="if(n > 0, transform(_around, q -> q.low + q.part * (q.high - q.low)), NULL)",
-    )
+    positions = [f"({double(p)} * (_n_total - 1))" for p in probabilities]
+    values = df.select(*map(quoted, by), finite(column).alias("_value"))
+    if by:
+        around = _neighbours_per_group(values, positions, by)
+    else:
+        around = _neighbours_by_selection(values, positions, by, "broadcast")
+    interpolated = "transform(_around, q -> q.low + q.part * (q.high - q.low))"
+    return project(around, by, n="coalesce(_n_total, 0)", quantiles=f"if(n > 0, {interpolated}, NULL)")
 
 
 def quantile_rows(
     df: DataFrame, column: str, probabilities: Sequence[float] = QUARTILES, by: Sequence[str] = ()
 ) -> DataFrame:
     """Exact quantiles with one row per group and ``p``, in ``<column>_percentile``."""
-    ranks = f"array({', '.join(map(double, probabilities))})"
+    pairs = f"arrays_zip({doubles(probabilities)}, coalesce(quantiles, array()))"
     return exact_quantiles(df, column, probabilities, by).selectExpr(
-        *map(quoted, by),
-        f"inline(arrays_zip({ranks}, coalesce(quantiles, array())))"
-        f" AS (p, {quoted(f'{column}_percentile')})",
+        *map(quoted, by), f"inline({pairs}) AS (p, {quoted(f'{column}_percentile')})"
+    )
+
+
+def _neighbours_per_group(values: DataFrame, positions: list[str], by: Sequence[str]) -> DataFrame:
+    sizes = aggregate(values, by, _size="count(_value)")
+    large = materialize(sizes.where(f"_size > {MAX_SMALL_GROUP}").drop("_size"))
+    n_large = large.count()
+    if not n_large:
+        return _neighbours_by_sorting(values, positions, by)
+    # A merge join leaves it to adaptive execution to split the largest groups.
+    strategy = "broadcast" if n_large <= MAX_BROADCAST_GROUPS else "merge"
+    in_large, in_small = (
+        null_safe_join(values, large.hint(strategy), by, how) for how in ("left_semi", "left_anti")
     )
+    return _neighbours_by_sorting(in_small, positions, by).unionByName(
+        _neighbours_by_selection(in_large, positions, by, strategy)
+    )
+
 
+def _neighbours_by_sorting(values: DataFrame, positions: list[str], by: Sequence[str]) -> DataFrame:
+    """Per group, its size and the two values around each position."""
+    groups = aggregate(values, by, _n_total="count(_value)", _all="sort_array(collect_list(_value))")
+    around = ", ".join(
+        f"struct(get(_all, int(floor({position}))) AS low, get(_all, int(ceil({position}))) AS high,"
+        f" {position} - floor({position}) AS part)"
+        for position in positions
+    )
+    return project(groups, [*by, "_n_total"], _around=f"array({around})")
 
-def _values_near(
-    df: DataFrame, column: str, positions: Sequence[str], by: Sequence[str]
+
+def _neighbours_by_selection(
+    values: DataFrame, positions: list[str], by: Sequence[str], strategy: str
 ) -> DataFrame:
-    """The distinct values, with counts and offsets, of the slices next to a wanted position."""
-    values = df.select(*map(quoted, by), finite(column).alias("_value"))
-    values = derive(slice_by_value(values, "_value"), _n="bigint(_value IS NOT NULL)")
-    keys = [*by, SLICE]
+    """The same for large groups. The joined side has at most two rows per group and position."""
+    sliced = derive(slice_by_value(values.where("_value IS NOT NULL"), "_value"), _n="1L")
     wanted = " OR ".join(
-        ["_n_total = 0"]
-        + [f"(ceil({p}) >= _n_before AND floor({p}) < _n_before + _n)" for p in positions]
+        f"(ceil({position}) >= _n_before AND floor({position}) < _n_before + _n)"
+        for position in positions
     )
-    if by:
-        # Groups may be countless, so this join shuffles. Counting equal values first keeps any
-        # one of them from swamping it.
-        counted = aggregate(values, [*keys, "_value"], _n="sum(_n)")
-        slices = slice_offsets(counted, by, ["_n"]).where(wanted).drop("_n")
-        return null_safe_join(counted, slices, keys)
-    # At most MAX_SLICES rows are broadcast, and rows of other slices are never shuffled.
-    slices = slice_offsets(values, by, ["_n"]).where(wanted).drop("_n")
-    near = values.join(F.broadcast(slices), SLICE)
-    return aggregate(near, [SLICE, "_value", "_n_before", "_n_total"], _n="sum(_n)")
+    keys = [SLICE, *by]
+    slices = slice_offsets(sliced, by, ["_n"]).where(wanted).drop("_n")
+    near = null_safe_join(sliced, slices.hint(strategy), keys)
+    counted = aggregate(near, [*keys, "_value", "_n_before", "_n_total"], _n="sum(_n)")
+    ranked = derive(counted, _reach=f"_n_before + sum(_n) {over(keys, '_value', UP_TO_HERE)}")
+    around = ", ".join(
+        f"struct(min(_value) FILTER (WHERE _reach > floor({position})) AS low,"
+        f" min(_value) FILTER (WHERE _reach > ceil({position})) AS high,"
+        f" max({position} - floor({position})) AS part)"
+        for position in positions
+    )
+    return aggregate(ranked, by, _n_total="max(_n_total)", _around=f"array({around})")

@@ -7,13 +7,14 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from tablelab.frames import derive
+from tablelab.frames import derive, project
 from tablelab.functions.hashing import unit_hash
 from tablelab.functions.sql import double, over, string
 
 DEFAULT_SEED = 42
 
 _SAMPLE_HEATS = 64
+_PLACE_IN_PARTITION = 2**33 - 1
 
 
 def sample_rows(df: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -22,9 +23,17 @@ def sample_rows(df: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     Every row draws a lot in one scan, and the lowest lots win. The winners of each task meet in
     a fixed number of heats first, so the final does not grow with the number of tasks.
     """
-    lots = derive(df, _lot=f"rand({seed})", _heat=f"pmod(spark_partition_id(), {_SAMPLE_HEATS})")
-    finalists = derive(lots, _place=f"row_number() {over(['_heat'], '_lot')}").where(f"_place <= {n}")
-    return finalists.orderBy("_lot").limit(n).drop("_lot", "_heat", "_place")
+    lots = derive(
+        df,
+        _lot=f"rand({seed})",
+        _heat=f"pmod(spark_partition_id(), {_SAMPLE_HEATS})",
+        _earlier=f"monotonically_increasing_id() & {_PLACE_IN_PARTITION}",
+    )
+    # A row that expects this many lower lots among the earlier rows of its task wins less than
+    # once in 10^20 draws, so it need not be sorted.
+    hopeful = lots.where(f"_lot * _earlier <= {2 * n + 100}")
+    placed = derive(hopeful, _place=f"row_number() {over(['_heat'], '_lot')}")
+    return project(placed.where(f"_place <= {n}").orderBy("_lot").limit(n), df.columns)
 
 
 def assign_split(

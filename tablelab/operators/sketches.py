@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tablelab.frames import aggregate, derive, project
+from tablelab.frames import aggregate, derive, local_table, project
 from tablelab.functions.numbers import finite
-from tablelab.functions.sql import double, quoted, string
+from tablelab.functions.sql import double, doubles, quoted, stacked
 
 # Each scan task makes a sketch of up to a megabyte. They are merged in this many groups first,
 # so that the last merge reads a fixed amount however many tasks there were.
@@ -24,27 +24,33 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 
 def approximate_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probabilities: Sequence[float],
-    sketch_size: int = _QUANTILE_SKETCH_SIZE,
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
     """``(measure, p, n, estimate)`` per column and probability; ``n`` counts finite values."""
-    values = df.select(*map(finite, columns)).toDF(*columns)
-    sketches = _sketch(
-        values, columns, f"kll_sketch_agg_double({{}}, {sketch_size})", "kll_merge_agg_double({})"
-    )
-    pairs = ", ".join(f"{string(column)}, {quoted(column)}" for column in columns)
-    ranks = f"array({', '.join(map(double, probabilities))})"
+    by_column = stacked(zip(columns, map(quoted, columns)), "measure", "sketch")
+    sketches = _quantile_sketches(df, columns).selectExpr(by_column)
+    ranks = doubles(probabilities)
     estimated = project(
-        sketches.selectExpr(f"stack({len(columns)}, {pairs}) AS (measure, sketch)"),
+        sketches,
         ["measure"],
         n="coalesce(kll_sketch_get_n_double(sketch), 0)",
-        estimates=f"CASE WHEN n > 0 THEN kll_sketch_get_quantile_double(sketch, {ranks}) END",
+        estimates=f"if(n > 0, kll_sketch_get_quantile_double(sketch, {ranks}), array())",
     )
-    return estimated.selectExpr(
-        "*", f"inline(arrays_zip({ranks}, coalesce(estimates, array()))) AS (p, estimate)"
-    ).select("measure", "p", "n", "estimate")
+    rows = estimated.selectExpr("*", f"inline(arrays_zip({ranks}, estimates)) AS (p, estimate)")
+    return project(rows, ["measure", "p", "n", "estimate"])
+
+
+def even_cuts(df: DataFrame, column: str, parts_for: Callable[[int], int]) -> list[float]:
+    """Distinct rising values that cut a column's ``n`` values into ``parts_for(n)`` even parts."""
+    name = quoted(column)
+    sketches = _quantile_sketches(df, [column])
+    sketch, n = sketches.selectExpr(name, f"kll_sketch_get_n_double({name})").first()
+    if not n:
+        return []
+    parts = parts_for(n)
+    ranks = doubles(cut / parts for cut in range(1, parts + 1))
+    merged = local_table(df.sparkSession, [(sketch,)], "sketch binary")
+    return sorted(set(merged.selectExpr(f"kll_sketch_get_quantile_double(sketch, {ranks})").first()[0]))
 
 
 def approximate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,8 +63,8 @@ def approximate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"hll_sketch_agg({{}}, {_DISTINCT_SKETCH_BITS})",
         "hll_union_agg({})",
     )
-    pairs = ", ".join(f"{string(c)}, hll_sketch_estimate({quoted(c)})" for c in columns)
-    return sketches.selectExpr(f"stack({len(columns)}, {pairs}) AS (subject, estimate)")
+    estimates = [(column, f"hll_sketch_estimate({quoted(column)})") for column in columns]
+    return sketches.selectExpr(stacked(estimates, "subject", "estimate"))
 
 
 def frequent_items(df: DataFrame, column: str, share: float, error: float) -> DataFrame:
@@ -88,6 +94,12 @@ def frequent_items(df: DataFrame, column: str, share: float, error: float) -> Da
     ).where(f"estimate >= {double(share)} * n_total")
 
 
+def _quantile_sketches(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = df.select(*map(finite, columns)).toDF(*columns)
+    build = f"kll_sketch_agg_double({{}}, {_QUANTILE_SKETCH_SIZE})"
+    return _sketch(values, columns, build, f"kll_merge_agg_double({{}}, {_QUANTILE_SKETCH_SIZE})")
+
+
 def _sketch(df: DataFrame, columns: Sequence[str], build: str, merge: str) -> DataFrame:
     """One row with a sketch per column; ``build`` and ``merge`` are aggregate templates."""
     built = {column: build.format(quoted(column)) for column in columns}

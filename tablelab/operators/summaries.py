@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablelab.frames import aggregate, derive, local_table, project
 from tablelab.functions.numbers import DECIMAL_NUMBER, finite
-from tablelab.functions.sql import double, quoted, string, strings
+from tablelab.functions.sql import double, quoted, stacked, string, strings
 
 # Standard errors on either side of an estimate that make a 95% interval.
 Z_95 = 1.96
@@ -76,6 +76,12 @@ def rates_against_pooled(df: DataFrame, by: Sequence[str], flag: str) -> DataFra
     return _with_interval(counts, by).withColumn("pooled", pooled)
 
 
+def rates_by_factor(df: DataFrame, factors: Sequence[str], flag: str) -> DataFrame:
+    """``rates_against_pooled`` for each ``level`` of each ``factor``, all from one scan."""
+    levels = stacked([(name, f"string({quoted(name)})") for name in factors], "factor", "level")
+    return rates_against_pooled(df.selectExpr(quoted(flag), levels), ["factor", "level"], flag)
+
+
 def audit_values(
     df: DataFrame, placeholders: Mapping[str, Sequence[str]], numeric_text: Sequence[str] = ()
 ) -> DataFrame:

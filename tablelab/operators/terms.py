@@ -124,9 +124,9 @@ def look_up_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
     is_head = f"n_tokens > {tokens // MAX_BROADCAST_TERMS} AND length(term) <= {MAX_BROADCAST_TERM_LENGTH}"
     head = F.broadcast(terms.where(is_head))
     tail = terms.where(f"NOT ({is_head})").hint("merge")
-    return rows.join(head, "term").unionByName(
-        rows.join(head, "term", "left_anti").join(tail, "term", "left")
-    )
+    unshuffled = rows.join(head, "term", "left").where("n_tokens IS NOT NULL OR term IS NULL")
+    rest = rows.where("term IS NOT NULL").join(head, "term", "left_anti")
+    return unshuffled.unionByName(rest.join(tail, "term", "left"))
 
 
 def _explode(df: DataFrame, keep: Sequence[str], outer_generator: str) -> DataFrame:

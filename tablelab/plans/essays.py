@@ -10,9 +10,13 @@ from tablelab.execution import spread
 from tablelab.frames import derive, project
 from tablelab.functions.categories import MISSING
 from tablelab.functions.text import clean_text
-from tablelab.models import topics
-from tablelab.models.term_space import DOCUMENT, store_documents
 from tablelab.models.text_classifier import TextClassifier
+from tablelab.models.topics import (
+    DEFAULT_ITERATIONS,
+    TopicModel,
+    compare_topic_counts,
+    leading_terms,
+)
 from tablelab.operators import terms
 from tablelab.operators.sampling import DEFAULT_SEED
 from tablelab.operators.sketches import approximate_distinct, frequent_items
@@ -20,7 +24,6 @@ from tablelab.profiles.essays import (
     LEADING_TERMS,
     QUICK_LOOK_ITERATIONS,
     TOPICS,
-    essay_corpus,
     essay_documents,
     joined_essays,
     read_stop_words,
@@ -28,7 +31,7 @@ from tablelab.profiles.essays import (
 from tablelab.profiles.features import IS_TESTING, IS_TRAINING, with_split
 from tablelab.profiles.records import CATEGORIES, LABEL, read_profiles, read_raw_profiles
 from tablelab.sources.tables import write_table
-from tablelab.workspace import new_folder
+from tablelab.workspace import materialize, new_folder
 
 # A token is proposed as a stop word from this share of all tokens on, give or take the error.
 _COMMON_SHARE = 0.0015
@@ -86,43 +89,44 @@ def essay_topic_top_terms(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """A quick look at six topics: write all term weights and return each topic's leading ten."""
-    model = _corpus(spark, tables).fit_topics(TOPICS, iterations, seed)
+    model = TopicModel.fit(materialize(_documents(spark, tables)), TOPICS, iterations, seed)
     weights = write_table(model.term_weights(), output or new_folder(spark, "topic-terms"))
-    return topics.leading_terms(weights, LEADING_TERMS)
+    return leading_terms(weights, LEADING_TERMS)
 
 
 def essay_topic_term_weights(
     spark: SparkSession,
     tables: str,
-    iterations: int = topics.DEFAULT_ITERATIONS,
+    iterations: int = DEFAULT_ITERATIONS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The weight of every term in each of six fully trained topics."""
-    return _corpus(spark, tables).fit_topics(TOPICS, iterations, seed).term_weights()
+    documents = materialize(_documents(spark, tables))
+    return TopicModel.fit(documents, TOPICS, iterations, seed).term_weights()
 
 
 def essay_topic_mixtures(
     spark: SparkSession,
     tables: str,
-    iterations: int = topics.DEFAULT_ITERATIONS,
+    iterations: int = DEFAULT_ITERATIONS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Each profile's mixture of six topics, and its main topic."""
-    corpus = _corpus(spark, tables, ["profile_id"])
-    return corpus.fit_topics(TOPICS, iterations, seed).mixtures(corpus.vectors).drop(DOCUMENT)
+    documents = materialize(_documents(spark, tables, ["profile_id"]))
+    return TopicModel.fit(documents, TOPICS, iterations, seed).mixtures(documents)
 
 
 def essay_topic_count_selection(
     spark: SparkSession,
     tables: str,
     candidates: Sequence[int] = (2, 4, 6, 8, 10),
-    iterations: int = topics.DEFAULT_ITERATIONS,
+    iterations: int = DEFAULT_ITERATIONS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Choose the number of topics by the perplexity of the testing profiles' essays."""
-    stored = store_documents(with_split(_documents(spark, tables, ["profile_id"])))
+    stored = materialize(with_split(_documents(spark, tables, ["profile_id"])))
     training, testing = stored.where(IS_TRAINING), stored.where(IS_TESTING)
-    return topics.compare_topic_counts(training, testing, candidates, iterations, seed)
+    return compare_topic_counts(training, testing, candidates, iterations, seed)
 
 
 def essay_not_working_classifier(spark: SparkSession, tables: str) -> DataFrame:
@@ -132,14 +136,10 @@ def essay_not_working_classifier(spark: SparkSession, tables: str) -> DataFrame:
         read_stop_words(spark, tables),
         ["profile_id", LABEL, "split"],
     )
-    stored = store_documents(documents)
+    stored = materialize(documents)
     classifier = TextClassifier.fit(stored.where(IS_TRAINING), LABEL)
     return classifier.score(stored.where(IS_TESTING).drop("split"))
 
 
 def _documents(spark: SparkSession, tables: str, keep: Sequence[str] = ()) -> DataFrame:
     return essay_documents(read_raw_profiles(spark, tables), read_stop_words(spark, tables), keep)
-
-
-def _corpus(spark: SparkSession, tables: str, keep: Sequence[str] = ()) -> topics.Corpus:
-    return essay_corpus(read_raw_profiles(spark, tables), read_stop_words(spark, tables), keep)

@@ -16,7 +16,7 @@ from tablelab.operators.contingency import association, cell_counts, widen
 from tablelab.operators.correlation import pairwise_correlations
 from tablelab.operators.correspondence import correspondence
 from tablelab.operators.ranking import order_by_mean
-from tablelab.operators.reshape import columns_starting_with, map_columns, unpivot
+from tablelab.operators.reshape import columns_starting_with, map_columns
 from tablelab.operators.sampling import DEFAULT_SEED
 from tablelab.profiles import exploration, features
 from tablelab.profiles.records import (
@@ -43,8 +43,7 @@ def religion_not_working_rates(spark: SparkSession, tables: str) -> DataFrame:
 def not_working_rates_by_factor(spark: SparkSession, tables: str) -> DataFrame:
     """The not-working rate of every level of six categorical columns, from one scan."""
     profiles = read_profiles(spark, tables).fillna(MISSING, ["town"])
-    levels = unpivot(profiles, [LABEL], "factor", "level", _FACTORS)
-    return summaries.rates_against_pooled(levels, ["factor", "level"], LABEL)
+    return summaries.rates_by_factor(profiles, _FACTORS, LABEL)
 
 
 def profiles_preview(spark: SparkSession, tables: str) -> DataFrame:

@@ -29,7 +29,7 @@ def cars_stream_copy(spark: SparkSession, tables: str, output: str | None = None
     sink = CsvSink(output or new_folder(spark, "engine-figures"))
     deliveries = archive_deliveries(read_archive(spark, tables, "car_files"), inbox)
     stream = partial(car_streams.engine_figures, spark, inbox)
-    return replay(deliveries, stream, sink, while_running=True)
+    return replay(spark, deliveries, stream, sink, while_running=True)
 
 
 def cars_stream_daily_totals(
@@ -39,7 +39,7 @@ def cars_stream_daily_totals(
     inbox = new_folder(spark, "inbox")
     sink = SnapshotSink(output or new_folder(spark, "daily-totals"))
     deliveries = archive_deliveries(read_archive(spark, tables, "car_files"), inbox, by_day=True)
-    return replay(deliveries, partial(car_streams.daily_totals, spark, inbox), sink)
+    return replay(spark, deliveries, partial(car_streams.daily_totals, spark, inbox), sink)
 
 
 def cars_stream_scoring(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def cars_stream_scoring(spark: SparkSession, tables: str, output: str | None = N
         model = pinned_model(spark, sink, lambda: fit_mpg(read_cars(spark, tables)))
         return car_streams.scored_cars(spark, inbox, model)
 
-    return replay(archive_deliveries(read_archive(spark, tables, "car_files"), inbox), stream, sink)
+    return replay(spark, archive_deliveries(read_archive(spark, tables, "car_files"), inbox), stream, sink)
 
 
 def profiles_stream_ingest(
@@ -61,7 +61,7 @@ def profiles_stream_ingest(
     inbox = new_folder(spark, "inbox")
     sink = ParquetSink(output or new_folder(spark, "cleaned-profiles"))
     deliveries = archive_deliveries(read_archive(spark, tables, "profile_files"), inbox)
-    return replay(deliveries, partial(profile_streams.cleaned_profiles, spark, inbox), sink)
+    return replay(spark, deliveries, partial(profile_streams.cleaned_profiles, spark, inbox), sink)
 
 
 def profiles_stream_scoring(
@@ -76,7 +76,7 @@ def profiles_stream_scoring(
         return profile_streams.scored_profiles(spark, inbox, model)
 
     deliveries = archive_deliveries(read_archive(spark, tables, "profile_files"), inbox)
-    return replay(deliveries, stream, sink)
+    return replay(spark, deliveries, stream, sink)
 
 
 def religion_rates_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -85,4 +85,4 @@ def religion_rates_stream(spark: SparkSession, tables: str, output: str | None =
     sink = SnapshotSink(output or new_folder(spark, "religion-rates"))
     answers = project(read_raw_profiles(spark, tables), ["profile_id", "job", "religion"])
     deliveries = table_deliveries(answers, "profile_id", inbox)
-    return replay(deliveries, partial(profile_streams.running_religion_rates, spark, inbox), sink)
+    return replay(spark, deliveries, partial(profile_streams.running_religion_rates, spark, inbox), sink)

@@ -1,4 +1,4 @@
-"""From the ten essays of a profile to one document, and from documents to topics."""
+"""From the ten essays of a profile to one document."""
 
 from __future__ import annotations
 
@@ -11,8 +11,6 @@ from tablelab.execution import spread
 from tablelab.frames import project
 from tablelab.functions.categories import MISSING
 from tablelab.functions.text import blank_out, join_text
-from tablelab.models.term_space import store_documents
-from tablelab.models.topics import Corpus
 from tablelab.operators.reshape import map_columns
 from tablelab.operators.terms import english_stop_words, tokenize
 from tablelab.profiles.records import ESSAYS
@@ -61,8 +59,3 @@ def essay_documents(
 ) -> DataFrame:
     """The columns ``keep`` and the ``tokens`` of each profile's essays."""
     return tokenize(spread(joined_essays(profiles, keep)), "essay", stop_words)
-
-
-def essay_corpus(profiles: DataFrame, stop_words: DataFrame, keep: Sequence[str] = ()) -> Corpus:
-    """The essays as term-count vectors, ready for a topic model."""
-    return Corpus.of(store_documents(essay_documents(profiles, stop_words, keep)))

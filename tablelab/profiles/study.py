@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.execution import concurrently
 from tablelab.frames import local_table
-from tablelab.models.topics import leading_terms
+from tablelab.models.topics import TopicModel, leading_terms
 from tablelab.operators.binning import histogram, standardized_histogram
 from tablelab.operators.contingency import crosstab
 from tablelab.operators.summaries import describe, shares, tally
@@ -18,7 +18,7 @@ from tablelab.profiles.features import with_folds, write_training_table
 from tablelab.profiles.records import LABEL, read_profile_files
 from tablelab.sources.files import require_new
 from tablelab.sources.tables import write_table, write_tables
-from tablelab.workspace import new_folder
+from tablelab.workspace import materialize, new_folder
 
 _EXPLORATION: dict[str, Callable[[DataFrame], DataFrame]] = {
     "label_balance": partial(shares, by=[LABEL]),
@@ -97,8 +97,8 @@ def _write_training_results(profiles: DataFrame, output: str) -> dict[str, DataF
 
 
 def _write_topics(profiles: DataFrame, stop_words: DataFrame, iterations: int, output: str) -> int:
-    corpus = essays.essay_corpus(profiles, stop_words)
-    model = corpus.fit_topics(essays.TOPICS, iterations)
+    documents = materialize(essays.essay_documents(profiles, stop_words))
+    model = TopicModel.fit(documents, essays.TOPICS, iterations)
     weights = write_table(model.term_weights(), f"{output}/topic_term_weights")
     write_table(leading_terms(weights, essays.LEADING_TERMS), f"{output}/topic_top_terms")
-    return corpus.space.n_terms
+    return model.space.n_terms

@@ -21,7 +21,8 @@ from tablelab.functions.sql import quoted, string, strings
 # The line separator is fixed. Left to guess it, Spark rewrites CRLF inside quoted fields and
 # runs records together in a file that mixes both line ends.
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
-READ_OPTIONS = {**_DIALECT, "multiLine": "true"}
+# Unless it is given another, the parser takes NUL for an escape and drops it before a quote.
+READ_OPTIONS = {**_DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
 WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": "false",

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tablelab.execution import setting
 from tablelab.functions.sql import quoted
 from tablelab.sources.archive import unpack
 from tablelab.streaming.sinks import Sink
@@ -15,8 +16,12 @@ Delivery = Callable[[], object]
 
 DEFAULT_WAVES = 2
 
+# Spark looks up a batch's files in a job with one task per file, up to this setting.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def replay(
+    spark: SparkSession,
     deliveries: Sequence[Delivery],
     define: Callable[[], DataFrame],
     sink: Sink,
@@ -28,21 +33,22 @@ def replay(
     runs only through the sink's checkpoint. With ``while_running`` the deliveries after the first
     are made once the stream is up.
     """
-    for number, deliver in enumerate(deliveries):
-        follow = while_running and number > 0
-        if not follow:
-            deliver()
-        stream = define()
-        query = sink.start(stream, follow)
-        try:
-            if follow:
+    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        for number, deliver in enumerate(deliveries):
+            follow = while_running and number > 0
+            if not follow:
                 deliver()
-                query.processAllAvailable()
-            else:
-                query.awaitTermination()
-        finally:
-            query.stop()
-    return sink.read(stream.sparkSession, stream.schema)
+            stream = define()
+            query = sink.start(stream, follow)
+            try:
+                if follow:
+                    deliver()
+                    query.processAllAvailable()
+                else:
+                    query.awaitTermination()
+            finally:
+                query.stop()
+    return sink.read(spark, stream.schema)
 
 
 def archive_deliveries(

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tablelab.sources.csv import WRITE_OPTIONS, read_csv
 from tablelab.sources.files import exists, make_marker, names_in
 
-_FINISHED = "_SUCCESS"
+_FINISHED = "_FINISHED"
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tablelab.frames import local_table
 from tablelab.session import build_session
 from tests.odd_tables import awkward_tables, constant_tables, write_tables
 from tests.support import duck_tables
@@ -32,6 +33,18 @@ def sample() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample() -> str:
+    """Ten times the sample, for tests of accuracy that need the rows."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Builds a small table from a schema and rows, in as many partitions as there are cores."""
+    return lambda schema, rows: local_table(spark, rows, schema)
+
+
 @pytest.fixture(scope="session")
 def duck(sample):
     return duck_tables(sample)

@@ -2,14 +2,41 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from tablelab.plans.catalog import JOBS
+
+
+class JobResults:
+    """The results of some jobs on one folder. They run side by side, as they mostly wait."""
+
+    def __init__(self, spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+        self.duck = duck_tables(folder)
+        with ThreadPoolExecutor(4) as pool:
+            self._runs = {
+                name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name])
+                for name in names
+            }
+
+    def table(self, name: str) -> pa.Table:
+        return self._runs[name].result()
+
+    def rows(self, name: str) -> list[tuple]:
+        return _tuples(self.table(name))
+
+    def __getitem__(self, name: str) -> pd.DataFrame:
+        return self.table(name).to_pandas()
 
 
 def duck_tables(folder: str) -> duckdb.DuckDBPyConnection:
@@ -29,10 +56,10 @@ def local(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().to_pandas()
 
 
-def assert_matches_sql(df: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(result: pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     expected = connection.sql(sql).to_arrow_table()
-    assert df.columns == expected.column_names
-    assert_same_rows(df, [row.values() for row in expected.to_pylist()])
+    assert result.column_names == expected.column_names
+    assert_same_rows(_tuples(result), _tuples(expected))
 
 
 def assert_same_rows(
@@ -40,7 +67,7 @@ def assert_same_rows(
 ) -> None:
     """The same rows in any order, with floats equal within ``tolerance``."""
     if isinstance(actual, DataFrame):
-        actual = [row.values() for row in actual.toArrow().to_pylist()]
+        actual = _tuples(actual.toArrow())
     got, wanted = (sorted(map(tuple, rows), key=_row_order) for rows in (actual, expected))
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     for one, other in zip(got, wanted):
@@ -105,6 +132,18 @@ def svd_correspondence(counts: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame
     )
 
 
+def final_plan(df: DataFrame) -> str:
+    """The physical plan that a run of ``df`` ends with."""
+    df.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().split("\n+- == Initial Plan")[0]
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
 def _row_order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if isinstance(value, (str, int)) or hasattr(value, "year")]
     floats = [

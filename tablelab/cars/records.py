@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.functions.numbers import parse_decimal
 from tablelab.operators.reshape import map_columns
-from tablelab.sources.csv import read_records
 from tablelab.sources.tables import read_table
 
 PREDICTORS = ("cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear", "carb")
@@ -28,11 +26,9 @@ def read_designs(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "car_designs", schema)
 
 
-def read_car_files(
-    reader: DataFrameReader | DataStreamReader, folder: str, partitions: Sequence[str] = ()
-) -> DataFrame:
-    """The measures in a folder of CSV files, as a table or stream. What is no number is NULL."""
-    return map_columns(read_records(reader, folder, MEASURES, partitions), parse_decimal, MEASURES)
+def parse_cars(records: DataFrame) -> DataFrame:
+    """Read the measures of a table or stream from text. What is no decimal number is NULL."""
+    return map_columns(records, parse_decimal, MEASURES)
 
 
 def _as_doubles(columns: Sequence[str]) -> str:

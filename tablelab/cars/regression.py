@@ -7,16 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelab.cars.exploration import RASTER_RESOLUTION
 from tablelab.cars.records import MEASURES, PREDICTORS
-from tablelab.frames import local_table, project
+from tablelab.frames import derive, local_table, project
 from tablelab.functions.categories import number_as_level
 from tablelab.functions.numbers import all_finite
+from tablelab.models.design import Category
 from tablelab.models.least_squares import (
     cross_validate_least_squares,
     fit_least_squares,
     regression_summary,
 )
 from tablelab.models.linear import LinearModel
+from tablelab.operators.binning import raster
 from tablelab.operators.joins import natural_full_join
 from tablelab.operators.sampling import assign_fold
 from tablelab.sources.tables import compute, register
@@ -33,6 +36,12 @@ def with_cylinder_category(cars: DataFrame, name: str = "cyl") -> DataFrame:
     return cars.withColumn(name, number_as_level("cyl", "cyl_"))
 
 
+def recoded_for(model: LinearModel, cars: DataFrame) -> DataFrame:
+    """The cars with cylinders as a category if the model takes them as one."""
+    categories = [term.column for term in model.design.terms if isinstance(term, Category)]
+    return with_cylinder_category(cars) if "cyl" in categories else cars
+
+
 def fit_mpg(cars: DataFrame) -> LinearModel:
     """The least-squares model of mpg on all other measures."""
     return fit_least_squares(project(cars, MEASURES), FULL_FORMULA)
@@ -51,26 +60,31 @@ def category_summary(cars: DataFrame, name: str = "cached_cars") -> DataFrame:
     return summary.withColumn("term", F.regexp_replace("term", "^cyl_cyl_", "cyl_"))
 
 
+def residual_grid(cars: DataFrame) -> DataFrame:
+    """The complete rows counted on a grid of their ``fitted`` mpg and its ``residual``."""
+    fitted = cars.withColumn("fitted", fit_mpg(cars).prediction())
+    return raster(derive(fitted, residual="mpg - fitted"), "fitted", "residual", RASTER_RESOLUTION)
+
+
 def forecast_overlay(cars: DataFrame, horsepowers: Sequence[float] = STRONGER_ENGINES) -> DataFrame:
     """``(hp, mpg)`` of every car, merged with a straight-line forecast for ``horsepowers``."""
     line = fit_least_squares(cars, HORSEPOWER_FORMULA)
-    grid = register(local_table(cars.sparkSession, zip(horsepowers), "hp double"), "horsepower_grid")
+    engines = local_table(cars.sparkSession, zip(horsepowers), "hp double")
+    grid = register(engines, "horsepower_grid")
     forecasts = grid.withColumn("mpg", F.when(F.lit(line.unique), line.prediction()))
     return natural_full_join(project(cars, ["hp", "mpg"]), forecasts)
 
 
 def score_designs(designs: DataFrame, model: LinearModel) -> DataFrame:
-    """Each design's predicted mpg, or a ``status`` that says why it has none.
-
-    ``model`` takes cylinders as a category.
-    """
+    """Each design's predicted mpg, or a ``status`` that says why it has none."""
     status = (
         F.when(~F.coalesce("complete", F.lit(False)), "incomplete")
         .when(model.design.encodable(), "scored")
         .otherwise("unseen_level")
     )
-    recoded = with_cylinder_category(designs.withColumn("complete", all_finite(PREDICTORS)))
-    return recoded.select("design_id", status.alias("status"), model.prediction().alias("prediction"))
+    recoded = recoded_for(model, designs.withColumn("complete", all_finite(PREDICTORS)))
+    scored = recoded.withColumns({"status": status, "prediction": model.prediction()})
+    return project(scored, ["design_id", "status", "prediction"])
 
 
 def compare_regressions(cars: DataFrame, folds: int = FOLDS) -> DataFrame:

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelab.cars.records import read_car_files
+from tablelab.cars.records import MEASURES, parse_cars
+from tablelab.cars.regression import recoded_for
 from tablelab.frames import aggregate, derive
 from tablelab.models.linear import LinearModel
 from tablelab.sources.archive import DAY_PARTITION
+from tablelab.sources.csv import stream_records
 from tablelab.streaming.sources import file_stream
 
 
 def engine_figures(spark: SparkSession, inbox: str) -> DataFrame:
     """The mpg, cylinders and displacement of each record."""
-    return read_car_files(file_stream(spark), inbox).select("mpg", "cyl", "disp")
+    return _arriving_cars(spark, inbox).select("mpg", "cyl", "disp")
 
 
 def scored_cars(spark: SparkSession, inbox: str, model: LinearModel) -> DataFrame:
     """Each record's mpg, horsepower and weight, with the mpg that ``model`` expects of it."""
-    cars = read_car_files(file_stream(spark), inbox)
+    cars = recoded_for(model, _arriving_cars(spark, inbox))
     return cars.select("mpg", "hp", "wt", model.prediction().alias("prediction"))
 
 
@@ -28,6 +32,10 @@ def daily_totals(spark: SparkSession, inbox: str) -> DataFrame:
     There is no watermark, since a file counts for its day however late it comes. The state is
     one row per day and cylinder count.
     """
-    cars = read_car_files(file_stream(spark), inbox, [DAY_PARTITION])
+    cars = _arriving_cars(spark, inbox, [DAY_PARTITION])
     dated = derive(cars, **{DAY_PARTITION: f"date({DAY_PARTITION})"})
     return aggregate(dated, [DAY_PARTITION, "cyl"], n="count(*)", mpg_sum="sum(mpg)")
+
+
+def _arriving_cars(spark: SparkSession, inbox: str, partitions: Sequence[str] = ()) -> DataFrame:
+    return parse_cars(stream_records(file_stream(spark), inbox, MEASURES, partitions))

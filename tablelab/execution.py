@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 12
+_TASKS_PER_CORE = 3
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -49,12 +50,20 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
         spark.conf.unset(key)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def room_for_fits(df: DataFrame) -> int:
+    """How many fits on ``df`` to run at once: enough to fill the cores, as each caches its rows."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, _TASKS_PER_CORE * cores // max(df.rdd.getNumPartitions(), 1))
+
+
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     The threads inherit the caller's job group, so cancelling it cancels them too.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_ACTIONS)) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
         return [future.result() for future in futures]

@@ -92,7 +92,8 @@ class Census:
         overall, place = self._overall(), self.numbers.index(column)
         n = overall.count
         mean = float(overall.means[place]) if n else None
-        return Scaler(column, mean, math.sqrt(overall.scatter[place, place] / (n - 1)) if n > 1 else None)
+        sd = math.sqrt(overall.scatter[place, place] / (n - 1)) if n > 1 else None
+        return Scaler(column, mean, sd)
 
     def levels(self, column: str) -> tuple[str, ...]:
         """The levels that occur, by falling count and then by code point."""

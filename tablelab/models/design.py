@@ -70,7 +70,9 @@ class Design:
     def from_dict(cls, saved: dict) -> Design:
         return cls(
             tuple(
-                Category(term["column"], tuple(term["levels"])) if "levels" in term else Number(**term)
+                Category(term["column"], tuple(term["levels"]))
+                if "levels" in term
+                else Number(**term)
                 for term in saved["terms"]
             )
         )

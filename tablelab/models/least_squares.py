@@ -134,7 +134,8 @@ def _error(model: LinearModel, census: Census, label: str) -> _Error:
         return _Error(0 if knows_no_level else n, None, None)
     intercept, *slopes = model.estimates
     residual = np.append(np.negative(slopes), 1.0)
-    squares = residual @ moments.scatter @ residual + n * (residual @ moments.means - intercept) ** 2
+    bias = residual @ moments.means - intercept
+    squares = residual @ moments.scatter @ residual + n * bias**2
     total = moments.scatter[-1, -1]
     squares = squares if squares > _EXACT_FIT * total else 0.0
     return _Error(n, math.sqrt(squares / n), 1 - squares / total if total else None)

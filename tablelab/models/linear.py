@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from itertools import islice
 from typing import Literal
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelab.frames import local_table
 from tablelab.functions.sql import double, quoted, string
 from tablelab.models.design import Category, Design
 from tablelab.models.store import load_document, save_document
+from tablelab.operators.summaries import Z_95
 
 INTERCEPT = "(Intercept)"
 
+_NEGLIGIBLE_P_VALUE = 1e-9
+_COEFFICIENT_SCHEMA = (
+    "term string, estimate double, std_error double, statistic double, p_value double,"
+    " ci_low double, ci_high double"
+)
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -54,13 +63,26 @@ class LinearModel:
         """
         return _prediction([self], "0")
 
+    def coefficient_table(self, spark: SparkSession) -> DataFrame:
+        """Per term: its estimate, standard error, two-sided normal test and 95% interval."""
+        rows = []
+        for term, estimate, error in zip(self.terms, self.estimates, self.std_errors):
+            inference = [None] * 4
+            if error:
+                statistic, margin = estimate / error, Z_95 * error
+                p_value = math.erfc(abs(statistic) / math.sqrt(2))
+                p_value = p_value if p_value >= _NEGLIGIBLE_P_VALUE else 0.0
+                inference = [statistic, p_value, estimate - margin, estimate + margin]
+            rows.append((term, estimate, error, *inference))
+        return local_table(spark, rows, _COEFFICIENT_SCHEMA)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the coefficients together with the scaling and the levels they belong to."""
         save_document(spark, path, asdict(self))
 
 
 def out_of_fold_prediction(models: Sequence[LinearModel], fold: str) -> Column:
-    """For a row of fold ``k``, the prediction of ``models[k - 1]``, so one scan scores all folds."""
+    """The prediction of ``models[k - 1]`` for a row of fold ``k``: all folds in one scan."""
     return _prediction(models, f"{quoted(fold)} - 1")
 
 

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 
-from tablelab.execution import concurrently
+from tablelab.execution import concurrently, room_for_fits
 from tablelab.frames import derive, project
 from tablelab.functions.sql import double, quoted
 from tablelab.models.census import Census
@@ -73,16 +73,18 @@ def held_out_scores(
     settings: NetworkSettings = NetworkSettings(),
     fold: str = "fold",
 ) -> DataFrame:
-    """The rows of folds 1 to ``folds``, each scored by a network that was fitted without it."""
+    """Folds 1 to ``folds`` of a stored table, each scored by a network fitted without it."""
     parsed = Formula.parse(formula, df.columns)
     labelled = df.where(f"{quoted(parsed.label)} IN (0, 1)")
     census = Census.take(labelled, parsed.predictors, fold)
 
     def score_fold(k: int) -> DataFrame:
-        network = _fit(labelled.where(f"{quoted(fold)} != {k}"), parsed, census.without(k), settings)
+        others = labelled.where(f"{quoted(fold)} != {k}")
+        network = _fit(others, parsed, census.without(k), settings)
         return network.score(labelled.where(f"{quoted(fold)} = {k}"))
 
-    scored = concurrently(df.sparkSession, [partial(score_fold, k) for k in range(1, folds + 1)])
+    fits = [partial(score_fold, k) for k in range(1, folds + 1)]
+    scored = concurrently(df.sparkSession, fits, room_for_fits(df))
     return materialize(reduce(DataFrame.unionByName, scored))
 
 

@@ -7,17 +7,23 @@ import json
 from pyspark.sql import SparkSession
 
 from tablelab.frames import local_table
-from tablelab.sources.files import exists
+from tablelab.sources.files import names_in
+
+
+def has_document(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds more than the hidden files that an interrupted save leaves."""
+    return any(not name.startswith(("_", ".")) for name in names_in(spark, path))
 
 
 def save_document(spark: SparkSession, path: str, document: dict) -> None:
-    """Write ``document`` into the folder ``path``, never over an existing one."""
-    local_table(spark, [(json.dumps(document),)], "value string").write.mode("errorifexists").text(path)
+    """Write ``document`` into the folder ``path``, unless something is there already."""
+    if has_document(spark, path):
+        raise FileExistsError(f"{path} is not empty and will not be overwritten.")
+    local_table(spark, [(json.dumps(document),)], "value string").write.mode("append").text(path)
 
 
 def load_document(spark: SparkSession, path: str) -> dict:
     """Read back what ``save_document`` wrote."""
-    saved = spark.read.text(path).first() if exists(spark, path) else None
-    if saved is None:
+    if not has_document(spark, path):
         raise FileNotFoundError(f"Nothing has been saved at {path}.")
-    return json.loads(saved.value)
+    return json.loads(spark.read.text(path).first().value)

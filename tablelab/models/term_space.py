@@ -49,7 +49,8 @@ class TermSpace:
         n_shared = max(max_slots // 4, 1)
         ranked = number_rows(terms, [F.desc("n_tokens"), "term"], "place")
         own = f"place <= {max_slots - n_shared} AND {nameable}"
-        terms = derive(ranked, slot=f"if({own}, term, concat('#', place % {n_shared}))").drop("place")
+        slot = f"if({own}, term, concat('#', place % {n_shared}))"
+        terms = project(ranked, ["term", "n_tokens"], slot=slot)
         rows = aggregate(terms, ["slot"], n_tokens="sum(n_tokens)").collect()
         return cls(terms, terms.count(), dict(sorted(rows)), shared=True)
 
@@ -60,7 +61,8 @@ class TermSpace:
         numbered = materialize(derive(documents, _document="monotonically_increasing_id()"))
         keys = [column for column in numbered.columns if column != "tokens"]
         tokens = numbered.selectExpr(*map(quoted, keys), "explode_outer(tokens) AS term")
-        slotted = aggregate(look_up_terms(tokens, self.terms), keys, tokens="sort_array(collect_list(slot))")
+        placed = look_up_terms(tokens, self.terms)
+        slotted = aggregate(placed, keys, tokens="sort_array(collect_list(slot))")
         return project(slotted, documents.columns)
 
     def count_slots(self, slotted: DataFrame, binary: bool = False) -> DataFrame:

@@ -18,7 +18,7 @@ _TOLERANCE = 1e-4
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Without terms or with one class only there is no ``model``, and ``base_rate`` is predicted."""
+    """Without terms or with one class only there is no ``model``, just the ``base_rate``."""
 
     space: TermSpace
     base_rate: float

@@ -66,7 +66,8 @@ def standardized_histogram(df: DataFrame, column: str, bins: int = DEFAULT_BINS)
     low, high, mean, sd = values.selectExpr("min(x)", "max(x)", "avg(x)", "stddev_samp(x)").first()
     if low == high:
         return project(values.where("false"), [], bin="0", lower_edge="0D", n="0L")
-    binned = project(values, [], bin=f"int(least({bins} * (x - {low}) div {high - low}, {bins - 1}))")
+    place = f"{bins} * (x - {low}) div {high - low}"
+    binned = project(values, [], bin=f"int(least({place}, {bins - 1}))")
     edge = f"({low} + bin * {double(high - low)} / {bins} - {double(mean)}) / {double(sd)}"
     return project(aggregate(binned, ["bin"], n="count(*)"), ["bin"], lower_edge=edge, n="n")
 
@@ -87,4 +88,5 @@ def raster(df: DataFrame, x: str, y: str, resolution: int) -> DataFrame:
 def _ranges(values: DataFrame, columns: Sequence[str]) -> list[tuple[float, float]]:
     """Minimum and maximum of each column; zeros if there are no rows to bin."""
     extremes = [f"array(min({quoted(column)}), max({quoted(column)}))" for column in columns]
-    return [(float(low or 0), float(high or 0)) for low, high in values.selectExpr(*extremes).first()]
+    found = values.selectExpr(*extremes).first()
+    return [(float(low or 0), float(high or 0)) for low, high in found]

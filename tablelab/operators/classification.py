@@ -69,7 +69,7 @@ def area_under_roc(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     so_far = f"sum(positives) {over([SLICE, *by], '_falling', UP_TO_HERE)}"
     steps = derive(_steps(outcomes, by), wins=f"negatives * ({so_far} - positives / 2D)")
     slices = aggregate(
-        steps, [*by, SLICE], positives="sum(positives)", negatives="sum(negatives)", wins="sum(wins)"
+        steps, [*by, SLICE], **{name: f"sum({name})" for name in ("positives", "negatives", "wins")}
     )
     higher = f"double(sum(positives) {over(by, SLICE, UP_TO_HERE)} - positives)"
     return aggregate(
@@ -98,30 +98,19 @@ def roc_curve(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def thin_curve(curve: DataFrame, by: Sequence[str] = (), max_points: int = 2000) -> DataFrame:
-    """At most ``max_points`` points of each ROC curve, renumbered, with the ``auc`` under them.
+def calibration(outcomes: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
+    """``(band, n, mean_score, observed)``: the scores of equal bands of [0, 1] against the facts.
 
-    The curve is cut into stretches of equal length, and the first and last point of each are
-    kept. Long jumps stay exact, no dropped point is further than ``4 / max_points`` from the
-    result, and the area is off by at most ``1 / max_points``.
+    The AUC judges only the order of the scores. This shows whether they hold as probabilities.
     """
-    stretches = max_points // 2
-    if stretches < 1:
-        raise ValueError("A curve needs at least two points.")
-    ends = aggregate(
-        derive(curve, _stretch=f"least(floor((fpr + tpr) / 2 * {stretches}), {stretches - 1})"),
-        [*by, "_stretch"],
-        _first="struct(min(fpr) AS fpr, min(tpr) AS tpr)",
-        _last="struct(max(fpr) AS fpr, max(tpr) AS tpr)",
-    )
-    kept = ends.selectExpr(*map(quoted, by), "inline(array_distinct(array(_first, _last)))")
-    along = over(by, "fpr, tpr")
-    numbered = derive(
-        kept,
-        point=f"row_number() {along} - 1",
-        _area=f"(fpr - lag(fpr) {along}) * (tpr + lag(tpr) {along}) / 2",
+    band = f"int(least(floor(score * {bands}), {bands - 1}))"
+    return aggregate(
+        derive(outcomes.where("score BETWEEN 0 AND 1"), band=band, _n="positives + negatives"),
+        [*by, "band"],
+        n="sum(_n)",
+        mean_score="sum(score * _n) / sum(_n)",
+        observed="sum(positives) / sum(_n)",
     )
-    return project(numbered, [*by, "point", "fpr", "tpr"], auc=f"sum(_area) {over(by)}")
 
 
 def _steps(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -90,7 +90,9 @@ def mosaic(
     return project(
         stacked,
         [],
-        **{y: "row_level", x: "column_level", "n": "n", f"{y}_rank": "y_rank", f"{x}_rank": "x_rank"},
+        **{y: "row_level", x: "column_level"},
+        n="n",
+        **{f"{y}_rank": "y_rank", f"{x}_rank": "x_rank"},
         x_min=f"{x_edges}[x_rank - 1]",
         x_max=f"{x_edges}[x_rank]",
         y_min="(top - n) / bar",

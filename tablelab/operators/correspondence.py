@@ -49,7 +49,8 @@ def correspondence(df: DataFrame, row: str, column: str) -> DataFrame:
         standard, inertias = _axes_by_averaging(cells, margin)
     else:
         standard, inertias = _axes_from_gram(cells, few_levels)
-    rows = _average(cells, standard, "column_level", "row_level", DIMENSIONS)
+    joined = standard if few_levels is None else F.broadcast(standard)
+    rows = _average(cells, joined, "column_level", "row_level", DIMENSIONS)
     columns = project(
         standard,
         ["column_level", "n"],
@@ -81,7 +82,7 @@ def _axes_from_gram(cells: DataFrame, margin: list[Row]) -> tuple[DataFrame, np.
     if len(margin) > 1:
         counts = np.array([n for _, n in margin])
         roots = np.sqrt(counts / counts.sum())
-        gram = _gram(cells, [level for level, _ in margin]) / np.sqrt(np.outer(counts, 1.0 * counts))
+        gram = _gram(cells, [level for level, _ in margin]) / counts.sum() / np.outer(roots, roots)
         values, vectors = np.linalg.eigh(gram - np.outer(roots, roots))
         inertias, vectors = values[::-1][: len(DIMENSIONS)], vectors[:, ::-1][:, : len(DIMENSIONS)]
         leading = np.round(vectors**2, _CONTRIBUTION_DECIMALS).argmax(axis=0)
@@ -109,7 +110,7 @@ def _gram(cells: DataFrame, levels: list[str]) -> np.ndarray:
 
 
 def _axes_by_averaging(cells: DataFrame, margin: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """The result of ``_axes_from_gram`` by subspace iteration, with no level leaving the cluster."""
+    """The same as ``_axes_from_gram`` by subspace iteration; no level leaves the cluster."""
     start = {axis: f"xxhash64(column_level, '{axis}') / {2**63}D" for axis in _TRIAL_AXES}
     standard, inertias = derive(margin, **start), np.full(len(DIMENSIONS), np.inf)
     for _ in range(_MAX_AVERAGINGS):
@@ -120,7 +121,7 @@ def _axes_by_averaging(cells: DataFrame, margin: DataFrame) -> tuple[DataFrame,
         if np.abs(inertias - previous).max() <= _SETTLED:
             break
     else:
-        warnings.warn("The leading axes have almost equal inertia and did not settle.", stacklevel=3)
+        warnings.warn("The leading axes are too close in inertia to settle.", stacklevel=3)
     axes = project(standard, ["column_level", "n"], **dict(zip(DIMENSIONS, _TRIAL_AXES)))
     total = axes.selectExpr("sum(n)").first()[0]
     sides = aggregate(

@@ -40,7 +40,8 @@ def exact_quantiles(
     else:
         around = _neighbours_by_selection(values, positions, by, "broadcast")
     interpolated = "transform(_around, q -> q.low + q.part * (q.high - q.low))"
-    return project(around, by, n="coalesce(_n_total, 0)", quantiles=f"if(n > 0, {interpolated}, NULL)")
+    quantiles = f"CASE WHEN n > 0 THEN {interpolated} END"
+    return project(around, by, n="coalesce(_n_total, 0)", quantiles=quantiles)
 
 
 def quantile_rows(
@@ -71,9 +72,11 @@ def _neighbours_per_group(values: DataFrame, positions: list[str], by: Sequence[
 
 def _neighbours_by_sorting(values: DataFrame, positions: list[str], by: Sequence[str]) -> DataFrame:
     """Per group, its size and the two values around each position."""
-    groups = aggregate(values, by, _n_total="count(_value)", _all="sort_array(collect_list(_value))")
+    in_order = "sort_array(collect_list(_value))"
+    groups = aggregate(values, by, _n_total="count(_value)", _all=in_order)
     around = ", ".join(
-        f"struct(get(_all, int(floor({position}))) AS low, get(_all, int(ceil({position}))) AS high,"
+        f"struct(get(_all, int(floor({position}))) AS low,"
+        f" get(_all, int(ceil({position}))) AS high,"
         f" {position} - floor({position}) AS part)"
         for position in positions
     )

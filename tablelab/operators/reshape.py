@@ -25,7 +25,8 @@ def map_columns(
     df: DataFrame, function: Callable[[str], Column], columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Replace each of the columns, by default all, with ``function`` of its name."""
-    return df.withColumns({name: function(name) for name in (df.columns if columns is None else columns)})
+    names = df.columns if columns is None else columns
+    return df.withColumns({name: function(name) for name in names})
 
 
 def unpivot(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -23,40 +23,54 @@ _DISTINCT_SKETCH_BITS = 14
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
+def quantile_sketches(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, each column replaced by a sketch of its finite values."""
+    values = df.withColumns({column: finite(column) for column in columns})
+    build = f"kll_sketch_agg_double({{}}, {_QUANTILE_SKETCH_SIZE})"
+    merge = f"kll_merge_agg_double({{}}, {_QUANTILE_SKETCH_SIZE})"
+    return _sketch(values, columns, build, merge, by)
+
+
+def sketch_count(sketch: str) -> str:
+    """SQL for the exact number of values that went into a quantile sketch."""
+    return f"coalesce(kll_sketch_get_n_double({quoted(sketch)}), 0)"
+
+
+def sketch_quantiles(sketch: str, probabilities: Iterable[float]) -> str:
+    """SQL for an array of a sketch's values at about these ranks; empty if it has none."""
+    found = f"kll_sketch_get_quantile_double({quoted(sketch)}, {doubles(probabilities)})"
+    return f"if({sketch_count(sketch)} > 0, {found}, array())"
+
+
 def approximate_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
     """``(measure, p, n, estimate)`` per column and probability; ``n`` counts finite values."""
     by_column = stacked(zip(columns, map(quoted, columns)), "measure", "sketch")
-    sketches = _quantile_sketches(df, columns).selectExpr(by_column)
-    ranks = doubles(probabilities)
-    estimated = project(
-        sketches,
-        ["measure"],
-        n="coalesce(kll_sketch_get_n_double(sketch), 0)",
-        estimates=f"if(n > 0, kll_sketch_get_quantile_double(sketch, {ranks}), array())",
+    estimates = sketch_quantiles("sketch", probabilities)
+    rows = (
+        quantile_sketches(df, columns)
+        .selectExpr(by_column)
+        .selectExpr("measure", f"{sketch_count('sketch')} AS n", f"{estimates} AS found")
+        .selectExpr("*", f"inline(arrays_zip({doubles(probabilities)}, found)) AS (p, estimate)")
     )
-    rows = estimated.selectExpr("*", f"inline(arrays_zip({ranks}, estimates)) AS (p, estimate)")
     return project(rows, ["measure", "p", "n", "estimate"])
 
 
 def even_cuts(df: DataFrame, column: str, parts_for: Callable[[int], int]) -> list[float]:
     """Distinct rising values that cut a column's ``n`` values into ``parts_for(n)`` even parts."""
-    name = quoted(column)
-    sketches = _quantile_sketches(df, [column])
-    sketch, n = sketches.selectExpr(name, f"kll_sketch_get_n_double({name})").first()
-    if not n:
-        return []
+    sketches = quantile_sketches(df, [column])
+    sketch, n = sketches.selectExpr(quoted(column), sketch_count(column)).first()
     parts = parts_for(n)
-    ranks = doubles(cut / parts for cut in range(1, parts + 1))
+    cuts = sketch_quantiles("sketch", (cut / parts for cut in range(1, parts + 1)))
     merged = local_table(df.sparkSession, [(sketch,)], "sketch binary")
-    return sorted(set(merged.selectExpr(f"kll_sketch_get_quantile_double(sketch, {ranks})").first()[0]))
+    return sorted(set(merged.selectExpr(cuts).first()[0]))
 
 
 def approximate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(subject, estimate)``: about how many distinct non-null values each column has."""
     # The sketch passes over empty strings, which their hashes are not.
-    hashes = {c: f"CASE WHEN {quoted(c)} IS NOT NULL THEN xxhash64({quoted(c)}) END" for c in columns}
+    hashes = {c: f"if({quoted(c)} IS NULL, NULL, xxhash64({quoted(c)}))" for c in columns}
     sketches = _sketch(
         project(df, [], **hashes),
         columns,
@@ -94,17 +108,13 @@ def frequent_items(df: DataFrame, column: str, share: float, error: float) -> Da
     ).where(f"estimate >= {double(share)} * n_total")
 
 
-def _quantile_sketches(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = df.select(*map(finite, columns)).toDF(*columns)
-    build = f"kll_sketch_agg_double({{}}, {_QUANTILE_SKETCH_SIZE})"
-    return _sketch(values, columns, build, f"kll_merge_agg_double({{}}, {_QUANTILE_SKETCH_SIZE})")
-
-
-def _sketch(df: DataFrame, columns: Sequence[str], build: str, merge: str) -> DataFrame:
-    """One row with a sketch per column; ``build`` and ``merge`` are aggregate templates."""
+def _sketch(
+    df: DataFrame, columns: Sequence[str], build: str, merge: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, a sketch of each column; ``build`` and ``merge`` are aggregate templates."""
     built = {column: build.format(quoted(column)) for column in columns}
     merged = {column: merge.format(quoted(column)) for column in columns}
-    return aggregate(aggregate(_in_merge_groups(df), ["_merge_group"], **built), [], **merged)
+    return aggregate(aggregate(_in_merge_groups(df), [*by, "_merge_group"], **built), by, **merged)
 
 
 def _in_merge_groups(df: DataFrame) -> DataFrame:

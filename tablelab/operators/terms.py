@@ -118,10 +118,12 @@ def look_up_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
     frequent that there cannot be more than ``MAX_BROADCAST_TERMS`` of them. These are the hot
     keys, so the shuffle that joins the rest is even.
     """
-    size, characters, tokens = terms.selectExpr("count(*)", "sum(length(term))", "sum(n_tokens)").first()
+    totals = terms.selectExpr("count(*)", "sum(length(term))", "sum(n_tokens)")
+    size, characters, tokens = totals.first()
     if max(size, (characters or 0) / MAX_BROADCAST_TERM_LENGTH) <= MAX_BROADCAST_TERMS:
         return rows.join(F.broadcast(terms), "term", "left")
-    is_head = f"n_tokens > {tokens // MAX_BROADCAST_TERMS} AND length(term) <= {MAX_BROADCAST_TERM_LENGTH}"
+    frequent = f"n_tokens > {tokens // MAX_BROADCAST_TERMS}"
+    is_head = f"{frequent} AND length(term) <= {MAX_BROADCAST_TERM_LENGTH}"
     head = F.broadcast(terms.where(is_head))
     tail = terms.where(f"NOT ({is_head})").hint("merge")
     unshuffled = rows.join(head, "term", "left").where("n_tokens IS NOT NULL OR term IS NULL")

@@ -26,6 +26,16 @@ def mpg_category_regression(spark: SparkSession, tables: str) -> DataFrame:
     return regression.category_summary(read_cars(spark, tables))
 
 
+def mpg_coefficient_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """The coefficients of mpg on all other measures, with standard errors, tests and intervals."""
+    return regression.fit_mpg(read_cars(spark, tables)).coefficient_table(spark)
+
+
+def mpg_residual_raster(spark: SparkSession, tables: str) -> DataFrame:
+    """Cars counted on a grid of fitted mpg and residual, to show where the regression is off."""
+    return regression.residual_grid(read_cars(spark, tables))
+
+
 def mpg_regression_by_model(spark: SparkSession, tables: str) -> DataFrame:
     """A separate line of mpg on horsepower for each car model."""
     return lines_by_group(read_cars(spark, tables), ["model_name"], "mpg", "hp")

@@ -44,7 +44,8 @@ def decimal(text: str) -> str:
 
 
 def whole(text: str, data_type: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?\d+ *') THEN try_cast({text} AS {data_type}) END"
+    readable = rf"regexp_full_match({text}, ' *[+-]?\d+ *')"
+    return f"CASE WHEN {readable} THEN try_cast({text} AS {data_type}) END"
 
 
 def draw(purpose: str, key: str = "profile_id") -> str:

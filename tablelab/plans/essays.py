@@ -20,6 +20,7 @@ from tablelab.models.topics import (
 from tablelab.operators import terms
 from tablelab.operators.sampling import DEFAULT_SEED
 from tablelab.operators.sketches import approximate_distinct, frequent_items
+from tablelab.operators.summaries import rates_against_pooled
 from tablelab.profiles.essays import (
     LEADING_TERMS,
     QUICK_LOOK_ITERATIONS,
@@ -76,7 +77,8 @@ def essay_frequent_terms_approx(spark: SparkSession, tables: str) -> DataFrame:
 def profiles_distinct_values_approx(spark: SparkSession, tables: str) -> DataFrame:
     """About how many levels each categorical column has, and how many distinct tokens there are."""
     columns = [*CATEGORIES, "town"]
-    levels = approximate_distinct(read_raw_profiles(spark, tables).fillna(MISSING, columns), columns)
+    answers = read_raw_profiles(spark, tables).fillna(MISSING, columns)
+    levels = approximate_distinct(answers, columns)
     tokens = terms.token_rows(_documents(spark, tables)).toDF("tokens")
     return levels.unionByName(approximate_distinct(tokens, ["tokens"]))
 
@@ -116,6 +118,19 @@ def essay_topic_mixtures(
     return TopicModel.fit(documents, TOPICS, iterations, seed).mixtures(documents)
 
 
+def not_working_rates_by_topic(
+    spark: SparkSession,
+    tables: str,
+    iterations: int = DEFAULT_ITERATIONS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The not-working rate among the profiles of each main topic, with a 95% interval."""
+    documents = materialize(_documents(spark, tables, [LABEL]))
+    mixtures = TopicModel.fit(documents, TOPICS, iterations, seed).mixtures(documents)
+    described = materialize(project(mixtures, ["main_topic", LABEL]))
+    return rates_against_pooled(described, ["main_topic"], LABEL)
+
+
 def essay_topic_count_selection(
     spark: SparkSession,
     tables: str,
@@ -131,15 +146,10 @@ def essay_topic_count_selection(
 
 def essay_not_working_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Learn who is not working from essay terms alone, and score the testing profiles."""
-    documents = essay_documents(
-        with_split(read_profiles(spark, tables)),
-        read_stop_words(spark, tables),
-        ["profile_id", LABEL, "split"],
-    )
-    stored = materialize(documents)
+    stored = materialize(with_split(_documents(spark, tables, ["profile_id", LABEL])))
     classifier = TextClassifier.fit(stored.where(IS_TRAINING), LABEL)
     return classifier.score(stored.where(IS_TESTING).drop("split"))
 
 
 def _documents(spark: SparkSession, tables: str, keep: Sequence[str] = ()) -> DataFrame:
-    return essay_documents(read_raw_profiles(spark, tables), read_stop_words(spark, tables), keep)
+    return essay_documents(read_profiles(spark, tables), read_stop_words(spark, tables), keep)

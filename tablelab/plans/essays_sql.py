@@ -10,7 +10,8 @@ FROM member_profiles
 """
 
 _WITH_TERMS = f"""
-WITH split AS (SELECT profile_id, string_split(lower(words), ' ') AS parts FROM ({ESSAY_CLEAN_TEXT})),
+WITH split AS (
+    SELECT profile_id, string_split(lower(words), ' ') AS parts FROM ({ESSAY_CLEAN_TEXT})),
 occurrences AS (
     SELECT * FROM (SELECT profile_id, unnest(parts) AS term, generate_subscripts(parts, 1) AS place
                    FROM split)

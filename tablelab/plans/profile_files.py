@@ -26,7 +26,7 @@ def profile_study_run(spark: SparkSession, tables: str, output: str | None = Non
 
 def profiles_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Load the multi-line profile files into a typed, cleaned and labelled table."""
-    return read_profile_files(spark.read, _unpacked(spark, tables))
+    return read_profile_files(spark, _unpacked(spark, tables))
 
 
 def profiles_csv_schema(spark: SparkSession, tables: str) -> DataFrame:
@@ -37,7 +37,7 @@ def profiles_csv_schema(spark: SparkSession, tables: str) -> DataFrame:
 def training_table_from_csv(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Write the training features of the profile files as Parquet; return all but the long texts."""
+    """Write the training features of the profile files as Parquet; return all but free text."""
     output = output or new_folder(spark, "training")
     return write_training_table(profiles_csv_ingest(spark, tables), output).drop("town", *ESSAYS)
 
@@ -51,7 +51,7 @@ def profiles_sample_export(
 ) -> DataFrame:
     """Write random raw records of the profile files as one small CSV extract, and read it back."""
     output = output or new_folder(spark, "profile-extract")
-    records = read_records(spark.read, _unpacked(spark, tables), COLUMNS)
+    records = read_records(spark, _unpacked(spark, tables), COLUMNS)
     write_csv(sample_rows(records, size, seed), output)
     return read_csv(spark, output, records.schema)
 

@@ -10,6 +10,7 @@ from tablelab.models.census import Census
 from tablelab.models.formula import Formula
 from tablelab.models.linear import LinearModel
 from tablelab.models.network import NetworkSettings
+from tablelab.operators.reshape import unnest
 from tablelab.operators.sampling import DEFAULT_SEED
 from tablelab.profiles import classifiers
 from tablelab.profiles.features import IS_TESTING, IS_TRAINING, with_split
@@ -42,7 +43,7 @@ def binomial_glm_coefficients(spark: SparkSession, tables: str) -> DataFrame:
 def logistic_holdout_evaluation(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Fit the classifier on nine folds, report its metrics on the first, and write that ROC curve."""
+    """Fit the classifier on nine folds, report its metrics on the first and write its curve."""
     output = output or new_folder(spark, "holdout-roc")
     validation = classifiers.Validation(_folded(spark, tables), folds=1)
     summary, _ = concurrently(
@@ -61,6 +62,15 @@ def cross_validation_roc_curves(spark: SparkSession, tables: str) -> DataFrame:
     return classifiers.Validation(_folded(spark, tables)).curves()
 
 
+def cross_validation_chart_data(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Store each fold's AUC with its ROC curve nested beside it, and unnest them for a chart."""
+    nested = classifiers.Validation(_folded(spark, tables)).nested()
+    stored = write_table(nested, output or new_folder(spark, "fold-results"))
+    return unnest(stored.drop("piece"), "roc")
+
+
 def logistic_test_set_scores(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:

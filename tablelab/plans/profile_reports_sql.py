@@ -16,6 +16,7 @@ from tablelab.plans.common_sql import (
 
 _NUMBERS = ("age", "height", "income", "essay_length", "not_working")
 _FACTORS = ("sex", "drinks", "drugs", "religion", "ethnicity", "town")
+_VALUE_CLASSES = ("null", "placeholder", "unparsable", "usable")
 _POOLED = f"(SELECT avg(not_working) FROM {PROFILES}) AS pooled"
 _FINITE_VALUE = "CASE WHEN isfinite({0}::DOUBLE) THEN {0}::DOUBLE END"
 _SUMMARY = """count(value) AS n, avg(value) AS mean, stddev_samp(value) AS sd,
@@ -43,7 +44,7 @@ WITH classed AS (
                 ELSE 'usable' END AS class
     FROM ({stacked("member_profiles", PROFILE_FIELDS[1:], value="{0}::VARCHAR")}))
 SELECT name AS column_name,
-       {each("count(*) FILTER (class = '{0}') AS n_{0}", ("null", "placeholder", "unparsable", "usable"))}
+       {each("count(*) FILTER (class = '{0}') AS n_{0}", _VALUE_CLASSES)}
 FROM (SELECT unnest({list(PROFILE_FIELDS[1:])}) AS name) LEFT JOIN classed USING (name)
 GROUP BY name
 """
@@ -58,7 +59,8 @@ ETHNICITY_COUNTS = f"SELECT ethnicity, count(*) AS n FROM {PROFILES} GROUP BY et
 ETHNICITY_MENTION_FLAGS = f"SELECT profile_id, ethnicity, {_MENTION_FLAGS} FROM {PROFILES}"
 
 PROFILES_DESCRIBE = f"WITH profiles AS {PROFILES}" + each(
-    f" SELECT '{{0}}' AS column_name, {_SUMMARY} FROM (SELECT {_FINITE_VALUE} AS value FROM profiles)",
+    f" SELECT '{{0}}' AS column_name, {_SUMMARY}"
+    f" FROM (SELECT {_FINITE_VALUE} AS value FROM profiles)",
     ("age", "income"),
     " UNION ALL",
 )
@@ -69,7 +71,9 @@ SELECT job, count(value) AS n_incomes, avg(value) AS mean_income,
 FROM (SELECT job, {_FINITE_VALUE.format("income")} AS value FROM {PROFILES}) GROUP BY job
 """
 
-PROFILES_PAIRWISE_CORRELATION = f"SELECT x, y, n, if(x = y, NULL, r) AS r FROM ({pairwise(PROFILES, _NUMBERS)})"
+PROFILES_PAIRWISE_CORRELATION = f"""
+SELECT x, y, n, if(x = y, NULL, r) AS r FROM ({pairwise(PROFILES, _NUMBERS)})
+"""
 
 INCOME_HISTOGRAM = equal_bins(f"SELECT income AS x FROM {PROFILES}", 30)
 

@@ -14,11 +14,12 @@ from tablelab.frames import project
 from tablelab.functions.sql import over
 from tablelab.operators.classification import (
     area_under_roc,
+    calibration,
     class_metrics,
     outcomes_of,
     roc_curve,
-    thin_curve,
 )
+from tablelab.operators.thinned_roc import thinned_roc
 from tablelab.sources.tables import read_table
 
 _SCHEMA = "case_id bigint, classifier_name string, fold int, outcome double, score double"
@@ -57,9 +58,17 @@ def score_roc_curves(spark: SparkSession, tables: str) -> DataFrame:
 
 def score_roc_thinned(spark: SparkSession, tables: str) -> DataFrame:
     """A ROC curve per classifier that is small enough to draw, with the area under it."""
-    return thin_curve(score_roc_curves(spark, tables), _CLASSIFIER)
+    return thinned_roc(_scores(spark, tables), "outcome", "score", _CLASSIFIER)
+
+
+def score_calibration(spark: SparkSession, tables: str) -> DataFrame:
+    """Each classifier's mean score against the observed share of class 1, in ten score bands."""
+    return calibration(_outcomes(spark, tables), _CLASSIFIER)
+
+
+def _scores(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "classifier_scores", _SCHEMA)
 
 
 def _outcomes(spark: SparkSession, tables: str, by: Sequence[str] = _CLASSIFIER) -> DataFrame:
-    scores = read_table(spark, tables, "classifier_scores", _SCHEMA)
-    return outcomes_of(scores, "outcome", "score", by)
+    return outcomes_of(_scores(spark, tables), "outcome", "score", by)

@@ -45,3 +45,9 @@ WINDOW whole AS (PARTITION BY classifier_name),
        falling AS (PARTITION BY classifier_name ORDER BY score DESC NULLS FIRST)
 QUALIFY sum(positives) OVER whole > 0 AND sum(negatives) OVER whole > 0
 """
+
+SCORE_CALIBRATION = f"""
+SELECT classifier_name, least(floor(score * 10), 9)::INT AS band, count(*) AS n,
+       avg(score) AS mean_score, avg(outcome) AS observed
+FROM {_USABLE} WHERE score BETWEEN 0 AND 1 GROUP BY 1, 2
+"""

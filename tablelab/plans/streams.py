@@ -51,7 +51,8 @@ def cars_stream_scoring(spark: SparkSession, tables: str, output: str | None = N
         model = pinned_model(spark, sink, lambda: fit_mpg(read_cars(spark, tables)))
         return car_streams.scored_cars(spark, inbox, model)
 
-    return replay(spark, archive_deliveries(read_archive(spark, tables, "car_files"), inbox), stream, sink)
+    deliveries = archive_deliveries(read_archive(spark, tables, "car_files"), inbox)
+    return replay(spark, deliveries, stream, sink)
 
 
 def profiles_stream_ingest(
@@ -85,4 +86,5 @@ def religion_rates_stream(spark: SparkSession, tables: str, output: str | None =
     sink = SnapshotSink(output or new_folder(spark, "religion-rates"))
     answers = project(read_raw_profiles(spark, tables), ["profile_id", "job", "religion"])
     deliveries = table_deliveries(answers, "profile_id", inbox)
-    return replay(spark, deliveries, partial(profile_streams.running_religion_rates, spark, inbox), sink)
+    stream = partial(profile_streams.running_religion_rates, spark, inbox)
+    return replay(spark, deliveries, stream, sink)

@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from statistics import fmean
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablelab.execution import concurrently, spread
 from tablelab.frames import aggregate, local_table, project
 from tablelab.functions.categories import numbered_label
 from tablelab.functions.sql import double
 from tablelab.models.linear import LinearModel
-from tablelab.models.logistic import Cases, coefficient_table
+from tablelab.models.logistic import Cases
 from tablelab.models.network import NetworkSettings, held_out_scores
 from tablelab.operators.classification import (
     DEFAULT_THRESHOLD,
@@ -21,7 +22,7 @@ from tablelab.operators.classification import (
     outcomes_of,
     roc_curve,
 )
-from tablelab.operators.reshape import stack_tables
+from tablelab.operators.reshape import gather, nest, stack_tables
 from tablelab.profiles.features import FOLDS, training_profiles, with_folds
 from tablelab.profiles.records import LABEL, with_essay_length
 from tablelab.workspace import materialize
@@ -33,7 +34,7 @@ SCALED = ("age",)
 
 
 def folded_training(profiles: DataFrame) -> DataFrame:
-    """The training profiles with ``essay_length`` and ``fold``, which is what the rest here takes."""
+    """The training profiles with ``essay_length`` and ``fold``, ready to be validated on."""
     return with_folds(with_essay_length(training_profiles(profiles)))
 
 
@@ -70,6 +71,12 @@ class Validation:
         """The folds' ROC curves, stacked and labelled by ``resample``."""
         return _by_resample(roc_curve(self.outcomes, ["fold"]))
 
+    def nested(self) -> DataFrame:
+        """Each fold's ``auc`` beside its curve, which the list ``roc`` holds in numbered pieces."""
+        points = nest(self.curves(), ["point", "threshold", "fpr", "tpr"], "roc")
+        areas = F.broadcast(project(self.areas(), ["resample", "auc"]))
+        return gather(points, ["resample"], "roc").join(areas, "resample")
+
     def summary(self, fold: int = 1) -> DataFrame:
         """One row of metrics for one held-out fold."""
         outcomes = self.outcomes.where(f"fold = {fold}")
@@ -94,7 +101,7 @@ def binomial_coefficients(folded: DataFrame) -> DataFrame:
     """
     cases = Cases.of(folded, SMALL_FORMULA, "fold")
     model = cases.without(1).fit([cases.census.scaler(column) for column in SCALED])
-    return coefficient_table(folded.sparkSession, model)
+    return model.coefficient_table(folded.sparkSession)
 
 
 def network_scores(folded: DataFrame, settings: NetworkSettings = NetworkSettings()) -> DataFrame:
@@ -113,7 +120,7 @@ def network_scores(folded: DataFrame, settings: NetworkSettings = NetworkSetting
 def compare_classifiers(
     folded: DataFrame, settings: NetworkSettings = NetworkSettings()
 ) -> DataFrame:
-    """One row with the mean held-out AUC of both logistic models and the network, on the same folds."""
+    """One row with the mean held-out AUC of both logistic models and the network."""
     rows = materialize(_model_columns(folded))
     logistic, small, network = concurrently(
         rows.sparkSession,

@@ -44,7 +44,7 @@ def read_stop_words(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def default_stop_words(spark: SparkSession) -> DataFrame:
-    """English function words and the common essay words, for callers without a list of their own."""
+    """English function words and the common essay words, for callers without their own list."""
     return english_stop_words(spark, COMMON_ESSAY_WORDS)
 
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.functions.categories import MISSING, membership_flag
 from tablelab.functions.numbers import parse_decimal, parse_whole
@@ -33,9 +32,13 @@ def read_profiles(spark: SparkSession, tables: str) -> DataFrame:
     return clean_profiles(read_raw_profiles(spark, tables))
 
 
-def read_profile_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The records of a folder of profile CSV files, cleaned and labelled, as a table or stream."""
-    records = read_records(reader, folder, COLUMNS)
+def read_profile_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a profile CSV file or a folder of them, cleaned and labelled."""
+    return parse_profiles(read_records(spark, path, COLUMNS))
+
+
+def parse_profiles(records: DataFrame) -> DataFrame:
+    """Type, clean and label a table or stream of profiles whose fields are all text."""
     whole_numbers = {"profile_id": parse_whole("profile_id"), "age": parse_whole("age", "int")}
     return clean_profiles(records.withColumns(whole_numbers))
 

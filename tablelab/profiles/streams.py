@@ -8,24 +8,28 @@ from tablelab.models.linear import LinearModel
 from tablelab.operators.summaries import rates
 from tablelab.profiles.exploration import with_religion_word
 from tablelab.profiles.records import (
+    COLUMNS,
     ESSAYS,
     LABEL,
     RAW_SCHEMA,
     clean_profiles,
-    read_profile_files,
+    parse_profiles,
     with_essay_length,
 )
+from tablelab.sources.csv import stream_records
 from tablelab.streaming.sources import file_stream
 
 
 def cleaned_profiles(spark: SparkSession, inbox: str) -> DataFrame:
-    """The records of the CSV files in ``inbox``, cleaned, with the essays reduced to their length."""
-    return with_essay_length(read_profile_files(file_stream(spark), inbox)).drop(*ESSAYS)
+    """The records of the CSV files in ``inbox``, cleaned, with only the length of the essays."""
+    profiles = parse_profiles(stream_records(file_stream(spark), inbox, COLUMNS))
+    return with_essay_length(profiles).drop(*ESSAYS)
 
 
 def scored_profiles(spark: SparkSession, inbox: str, model: LinearModel) -> DataFrame:
     """Each record of the CSV files in ``inbox`` with its ``probability`` of not working."""
-    return cleaned_profiles(spark, inbox).select("profile_id", model.prediction().alias("probability"))
+    probability = model.prediction().alias("probability")
+    return cleaned_profiles(spark, inbox).select("profile_id", probability)
 
 
 def running_religion_rates(spark: SparkSession, inbox: str) -> DataFrame:

@@ -55,7 +55,7 @@ def run_profile_study(
     require_new(spark, output)
     if stop_words is None:
         stop_words = essays.default_stop_words(spark)
-    profiles = write_table(read_profile_files(spark.read, inbox), new_folder(spark, "profiles"))
+    profiles = write_table(read_profile_files(spark, inbox), new_folder(spark, "profiles"))
     n_terms, written = concurrently(
         spark,
         [
@@ -92,7 +92,8 @@ def _write_training_results(profiles: DataFrame, output: str) -> dict[str, DataF
         "coefficients": partial(classifiers.binomial_coefficients, folded),
         **{name: partial(report, training) for name, report in _EXPLORATION.items()},
     }
-    validated, rest = concurrently(spark, [cross_validate, partial(write_tables, spark, output, others)])
+    write_others = partial(write_tables, spark, output, others)
+    validated, rest = concurrently(spark, [cross_validate, write_others])
     return validated | rest
 
 

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import posixpath
-import re
-import uuid
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, SparkSession
 
-from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
-
-from tablelab.frames import project
+from tablelab.functions.sql import string
+from tablelab.sources import task_files
 from tablelab.sources.files import make_folder
 from tablelab.sources.tables import read_table
 
@@ -28,32 +23,11 @@ def read_archive(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def unpack(archive: DataFrame, folder: str, by_day: bool = False) -> str:
     """Write each archived text, byte for byte, as a file in ``folder``, and return the folder.
 
-    The executors do the writing. A file takes its final name only once it is complete, so a
-    stream watching the folder never sees half of one and a retried task does no harm. With
-    ``by_day`` the files go into ``written_day=<date>`` subfolders.
+    The executors do the writing, and a retried task does no harm. With ``by_day`` the files go
+    into ``written_day=<date>`` subfolders.
     """
-    # Arrow knows S3 under one scheme, where Hadoop has three.
-    uri = re.sub(r"^s3[an]:", "s3:", make_folder(archive.sparkSession, folder))
-
-    def write_files(files: Iterator[Row]) -> None:
-        if uri.startswith("file:"):
-            file_system, root = fs.LocalFileSystem(), uri.removeprefix("file:")
-        else:
-            file_system, root = fs.FileSystem.from_uri(uri)
-        for subfolder, name, content in files:
-            parent = posixpath.join(root, subfolder)
-            if subfolder:
-                file_system.create_dir(parent)
-            unfinished = posixpath.join(parent, f".{uuid.uuid4().hex}")
-            with file_system.open_output_stream(unfinished) as stream:
-                stream.write(content)
-            file_system.move(unfinished, posixpath.join(parent, name))
-
-    project(
-        archive,
-        [],
-        subfolder=f"concat('{DAY_PARTITION}=', date(written_at))" if by_day else "''",
-        name="concat('file_', file_id, '.csv')",
-        content="binary(csv_text)",
-    ).foreachPartition(write_files)
+    root = string(make_folder(archive.sparkSession, folder))
+    day = f"concat('{DAY_PARTITION}=', date(written_at))" if by_day else "NULL"
+    uri = f"concat_ws('/', {root}, {day}, concat('file_', file_id, '.csv'))"
+    archive.selectExpr(uri, "binary(csv_text)").foreachPartition(task_files.write_files)
     return folder

@@ -10,13 +10,14 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tablelab.frames import aggregate, project
 from tablelab.functions.numbers import DECIMAL_NUMBER
 from tablelab.functions.sql import quoted, string, strings
+from tablelab.sources.large_csv import cut_into_pieces, is_large
 
 # The line separator is fixed. Left to guess it, Spark rewrites CRLF inside quoted fields and
 # runs records together in a file that mixes both line ends.
@@ -33,20 +34,29 @@ _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 _SIGNED_DIGITS = r"\A[+-]?[0-9]++\z"
 
 
-def read_records(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    columns: Sequence[str],
-    partitions: Sequence[str] = (),
-) -> DataFrame:
-    """The records of the CSV files at ``path``, as a table or a stream, with all fields as text.
+def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The records of the CSV files at ``path``, with all fields as text.
 
     Fields are taken by position. Headers and blank lines are skipped, empty and absent fields
-    are NULL, and surplus ones are dropped. Records may end in LF or CRLF. ``partitions`` names
-    the ``key=value`` folder levels below ``path``, which become text columns as well.
+    are NULL, and surplus ones are dropped. Records may end in LF or CRLF. A large file is first
+    cut into pieces, so that it does not fall to one task.
+    """
+    reader = spark.read.options(**READ_OPTIONS).schema(_all_text(columns))
+    fields = reader.csv(path)
+    if not fields.where(is_large()).isEmpty():
+        pieces = cut_into_pieces(spark.read.format("binaryFile").load(path).where(is_large()))
+        fields = project(fields.where(f"NOT {is_large()}"), columns).union(reader.csv(pieces))
+    return _without_carriage_returns(fields, columns)
+
+
+def stream_records(
+    reader: DataStreamReader, path: str, columns: Sequence[str], partitions: Sequence[str] = ()
+) -> DataFrame:
+    """``read_records`` as a stream, in which each file is read by one task.
+
+    ``partitions`` names the ``key=value`` folder levels below ``path``, which become text columns.
     """
-    schema = ", ".join(f"{quoted(name)} string" for name in [*columns, *partitions])
-    fields = reader.options(**READ_OPTIONS).schema(schema).csv(path)
+    fields = reader.options(**READ_OPTIONS).schema(_all_text([*columns, *partitions])).csv(path)
     return _without_carriage_returns(fields, columns, partitions)
 
 
@@ -78,7 +88,7 @@ def infer_column_types(spark: SparkSession, path: str, width: int | None = None)
         raise ValueError(f"No file at {path} has a header.")
     names = [*header, *fields[len(header) :]]
     widest = aggregate(
-        read_records(spark.read, path, fields),
+        read_records(spark, path, fields),
         [],
         widths=f"array({', '.join(f'max({_type_width(field)})' for field in fields)})",
     )
@@ -91,8 +101,12 @@ def infer_column_types(spark: SparkSession, path: str, width: int | None = None)
     )
 
 
+def _all_text(columns: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(column)} string" for column in columns)
+
+
 def _without_carriage_returns(
-    fields: DataFrame, columns: Sequence[str], partitions: Sequence[str]
+    fields: DataFrame, columns: Sequence[str], partitions: Sequence[str] = ()
 ) -> DataFrame:
     """Take the CR of a CRLF off each record's last field, and drop the lines it stood alone on."""
     names = [quoted(column) for column in columns]

@@ -17,11 +17,17 @@ def require_new(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists and will not be overwritten.")
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, and absolute."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it is there, and return its full URI."""
     file_system, located = _locate(spark, path)
     file_system.mkdirs(located)
-    return file_system.makeQualified(located).toString()
+    return full_uri(spark, path)
 
 
 def make_marker(spark: SparkSession, path: str) -> None:

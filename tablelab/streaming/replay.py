@@ -56,7 +56,8 @@ def archive_deliveries(
 ) -> list[Delivery]:
     """Deliveries that unpack an archive into ``folder``, each an equal span of arrival times."""
     arrival = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', arrived_at)"
-    first, last = archive.selectExpr(f"ifnull(min({arrival}), 0)", f"ifnull(max({arrival}), 0)").first()
+    span = archive.selectExpr(f"ifnull(min({arrival}), 0)", f"ifnull(max({arrival}), 0)")
+    first, last = span.first()
     wave = f"({arrival} - {first}) * {waves} div {last - first + 1}"
     return [partial(unpack, archive.where(f"{wave} = {w}"), folder, by_day) for w in range(waves)]
 

@@ -7,13 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from tablelab.models.linear import LinearModel
-from tablelab.sources.files import exists
+from tablelab.models.store import has_document
 from tablelab.streaming.sinks import Sink
 
 
 def pinned_model(spark: SparkSession, sink: Sink, fit: Callable[[], LinearModel]) -> LinearModel:
     """The model stored beside a sink. Only the first start fits it; every start loads it."""
     path = f"{sink.folder}/model"
-    if not exists(spark, path):
+    if not has_document(spark, path):
         fit().save(spark, path)
     return LinearModel.load(spark, path)

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelab.sources.files import full_uri
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
-    if current and (not configured or urlsplit(configured).path.strip("./") in current):
+    if current and (not configured or current.startswith(full_uri(spark, configured))):
         return current
     if not configured and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")

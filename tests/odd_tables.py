@@ -26,7 +26,11 @@ _SCHEMAS = {
         "age": pa.int32(),
         **dict.fromkeys(TEXT_COLUMNS, pa.string()),
     },
-    "cars": {"car_id": pa.int64(), "model_name": pa.string(), **dict.fromkeys(MEASURES, pa.float64())},
+    "cars": {
+        "car_id": pa.int64(),
+        "model_name": pa.string(),
+        **dict.fromkeys(MEASURES, pa.float64()),
+    },
     "car_designs": {
         "design_id": pa.int64(),
         "model_name": pa.string(),
@@ -49,9 +53,13 @@ _NUMBER_TEXTS = (
     *(None, "", " ", "missing", "NA", "NaN", "Infinity", "1d", "0x1p3", "40,000", "5'11\""),
     *("\t7", "7\n", "٧"),
 )
-_LEVELS = (None, "missing", "", " ", "often", "Often", "a_b", "it's", "a\\", "${env:HOME}", "`", "é", "😀")
+_LEVELS = (
+    *(None, "missing", "", " ", "often", "Often", "a_b"),
+    *("it's", "a\\", "${env:HOME}", "`", "é", "😀"),
+)
 _WORDS = (
-    *("hiking", "Summit", "TRAIL", "novels", "poetry", "don't", "either|or", "like", "About", "abc"),
+    *("hiking", "Summit", "TRAIL", "novels", "poetry"),
+    *("don't", "either|or", "like", "About", "abc"),
     *("<br />", "<a\nhref='x'>", "<", ">", "&nbsp;", "&NBSP;", "&amp;", "café", "İnce", "Kelvin"),
     *("\n", "\r\n", "\t", ",", '"', '""', "\\", '\\"', "4you", "😀", "é", "#"),
 )
@@ -104,7 +112,9 @@ def awkward_tables() -> dict[str, list[dict]]:
             {"word": "like", "origin": "analyst"},
             {"word": "like", "origin": "analyst"},
         ],
-        "profile_files": _files(draw, COLUMNS, [[row[c] for c in COLUMNS] for row in file_profiles]),
+        "profile_files": _files(
+            draw, COLUMNS, [[row[c] for c in COLUMNS] for row in file_profiles]
+        ),
         "car_files": _files(draw, MEASURES, [*file_cars, [None] * len(MEASURES)]),
     }
 
@@ -112,7 +122,12 @@ def awkward_tables() -> dict[str, list[dict]]:
 def constant_tables() -> dict[str, list[dict]]:
     """Tables in which nothing varies but the keys, so that no statistic is defined."""
     draw = random.Random(7)
-    profile = {"age": 30, **dict.fromkeys(TEXT_COLUMNS, "0.1"), "job": "student", "essay0": "hiking"}
+    profile = {
+        "age": 30,
+        **dict.fromkeys(TEXT_COLUMNS, "0.1"),
+        "job": "student",
+        "essay0": "hiking",
+    }
     profiles = [{"profile_id": key, **profile} for key in range(40)]
     car = {"model_name": "only", **dict.fromkeys(MEASURES, 0.1)}
     return {
@@ -136,7 +151,10 @@ def _car(draw: random.Random) -> dict:
 
     car = {name: measure() for name in MEASURES}
     car["cyl"] = draw.choice([4.0, 4.0, 4.0, 6.0, 6.0, 8.0, 8.0, 2.5, 0.0, -0.0, None, NAN, INF])
-    return {"model_name": draw.choice([None, "", "big", "big", "Big", f"rare{draw.random()}"]), **car}
+    return {
+        "model_name": draw.choice([None, "", "big", "big", "Big", f"rare{draw.random()}"]),
+        **car,
+    }
 
 
 def _profile(draw: random.Random, key: object) -> dict:
@@ -168,7 +186,8 @@ def _files(draw: random.Random, header: tuple[str, ...], records: list[list]) ->
     for start, line_ends in enumerate([["\n"], ["\r\n"], ["\r\n", "\n"]]):
         lines = [head]
         for fields in records[start::3]:
-            lines.append(line(draw.choice([fields[:2], fields[:7], [*fields, "x"], *[fields] * 20])))
+            cut = draw.choice([fields[:2], fields[:7], [*fields, "x"], *[fields] * 20])
+            lines.append(line(cut))
             lines += [""] * (draw.random() < 0.05)
         texts.append("".join(text + draw.choice(line_ends) for text in lines[:-1]) + lines[-1])
     texts.append(texts[3])

@@ -145,7 +145,9 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 
 def _row_order(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if isinstance(value, (str, int)) or hasattr(value, "year")]
+    exact = [
+        repr(value) for value in row if isinstance(value, (str, int)) or hasattr(value, "year")
+    ]
     floats = [
         (2, 0) if value is None else (1, 0) if math.isnan(value) else (0, float(f"{value:.9e}"))
         for value in row

@@ -26,6 +26,8 @@ NAMES = [
     "mpg_regression_summary",
     "mpg_category_regression",
     "mpg_regression_cross_validation",
+    "mpg_coefficient_intervals",
+    "mpg_residual_raster",
     "car_designs_scoring",
     "cars_quantiles_approx",
     "cars_scatter_sample",
@@ -53,7 +55,8 @@ def recoded(cars):
 
 
 def predict(fitted, rows, columns=PREDICTORS):
-    return one_hot(fitted, rows, columns) @ least_squares(one_hot(fitted, fitted, columns), fitted.mpg)
+    estimates = least_squares(one_hot(fitted, fitted, columns), fitted.mpg)
+    return one_hot(fitted, rows, columns) @ estimates
 
 
 def with_nulls(table):
@@ -71,6 +74,23 @@ def test_regression_summary(results, complete, name):
     assert_same_rows(results.rows(name), [(*term, *fit, *spread) for term in estimates.items()])
 
 
+def test_coefficient_intervals(results, complete):
+    features = one_hot(complete, complete, PREDICTORS)
+    noise = (complete.mpg - predict(complete, complete)).var(ddof=features.shape[1])
+    errors = np.sqrt(noise * np.linalg.inv(features.T @ features).diagonal())
+    low = least_squares(features, complete.mpg) - 1.96 * errors
+    found = results["mpg_coefficient_intervals"][["term", "std_error", "ci_low"]]
+    assert_same_rows(with_nulls(found), zip(features, errors, low))
+
+
+def test_the_residual_raster_counts_every_fitted_car(results, complete):
+    fitted = predict(complete, complete)
+    counts, across, up = np.histogram2d(fitted, complete.mpg - fitted, bins=16)
+    cells = np.argwhere(counts).tolist()
+    expected = [(i, j, across[i], up[j], int(counts[i, j])) for i, j in cells]
+    assert_same_rows(results.rows("mpg_residual_raster"), expected)
+
+
 def test_the_recoded_cars_stay_registered(spark, results, cars):
     levels = local(spark.table("cached_cars")).cyl
     assert len(levels) == len(cars)
@@ -127,7 +147,9 @@ def test_approximate_quartiles_are_within_a_thousandth_in_rank(results, cars):
 
 def test_the_scatter_sample_is_drawn_from_the_table(results):
     drawn = Counter(map(repr, results.rows("cars_scatter_sample")))
-    present = Counter(map(repr, results.duck.execute("SELECT car_id, hp, mpg FROM cars").fetchall()))
+    present = Counter(
+        map(repr, results.duck.execute("SELECT car_id, hp, mpg FROM cars").fetchall())
+    )
     assert drawn.total() == 100
     assert drawn <= present
 
@@ -156,7 +178,9 @@ def test_the_study_agrees_with_the_tables_it_writes(spark, sample, duck, tmp_pat
 
 
 def test_the_study_of_no_cars_has_no_figures(spark, empty):
-    assert car_reports.car_study_run(spark, empty).collect() == [(0, None, None, None, 0, None, None)]
+    assert car_reports.car_study_run(spark, empty).collect() == [
+        (0, None, None, None, 0, None, None)
+    ]
 
 
 def test_validation_writes_each_record_to_one_side(spark, awkward, tmp_path):
@@ -165,6 +189,9 @@ def test_validation_writes_each_record_to_one_side(spark, awkward, tmp_path):
     assert len(good) == counts.n_good
     assert (good[list(MEASURES)].dtypes == float).all()
     assert good.mpg.dropna().between(3, 100).all()
-    assert Counter(bad.reason) == {"wrong_width": counts.n_wrong_width, "bad_number": counts.n_bad_number}
+    assert Counter(bad.reason) == {
+        "wrong_width": counts.n_wrong_width,
+        "bad_number": counts.n_bad_number,
+    }
     texts = dict(duck_tables(awkward).execute("SELECT file_id, csv_text FROM car_files").fetchall())
     assert all(row.record in texts[row.file_id] for row in bad.itertuples())

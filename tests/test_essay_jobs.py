@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 
 from tablelab.plans import essays, essays_sql
-from tablelab.plans.common_sql import CATEGORIES
+from tablelab.plans.common_sql import CATEGORIES, PROFILES
 from tests.support import JobResults, frame, local, pair_auc
 
 NAMES = [
     "essay_topic_term_weights",
     "essay_topic_mixtures",
+    "not_working_rates_by_topic",
     "essay_frequent_terms_approx",
     "profiles_distinct_values_approx",
 ]
@@ -62,6 +63,14 @@ def test_main_topics_group_essays_that_use_the_same_terms(results, duck, counts)
     assert relative_perplexity(counts, within / grouped.groupby("topic").n.transform("sum")) < 0.7
 
 
+def test_rates_by_topic_cover_all_profiles_and_differ(results, duck):
+    labels = frame(duck, f"SELECT not_working FROM {PROFILES}").not_working
+    rates = results["not_working_rates_by_topic"]
+    assert rates.n.sum() == len(labels)
+    assert (rates.n * rates.prop).sum() == pytest.approx(labels.sum())
+    assert (rates.ci_low > rates.pooled).any()
+
+
 def test_top_terms_are_the_head_of_the_written_weights(spark, sample, tmp_path):
     top = local(essays.essay_topic_top_terms(spark, sample, str(tmp_path / "weights")))
     weights = pd.read_parquet(tmp_path / "weights")
@@ -79,7 +88,8 @@ def test_frequent_words_are_found_within_their_error(results, duck):
     found = results["essay_frequent_terms_approx"].set_index("term")
     assert set(found.n_total) == {exact.sum()}
     shares = exact / exact.sum()
-    assert set(shares[shares >= 0.002].index) <= set(found.index) <= set(shares[shares >= 0.001].index)
+    assert set(shares[shares >= 0.002].index) <= set(found.index)
+    assert shares[found.index].min() >= 0.001
     assert (found.estimate - exact[found.index]).abs().max() <= 0.0005 * exact.sum()
 
 

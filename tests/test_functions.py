@@ -34,7 +34,9 @@ def test_whole_numbers_must_fit_their_type(evaluate):
 
 
 def test_finite_leaves_one_kind_of_missing_and_one_zero(evaluate):
-    *missing, zero = evaluate(numbers.finite("x"), [None, math.nan, math.inf, -math.inf, -0.0], "double")
+    *missing, zero = evaluate(
+        numbers.finite("x"), [None, math.nan, math.inf, -math.inf, -0.0], "double"
+    )
     assert missing == [None] * 4
     assert math.copysign(1, zero) == 1
 
@@ -46,7 +48,12 @@ def test_like_flags(evaluate, anywhere, expected):
 
 
 def test_labels(evaluate):
-    assert evaluate(categories.first_word("x"), ["I'm", "!a", "a_1é", None]) == ["I", "", "a_1", None]
+    assert evaluate(categories.first_word("x"), ["I'm", "!a", "a_1é", None]) == [
+        "I",
+        "",
+        "a_1",
+        None,
+    ]
     assert evaluate(categories.tidy_level("x"), [" ÉA\t "]) == ["Éa\t"]
     assert evaluate(categories.membership_flag("x", ["a"]), ["a", "A", None]) == [1, 0, None]
     numbered = evaluate(categories.numbered_label("x", "Fold", 2), [1, 100, None], "int")
@@ -54,7 +61,9 @@ def test_labels(evaluate):
 
 
 def test_numbers_become_levels_without_an_exponent(evaluate):
-    levels = evaluate(categories.number_as_level("x", "c_"), [6, -0.0, 2.25, 1e7, 1e-5, math.nan], "double")
+    levels = evaluate(
+        categories.number_as_level("x", "c_"), [6, -0.0, 2.25, 1e7, 1e-5, math.nan], "double"
+    )
     assert levels == ["c_6.0", "c_0.0", "c_2.25", "c_10000000.0", "c_0.00001", None]
 
 
@@ -95,4 +104,6 @@ def test_items_are_counted_within_the_row(evaluate):
 
 def test_sparse_vectors_keep_every_bit(evaluate):
     vector = arrays.sparse_vector(5, "array(1, 3)", "x")
-    assert evaluate(vector, [[1 / 3, 1e-300]], "array<double>") == [SparseVector(5, [1, 3], [1 / 3, 1e-300])]
+    assert evaluate(vector, [[1 / 3, 1e-300]], "array<double>") == [
+        SparseVector(5, [1, 3], [1 / 3, 1e-300])
+    ]

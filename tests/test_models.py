@@ -7,12 +7,24 @@ from pyspark.ml.feature import RFormula
 from pyspark.ml.regression import LinearRegression
 
 from tablelab.models.formula import Formula
-from tablelab.models.least_squares import cross_validate_least_squares, fit_least_squares, regression_summary
+from tablelab.models.least_squares import (
+    cross_validate_least_squares,
+    fit_least_squares,
+    regression_summary,
+)
 from tablelab.models.linear import LinearModel
 from tablelab.models.logistic import Cases
 from tablelab.models.network import NetworkSettings, fit_network
 from tablelab.models.scaling import Scaler
-from tests.support import assert_same_rows, least_squares, local, logistic, newton_logit, one_hot, pair_auc
+from tests.support import (
+    assert_same_rows,
+    least_squares,
+    local,
+    logistic,
+    newton_logit,
+    one_hot,
+    pair_auc,
+)
 
 PREDICTORS = ["x", "shade", "z", "size"]
 
@@ -63,7 +75,8 @@ def test_a_scaler_applies_what_it_learnt(table):
 def test_least_squares_agrees_with_mllib(df):
     formula = "y ~ . - fold - flag"
     model = fit_least_squares(df, formula)
-    theirs = LinearRegression().fit(RFormula(formula=formula).fit(named := df.replace("", "none")).transform(named))
+    named = df.replace("", "none")
+    theirs = LinearRegression().fit(RFormula(formula=formula).fit(named).transform(named))
     *slope_errors, intercept_error = theirs.summary.coefficientStandardErrors
     assert model.terms == ["(Intercept)", "x", "shade_", "shade_it's", "z", "size_big"]
     assert model.estimates == pytest.approx([theirs.intercept, *theirs.coefficients])
@@ -73,13 +86,17 @@ def test_least_squares_agrees_with_mllib(df):
 def test_collinear_features_still_give_the_best_fit(df, rows):
     redundant = df.selectExpr("y", "x", "2 * x + 1 AS twin", "0.1D AS constant", "'one' AS level")
     assert not fit_least_squares(redundant, "y ~ .").unique
-    assert regression_summary(redundant, "y ~ .").first().r2 == pytest.approx(rows.y.corr(rows.x) ** 2)
+    assert regression_summary(redundant, "y ~ .").first().r2 == pytest.approx(
+        rows.y.corr(rows.x) ** 2
+    )
 
 
 def test_cross_validation_skips_rows_with_a_level_of_their_own(spark, rows):
     rows = rows.copy()
     rows.loc[[0, 3], "shade"], rows.loc[[3, 4], "size"] = "lone", ["odd", "other"]
-    found = cross_validate_least_squares(spark.createDataFrame(rows), {"all": "y ~ . - fold - flag"}, 4)
+    found = cross_validate_least_squares(
+        spark.createDataFrame(rows), {"all": "y ~ . - fold - flag"}, 4
+    )
     expected = [(4, 0, None)]
     for fold, held_out in rows.groupby("fold"):
         fitted = rows[rows.fold != fold]
@@ -119,7 +136,9 @@ def test_a_stored_model_scores_alike_and_refuses_what_it_never_saw(spark, df, ta
     loaded = LinearModel.load(spark, str(tmp_path / "model"))
     assert loaded == model
     new = [(0.0, "${red}"), (0.0, "new"), (0.0, None), (None, ""), (math.nan, ""), (math.inf, "")]
-    scores = [row[0] for row in table("x double, shade string", new).select(loaded.prediction()).collect()]
+    scores = [
+        row[0] for row in table("x double, shade string", new).select(loaded.prediction()).collect()
+    ]
     assert 0 < scores[0] < 1
     assert scores[1:] == [None] * 5
 

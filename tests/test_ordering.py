@@ -11,7 +11,13 @@ import pytest
 
 from tablelab.execution import setting
 from tablelab.operators import quantiles
-from tablelab.operators.ordering import SLICE, number_rows, running_totals, slice_by_sort, slice_by_value
+from tablelab.operators.ordering import (
+    SLICE,
+    number_rows,
+    running_totals,
+    slice_by_sort,
+    slice_by_value,
+)
 from tablelab.operators.ranking import order_by_mean, top_n, top_n_with_heavy_ties
 from tablelab.operators.reshape import gather, nest, unnest
 from tablelab.plans.car_reports import cars_sorted_export
@@ -75,7 +81,9 @@ def test_quantiles_are_exact_on_every_path(monkeypatch, table, rows, largest_sma
     for group in {g for g, _ in rows}:
         members = [x for g, x in rows if g == group]
         expected.append((group, len(members), np.quantile(members, probabilities).tolist()))
-    found = quantiles.exact_quantiles(table("g string, x double", rows + odd), "x", probabilities, ["g"])
+    found = quantiles.exact_quantiles(
+        table("g string, x double", rows + odd), "x", probabilities, ["g"]
+    )
     assert_same_rows(found, expected)
 
 
@@ -87,7 +95,9 @@ def test_a_quantile_may_lie_between_two_slices(table):
 @pytest.mark.parametrize("operator", [top_n, top_n_with_heavy_ties])
 def test_leaders_keep_their_ties(values, rows, operator):
     ranked = [(g, x, 1 + sum(h == g and y > x for h, y in rows)) for g, x in rows]
-    assert_same_rows(operator(values, ["g"], "x", 30, "rank"), [row for row in ranked if row[2] <= 30])
+    assert_same_rows(
+        operator(values, ["g"], "x", 30, "rank"), [row for row in ranked if row[2] <= 30]
+    )
 
 
 def test_leaders_are_chosen_before_the_shuffle(values):

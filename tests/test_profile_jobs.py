@@ -29,6 +29,7 @@ NAMES = [
     "neural_net_holdout_scores",
     "logistic_cross_validation",
     "cross_validation_roc_curves",
+    "cross_validation_chart_data",
     "profiles_stream_scoring",
     "logistic_coefficients",
     "binomial_glm_coefficients",
@@ -58,7 +59,7 @@ def training(profiles):
 @pytest.fixture(scope="module")
 def held_out(training):
     return {
-        fold: rows.assign(score=probabilities(training[training.fold != fold], rows)).dropna(subset="score")
+        fold: scored(training[training.fold != fold], rows)
         for fold, rows in training.groupby("fold")
     }
 
@@ -68,6 +69,10 @@ def probabilities(fitted, rows, columns=PREDICTORS):
     return logistic((one_hot(fitted, rows, columns) * estimates).sum(axis=1, skipna=False))
 
 
+def scored(fitted, rows):
+    return rows.assign(score=probabilities(fitted, rows)).dropna(subset="score")
+
+
 def or_null(values):
     return [None if math.isnan(value) else value for value in values]
 
@@ -75,7 +80,9 @@ def or_null(values):
 def test_logistic_coefficients(results, profiles):
     rows = profiles.dropna(subset="age")
     rows = rows.assign(scaled_age=(rows.age - rows.age.mean()) / rows.age.std())
-    estimates, _ = newton_logit(one_hot(rows, rows, ["scaled_age", *PREDICTORS[1:]]), rows.not_working)
+    estimates, _ = newton_logit(
+        one_hot(rows, rows, ["scaled_age", *PREDICTORS[1:]]), rows.not_working
+    )
     assert_same_rows(results.rows("logistic_coefficients"), estimates.items())
 
 
@@ -112,13 +119,24 @@ def test_each_fold_has_its_full_curve(results, held_out):
     assert_same_rows(results.rows("cross_validation_roc_curves"), expected)
 
 
+def test_chart_data_has_every_point_with_the_area_of_its_fold(results):
+    areas = results["logistic_cross_validation"].set_index("resample").auc
+    curves = results.rows("cross_validation_roc_curves")
+    expected = [(fold, areas[fold], *point) for fold, *point in curves]
+    assert_same_rows(results.rows("cross_validation_chart_data"), expected)
+
+
 def test_holdout_evaluation_and_its_written_curve(spark, sample, training, held_out, tmp_path):
     summary = profile_models.logistic_holdout_evaluation(spark, sample, str(tmp_path / "roc"))
     rows = held_out[1]
     predicted, actual = rows.score > 0.5, rows.not_working == 1
     hits, auc = (predicted & actual).sum(), pair_auc(rows.not_working, rows.score)
     sizes = [int((training.fold != 1).sum()), len(rows)]
-    ratios = [hits / predicted.sum(), hits / actual.sum(), 2 * hits / (predicted.sum() + actual.sum())]
+    ratios = [
+        hits / predicted.sum(),
+        hits / actual.sum(),
+        2 * hits / (predicted.sum() + actual.sum()),
+    ]
     assert_same_rows(summary, [[*sizes, (predicted == actual).mean(), *ratios, auc]])
     curve = pd.read_parquet(tmp_path / "roc").sort_values("point")
     assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(auc)
@@ -149,7 +167,9 @@ def test_the_network_scores_the_first_fold_about_as_well_as_the_logistic_model(r
 def test_classifier_comparison(results, training, held_out):
     [(n, logistic_auc, glm_auc, net_auc)] = results.rows("classifier_comparison")
     without_essays = [
-        pair_auc(rows.not_working, probabilities(training[training.fold != fold], rows, PREDICTORS[:-1]))
+        pair_auc(
+            rows.not_working, probabilities(training[training.fold != fold], rows, PREDICTORS[:-1])
+        )
         for fold, rows in held_out.items()
     ]
     assert n == sum(map(len, held_out.values()))
@@ -160,15 +180,21 @@ def test_classifier_comparison(results, training, held_out):
 
 @pytest.mark.parametrize("row, column", [("drinks", "drugs"), ("town", "job")])
 def test_correspondence_equals_the_dense_decomposition(results, profiles, row, column):
-    tidy = profiles[[row, column]].fillna("missing").map(lambda v: v.encode().lower().strip(b" ").decode())
+    tidy = profiles[[row, column]].fillna("missing").map(
+        lambda v: v.encode().lower().strip(b" ").decode()
+    )
     sides = svd_correspondence(pd.crosstab(tidy[row], tidy[column]))
-    expected = [(name, *point) for name, side in zip((row, column), sides) for point in side.itertuples()]
+    expected = [
+        (name, *point) for name, side in zip((row, column), sides) for point in side.itertuples()
+    ]
     found = results[f"{row}_{column}_correspondence"][["variable", "level", "dim1", "dim2"]]
     assert_same_rows(found.itertuples(index=False), expected)
 
 
 def test_the_extract_holds_a_thousand_unchanged_records(results, duck):
-    source = duck.execute(f"SELECT list_resize(fields, 21) FROM ({common_sql.csv_fields('profile_files')})")
+    source = duck.execute(
+        f"SELECT list_resize(fields, 21) FROM ({common_sql.csv_fields('profile_files')})"
+    )
     drawn = Counter(results.rows("profiles_sample_export"))
     assert drawn.total() == 1000
     assert drawn <= Counter(tuple(fields) for (fields,) in source.fetchall())

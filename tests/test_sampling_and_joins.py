@@ -9,10 +9,14 @@ from tests.support import assert_same_rows, final_plan
 
 
 def test_every_place_in_every_partition_has_the_same_chance(spark):
-    uneven = spark.range(0, 90_000, numPartitions=1).union(spark.range(90_000, 100_000, numPartitions=9))
+    uneven = spark.range(0, 90_000, numPartitions=1).union(
+        spark.range(90_000, 100_000, numPartitions=9)
+    )
     drawn = {row.id for row in sample_rows(uneven, 1000).collect()}
     assert len(drawn) == 1000
-    assert Counter(key // 10_000 for key in drawn) == pytest.approx(dict.fromkeys(range(10), 100), abs=40)
+    assert Counter(key // 10_000 for key in drawn) == pytest.approx(
+        dict.fromkeys(range(10), 100), abs=40
+    )
 
 
 def test_a_small_table_is_drawn_whole(spark):
@@ -39,11 +43,15 @@ def test_the_full_join_equals_the_plain_one(monkeypatch, table, most_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_broadcast)
     facts = table("k int, a int", [(1, 0), (None, 0), (None, 0), *((2, a % 9) for a in range(20))])
     lookup = table("k int, b int", [(2, 1), (2, 2), (3, 3), (3, 3), (None, 4)])
-    assert_same_rows(joins.natural_full_join(facts, lookup), facts.join(lookup, "k", "full").collect())
+    assert_same_rows(
+        joins.natural_full_join(facts, lookup), facts.join(lookup, "k", "full").collect()
+    )
 
 
 def test_a_small_lookup_leaves_the_facts_in_place(spark, table):
-    joined = joins.natural_full_join(spark.range(1000), table("id bigint, b int", [(1, 1), (-1, 2)]))
+    joined = joins.natural_full_join(
+        spark.range(1000), table("id bigint, b int", [(1, 1), (-1, 2)])
+    )
     assert "SortMergeJoin" not in final_plan(joined)
 
 
@@ -51,8 +59,6 @@ def test_a_small_lookup_leaves_the_facts_in_place(spark, table):
 def test_salting_spreads_a_hot_key(spark, hot_key):
     facts = spark.range(4000).selectExpr(f"if(id > 10, {hot_key}, id) AS k", "id AS a")
     lookup = spark.range(50).selectExpr("id AS k", "id AS b")
-    with (
-        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         tasks = joins.salted_full_join(facts, lookup).selectExpr("spark_partition_id()").collect()
     assert max(Counter(tasks).values()) < 0.6 * len(tasks)

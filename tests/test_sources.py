@@ -1,9 +1,12 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tablelab import workspace
+from tablelab.profiles.records import COLUMNS
+from tablelab.sources import large_csv
 from tablelab.sources.archive import read_archive, unpack
 from tablelab.sources.csv import infer_column_types, read_csv, read_records, write_csv
 from tablelab.sources.tables import run_sql, write_table
@@ -14,7 +17,8 @@ def test_any_text_survives_a_trip_through_csv(spark, table, tmp_path):
     # Made-up strings of the characters that CSV parsers stumble over.
     draw = random.Random(9)
     marks = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "\0", "#", "a", "😀", "\\N"]
-    texts = [None, "", "NA", *("".join(draw.choices(marks, k=draw.randint(1, 5))) for _ in range(3000))]
+    noise = ["".join(draw.choices(marks, k=draw.randint(1, 5))) for _ in range(3000)]
+    texts = [None, "", "NA", *noise]
     rows = [(text, key, texts[-key]) for key, text in enumerate(texts)]
     written = table("a string, key int, b string", rows)
     write_csv(written, str(tmp_path / "csv"))
@@ -22,8 +26,10 @@ def test_any_text_survives_a_trip_through_csv(spark, table, tmp_path):
 
 
 def test_line_ends_may_be_mixed_and_stay_intact_inside_quotes(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'a,b\r\n1,"x\r\ny"\n\r\n\n2\r\n3,\r\n,\r\n"4\r",z\r\n5,z,surplus\r\n6,""')
-    assert read_records(spark.read, str(tmp_path), ["a", "b"]).collect() == [
+    (tmp_path / "a.csv").write_bytes(
+        b'a,b\r\n1,"x\r\ny"\n\r\n\n2\r\n3,\r\n,\r\n"4\r",z\r\n5,z,surplus\r\n6,""'
+    )
+    assert read_records(spark, str(tmp_path), ["a", "b"]).collect() == [
         ("1", "x\r\ny"),
         ("2", None),
         ("3", None),
@@ -34,6 +40,26 @@ def test_line_ends_may_be_mixed_and_stay_intact_inside_quotes(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("piece_bytes", [131, 4096])
+def test_a_file_cut_into_pieces_has_the_same_records(
+    monkeypatch, spark, awkward, tmp_path, piece_bytes
+):
+    archive = read_archive(spark, awkward, "profile_files").where("file_id IN (0, 2, 5)")
+    inbox = unpack(archive, str(tmp_path / "in box"))
+    whole = read_records(spark, inbox, COLUMNS).collect()
+    monkeypatch.setattr(large_csv, "PIECE_BYTES", piece_bytes)
+    in_pieces = read_records(spark, inbox, COLUMNS)
+    assert len(in_pieces.inputFiles()) > 5
+    assert Counter(in_pieces.collect()) == Counter(whole)
+
+
+def test_a_large_file_with_a_stray_quote_is_refused(monkeypatch, spark, tmp_path):
+    monkeypatch.setattr(large_csv, "PIECE_BYTES", 8)
+    (tmp_path / "a.csv").write_text("name,height\nmade up,5'11\"\nalso,70\n")
+    with pytest.raises(Exception, match="do not pair up"):
+        read_records(spark, str(tmp_path), ["name", "height"])
+
+
 def test_one_odd_value_in_any_file_widens_a_type(spark, tmp_path):
     header = b"a,b,c,d,e,f\r\n"
     (tmp_path / "0.csv").write_bytes(b"")
@@ -59,7 +85,9 @@ def test_nothing_is_overwritten(spark, tmp_path, write):
 
 def test_sql_text_sees_the_given_tables(spark):
     tables = {"few": spark.range(3), "many": spark.range(10)}
-    assert run_sql(spark, "SELECT sum(id) FROM many ANTI JOIN few USING (id)", tables).first() == (42,)
+    assert run_sql(
+        spark, "SELECT sum(id) FROM many ANTI JOIN few USING (id)", tables
+    ).first() == (42,)
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

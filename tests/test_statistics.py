@@ -4,16 +4,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablelab.operators import contingency, correspondence
+from tablelab.operators import contingency, correspondence, thinned_roc
 from tablelab.operators.binning import histogram
-from tablelab.operators.classification import area_under_roc, outcomes_of, roc_curve, thin_curve
+from tablelab.operators.classification import area_under_roc, outcomes_of, roc_curve
 from tablelab.operators.correlation import correlation_matrix, pairwise_correlations
 from tablelab.operators.sketches import approximate_quantiles, frequent_items
 from tablelab.plans import scores, scores_sql
 from tests.support import assert_same_rows, frame, local, pair_auc, svd_correspondence
 
 
-def assert_close_polyline(thin, full, distance, area):
+def assert_close_polyline(thin, full, distance=0.002, area=0.0005):
+    assert len(thin) <= 2000
     assert thin.point.tolist() == list(range(len(thin)))
     kept, points = thin[["fpr", "tpr"]].to_numpy(), full[["fpr", "tpr"]].to_numpy()
     assert kept[[0, -1]].tolist() == [[0, 0], [1, 1]]
@@ -41,7 +42,9 @@ def test_wide_tables_are_correlated_block_by_block(spark):
     wide = pd.DataFrame(draw.normal(size=(60, 14)), columns=[f"c.{i}" for i in range(14)])
     wide = wide.mask(draw.random(wide.shape) < 0.2)
     exact, both = wide.corr(), wide.notna().astype(int).T @ wide.notna().astype(int)
-    expected = [(x, y, int(both[x][y]), None if x == y else exact[x][y]) for x in wide for y in wide]
+    expected = [
+        (x, y, int(both[x][y]), None if x == y else exact[x][y]) for x in wide for y in wide
+    ]
     assert_same_rows(pairwise_correlations(spark.createDataFrame(wide), list(wide)), expected)
 
 
@@ -52,7 +55,9 @@ def test_a_column_may_be_constant_within_one_pair_only(table):
 
 
 def test_crosstab_columns_stay_distinct(table):
-    pairs = table("a string, b string", [("p", "x"), ("p", "X"), (None, ""), ("p", "a_b"), ("p", "x")])
+    pairs = table(
+        "a string, b string", [("p", "x"), ("p", "X"), (None, ""), ("p", "a_b"), ("p", "x")]
+    )
     wide = contingency.crosstab(pairs, "a", "b")
     assert wide.columns == ["a_b", "_", "X", "a_b_", "x_"]
     assert_same_rows(wide, [("p", 0, 1, 1, 2), ("missing", 1, 0, 0, 0)])
@@ -72,7 +77,7 @@ def test_both_ways_to_the_correspondence_axes_agree(monkeypatch, table, gram_lev
     trait = draw.random(3000)
     pairs = pd.DataFrame(
         {
-            name: (size * (trait + draw.normal(0, 0.1, 3000)).clip(0, 0.999)).astype(int).astype(str)
+            name: (size * draw.normal(trait, 0.1).clip(0, 0.999)).astype(int).astype(str)
             for name, size in (("a", 20), ("b", width))
         }
     )
@@ -85,7 +90,9 @@ def test_both_ways_to_the_correspondence_axes_agree(monkeypatch, table, gram_lev
 def test_a_two_by_two_table_has_one_axis_and_a_tie_for_its_sign(table):
     pairs = table("a string, b string", [("p", "x"), ("q", "y")])
     found = correspondence.correspondence(pairs, "a", "b").drop("variable", "n")
-    assert_same_rows(found, [("p", 1.0, None), ("q", -1.0, None), ("x", 1.0, None), ("y", -1.0, None)])
+    assert_same_rows(
+        found, [("p", 1.0, None), ("q", -1.0, None), ("x", 1.0, None), ("y", -1.0, None)]
+    )
 
 
 def test_independent_variables_have_no_axes(table):
@@ -99,16 +106,17 @@ def test_a_tie_counts_half(table):
     assert area_under_roc(outcomes_of(scored, "label", "score")).collect() == [(2, 2, 0.875)]
 
 
-def test_a_thinned_curve_keeps_long_jumps_and_its_bounds(table):
+@pytest.mark.parametrize("most_broadcast", [10, 0])
+def test_a_thinned_curve_keeps_long_jumps_and_a_rare_class(monkeypatch, table, most_broadcast):
+    monkeypatch.setattr(thinned_roc, "MAX_BROADCAST_CURVES", most_broadcast)
     draw = np.random.default_rng(5)
-    labels = draw.random(3000) < 0.3
-    values = np.where(draw.random(3000) < 0.4, 0.5, draw.normal(labels))
-    outcomes = outcomes_of(table("s double, y int", zip(values, labels.astype(int))), "y", "s")
-    curve = roc_curve(outcomes)
-    full, thin = (local(c).sort_values("point") for c in (curve, thin_curve(curve, max_points=40)))
+    labels = (draw.random(40_000) < 0.02).astype(int)
+    values = np.where(draw.random(40_000) < 0.3, 0.5, draw.normal(3 * labels))
+    scored = table("s double, y int", zip(values, labels)).selectExpr("*", "string(NULL) AS g")
+    full = local(roc_curve(outcomes_of(scored, "y", "s"))).sort_values("point")
+    thin = local(thinned_roc.thinned_roc(scored, "y", "s", ["g"])).sort_values("point")
     assert np.trapezoid(full.tpr, full.fpr) == pytest.approx(pair_auc(labels, values))
-    assert len(thin) <= 40
-    assert_close_polyline(thin, full, distance=4 / 40, area=1 / 40)
+    assert_close_polyline(thin, full)
 
 
 def test_each_classifier_gets_a_curve_small_enough_to_draw(spark, sample, duck):
@@ -116,19 +124,22 @@ def test_each_classifier_gets_a_curve_small_enough_to_draw(spark, sample, duck):
     thin = local(scores.score_roc_thinned(spark, sample)).fillna({"classifier_name": ""})
     assert set(thin.classifier_name) == set(full.classifier_name)
     for name, curve in thin.sort_values("point").groupby("classifier_name"):
-        assert len(curve) <= 2000
         whole = full[full.classifier_name == name].sort_values("point")
-        assert_close_polyline(curve, whole, distance=0.002, area=0.0005)
+        assert_close_polyline(curve, whole)
 
 
 def test_quantile_sketches_hold_their_error_once_they_compact(spark):
-    estimates = approximate_quantiles(spark.range(2_000_000, numPartitions=16), ["id"], [0.25, 0.75])
+    estimates = approximate_quantiles(
+        spark.range(2_000_000, numPartitions=16), ["id"], [0.25, 0.75]
+    )
     assert {row.p: row.estimate / row.n for row in estimates.collect()} == pytest.approx(
         {0.25: 0.25, 0.75: 0.75}, abs=0.001
     )
 
 
 def test_frequent_items_stand_out_of_a_tail_longer_than_the_sketch(spark):
-    items = spark.range(300_000).selectExpr("if(id % 3 = 0, 'hot', if(id % 300 = 1, 'warm', string(id))) AS x")
+    items = spark.range(300_000).selectExpr(
+        "if(id % 3 = 0, 'hot', if(id % 300 = 1, 'warm', string(id))) AS x"
+    )
     found = {row.x: row.estimate for row in frequent_items(items, "x", 0.002, 0.001).collect()}
     assert found == pytest.approx({"hot": 100_000, "warm": 1000}, abs=300)

@@ -32,7 +32,9 @@ def catch_up(spark, sink, stream):
 
 
 @pytest.mark.parametrize("kind", [CsvSink, ParquetSink])
-def test_files_count_once_whether_they_come_before_during_or_between_runs(spark, inbox, tmp_path, kind):
+def test_files_count_once_whether_they_come_before_during_or_between_runs(
+    spark, inbox, tmp_path, kind
+):
     sink, stream = kind(str(tmp_path / "out")), streams.engine_figures(spark, str(inbox))
     deliver(inbox, "before.csv", "1,4,100", "NA,,?")
     query = sink.start(stream)
@@ -65,7 +67,9 @@ def test_a_failed_batch_is_invisible_and_then_counted_once(monkeypatch, spark, i
 
 def test_a_restart_keeps_the_first_model(spark, tmp_path):
     def line(slope):
-        return LinearModel(Design((Number("hp", "hp"),)), "identity", 2, True, [0.0, slope], [None] * 2)
+        return LinearModel(
+            Design((Number("hp", "hp"),)), "identity", 2, True, [0.0, slope], [None] * 2
+        )
 
     sink = ParquetSink(str(tmp_path))
     assert pinned_model(spark, sink, lambda: line(1.0)) == line(1.0)

@@ -32,7 +32,9 @@ def documents(table, rows):
 @pytest.mark.parametrize("most_inline", [100, 0])
 def test_stop_words_are_removed_alike_inline_and_by_join(monkeypatch, table, most_inline):
     monkeypatch.setattr(terms, "MAX_INLINE_STOP_WORDS", most_inline)
-    texts = table("key int, text string", [(1, "Zebra about don't cats ZEBRA cat"), (1, "about"), (2, "")])
+    texts = table(
+        "key int, text string", [(1, "Zebra about don't cats ZEBRA cat"), (1, "about"), (2, "")]
+    )
     stop_words = table("word string", zip(["About", "about", "don't"]))
     found = terms.tokenize(texts, "text", stop_words).collect()
     assert sorted(found) == [(1, []), (1, ["zebra", "cats", "zebra"]), (2, [])]
@@ -43,7 +45,9 @@ def test_the_default_stop_list_has_function_words_and_essay_words(spark):
 
 
 @pytest.mark.parametrize("most_broadcast", [1000, 30])
-def test_term_counts_do_not_depend_on_what_is_broadcast(monkeypatch, documents, rows, most_broadcast):
+def test_term_counts_do_not_depend_on_what_is_broadcast(
+    monkeypatch, documents, rows, most_broadcast
+):
     monkeypatch.setattr(terms, "MAX_BROADCAST_TERMS", most_broadcast)
     users = Counter(token for _, tokens in rows for token in set(tokens))
     counted = [(key, *pair) for key, tokens in rows for pair in Counter(tokens).items()]
@@ -65,7 +69,9 @@ def test_shared_slots_lose_no_term_and_no_token(documents, rows):
 
 
 def test_topics_recover_planted_themes_and_repeat_with_their_seed(documents):
-    first, second = (local(TopicModel.fit(documents, 3).mixtures(documents)).dropna() for _ in range(2))
+    first, second = (
+        local(TopicModel.fit(documents, 3).mixtures(documents)).dropna() for _ in range(2)
+    )
     assert len(set(zip(first.key % 3, first.main_topic))) == first.main_topic.nunique() == 3
     assert first.main_topic.tolist() == second.main_topic.tolist()
 

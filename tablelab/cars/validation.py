@@ -20,20 +20,20 @@ _OUTER_QUOTES = r'(?s)\A *"(.*)" *\z'
 
 
 def validate_car_files(archive: DataFrame, output: str) -> DataFrame:
-    """Count each file's records by verdict; a file without records gets zeros.
+    """Count each file's records by finding; a file without records gets zeros.
 
     ``<output>/good`` receives the sound records as typed rows. ``<output>/quarantine`` receives
     the others as they stand, with their file, their number in it and the ``reason``.
     """
-    judged = materialize(_judge(_records(archive)))
+    checked = materialize(_check(_records(archive)))
     place = ["file_id", "record_number"]
     numbers = {name: f"try_cast(fields[{i}] AS double)" for i, name in enumerate(MEASURES)}
-    good = project(judged.where("verdict = 'good'"), place, **numbers)
-    bad = project(judged.where("verdict != 'good'"), place, reason="verdict", record="record")
+    good = project(checked.where("finding = 'good'"), place, **numbers)
+    bad = project(checked.where("finding != 'good'"), place, reason="finding", record="record")
     write_tables(archive.sparkSession, output, {"good": lambda: good, "quarantine": lambda: bad})
-    verdicts = ("wrong_width", "bad_number", "good")
-    counts = {f"n_{verdict}": f"count_if(verdict = '{verdict}')" for verdict in verdicts}
-    return aggregate(judged, ["file_id"], n_records="count(verdict)", **counts)
+    findings = ("wrong_width", "bad_number", "good")
+    counts = {f"n_{finding}": f"count_if(finding = '{finding}')" for finding in findings}
+    return aggregate(checked, ["file_id"], n_records="count(finding)", **counts)
 
 
 def _records(archive: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def _records(archive: DataFrame) -> DataFrame:
     )
 
 
-def _judge(records: DataFrame) -> DataFrame:
-    """Add the bare ``fields`` and a ``verdict``, which is NULL where there is no record."""
+def _check(records: DataFrame) -> DataFrame:
+    """Add the bare ``fields`` and a ``finding``, which is NULL where there is no record."""
     unquoted = f"regexp_replace(field, {string(_OUTER_QUOTES)}, '$1')"
     fields = (
         f"transform(regexp_extract_all(concat(record, ','), {string(_FIELD)}, 1),"
@@ -55,7 +55,7 @@ def _judge(records: DataFrame) -> DataFrame:
     acceptable = f"field IN ('', 'NA') OR field RLIKE {string(DECIMAL_NUMBER)}"
     return derive(
         derive(records, fields=fields),
-        verdict=f"""CASE
+        finding=f"""CASE
             WHEN coalesce(record_number, 0) = 0 THEN NULL
             WHEN size(fields) != {len(MEASURES)} THEN 'wrong_width'
             WHEN forall(fields, field -> {acceptable}) THEN 'good'

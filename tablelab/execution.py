@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 MAX_CONCURRENT_ACTIONS = 12
 _TASKS_PER_CORE = 3
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -39,15 +41,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Apply a session setting for a while, unless the caller has made a choice of their own."""
-    if spark.conf.get(key, None) is not None:
+    """Change a session setting for a while."""
+    before = spark.conf.get(key, None)
+    if before == str(value):
         yield
         return
-    spark.conf.set(key, value)
+    spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def room_for_fits(df: DataFrame) -> int:

@@ -34,15 +34,18 @@ def blank_out(column: str, placeholder: str) -> Column:
     return F.expr(f"if({quoted(column)} = {string(placeholder)}, '', {quoted(column)})")
 
 
-def clean_text(column: str) -> Column:
-    """The text with a space for each tag, ``&nbsp;`` and code point that words are not made of."""
-    other = string(f"[^{WORD_CHARACTERS} ]")
+def clean_text(column: str, characters: str = WORD_CHARACTERS) -> Column:
+    r"""The text with a space for each tag, ``&nbsp;`` and code point that words are not made of.
+
+    ``characters`` is the inside of a Java character class, such as ``\p{L}`` for any script.
+    """
+    other = string(f"[^{characters} ]")
     return F.expr(f"regexp_replace({_without_markup(column)}, {other}, ' ')")
 
 
-def words(column: str, min_length: int) -> Column:
+def words(column: str, min_length: int, characters: str = WORD_CHARACTERS) -> Column:
     """The lower-cased words of ``clean_text`` that have at least ``min_length`` characters."""
-    word = string(f"[{WORD_CHARACTERS}]{{{min_length},}}")
+    word = string(f"[{characters}]{{{min_length},}}")
     # Lower-casing comes last, since it would turn a few letters of other scripts into ASCII.
     found = f"regexp_extract_all({_without_markup(column)}, {word}, 0)"
     return F.expr(f"transform({found}, word -> lower(word))")

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import FractionalType, NumericType
 
 from tablelab.functions.numbers import all_finite
 from tablelab.functions.sql import listed, quoted
@@ -60,17 +60,14 @@ class Census:
         ``crossed`` also counts the levels of different categories against each other, which
         ``moments`` needs.
         """
-        schema = df.schema
-        numbers = tuple(c for c in columns if isinstance(schema[c].dataType, NumericType))
-        categories = tuple(c for c in columns if c not in numbers)
-        rows = df.where(all_finite(numbers))
+        rows, numbers, categories = _complete_rows(df, columns)
         keys = {"fold": fold} if fold else {}
         if categories:
             sides = [f"{place}, string({quoted(c)})" for place, c in enumerate(categories)]
             pairs = list(combinations_with_replacement(sides, 2) if crossed else zip(sides, sides))
             added = {field: f"_{field}" for field in _Cell._fields[1:]}
             cells = f"stack({len(pairs)}, {', '.join(chain(*pairs))}) AS ({listed(added.values())})"
-            rows = rows.dropna(subset=list(map(quoted, categories))).selectExpr("*", cells)
+            rows = rows.selectExpr("*", cells)
             keys |= added
         found = collect_moments(rows, numbers, list(keys.values()), weight)
         groups = {_Cell(**dict(zip(keys, key))): sums for key, sums in found.groups.items()}
@@ -149,3 +146,21 @@ class Census:
 
     def _overall(self) -> Moments:
         return self.cells.where(lambda cell: cell.category == cell.other_category == 0).merged()
+
+
+def unscaled_design(df: DataFrame, predictors: Sequence[str]) -> Design:
+    """The encoding alone. It takes no sums, so a number that cannot be missing is not even read."""
+    rows, _, categories = _complete_rows(df, predictors)
+    return Census.take(rows, categories).design(predictors)
+
+
+def _complete_rows(
+    df: DataFrame, columns: Sequence[str]
+) -> tuple[DataFrame, tuple[str, ...], tuple[str, ...]]:
+    """The rows with a usable value in each column, and which columns are numbers and categories."""
+    types = {column: df.schema[column].dataType for column in columns}
+    numbers = tuple(column for column in columns if isinstance(types[column], NumericType))
+    fractions = [column for column in numbers if isinstance(types[column], FractionalType)]
+    filled = " AND ".join(["true", *(f"{quoted(column)} IS NOT NULL" for column in columns)])
+    rows = df.where(filled).where(all_finite(fractions))
+    return rows, numbers, tuple(column for column in columns if column not in numbers)

@@ -21,6 +21,7 @@ from tablelab.models.design import Category
 from tablelab.models.formula import Formula
 from tablelab.models.linear import LinearModel
 from tablelab.operators.quantiles import exact_quantiles
+from tablelab.workspace import materialize
 
 # Directions in which the standardized features have less variance than this count as collinear.
 _COLLINEAR = 1e-11
@@ -54,7 +55,7 @@ def regression_summary(df: DataFrame, formula: str) -> DataFrame:
     model = _solve(census, parsed)
     error = _error(model, census, parsed.label)
     residuals = df.select((F.col(quoted(parsed.label)) - model.prediction()).alias("residual"))
-    spread = exact_quantiles(residuals, "residual", list(_RESIDUAL_QUANTILES.values()))
+    spread = exact_quantiles(materialize(residuals), "residual", list(_RESIDUAL_QUANTILES.values()))
     terms = stacked(zip(model.terms, map(double, model.estimates)), "term", "estimate")
     return project(
         spread.where("n > 0").selectExpr("*", terms),

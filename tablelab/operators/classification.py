@@ -1,4 +1,4 @@
-"""Judging binary classifiers from their scores, exactly and for any number of rows.
+"""Evaluating binary classifiers from their scores, exactly and for any number of rows.
 
 The operators take *outcomes*: a table with a ``score`` and the numbers of ``positives`` and
 ``negatives`` that a row stands for. ``outcomes_of`` makes one from a prediction table.
@@ -101,7 +101,7 @@ def roc_curve(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def calibration(outcomes: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
     """``(band, n, mean_score, observed)``: the scores of equal bands of [0, 1] against the facts.
 
-    The AUC judges only the order of the scores. This shows whether they hold as probabilities.
+    The AUC sees only the order of the scores. This shows whether they hold as probabilities.
     """
     band = f"int(least(floor(score * {bands}), {bands - 1}))"
     return aggregate(

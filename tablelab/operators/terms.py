@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablelab.frames import aggregate, collect_at_most, derive, local_table, project
 from tablelab.functions.arrays import item_counts
 from tablelab.functions.sql import quoted, strings
-from tablelab.functions.text import words
+from tablelab.functions.text import WORD_CHARACTERS, words
 from tablelab.operators.ordering import number_rows
 from tablelab.operators.ranking import top_n
 from tablelab.workspace import materialize
@@ -34,14 +34,18 @@ def english_stop_words(spark: SparkSession, extra: Sequence[str] = ()) -> DataFr
 
 
 def tokenize(
-    df: DataFrame, text: str, stop_words: DataFrame, min_length: int = MIN_TOKEN_LENGTH
+    df: DataFrame,
+    text: str,
+    stop_words: DataFrame,
+    min_length: int = MIN_TOKEN_LENGTH,
+    characters: str = WORD_CHARACTERS,
 ) -> DataFrame:
     """Replace the column ``text`` with ``tokens``: its words in order, less the stop words.
 
     A stop list of ordinary size becomes a set inside the plan and nothing is shuffled. A longer
     one is joined.
     """
-    documents = df.withColumn("tokens", words(text, min_length)).drop(text)
+    documents = df.withColumn("tokens", words(text, min_length, characters)).drop(text)
     stopped = project(stop_words.where(f"length(word) >= {min_length}"), [], _token="lower(word)")
     short_list = collect_at_most(stopped, MAX_INLINE_STOP_WORDS)
     if short_list is None:

@@ -93,7 +93,7 @@ FULL JOIN (SELECT design_id, model_name, CASE WHEN isfinite(cyl) THEN cyl END AS
 """
 
 CAR_FILES_VALIDATION = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT file_id, len(fields) != 11 AS wrong_width,
            len([f FOR f IN fields IF trim(f, ' ') NOT IN ('', 'NA') AND NOT {is_decimal("f")}]) > 0
            AS bad_number
@@ -102,5 +102,5 @@ SELECT file_id, count(wrong_width) AS n_records,
        count(*) FILTER (wrong_width) AS n_wrong_width,
        count(*) FILTER (NOT wrong_width AND bad_number) AS n_bad_number,
        count(*) FILTER (NOT wrong_width AND NOT bad_number) AS n_good
-FROM car_files LEFT JOIN judged USING (file_id) GROUP BY file_id
+FROM car_files LEFT JOIN checked USING (file_id) GROUP BY file_id
 """

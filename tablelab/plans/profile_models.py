@@ -1,4 +1,4 @@
-"""Jobs that fit and judge classifiers for who is not working."""
+"""Jobs that fit and evaluate classifiers for who is not working."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.execution import concurrently
 from tablelab.frames import local_table, project
-from tablelab.models.census import Census
+from tablelab.models.census import unscaled_design
 from tablelab.models.formula import Formula
 from tablelab.models.linear import LinearModel
 from tablelab.models.network import NetworkSettings
@@ -16,7 +16,7 @@ from tablelab.profiles import classifiers
 from tablelab.profiles.features import IS_TESTING, IS_TRAINING, with_split
 from tablelab.profiles.records import LABEL, read_profiles, with_essay_length
 from tablelab.sources.tables import write_table
-from tablelab.workspace import new_folder
+from tablelab.workspace import materialize, new_folder
 
 
 def formula_design_matrix(
@@ -25,13 +25,13 @@ def formula_design_matrix(
     """The label and numeric features of a formula; their names are in the column's metadata."""
     profiles = with_essay_length(read_profiles(spark, tables))
     parsed = Formula.parse(formula, profiles.drop("profile_id").columns)
-    design = Census.take(profiles, parsed.predictors).design(parsed.predictors)
+    design = unscaled_design(profiles, parsed.predictors)
     return project(design.encode(profiles), ["profile_id", parsed.label, "features"])
 
 
 def logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     """The coefficients of the logistic classifier, fitted on all profiles."""
-    model = classifiers.fit_classifier(read_profiles(spark, tables))
+    model = classifiers.fit_classifier(classifiers.model_inputs(read_profiles(spark, tables)))
     return local_table(spark, zip(model.terms, model.estimates), "term string, estimate double")
 
 
@@ -76,10 +76,10 @@ def logistic_test_set_scores(
 ) -> DataFrame:
     """Store the classifier of all training profiles, load it again and score the testing ones."""
     output = output or new_folder(spark, "not-working-model")
-    profiles = with_split(read_profiles(spark, tables))
+    profiles = materialize(with_split(classifiers.model_inputs(read_profiles(spark, tables))))
     classifiers.fit_classifier(profiles.where(IS_TRAINING)).save(spark, output)
     probability = LinearModel.load(spark, output).prediction().alias("probability")
-    return with_essay_length(profiles.where(IS_TESTING)).select("profile_id", LABEL, probability)
+    return profiles.where(IS_TESTING).select("profile_id", LABEL, probability)
 
 
 def neural_net_holdout_scores(

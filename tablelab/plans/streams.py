@@ -14,7 +14,7 @@ from tablelab.cars.records import read_cars
 from tablelab.cars.regression import fit_mpg
 from tablelab.frames import project
 from tablelab.profiles import streams as profile_streams
-from tablelab.profiles.classifiers import fit_classifier
+from tablelab.profiles.classifiers import fit_classifier, model_inputs
 from tablelab.profiles.records import read_profiles, read_raw_profiles
 from tablelab.sources.archive import read_archive
 from tablelab.streaming.replay import archive_deliveries, replay, table_deliveries
@@ -73,7 +73,8 @@ def profiles_stream_scoring(
     sink = ParquetSink(output or new_folder(spark, "scored-profiles"))
 
     def stream() -> DataFrame:
-        model = pinned_model(spark, sink, lambda: fit_classifier(read_profiles(spark, tables)))
+        existing = model_inputs(read_profiles(spark, tables))
+        model = pinned_model(spark, sink, lambda: fit_classifier(existing))
         return profile_streams.scored_profiles(spark, inbox, model)
 
     deliveries = archive_deliveries(read_archive(spark, tables, "profile_files"), inbox)

@@ -33,14 +33,20 @@ SMALL_FORMULA = f"{FORMULA} - essay_length"
 SCALED = ("age",)
 
 
+def model_inputs(profiles: DataFrame) -> DataFrame:
+    """The key, label and predictors of cleaned profiles: a small part of their bytes."""
+    measured = profiles if "essay_length" in profiles.columns else with_essay_length(profiles)
+    return project(measured, ["profile_id", LABEL, *PREDICTORS])
+
+
 def folded_training(profiles: DataFrame) -> DataFrame:
-    """The training profiles with ``essay_length`` and ``fold``, ready to be validated on."""
-    return with_folds(with_essay_length(training_profiles(profiles)))
+    """The ``model_inputs`` of the training profiles with their ``fold``, ready for validation."""
+    return with_folds(model_inputs(training_profiles(profiles)))
 
 
-def fit_classifier(profiles: DataFrame) -> LinearModel:
-    """The logistic model of all the given profiles that have an age."""
-    return Cases.of(with_essay_length(profiles), FORMULA).fit(SCALED)
+def fit_classifier(inputs: DataFrame) -> LinearModel:
+    """The logistic model of all the given ``model_inputs`` that have an age."""
+    return Cases.of(inputs, FORMULA).fit(SCALED)
 
 
 class Validation:
@@ -106,7 +112,7 @@ def binomial_coefficients(folded: DataFrame) -> DataFrame:
 
 def network_scores(folded: DataFrame, settings: NetworkSettings = NetworkSettings()) -> DataFrame:
     """The first fold as scored by a network fitted on the others, with the ``auc`` in each row."""
-    rows = materialize(spread(_model_columns(folded)))
+    rows = materialize(spread(folded))
     scored = held_out_scores(rows, FORMULA, 1, settings)
     area = area_under_roc(outcomes_of(scored, LABEL, "probability")).first()
     return project(
@@ -121,7 +127,7 @@ def compare_classifiers(
     folded: DataFrame, settings: NetworkSettings = NetworkSettings()
 ) -> DataFrame:
     """One row with the mean held-out AUC of both logistic models and the network."""
-    rows = materialize(_model_columns(folded))
+    rows = materialize(folded)
     logistic, small, network = concurrently(
         rows.sparkSession,
         [
@@ -143,10 +149,6 @@ def compare_classifiers(
     )
 
 
-def _model_columns(folded: DataFrame) -> DataFrame:
-    return project(folded, ["profile_id", "fold", LABEL, *PREDICTORS])
-
-
 def _by_resample(df: DataFrame) -> DataFrame:
     labelled = df.withColumn("fold", numbered_label("fold", "Fold", width=2))
     return labelled.withColumnRenamed("fold", "resample")

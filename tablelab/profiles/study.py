@@ -80,7 +80,7 @@ def run_profile_study(
 def _write_training_results(profiles: DataFrame, output: str) -> dict[str, DataFrame]:
     spark = profiles.sparkSession
     training = write_training_table(profiles, f"{output}/training")
-    folded = with_folds(training)
+    folded = with_folds(classifiers.model_inputs(training))
 
     def cross_validate() -> dict[str, DataFrame]:
         validation = classifiers.Validation(folded)

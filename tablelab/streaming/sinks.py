@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablelab.execution import SHUFFLE_PARTITIONS, setting, shuffle_partitions
 from tablelab.sources.csv import WRITE_OPTIONS, read_csv
 from tablelab.sources.files import exists, make_marker, names_in
 
@@ -16,7 +18,7 @@ _FINISHED = "_FINISHED"
 
 
 @dataclass(frozen=True)
-class Sink:
+class Sink(ABC):
     """A stream's output in ``<folder>/data`` and its progress in ``<folder>/checkpoint``.
 
     Starting a stream on a folder that has been used before resumes where that stream stopped.
@@ -33,12 +35,13 @@ class Sink:
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer if follow else writer.trigger(availableNow=True)).start()
 
+    @abstractmethod
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """All that has been committed so far."""
-        raise NotImplementedError
 
+    @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        raise NotImplementedError
+        """How the stream's batches reach ``data``."""
 
 
 class ParquetSink(Sink):
@@ -61,14 +64,26 @@ class CsvSink(Sink):
         return stream.writeStream.format("csv").options(path=self.data, **WRITE_OPTIONS)
 
 
+@dataclass(frozen=True)
 class SnapshotSink(Sink):
     """Keeps a running aggregate current by writing all of it anew after each batch.
 
     Every attempt at a batch gets its own folder and readers take the newest finished one. They
     never see a half-written table, and a batch repeated after a failure overwrites nothing.
     Older snapshots may be deleted at any time.
+
+    Each partition of the state commits a file in every batch, so their number should follow the
+    size of the aggregate and not that of the input.
     """
 
+    max_state_partitions: int = 16
+
+    def start(self, stream: DataFrame, follow: bool = True) -> StreamingQuery:
+        spark = stream.sparkSession
+        partitions = min(shuffle_partitions(spark), self.max_state_partitions)
+        with setting(spark, SHUFFLE_PARTITIONS, partitions):
+            return super().start(stream, follow)
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         for name in reversed(names_in(spark, self.data)):
             if exists(spark, f"{self.data}/{name}/{_FINISHED}"):

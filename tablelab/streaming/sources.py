@@ -7,8 +7,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 # By default Spark ignores a file whose time stamp is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
+# A large backlog is worked off in several batches, so that a failure loses only one of them.
+_FILES_PER_BATCH = 100_000
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that takes every file of a folder exactly once, however late it comes."""
-    return spark.readStream.option("maxFileAge", _ANY_AGE)
+    return spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=_FILES_PER_BATCH)

@@ -91,6 +91,10 @@ def test_cleaning_and_splitting(evaluate):
     assert evaluate(text.words("x", 4), texts) == [[], [], ["elvin", "don't"]]
 
 
+def test_words_may_be_of_any_script(evaluate):
+    assert evaluate(text.words("x", 4, r"\p{L}"), ["<b>Café</b> Мама"]) == [["café", "мама"]]
+
+
 def test_unclosed_tags_do_not_take_quadratic_time(evaluate):
     started = time.monotonic()
     assert evaluate(text.words("x", 4), ["<" * 1_000_000 + "last"]) == [["last"]]

@@ -78,8 +78,8 @@ def test_topics_recover_planted_themes_and_repeat_with_their_seed(documents):
 
 def test_the_planted_number_of_topics_is_chosen(documents):
     training, held_out = documents.where("key < 180"), documents.where("key >= 180")
-    judged = compare_topic_counts(training, held_out, [2, 3, 6]).collect()
-    assert [row.n_topics for row in judged if row.chosen] == [3]
+    compared = compare_topic_counts(training, held_out, [2, 3, 6]).collect()
+    assert [row.n_topics for row in compared if row.chosen] == [3]
 
 
 def test_documents_without_terms_have_no_topics(documents):

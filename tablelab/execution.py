@@ -67,9 +67,8 @@ def concurrently(
 ) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
-    The threads inherit the caller's job group, so cancelling it cancels them too.
+    Each thread gets its own copy of the caller's job group, so cancelling it cancels them too.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_ACTIONS)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -26,7 +26,7 @@ class TextClassifier:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, label: str, penalty: float = 1.0, iterations: int = 15
+        cls, documents: DataFrame, label: str, penalty: float = 3.0, iterations: int = 10
     ) -> TextClassifier:
         """Fit a 0/1 ``label`` on stored documents, over their own frequent terms.
 

@@ -17,7 +17,7 @@ from tablelab.frames import aggregate, derive, local_table, project
 from tablelab.functions.numbers import all_finite
 from tablelab.functions.sql import double, quoted, stacked
 from tablelab.models.census import Census
-from tablelab.models.design import Category
+from tablelab.models.design import Category, Design
 from tablelab.models.formula import Formula
 from tablelab.models.linear import LinearModel
 from tablelab.operators.quantiles import exact_quantiles
@@ -83,8 +83,8 @@ def cross_validate_least_squares(
     for variant, formula in parsed.items():
         models = {k: _solve(census.without(k), formula) for k in numbers}
         scorable = census
-        width = len(census.design(formula.predictors).names)
-        if any(len(model.design.names) < width for model in models.values()):
+        levels = _count_levels(census.design(formula.predictors))
+        if any(_count_levels(model.design) < levels for model in models.values()):
             known = [(F.col(quoted(fold)) == k) & m.design.encodable() for k, m in models.items()]
             scorable = Census.take(df.where(reduce(or_, known)), columns, fold, crossed=True)
         errors = {k: _error(models[k], scorable.only(k), formula.label) for k in numbers}
@@ -126,13 +126,16 @@ class _Error(NamedTuple):
     r2: float | None
 
 
+def _count_levels(design: Design) -> int:
+    return sum(len(term.levels) for term in design.terms if isinstance(term, Category))
+
+
 def _error(model: LinearModel, census: Census, label: str) -> _Error:
     """How well a model predicts the rows of a census, all of whose levels it must know."""
     moments = census.moments(model.design, label)
     n = moments.count
     if not n or not model.n_fit:
-        knows_no_level = any(isinstance(term, Category) for term in model.design.terms)
-        return _Error(0 if knows_no_level else n, None, None)
+        return _Error(n, None, None)
     intercept, *slopes = model.estimates
     residual = np.append(np.negative(slopes), 1.0)
     bias = residual @ moments.means - intercept

@@ -12,22 +12,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablelab.execution import cached, concurrently
 from tablelab.frames import aggregate, derive, project
 from tablelab.functions.sql import double, quoted
 from tablelab.models.census import Census
-from tablelab.models.design import Design
+from tablelab.models.design import Design, Number
 from tablelab.models.formula import Formula
 from tablelab.models.linear import LinearModel, out_of_fold_prediction
 from tablelab.models.scaling import Scaler
 from tablelab.workspace import materialize
 
-_TOLERANCE = 1e-7
-_MAX_ITERATIONS = 25
+_TOLERANCE = 1e-6
+# Ordinary fits take about seven. One extreme value adds a step for each e-fold of its size.
+_MAX_ITERATIONS = 40
+_CERTAIN_LOG_ODDS = 1e6
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,8 @@ class Cases:
         design = self.census.design(self.predictors, scalers)
         if not self.census.count:
             return LinearModel.unfitted(design, "logit")
-        return _fit_binomial(self.table, design, self.census.count)
+        model = _fit_binomial(self.table, design, self.census)
+        return model if model.unique else self._refit_without_certain(model)
 
     def fit_without_each(self, folds: int, scaled: Sequence[str] = ()) -> list[LinearModel]:
         """One model per fold, whose scaling, levels and coefficients never saw that fold."""
@@ -80,24 +85,59 @@ class Cases:
         scored = held_out.withColumn("score", out_of_fold_prediction(models, self.fold))
         return project(scored, [self.fold, "score", "positives", "negatives"]).dropna()
 
+    def _refit_without_certain(self, model: LinearModel) -> LinearModel:
+        """Finish a fit that was held back by cases it already predicts beyond all doubt.
 
-def _fit_binomial(cases: DataFrame, design: Design, n: int) -> LinearModel:
+        They add nothing to the likelihood, but MLlib leaves them a trace of weight, which an
+        extreme value magnifies until the steps stall.
+        """
+        side = F.expr("int(negatives = 0) - int(positives = 0)")
+        log_odds = replace(model, link="identity").prediction()
+        doubtful = self.table.where(side * log_odds < _CERTAIN_LOG_ODDS)
+        census = Census.take(doubtful, self.predictors, weight="trials")
+        if census.count in (0, model.n_fit):
+            return model
+        finished = _fit_binomial(doubtful, model.design, census)
+        return replace(finished, n_fit=model.n_fit) if finished.unique else model
+
+
+def _fit_binomial(cases: DataFrame, design: Design, census: Census) -> LinearModel:
+    n = census.count
     # MLlib starts each case the nearer to its own label the heavier it is, and a start that
     # extreme can diverge. Weights that add up to 1 start every case near even odds instead.
     weighted = derive(cases, _share="positives / trials", _weight=f"trials / {double(n)}")
+    comparable, units = _in_deviations(design, census)
     fitted = GeneralizedLinearRegression(
         family="binomial",
         labelCol="_share",
         weightCol="_weight",
         tol=_TOLERANCE,
         maxIter=_MAX_ITERATIONS,
-    ).fit(design.vectorize(weighted))
-    estimates = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+    ).fit(comparable.vectorize(weighted))
+    estimates = np.append(fitted.intercept, fitted.coefficients.toArray() * units).tolist()
     summary = fitted.summary
     try:
         *of_slopes, of_intercept = summary.coefficientStandardErrors
     except UnsupportedOperationException:
         return LinearModel(design, "logit", n, False, estimates, [None] * len(estimates))
-    std_errors = [error / math.sqrt(n) for error in (of_intercept, *of_slopes)]
+    std_errors = (np.append(of_intercept, of_slopes * units) / math.sqrt(n)).tolist()
     converged = summary.numIterations < _MAX_ITERATIONS
     return LinearModel(design, "logit", n, converged, estimates, std_errors)
+
+
+def _in_deviations(design: Design, census: Census) -> tuple[Design, np.ndarray]:
+    """The design with numbers in standard deviations, and the factors back to its coefficients.
+
+    MLlib stops once no coefficient moves by more than a fixed amount, which would be too soon
+    for a column of very large numbers.
+    """
+    terms, units = [], []
+    for term in design.terms:
+        if isinstance(term, Number):
+            deviation = census.scaler(term.column).sd or 1.0
+            terms.append(replace(term, scale=deviation))
+            units.append(term.scale / deviation)
+        else:
+            terms.append(term)
+            units += [1.0] * len(term.names)
+    return Design(tuple(terms)), np.array(units)

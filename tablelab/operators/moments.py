@@ -18,7 +18,7 @@ from tablelab.functions.sql import double, quoted
 MAX_GROUPS = 100_000
 
 # Shares of a column's sum of squares that remain after centring. Below the first, too many
-# digits cancel and the sums are taken again around the means. Below the second, nothing but
+# digits cancel and the sums are taken again around its mean. Below the second, nothing but
 # floating-point noise is left.
 _IMPRECISE = 1e-4
 _CONSTANT = 1e-10
@@ -76,12 +76,12 @@ def collect_moments(
     spread is tiny beside its mean.
     """
     grouped = _sum_products(df, columns, by, weight, np.zeros(len(columns)))
-    means, imprecise = np.zeros(len(columns)), False
+    origin = np.zeros(len(columns))
     for place in range(len(columns)):
         present = grouped.merged(present=[place])
-        means[place] = present.means[place]
-        imprecise |= present.scatter[place, place] < _IMPRECISE * present.sums[place + 1, place + 1]
-    return _sum_products(df, columns, by, weight, means) if imprecise else grouped
+        if present.scatter[place, place] < _IMPRECISE * present.sums[place + 1, place + 1]:
+            origin[place] = present.means[place]
+    return _sum_products(df, columns, by, weight, origin) if origin.any() else grouped
 
 
 def _sum_products(

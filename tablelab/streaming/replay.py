@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.execution import setting
-from tablelab.functions.sql import quoted
+from tablelab.operators.sampling import assign_fold
 from tablelab.sources.archive import unpack
 from tablelab.streaming.sinks import Sink
 
@@ -66,5 +66,6 @@ def table_deliveries(
     table: DataFrame, key: str, folder: str, waves: int = DEFAULT_WAVES
 ) -> list[Delivery]:
     """Deliveries that between them copy every row of a table into ``folder`` as Parquet files."""
-    parts = [table.where(f"pmod(xxhash64({quoted(key)}), {waves}) = {w}") for w in range(waves)]
+    dealt = assign_fold(table, key, waves, name="_wave")
+    parts = [dealt.where(f"coalesce(_wave, 1) = {w + 1}").drop("_wave") for w in range(waves)]
     return [partial(part.write.mode("append").parquet, folder) for part in parts]

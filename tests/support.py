@@ -106,7 +106,7 @@ def newton_logit(features: pd.DataFrame, labels: pd.Series) -> tuple[pd.Series,
     """Maximum-likelihood coefficients and their standard errors."""
     x, y = features.to_numpy(), labels.to_numpy()
     coefficients = np.zeros(x.shape[1])
-    for _ in range(30):
+    for _ in range(60):
         chances = logistic(x @ coefficients)
         information = x.T @ (x * (chances * (1 - chances))[:, None])
         coefficients += np.linalg.solve(information, x.T @ (y - chances))
@@ -115,7 +115,7 @@ def newton_logit(features: pd.DataFrame, labels: pd.Series) -> tuple[pd.Series,
 
 
 def logistic(log_odds):
-    return 1 / (1 + np.exp(-log_odds))
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def svd_correspondence(counts: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:

@@ -117,6 +117,15 @@ def test_a_mass_of_copies_does_not_derail_the_logistic_fit(spark, rows):
     assert dict(zip(model.terms, model.std_errors)) == pytest.approx(errors.to_dict())
 
 
+@pytest.mark.parametrize("flag", [0, 1])
+def test_an_extreme_value_does_not_stop_the_logistic_fit_early(spark, rows, flag):
+    rows = rows.copy()
+    rows.loc[0, ["x", "flag"]] = 2e9, flag
+    model = Cases.of(spark.createDataFrame(rows), "flag ~ x + size").fit()
+    estimates, _ = newton_logit(one_hot(rows, rows, ["x", "size"]), rows.flag)
+    assert model.estimates == pytest.approx(estimates.tolist(), rel=1e-5)
+
+
 def test_separable_classes_are_reported_and_still_scored(df):
     separable = df.selectExpr("x", "1D AS constant", "int(x > 0) AS flag")
     model = Cases.of(separable, "flag ~ .").fit()

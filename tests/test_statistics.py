@@ -37,6 +37,13 @@ def test_correlations_keep_their_digits_far_from_zero(spark):
     assert found.where("x < y").first().r == pytest.approx(near_zero.a.corr(near_zero.b), abs=1e-12)
 
 
+def test_an_outlier_spoils_no_pair_that_leaves_it_out(table):
+    rows = [(float(i), float(i * i), 1.0) for i in range(20)] + [(1e15, None, 1.0)]
+    found = pairwise_correlations(table("a double, b double, c double", rows), ["a", "b", "c"])
+    expected = np.corrcoef(np.arange(20), np.arange(20) ** 2)[0, 1]
+    assert found.where("x = 'a' AND y = 'b'").first().r == pytest.approx(expected)
+
+
 def test_wide_tables_are_correlated_block_by_block(spark):
     draw = np.random.default_rng(2)
     wide = pd.DataFrame(draw.normal(size=(60, 14)), columns=[f"c.{i}" for i in range(14)])

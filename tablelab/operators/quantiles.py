@@ -2,20 +2,23 @@
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here only groups
 counted as small are sorted whole. Of the others, rows are counted per slice of the value range,
-and only the few slices that hold a wanted rank are shuffled and sorted.
+and only the few slices that hold a wanted rank are shuffled and sorted. The quantiles of a whole
+table need no shuffle of rows at all.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tablelab.frames import aggregate, derive, project
+from tablelab.frames import aggregate, derive, local_table, project
 from tablelab.functions.numbers import finite
 from tablelab.functions.sql import double, doubles, over, quoted
 from tablelab.operators.joins import null_safe_join
 from tablelab.operators.ordering import SLICE, UP_TO_HERE, slice_by_value, slice_offsets
+from tablelab.operators.selection import order_statistics
 from tablelab.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -33,15 +36,17 @@ def exact_quantiles(
     """
     if not probabilities or not all(0 <= p <= 1 for p in probabilities):
         raise ValueError("Probabilities between 0 and 1 are needed.")
+    if not by:
+        return _overall_quantiles(df, column, probabilities)
     positions = [f"({double(p)} * (_n_total - 1))" for p in probabilities]
     values = df.select(*map(quoted, by), finite(column).alias("_value"))
-    if by:
-        around = _neighbours_per_group(values, positions, by)
-    else:
-        around = _neighbours_by_selection(values, positions, by, "broadcast")
     interpolated = "transform(_around, q -> q.low + q.part * (q.high - q.low))"
-    quantiles = f"CASE WHEN n > 0 THEN {interpolated} END"
-    return project(around, by, n="coalesce(_n_total, 0)", quantiles=quantiles)
+    return project(
+        _neighbours_per_group(values, positions, by),
+        by,
+        n="_n_total",
+        quantiles=f"CASE WHEN n > 0 THEN {interpolated} END",
+    )
 
 
 def quantile_rows(
@@ -54,6 +59,19 @@ def quantile_rows(
     )
 
 
+def _overall_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> DataFrame:
+    def places_for(n: int) -> list[int]:
+        return [side(p * (n - 1)) for p in probabilities for side in (math.floor, math.ceil)]
+
+    def value_at(position: float) -> float:
+        low, high = values[math.floor(position)], values[math.ceil(position)]
+        return low + position % 1 * (high - low)
+
+    n, values = order_statistics(df, column, places_for)
+    quantiles = [value_at(p * (n - 1)) for p in probabilities] if n else None
+    return local_table(df.sparkSession, [(n, quantiles)], "n bigint, quantiles array<double>")
+
+
 def _neighbours_per_group(values: DataFrame, positions: list[str], by: Sequence[str]) -> DataFrame:
     sizes = aggregate(values, by, _size="count(_value)")
     large = materialize(sizes.where(f"_size > {MAX_SMALL_GROUP}").drop("_size"))
@@ -66,7 +84,7 @@ def _neighbours_per_group(values: DataFrame, positions: list[str], by: Sequence[
         null_safe_join(values, large.hint(strategy), by, how) for how in ("left_semi", "left_anti")
     )
     return _neighbours_by_sorting(in_small, positions, by).unionByName(
-        _neighbours_by_selection(in_large, positions, by, strategy)
+        _neighbours_by_slicing(in_large, positions, by, strategy)
     )
 
 
@@ -83,7 +101,7 @@ def _neighbours_by_sorting(values: DataFrame, positions: list[str], by: Sequence
     return project(groups, [*by, "_n_total"], _around=f"array({around})")
 
 
-def _neighbours_by_selection(
+def _neighbours_by_slicing(
     values: DataFrame, positions: list[str], by: Sequence[str], strategy: str
 ) -> DataFrame:
     """The same for large groups. The joined side has at most two rows per group and position."""

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tablelab.frames import aggregate, derive, local_table, project
+from tablelab.frames import aggregate, local_table, project
 from tablelab.functions.numbers import finite
 from tablelab.functions.sql import double, doubles, quoted, stacked
 
@@ -23,12 +23,28 @@ _DISTINCT_SKETCH_BITS = 14
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
+def aggregate_in_two_levels(
+    df: DataFrame, by: Sequence[str], aggregates: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """One column per pair of SQL aggregates: one that builds parts, one that merges them at {}."""
+    parts = aggregate(
+        df.selectExpr("*", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS _merge_group"),
+        [*by, "_merge_group"],
+        **{name: build for name, (build, _) in aggregates.items()},
+    )
+    merged = {name: merge.format(quoted(name)) for name, (_, merge) in aggregates.items()}
+    return aggregate(parts, by, **merged)
+
+
+def quantile_sketch(expression: str, size: int = _QUANTILE_SKETCH_SIZE) -> tuple[str, str]:
+    """The pair of aggregates for a KLL sketch (Karnin et al., 2016) of a double expression."""
+    return f"kll_sketch_agg_double({expression}, {size})", f"kll_merge_agg_double({{}}, {size})"
+
+
 def quantile_sketches(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, each column replaced by a sketch of its finite values."""
     values = df.withColumns({column: finite(column) for column in columns})
-    build = f"kll_sketch_agg_double({{}}, {_QUANTILE_SKETCH_SIZE})"
-    merge = f"kll_merge_agg_double({{}}, {_QUANTILE_SKETCH_SIZE})"
-    return _sketch(values, columns, build, merge, by)
+    return aggregate_in_two_levels(values, by, {c: quantile_sketch(quoted(c)) for c in columns})
 
 
 def sketch_count(sketch: str) -> str:
@@ -57,26 +73,32 @@ def approximate_quantiles(
     return project(rows, ["measure", "p", "n", "estimate"])
 
 
+def read_quantiles(spark: SparkSession, sketch: bytes, ranks: Collection[float]) -> list[float]:
+    """The values of a fetched sketch at these ranks. Spark works them out without a job."""
+    if not ranks:
+        return []
+    fetched = local_table(spark, [(sketch,)], "sketch binary")
+    return fetched.selectExpr(sketch_quantiles("sketch", ranks)).first()[0]
+
+
 def even_cuts(df: DataFrame, column: str, parts_for: Callable[[int], int]) -> list[float]:
     """Distinct rising values that cut a column's ``n`` values into ``parts_for(n)`` even parts."""
     sketches = quantile_sketches(df, [column])
     sketch, n = sketches.selectExpr(quoted(column), sketch_count(column)).first()
     parts = parts_for(n)
-    cuts = sketch_quantiles("sketch", (cut / parts for cut in range(1, parts + 1)))
-    merged = local_table(df.sparkSession, [(sketch,)], "sketch binary")
-    return sorted(set(merged.selectExpr(cuts).first()[0]))
+    ranks = [cut / parts for cut in range(1, parts)]
+    return sorted(set(read_quantiles(df.sparkSession, sketch, ranks)))
 
 
 def approximate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(subject, estimate)``: about how many distinct non-null values each column has."""
     # The sketch passes over empty strings, which their hashes are not.
     hashes = {c: f"if({quoted(c)} IS NULL, NULL, xxhash64({quoted(c)}))" for c in columns}
-    sketches = _sketch(
-        project(df, [], **hashes),
-        columns,
-        f"hll_sketch_agg({{}}, {_DISTINCT_SKETCH_BITS})",
-        "hll_union_agg({})",
-    )
+    aggregates = {
+        column: (f"hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS})", "hll_union_agg({})")
+        for column, hashed in hashes.items()
+    }
+    sketches = aggregate_in_two_levels(df, [], aggregates)
     estimates = [(column, f"hll_sketch_estimate({quoted(column)})") for column in columns]
     return sketches.selectExpr(stacked(estimates, "subject", "estimate"))
 
@@ -90,32 +112,16 @@ def frequent_items(df: DataFrame, column: str, share: float, error: float) -> Da
         raise ValueError("The error must be positive and smaller than the share.")
     capacity = math.ceil(_FREQUENT_ITEMS_ERROR / error)
     most_reported = math.ceil(1 / (share - error))
-    partial = aggregate(
-        _in_merge_groups(df.where(f"{quoted(column)} IS NOT NULL")),
-        ["_merge_group"],
-        sketch=f"approx_top_k_accumulate({quoted(column)}, {capacity})",
-        n="count(*)",
+    sketch = (
+        f"approx_top_k_accumulate({quoted(column)}, {capacity})",
+        f"approx_top_k_combine({{}}, {capacity})",
     )
-    merged = aggregate(
-        derive(partial, _all="_merge_group >= 0"),
-        ["_all"],
-        sketch=f"approx_top_k_combine(sketch, {capacity})",
-        n_total="sum(n)",
+    # Grouping by a constant gives no row, and so no empty sketch, when there are no items.
+    items = project(df.where(f"{quoted(column)} IS NOT NULL"), [column], _all="true")
+    merged = aggregate_in_two_levels(
+        items, ["_all"], {"sketch": sketch, "n_total": ("count(*)", "sum({})")}
     )
     return merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {most_reported})) AS ({quoted(column)}, estimate)",
         "n_total",
     ).where(f"estimate >= {double(share)} * n_total")
-
-
-def _sketch(
-    df: DataFrame, columns: Sequence[str], build: str, merge: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Per group, a sketch of each column; ``build`` and ``merge`` are aggregate templates."""
-    built = {column: build.format(quoted(column)) for column in columns}
-    merged = {column: merge.format(quoted(column)) for column in columns}
-    return aggregate(aggregate(_in_merge_groups(df), [*by, "_merge_group"], **built), by, **merged)
-
-
-def _in_merge_groups(df: DataFrame) -> DataFrame:
-    return df.selectExpr("*", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS _merge_group")

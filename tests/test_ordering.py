@@ -4,13 +4,14 @@ import math
 import random
 from collections import Counter
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tablelab.execution import setting
-from tablelab.operators import quantiles
+from tablelab.operators import quantiles, selection
 from tablelab.operators.ordering import (
     SLICE,
     number_rows,
@@ -87,7 +88,23 @@ def test_quantiles_are_exact_on_every_path(monkeypatch, table, rows, largest_sma
     assert_same_rows(found, expected)
 
 
-def test_a_quantile_may_lie_between_two_slices(table):
+@pytest.mark.parametrize("sketch_size, reach", [(2048, 6.5), (64, 6.5), (200, 0.01)])
+def test_selection_is_exact_however_poor_the_sketch(monkeypatch, values, rows, sketch_size, reach):
+    monkeypatch.setattr(selection, "SKETCH_SIZE", sketch_size)
+    monkeypatch.setattr(selection, "_REACH", reach)
+    in_order, places = sorted(x for _, x in rows), [0, 100, 101, 450, 700, 899]
+    found = selection.order_statistics(values, "x", lambda n: places)
+    assert found == (len(rows), {place: in_order[place] for place in places})
+
+
+def test_quantiles_of_many_rows_take_two_scans(monkeypatch, spark):
+    monkeypatch.setattr(selection, "_tally", scan := Mock(wraps=selection._tally))
+    found = quantiles.exact_quantiles(spark.range(3_000_002), "id", [0, 0.25, 0.5, 1])
+    assert found.first().quantiles == [0, 750_000.25, 1_500_000.5, 3_000_001]
+    assert scan.call_count == 2
+
+
+def test_quantiles_interpolate(table):
     found = quantiles.quantile_rows(table("x int", zip([1, 2, 3, 4, None])), "x")
     assert_same_rows(found, [(0.25, 1.75), (0.5, 2.5), (0.75, 3.25)])
 

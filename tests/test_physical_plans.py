@@ -23,7 +23,7 @@ def scanned_columns(plan):
     [
         ("religion_not_working_rates", {"job", "religion"}),
         ("mpg_weight_raster", {"mpg", "wt"}),
-        ("mpg_quartiles", {"mpg"}),
+        ("mpg_quartiles_by_model", {"model_name", "mpg"}),
         ("score_auc", {"classifier_name", "outcome", "score"}),
         ("fold_scaling_parameters", {"profile_id", "age"}),
     ],

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablelab.cars.records import MEASURES
-from tablelab.execution import spread
+from tablelab.execution import shuffle_partitions
 from tablelab.frames import aggregate, derive, project
 from tablelab.functions.numbers import DECIMAL_NUMBER
 from tablelab.functions.sql import string
@@ -18,6 +19,8 @@ _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
 _FIELD = r'((?:[^",]++|"[^"]*+"|")*+),'
 _OUTER_QUOTES = r'(?s)\A *"(.*)" *\z'
 
+_RECORDS_KEPT_TOGETHER = 1000
+
 
 def validate_car_files(archive: DataFrame, output: str) -> DataFrame:
     """Count each file's records by finding; a file without records gets zeros.
@@ -37,12 +40,14 @@ def validate_car_files(archive: DataFrame, output: str) -> DataFrame:
 
 
 def _records(archive: DataFrame) -> DataFrame:
-    """One row per non-blank line, where the header is number 0, and one for an empty file."""
-    return spread(project(archive, ["file_id", "csv_text"])).selectExpr(
-        "file_id",
-        f"posexplode_outer(regexp_extract_all(csv_text, {string(_RECORD)}, 0))"
-        " AS (record_number, record)",
-    )
+    """One row per non-blank line, where the header is number 0, and one for an empty file.
+
+    Checking a record costs far more than moving it, so those of a large file are shared out.
+    """
+    lines = f"regexp_extract_all(csv_text, {string(_RECORD)}, 0)"
+    records = archive.selectExpr("file_id", f"posexplode_outer({lines}) AS (record_number, record)")
+    stretch = F.expr(f"record_number div {_RECORDS_KEPT_TOGETHER}")
+    return records.repartition(shuffle_partitions(archive.sparkSession), "file_id", stretch)
 
 
 def _check(records: DataFrame) -> DataFrame:

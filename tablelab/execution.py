@@ -29,6 +29,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
+def for_iterating(df: DataFrame) -> DataFrame:
+    """Merge the many partitions of a large scan, as each sends a whole gradient in every step."""
+    spark = df.sparkSession
+    return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while an iterative fit reads it, then release it."""

@@ -25,6 +25,12 @@ def all_finite(columns: Iterable[str]) -> Column:
     return F.expr(" AND ".join(["true", *(is_finite(f"double({quoted(c)})") for c in columns)]))
 
 
+def is_binary(column: str) -> Column:
+    """Whether the column is 0 or 1."""
+    # The addition keeps the test away from Parquet's own filters, to which -0.0 is not 0.
+    return F.expr(f"{quoted(column)} + 0D IN (0D, 1D)")
+
+
 def parse_decimal(column: str, sentinel: str | None = None) -> Column:
     """Text as a double. Anything but a decimal number, and the text ``sentinel``, is NULL."""
     text = quoted(column)

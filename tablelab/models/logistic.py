@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablelab.execution import cached, concurrently
 from tablelab.frames import aggregate, derive, project
+from tablelab.functions.numbers import is_binary
 from tablelab.functions.sql import double, quoted
 from tablelab.models.census import Census
 from tablelab.models.design import Design, Number
@@ -49,7 +50,7 @@ class Cases:
         parsed = Formula.parse(formula, df.columns)
         label = quoted(parsed.label)
         merged = aggregate(
-            df.where(f"{label} IN (0, 1)"),
+            df.where(is_binary(parsed.label)),
             [*parsed.predictors, *([fold] if fold else [])],
             trials="count(*)",
             positives=f"count_if({label} = 1)",

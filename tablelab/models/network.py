@@ -17,8 +17,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 
-from tablelab.execution import concurrently, room_for_fits
+from tablelab.execution import concurrently, for_iterating, room_for_fits
 from tablelab.frames import derive, project
+from tablelab.functions.numbers import is_binary
 from tablelab.functions.sql import double, quoted
 from tablelab.models.census import Census
 from tablelab.models.design import Design
@@ -62,7 +63,7 @@ def fit_network(
 ) -> Network:
     """Fit on the complete rows. Numbers are standardized and the input width follows the levels."""
     parsed = Formula.parse(formula, df.columns)
-    labelled = df.where(f"{quoted(parsed.label)} IN (0, 1)")
+    labelled = df.where(is_binary(parsed.label))
     return _fit(labelled, parsed, Census.take(labelled, parsed.predictors), settings)
 
 
@@ -75,7 +76,7 @@ def held_out_scores(
 ) -> DataFrame:
     """Folds 1 to ``folds`` of a stored table, each scored by a network fitted without it."""
     parsed = Formula.parse(formula, df.columns)
-    labelled = df.where(f"{quoted(parsed.label)} IN (0, 1)")
+    labelled = df.where(is_binary(parsed.label))
     census = Census.take(labelled, parsed.predictors, fold)
 
     def score_fold(k: int) -> DataFrame:
@@ -101,7 +102,7 @@ def _fit(df: DataFrame, formula: Formula, census: Census, settings: NetworkSetti
         maxIter=settings.iterations,
         initialWeights=_starting_weights(layers, settings.seed),
     )
-    return Network(design, classifier.fit(design.vectorize(df)))
+    return Network(design, classifier.fit(for_iterating(design.vectorize(df))))
 
 
 def _starting_weights(layers: Sequence[int], seed: int) -> DenseVector:

@@ -9,6 +9,7 @@ from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from tablelab.execution import for_iterating
 from tablelab.frames import project
 from tablelab.functions.sql import double, quoted
 from tablelab.models.term_space import TermSpace
@@ -43,7 +44,8 @@ class TextClassifier:
             maxIter=iterations,
             tol=_TOLERANCE,
         )
-        return cls(space, rate, ridge.fit(_features(space, project(documents, [label, "tokens"]))))
+        vectors = _features(space, project(documents, [label, "tokens"]))
+        return cls(space, rate, ridge.fit(for_iterating(vectors)))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Replace the documents' ``tokens`` with their ``probability`` of class 1."""

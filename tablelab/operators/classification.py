@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tablelab.frames import aggregate, derive, project
-from tablelab.functions.numbers import all_finite
+from tablelab.functions.numbers import all_finite, is_binary
 from tablelab.functions.sql import double, over, quoted
 from tablelab.operators.ordering import SLICE, UP_TO_HERE, running_totals, slice_by_value
 
@@ -21,7 +21,7 @@ DEFAULT_THRESHOLD = 0.5
 def outcomes_of(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The rows of a prediction table that have a label of 0 or 1 and a finite score."""
     return project(
-        df.where(f"{quoted(label)} IN (0, 1)").where(all_finite([score])),
+        df.where(is_binary(label)).where(all_finite([score])),
         by,
         score=f"double({quoted(score)})",
         positives=f"bigint({quoted(label)} = 1)",

@@ -10,6 +10,7 @@ from tablelab.operators.classification import area_under_roc, outcomes_of, roc_c
 from tablelab.operators.correlation import correlation_matrix, pairwise_correlations
 from tablelab.operators.sketches import approximate_quantiles, frequent_items
 from tablelab.plans import scores, scores_sql
+from tablelab.sources.tables import write_table
 from tests.support import assert_same_rows, frame, local, pair_auc, svd_correspondence
 
 
@@ -108,6 +109,13 @@ def test_independent_variables_have_no_axes(table):
     assert found.select("dim1", "dim2").collect() == [(None, None)] * 6
 
 
+def test_a_stored_negative_zero_is_class_zero(table, tmp_path):
+    stored = write_table(
+        table("score double, label double", [(0.3, -0.0)] * 40), str(tmp_path / "t")
+    )
+    assert outcomes_of(stored, "label", "score").count() == 40
+
+
 def test_a_tie_counts_half(table):
     scored = table("score double, label int", [(0.9, 1), (0.5, 1), (0.5, 0), (0.1, 0)])
     assert area_under_roc(outcomes_of(scored, "label", "score")).collect() == [(2, 2, 0.875)]

@@ -17,11 +17,6 @@ MISSING = "missing"
 _PLAIN_NUMBER_FORMAT = "0.0" + "#" * 339
 
 
-def fill_missing(column: str, level: str = MISSING) -> Column:
-    """The column with NULL turned into a level of its own."""
-    return F.expr(f"coalesce({quoted(column)}, {string(level)})")
-
-
 def membership_flag(column: str, values: Iterable[str]) -> Column:
     """1 where the column is one of ``values``, else 0; NULL stays NULL."""
     return F.expr(f"int({quoted(column)} IN ({strings(values)}))")

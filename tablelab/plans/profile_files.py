@@ -10,7 +10,13 @@ from tablelab.profiles.features import write_training_table
 from tablelab.profiles.records import COLUMNS, ESSAYS, read_profile_files, read_raw_profiles
 from tablelab.profiles.study import run_profile_study
 from tablelab.sources.archive import read_archive, unpack
-from tablelab.sources.csv import infer_column_types, read_csv, read_records, write_csv
+from tablelab.sources.csv import (
+    infer_column_types,
+    read_csv,
+    read_records,
+    read_with_inferred_types,
+    write_csv,
+)
 from tablelab.workspace import new_folder
 
 
@@ -34,6 +40,11 @@ def profiles_csv_schema(spark: SparkSession, tables: str) -> DataFrame:
     return infer_column_types(spark, _unpacked(spark, tables), width=len(COLUMNS))
 
 
+def profiles_csv_inferred_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the profile files as they are, with inferred names and types, for a first look."""
+    return read_with_inferred_types(spark, _unpacked(spark, tables), width=len(COLUMNS))
+
+
 def training_table_from_csv(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,10 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loading ICU's tables costs every executor seconds, and Java's own case mapping will do.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # A study compiles several hundred classes and comes back to many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -22,8 +22,14 @@ from tablelab.sources.large_csv import cut_into_pieces, is_large
 # The line separator is fixed. Left to guess it, Spark rewrites CRLF inside quoted fields and
 # runs records together in a file that mixes both line ends.
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
-# Unless it is given another, the parser takes NUL for an escape and drops it before a quote.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
+READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": "true",
+    # Skips the blank lines of a CRLF file.
+    "comment": "\r",
+    # Unless it is given another, the parser takes NUL for an escape and drops it before a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
 WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": "false",
@@ -82,16 +88,31 @@ def infer_column_types(spark: SparkSession, path: str, width: int | None = None)
     A column gets the narrowest of int, bigint, double and string that holds all its values in
     all files. ``width`` is the number of fields to look at, by default that of the header.
     """
+    return _column_types(*_unnamed_records(spark, path, width))
+
+
+def read_with_inferred_types(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
+    """``read_records`` with the names and types of ``infer_column_types``, in a second scan."""
+    records, names = _unnamed_records(spark, path, width)
+    columns = zip(records.columns, sorted(_column_types(records, names).collect()))
+    casts = {name: f"CAST({field} AS {data_type})" for field, (_, name, data_type) in columns}
+    return project(records, [], **casts)
+
+
+def _unnamed_records(
+    spark: SparkSession, path: str, width: int | None
+) -> tuple[DataFrame, list[str]]:
+    """The records with numbered columns, and the name that the header gives each of them."""
     header = _header(spark, path)
     fields = [f"_c{position}" for position in range(width or len(header))]
     if not fields:
         raise ValueError(f"No file at {path} has a header.")
-    names = [*header, *fields[len(header) :]]
-    widest = aggregate(
-        read_records(spark, path, fields),
-        [],
-        widths=f"array({', '.join(f'max({_type_width(field)})' for field in fields)})",
-    )
+    return read_records(spark, path, fields), [*header, *fields[len(header) :]]
+
+
+def _column_types(records: DataFrame, names: list[str]) -> DataFrame:
+    widths = ", ".join(f"max({_type_width(field)})" for field in records.columns)
+    widest = aggregate(records, [], widths=f"array({widths})")
     return project(
         widest.selectExpr("posexplode(widths) AS (position, width)"),
         [],
@@ -108,7 +129,7 @@ def _all_text(columns: Sequence[str]) -> str:
 def _without_carriage_returns(
     fields: DataFrame, columns: Sequence[str], partitions: Sequence[str] = ()
 ) -> DataFrame:
-    """Take the CR of a CRLF off each record's last field, and drop the lines it stood alone on."""
+    """Take the CR of a CRLF off each record's last field."""
     names = [quoted(column) for column in columns]
     filled = [f"WHEN {name} IS NOT NULL THEN {place}" for place, name in enumerate(names)]
     marked = fields.selectExpr("*", f"CASE {' '.join(reversed(filled))} END AS _last")
@@ -117,9 +138,7 @@ def _without_carriage_returns(
         f" WHEN {name} != '\\r' THEN substr({name}, 1, length({name}) - 1) END AS {name}"
         for place, name in enumerate(names)
     ]
-    return marked.where(f"NOT ({names[0]} <=> '\\r' AND _last = 0)").selectExpr(
-        *trimmed, *map(quoted, partitions)
-    )
+    return marked.selectExpr(*trimmed, *map(quoted, partitions))
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:

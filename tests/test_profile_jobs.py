@@ -37,6 +37,7 @@ NAMES = [
     "drinks_drugs_correspondence",
     "town_job_correspondence",
     "profiles_sample_export",
+    "profiles_csv_inferred_load",
     "profiles_preview",
 ]
 
@@ -191,13 +192,21 @@ def test_correspondence_equals_the_dense_decomposition(results, profiles, row, c
     assert_same_rows(found.itertuples(index=False), expected)
 
 
+def raw_records(duck):
+    source = common_sql.csv_fields("profile_files")
+    rows = duck.execute(f"SELECT list_resize(fields, 21) FROM ({source})").fetchall()
+    return [tuple(fields) for (fields,) in rows]
+
+
 def test_the_extract_holds_a_thousand_unchanged_records(results, duck):
-    source = duck.execute(
-        f"SELECT list_resize(fields, 21) FROM ({common_sql.csv_fields('profile_files')})"
-    )
     drawn = Counter(results.rows("profiles_sample_export"))
     assert drawn.total() == 1000
-    assert drawn <= Counter(tuple(fields) for (fields,) in source.fetchall())
+    assert drawn <= Counter(raw_records(duck))
+
+
+def test_the_inferred_load_types_only_the_columns_that_are_clean(results, duck):
+    expected = [(int(key), age and int(age), *texts) for key, age, *texts in raw_records(duck)]
+    assert Counter(results.rows("profiles_csv_inferred_load")) == Counter(expected)
 
 
 def test_the_preview_shows_five_whole_rows(results, duck):

@@ -8,7 +8,13 @@ from tablelab import workspace
 from tablelab.profiles.records import COLUMNS
 from tablelab.sources import large_csv
 from tablelab.sources.archive import read_archive, unpack
-from tablelab.sources.csv import infer_column_types, read_csv, read_records, write_csv
+from tablelab.sources.csv import (
+    infer_column_types,
+    read_csv,
+    read_records,
+    read_with_inferred_types,
+    write_csv,
+)
 from tablelab.sources.tables import run_sql, write_table
 from tests.support import assert_same_rows
 
@@ -40,6 +46,12 @@ def test_line_ends_may_be_mixed_and_stay_intact_inside_quotes(spark, tmp_path):
     ]
 
 
+def test_blank_lines_may_come_before_the_header_and_at_the_end(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'\r\n\na,b\r\n1,"x\n\r\ny"\r\n\r')
+    (tmp_path / "blank.csv").write_bytes(b"\r\n")
+    assert read_records(spark, str(tmp_path), ["a", "b"]).collect() == [("1", "x\n\r\ny")]
+
+
 @pytest.mark.parametrize("piece_bytes", [131, 4096])
 def test_a_file_cut_into_pieces_has_the_same_records(
     monkeypatch, spark, awkward, tmp_path, piece_bytes
@@ -67,6 +79,12 @@ def test_one_odd_value_in_any_file_widens_a_type(spark, tmp_path):
     (tmp_path / "2.csv").write_bytes(header + b"+7,2147483648,9223372036854775808, 1,NaN\r\n")
     types = ["int", "bigint", "double", "double", "string", "string"]
     assert_same_rows(infer_column_types(spark, str(tmp_path)), zip(range(1, 7), "abcdef", types))
+    typed = read_with_inferred_types(spark, str(tmp_path))
+    assert typed.dtypes == list(zip("abcdef", types))
+    assert sorted(typed.collect()) == [
+        (-(2**31), 1, 1, 1, "1", None),
+        (7, 2**31, 2**63, 1, "NaN", None),
+    ]
 
 
 def test_archives_are_unpacked_byte_for_byte_even_twice(spark, awkward, tmp_path):

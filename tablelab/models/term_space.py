@@ -27,7 +27,8 @@ _MAX_SLOT_NAME = 256
 class TermSpace:
     """``terms`` has ``(term, n_tokens, slot)`` for each term.
 
-    ``slots`` has the tokens of each slot, by its name and in the order of the features.
+    ``slots`` maps each slot's name to its number of tokens, in the order of the features.
+    ``shared`` says whether any slot stands for several terms.
     """
 
     terms: DataFrame

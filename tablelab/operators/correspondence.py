@@ -23,7 +23,7 @@ from tablelab.operators.reshape import stack_tables
 from tablelab.workspace import materialize
 
 DIMENSIONS = ("dim1", "dim2")
-MAX_GRAM_LEVELS = 1024
+MAX_GRAM_LEVELS = 2048
 
 _MIN_INERTIA = 1e-12
 _NEGLIGIBLE_COORDINATE = 1e-9

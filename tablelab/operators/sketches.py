@@ -92,7 +92,7 @@ def even_cuts(df: DataFrame, column: str, parts_for: Callable[[int], int]) -> li
 
 def approximate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(subject, estimate)``: about how many distinct non-null values each column has."""
-    # The sketch passes over empty strings, which their hashes are not.
+    # The sketch would pass over the empty string, so it is given hashes.
     hashes = {c: f"if({quoted(c)} IS NULL, NULL, xxhash64({quoted(c)}))" for c in columns}
     aggregates = {
         column: (f"hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS})", "hll_union_agg({})")

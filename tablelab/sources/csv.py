@@ -6,10 +6,10 @@ There are two ways in. ``read_records`` takes files from elsewhere as they come,
 
 from __future__ import annotations
 
+import csv
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -95,8 +95,8 @@ def read_with_inferred_types(spark: SparkSession, path: str, width: int | None =
     """``read_records`` with the names and types of ``infer_column_types``, in a second scan."""
     records, names = _unnamed_records(spark, path, width)
     columns = zip(records.columns, sorted(_column_types(records, names).collect()))
-    casts = {name: f"CAST({field} AS {data_type})" for field, (_, name, data_type) in columns}
-    return project(records, [], **casts)
+    casts = [f"CAST({field} AS {column.data_type})" for field, column in columns]
+    return records.selectExpr(*casts).toDF(*names)
 
 
 def _unnamed_records(
@@ -107,7 +107,7 @@ def _unnamed_records(
     fields = [f"_c{position}" for position in range(width or len(header))]
     if not fields:
         raise ValueError(f"No file at {path} has a header.")
-    return read_records(spark, path, fields), [*header, *fields[len(header) :]]
+    return read_records(spark, path, fields), [*header[: len(fields)], *fields[len(header) :]]
 
 
 def _column_types(records: DataFrame, names: list[str]) -> DataFrame:
@@ -142,13 +142,9 @@ def _without_carriage_returns(
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
-    try:
-        names = spark.read.options(**READ_OPTIONS).csv(path).columns
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return []
-    return [name.removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r") for name in names]
+    """The names in the first line of any file that has one. Reading stops there."""
+    line = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''").first()
+    return next(csv.reader(line)) if line else []
 
 
 def _type_width(field: str) -> str:

@@ -48,12 +48,8 @@ def test_like_flags(evaluate, anywhere, expected):
 
 
 def test_labels(evaluate):
-    assert evaluate(categories.first_word("x"), ["I'm", "!a", "a_1é", None]) == [
-        "I",
-        "",
-        "a_1",
-        None,
-    ]
+    first_words = evaluate(categories.first_word("x"), ["I'm", "!a", "a_1é", None])
+    assert first_words == ["I", "", "a_1", None]
     assert evaluate(categories.tidy_level("x"), [" ÉA\t "]) == ["Éa\t"]
     assert evaluate(categories.membership_flag("x", ["a"]), ["a", "A", None]) == [1, 0, None]
     numbered = evaluate(categories.numbered_label("x", "Fold", 2), [1, 100, None], "int")

@@ -103,9 +103,8 @@ def test_nothing_is_overwritten(spark, tmp_path, write):
 
 def test_sql_text_sees_the_given_tables(spark):
     tables = {"few": spark.range(3), "many": spark.range(10)}
-    assert run_sql(
-        spark, "SELECT sum(id) FROM many ANTI JOIN few USING (id)", tables
-    ).first() == (42,)
+    answer = run_sql(spark, "SELECT sum(id) FROM many ANTI JOIN few USING (id)", tables)
+    assert answer.first() == (42,)
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

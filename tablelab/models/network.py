@@ -16,6 +16,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from tablelab.execution import concurrently, for_iterating, room_for_fits
 from tablelab.frames import derive, project
@@ -46,6 +47,7 @@ class NetworkSettings:
 class Network:
     """A fitted network with its encoding. There is no ``model`` if there were no rows to fit."""
 
+    predictors: tuple[str, ...]
     design: Design
     model: MultilayerPerceptronClassificationModel | None
 
@@ -53,7 +55,8 @@ class Network:
         """The encodable rows of ``df`` with their ``probability`` of class 1."""
         if self.model is None:
             return derive(df.where("false"), probability=double(None))
-        scored = self.model.transform(self.design.vectorize(df))
+        rows, _ = _with_inputs(df, self.predictors)
+        scored = self.model.transform(self.design.vectorize(rows))
         scored = scored.withColumn("probability", vector_to_array(scored.probability)[1])
         return project(scored, [*df.columns, "probability"])
 
@@ -61,10 +64,10 @@ class Network:
 def fit_network(
     df: DataFrame, formula: str, settings: NetworkSettings = NetworkSettings()
 ) -> Network:
-    """Fit on the complete rows. Numbers are standardized and the input width follows the levels."""
+    """Fit on the complete rows. Numbers are scaled, and the input width follows the levels."""
     parsed = Formula.parse(formula, df.columns)
-    labelled = df.where(is_binary(parsed.label))
-    return _fit(labelled, parsed, Census.take(labelled, parsed.predictors), settings)
+    rows, inputs = _with_inputs(df.where(is_binary(parsed.label)), parsed.predictors)
+    return _fit(rows, parsed, Census.take(rows, inputs), settings)
 
 
 def held_out_scores(
@@ -77,11 +80,11 @@ def held_out_scores(
     """Folds 1 to ``folds`` of a stored table, each scored by a network fitted without it."""
     parsed = Formula.parse(formula, df.columns)
     labelled = df.where(is_binary(parsed.label))
-    census = Census.take(labelled, parsed.predictors, fold)
+    rows, inputs = _with_inputs(labelled, parsed.predictors)
+    census = Census.take(rows, inputs, fold)
 
     def score_fold(k: int) -> DataFrame:
-        others = labelled.where(f"{quoted(fold)} != {k}")
-        network = _fit(others, parsed, census.without(k), settings)
+        network = _fit(rows.where(f"{quoted(fold)} != {k}"), parsed, census.without(k), settings)
         return network.score(labelled.where(f"{quoted(fold)} = {k}"))
 
     fits = [partial(score_fold, k) for k in range(1, folds + 1)]
@@ -89,10 +92,21 @@ def held_out_scores(
     return materialize(reduce(DataFrame.unionByName, scored))
 
 
+def _with_inputs(df: DataFrame, predictors: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add each numeric predictor on a logarithm-like scale, and name the network's inputs.
+
+    On the plain scale, a few wild values would inflate the deviation until all others look alike.
+    """
+    numbers = [c for c in predictors if isinstance(df.schema[c].dataType, NumericType)]
+    compressed = {f"_log_{c}": f"sign({quoted(c)}) * log1p(abs({quoted(c)} + 0D))" for c in numbers}
+    return derive(df, **compressed), [*compressed, *(c for c in predictors if c not in numbers)]
+
+
 def _fit(df: DataFrame, formula: Formula, census: Census, settings: NetworkSettings) -> Network:
-    design = census.design(formula.predictors, [census.scaler(c) for c in census.numbers])
+    scalers = [census.scaler(column) for column in census.numbers]
+    design = census.design(census.numbers + census.categories, scalers)
     if not census.count:
-        return Network(design, None)
+        return Network(formula.predictors, design, None)
     layers = [len(design.names), *settings.hidden, 2]
     classifier = MultilayerPerceptronClassifier(
         labelCol=formula.label,
@@ -102,7 +116,7 @@ def _fit(df: DataFrame, formula: Formula, census: Census, settings: NetworkSetti
         maxIter=settings.iterations,
         initialWeights=_starting_weights(layers, settings.seed),
     )
-    return Network(design, classifier.fit(for_iterating(design.vectorize(df))))
+    return Network(formula.predictors, design, classifier.fit(for_iterating(design.vectorize(df))))
 
 
 def _starting_weights(layers: Sequence[int], seed: int) -> DenseVector:

@@ -152,6 +152,12 @@ def test_a_stored_model_scores_alike_and_refuses_what_it_never_saw(spark, df, ta
     assert scores[1:] == [None] * 5
 
 
+def test_a_few_wild_values_do_not_blind_the_network(df):
+    wild = df.selectExpr("if(z > 61, 1e9, z) AS z", "fold", "int(z BETWEEN 50 AND 61) AS flag")
+    scores = local(fit_network(wild.where("fold != 1"), "flag ~ z").score(wild.where("fold = 1")))
+    assert pair_auc(scores.flag, scores.probability) > 0.9
+
+
 def test_the_network_learns_what_no_line_can(df):
     ring = df.selectExpr("x", "size", "fold", "int(abs(x) > 0.7) AS flag")
     network = fit_network(ring.where("fold != 1"), "flag ~ x + size", NetworkSettings(seed=1))

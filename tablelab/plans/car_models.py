@@ -12,7 +12,10 @@ from tablelab.workspace import new_folder
 
 
 def mpg_forecast_overlay(spark: SparkSession, tables: str) -> DataFrame:
-    """All observed horsepower and mpg, merged with a forecast for stronger engines."""
+    """All observed horsepower and mpg, merged with a forecast for stronger engines.
+
+    The forecast is a least-squares line, read off at 260 to 350 horsepower in steps of ten.
+    """
     return regression.forecast_overlay(read_cars(spark, tables))
 
 
@@ -42,12 +45,20 @@ def mpg_regression_by_model(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mpg_regression_cross_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """The error of three mpg regressions on each of ten held-out folds."""
+    """The error of three mpg regressions on each of ten held-out folds.
+
+    They use horsepower alone, all measures as numbers, and all with cylinders as a category. The
+    tests of one car stay in one fold.
+    """
     return regression.compare_regressions(read_cars(spark, tables))
 
 
 def car_designs_scoring(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store a model of the tested cars, load it again and predict the mpg of the planned ones."""
+    """Store a model of the tested cars, load it again and predict the mpg of the planned ones.
+
+    No design is dropped: ``status`` says whether it was scored, is incomplete or has an unseen
+    cylinder count.
+    """
     output = output or new_folder(spark, "mpg-model")
     tested = regression.with_cylinder_category(read_cars(spark, tables))
     regression.fit_mpg(tested).save(spark, output)

@@ -60,7 +60,10 @@ def mpg_quartiles_by_model(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cars_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """Approximate quartiles of all measures from a single scan."""
+    """Approximate quartiles of all measures from a single scan.
+
+    Each is within a thousandth in rank of the exact one, and the counts are exact.
+    """
     return approximate_quantiles(read_cars(spark, tables), MEASURES, QUARTILES)
 
 
@@ -80,7 +83,10 @@ def mpg_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mpg_weight_raster(spark: SparkSession, tables: str) -> DataFrame:
-    """Cars counted on a 16 by 16 grid of mpg and weight."""
+    """Cars counted on a 16 by 16 grid of mpg and weight.
+
+    It takes the place of a scatter plot, which would need every row.
+    """
     return exploration.mpg_weight_grid(read_cars(spark, tables))
 
 
@@ -98,18 +104,28 @@ def top_mpg_per_model(spark: SparkSession, tables: str, n: int = 10) -> DataFram
 
 
 def cars_unpivot(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per car and measure."""
+    """One row per car and measure.
+
+    Readings are passed on unchanged, NULL and NaN included.
+    """
     return unpivot(read_cars(spark, tables), ["car_id"], "measure", "reading", MEASURES)
 
 
 def cars_nest_by_cylinder(spark: SparkSession, tables: str) -> DataFrame:
-    """Horsepower nested into records, which are gathered into sorted lists per cylinder count."""
+    """Horsepower nested into records, which are gathered into sorted lists per cylinder count.
+
+    A list is cut into numbered pieces of 100,000 records, so that a group of any size fits into
+    rows.
+    """
     engines = map_columns(project(read_cars(spark, tables), ["cyl", "hp"]), finite)
     return gather(nest(engines, ["hp"]), ["cyl"])
 
 
 def cars_sorted_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Number all cars by rising cylinders and falling mpg, and write files in that order."""
+    """Number all cars by rising cylinders and falling mpg, and write files in that order.
+
+    Missing values come last. Reading the files in name order gives the rows in sorted order.
+    """
     cars = project(read_cars(spark, tables), ["cyl", "mpg", "car_id"])
     order = [F.asc_nulls_last("cyl"), F.desc_nulls_last("mpg"), "car_id"]
     numbered = number_rows(map_columns(cars, finite, ["cyl", "mpg"]), order, "ordinal")
@@ -118,7 +134,11 @@ def cars_sorted_export(spark: SparkSession, tables: str, output: str | None = No
 
 
 def cars_designs_full_join(spark: SparkSession, tables: str) -> DataFrame:
-    """Planned cars beside the tests of the same model and engine, with the unmatched of both."""
+    """Planned cars beside the tests of the same model and engine, with the unmatched of both.
+
+    Tests are summarized per model, cylinder count and horsepower first, so every design comes
+    exactly once.
+    """
     shared = ["model_name", "cyl", "hp"]
     cars = map_columns(read_cars(spark, tables), finite, ["cyl", "hp", "mpg"])
     tested = aggregate(cars, shared, n_cars="count(*)", mean_mpg="avg(mpg)")
@@ -127,6 +147,10 @@ def cars_designs_full_join(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def car_files_validation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Check each car file, write its good records, quarantine the bad ones, and count both."""
+    """Check each car file, write its good records, quarantine the bad ones, and count both.
+
+    A record is bad if it does not have eleven fields, or has one that is neither a number, empty
+    nor "NA".
+    """
     archive = read_archive(spark, tables, "car_files")
     return validate_car_files(archive, output or new_folder(spark, "validated-cars"))

@@ -57,7 +57,10 @@ def essay_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def essay_term_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """The sparse matrix of term counts per profile."""
+    """The sparse matrix of term counts per profile.
+
+    It has one row for each term that a profile uses, and is the usual input of a topic model.
+    """
     return terms.term_counts(_documents(spark, tables, ["profile_id"]))
 
 
@@ -68,14 +71,22 @@ def top_terms_by_town(spark: SparkSession, tables: str, n: int = LEADING_TERMS)
 
 
 def essay_frequent_terms_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """Words common enough to join the stop list, with approximate counts."""
+    """Words common enough to join the stop list, with approximate counts.
+
+    Only the English stop words are removed, so the words that analysts added show up again if they
+    belong.
+    """
     english = read_stop_words(spark, tables).where("origin = 'english'")
     tokens = terms.token_rows(essay_documents(read_raw_profiles(spark, tables), english))
     return frequent_items(tokens, "term", _COMMON_SHARE, _COMMON_SHARE_ERROR)
 
 
 def profiles_distinct_values_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """About how many levels each categorical column has, and how many distinct tokens there are."""
+    """About how many levels each categorical column has, and how many distinct tokens there are.
+
+    The estimates are within a few percent, enough to size crosstabs, encodings and the vocabulary
+    beforehand.
+    """
     columns = [*CATEGORIES, "town"]
     answers = read_raw_profiles(spark, tables).fillna(MISSING, columns)
     levels = approximate_distinct(answers, columns)
@@ -90,7 +101,10 @@ def essay_topic_top_terms(
     iterations: int = QUICK_LOOK_ITERATIONS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """A quick look at six topics: write all term weights and return each topic's leading ten."""
+    """A quick look at six topics: write all term weights and return each topic's leading ten.
+
+    One iteration is enough to try the flow out. Raise ``iterations`` for topics worth reading.
+    """
     model = TopicModel.fit(materialize(_documents(spark, tables)), TOPICS, iterations, seed)
     weights = write_table(model.term_weights(), output or new_folder(spark, "topic-terms"))
     return leading_terms(weights, LEADING_TERMS)

@@ -31,12 +31,19 @@ def profile_study_run(spark: SparkSession, tables: str, output: str | None = Non
 
 
 def profiles_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    """Load the multi-line profile files into a typed, cleaned and labelled table."""
+    """Load the multi-line profile files into a typed, cleaned and labelled table.
+
+    One row per record, repeats included. Unreadable numbers and the income "-1" are NULL, an
+    unanswered category is "missing", and all other text is unchanged.
+    """
     return read_profile_files(spark, _unpacked(spark, tables))
 
 
 def profiles_csv_schema(spark: SparkSession, tables: str) -> DataFrame:
-    """Infer the names and types of the fields of the profile files."""
+    """Infer the names and types of the fields of the profile files.
+
+    Every value of every file counts, so one odd value is enough to make a column text.
+    """
     return infer_column_types(spark, _unpacked(spark, tables), width=len(COLUMNS))
 
 
@@ -48,7 +55,11 @@ def profiles_csv_inferred_load(spark: SparkSession, tables: str) -> DataFrame:
 def training_table_from_csv(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Write the training features of the profile files as Parquet; return all but free text."""
+    """Write the training features of the profile files as Parquet; return all but free text.
+
+    The table holds the training records with scaled age, one flag per single ethnicity, and essay
+    length. An existing output folder is refused.
+    """
     output = output or new_folder(spark, "training")
     return write_training_table(profiles_csv_ingest(spark, tables), output).drop("town", *ESSAYS)
 
@@ -70,7 +81,11 @@ def profiles_sample_export(
 def profiles_csv_round_trip(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Export all profiles as CSV and read them back unchanged."""
+    """Export all profiles as CSV and read them back unchanged.
+
+    This is the check that an export loses nothing: NULL, empty text and texts such as "NA" stay
+    distinct.
+    """
     output = output or new_folder(spark, "profile-export")
     profiles = read_raw_profiles(spark, tables)
     write_csv(profiles, output)

@@ -22,7 +22,11 @@ from tablelab.workspace import materialize, new_folder
 def formula_design_matrix(
     spark: SparkSession, tables: str, formula: str = classifiers.FORMULA
 ) -> DataFrame:
-    """The label and numeric features of a formula; their names are in the column's metadata."""
+    """The label and numeric features of a formula; their names are in the column's metadata.
+
+    Each category becomes indicators for all but its rarest level. Profiles with a missing number
+    are left out.
+    """
     profiles = with_essay_length(read_profiles(spark, tables))
     parsed = Formula.parse(formula, profiles.drop("profile_id").columns)
     design = unscaled_design(profiles, parsed.predictors)
@@ -30,13 +34,20 @@ def formula_design_matrix(
 
 
 def logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
-    """The coefficients of the logistic classifier, fitted on all profiles."""
+    """The coefficients of the logistic classifier, fitted on all profiles.
+
+    They are in log-odds: per standard deviation of age, per character of essay, and for each level
+    against the rarest one.
+    """
     model = classifiers.fit_classifier(classifiers.model_inputs(read_profiles(spark, tables)))
     return local_table(spark, zip(model.terms, model.estimates), "term string, estimate double")
 
 
 def binomial_glm_coefficients(spark: SparkSession, tables: str) -> DataFrame:
-    """The coefficients of the binomial model, with standard errors, tests and 95% intervals."""
+    """The coefficients of the binomial model, with standard errors, tests and 95% intervals.
+
+    The model leaves out essay length and is fitted on the training folds but the first.
+    """
     return classifiers.binomial_coefficients(_folded(spark, tables))
 
 
@@ -53,7 +64,11 @@ def logistic_holdout_evaluation(
 
 
 def logistic_cross_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """The classifier's held-out AUC on each of ten folds, and their mean."""
+    """The classifier's held-out AUC on each of ten folds, and their mean.
+
+    Scaling and levels are learnt without the held-out fold. Profiles without an age, or with a
+    level that their model never saw, are not scored.
+    """
     return classifiers.Validation(_folded(spark, tables)).areas()
 
 
@@ -74,7 +89,11 @@ def cross_validation_chart_data(
 def logistic_test_set_scores(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Store the classifier of all training profiles, load it again and score the testing ones."""
+    """Store the classifier of all training profiles, load it again and score the testing ones.
+
+    A profile without an age, or with a level that the model never saw, keeps its row with a NULL
+    probability.
+    """
     output = output or new_folder(spark, "not-working-model")
     profiles = materialize(with_split(classifiers.model_inputs(read_profiles(spark, tables))))
     classifiers.fit_classifier(profiles.where(IS_TRAINING)).save(spark, output)
@@ -90,7 +109,11 @@ def neural_net_holdout_scores(
 
 
 def classifier_comparison(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The mean held-out AUC of the logistic model, the smaller binomial one and the network."""
+    """The mean held-out AUC of the logistic model, the smaller binomial one and the network.
+
+    All three are refitted on the same ten folds, which shows what essay length and a non-linear
+    model add.
+    """
     return classifiers.compare_classifiers(_folded(spark, tables), NetworkSettings(seed=seed))
 
 

@@ -36,12 +36,19 @@ _FACTORS = ("sex", "drinks", "drugs", "religion", "ethnicity", "town")
 
 
 def religion_not_working_rates(spark: SparkSession, tables: str) -> DataFrame:
-    """The share of each religion that is not working, with a 95% interval and the pooled rate."""
+    """The share of each religion that is not working, with a 95% interval and the pooled rate.
+
+    Students, the unemployed and the retired count as not working. A religion is the first word of
+    the answer. An interval that misses the pooled rate marks a religion that differs.
+    """
     return exploration.religion_rates(read_profiles(spark, tables))
 
 
 def not_working_rates_by_factor(spark: SparkSession, tables: str) -> DataFrame:
-    """The not-working rate of every level of six categorical columns, from one scan."""
+    """The not-working rate of every level of six categorical columns, from one scan.
+
+    It screens for levels worth modelling: those whose interval misses the pooled rate.
+    """
     profiles = read_profiles(spark, tables).fillna(MISSING, ["town"])
     return summaries.rates_by_factor(profiles, _FACTORS, LABEL)
 
@@ -60,12 +67,18 @@ def profiles_missing_value_report(spark: SparkSession, tables: str) -> DataFrame
 
 
 def label_balance(spark: SparkSession, tables: str) -> DataFrame:
-    """The numbers and shares of working and not-working profiles."""
+    """The numbers and shares of working and not-working profiles.
+
+    The larger share is the accuracy that a classifier has to beat.
+    """
     return summaries.shares(read_profiles(spark, tables), [LABEL])
 
 
 def ethnicity_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Profiles per answer to the ethnicity question."""
+    """Profiles per answer to the ethnicity question.
+
+    A list of several names is one answer, which shows why the column needs flags and not levels.
+    """
     return summaries.tally(read_profiles(spark, tables), ["ethnicity"])
 
 
@@ -92,7 +105,10 @@ def profiles_pairwise_correlation(spark: SparkSession, tables: str) -> DataFrame
 
 
 def income_histogram(spark: SparkSession, tables: str) -> DataFrame:
-    """The histogram of known incomes, in 30 bins."""
+    """The histogram of known incomes, in 30 bins.
+
+    The bins are equally wide and span the range. As in all histograms, empty bins are left out.
+    """
     return histogram(read_profiles(spark, tables), "income")
 
 
@@ -114,23 +130,36 @@ def drinks_drugs_crosstab(spark: SparkSession, tables: str, output: str | None =
 
 
 def drinks_drugs_mosaic(spark: SparkSession, tables: str) -> DataFrame:
-    """The tiles of a mosaic chart of drinking against drug use."""
+    """The tiles of a mosaic chart of drinking against drug use.
+
+    A tile's area is its share of all profiles, and the levels stand in their natural order.
+    """
     return exploration.habits_mosaic(read_raw_profiles(spark, tables))
 
 
 def drinks_drugs_correspondence(spark: SparkSession, tables: str) -> DataFrame:
-    """The levels of drinking and drug use on the first two axes of a correspondence analysis."""
+    """The levels of drinking and drug use on the first two axes of a correspondence analysis.
+
+    Levels that tend to occur together lie in the same direction from the origin.
+    """
     return exploration.habits_correspondence(read_raw_profiles(spark, tables))
 
 
 def town_job_correspondence(spark: SparkSession, tables: str) -> DataFrame:
-    """The correspondence analysis of the large, sparse table of towns against jobs."""
+    """The correspondence analysis of the large, sparse table of towns against jobs.
+
+    Stray capitals and outer spaces are tidied first, since one-off spellings would dominate the
+    axes.
+    """
     tidy = map_columns(read_raw_profiles(spark, tables), tidy_level, ["town", "job"])
     return correspondence(tidy, "town", "job")
 
 
 def category_association(spark: SparkSession, tables: str) -> DataFrame:
-    """How strongly each pair of categorical columns is associated."""
+    """How strongly each pair of categorical columns is associated.
+
+    Pairs with a high inertia are the ones worth a mosaic chart or a correspondence analysis.
+    """
     return association(read_raw_profiles(spark, tables), CATEGORIES)
 
 
@@ -141,7 +170,11 @@ def profiles_split_and_folds(
     folds: int = features.FOLDS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Split profiles for training and testing, and deal the training ones into folds."""
+    """Split profiles for training and testing, and deal the training ones into folds.
+
+    Both follow from a hash of the seed and the profile's number, so they are the same on any
+    cluster.
+    """
     ids = project(read_raw_profiles(spark, tables), ["profile_id"])
     return features.with_split_and_folds(ids, weights, folds, seed)
 
@@ -161,6 +194,9 @@ def age_scaler_fit_apply(spark: SparkSession, tables: str, output: str | None =
 
 
 def fold_scaling_parameters(spark: SparkSession, tables: str) -> DataFrame:
-    """For each fold, the size, mean age and age deviation of the other nine together."""
+    """For each fold, the size, mean age and age deviation of the other nine together.
+
+    These are the numbers by which cross-validation scales age when it holds that fold out.
+    """
     training = features.training_profiles(read_raw_profiles(spark, tables))
     return fold_scaling(features.with_folds(training), "age", features.FOLDS)

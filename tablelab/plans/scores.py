@@ -27,12 +27,18 @@ _CLASSIFIER = ("classifier_name",)
 
 
 def score_classification_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    """Accuracy, and precision, recall and F-measure per class, of each classifier."""
+    """Accuracy, and precision, recall and F-measure per class, of each classifier.
+
+    A score above 0.5 predicts class 1.
+    """
     return class_metrics(_outcomes(spark, tables), _CLASSIFIER)
 
 
 def score_auc(spark: SparkSession, tables: str) -> DataFrame:
-    """The exact area under each classifier's ROC curve."""
+    """The exact area under each classifier's ROC curve.
+
+    It is the chance that a row of class 1 outscores one of class 0, with ties counting half.
+    """
     return area_under_roc(_outcomes(spark, tables), _CLASSIFIER)
 
 
@@ -52,7 +58,10 @@ def score_auc_by_fold(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def score_roc_curves(spark: SparkSession, tables: str) -> DataFrame:
-    """The full ROC curve of each classifier."""
+    """The full ROC curve of each classifier.
+
+    It has one point per distinct score, so it can be as large as the table.
+    """
     return roc_curve(_outcomes(spark, tables), _CLASSIFIER)
 
 

@@ -46,16 +46,30 @@ def run_profile_study(
     stop_words: DataFrame | None = None,
     topic_iterations: int = essays.QUICK_LOOK_ITERATIONS,
 ) -> DataFrame:
-    """Study the profile CSV files in ``inbox`` and return one row of headline figures.
+    """``study_profiles`` of the CSV files in ``inbox``.
 
-    Each result becomes a Parquet table in the new folder ``output``. The CSV is parsed once, into
-    a columnar copy from which every step reads only what it needs. Exploration and classifiers
+    They are parsed once, into a columnar copy from which every step reads only what it needs.
+    """
+    require_new(spark, output)
+    profiles = write_table(read_profile_files(spark, inbox), new_folder(spark, "profiles"))
+    return study_profiles(profiles, output, stop_words, topic_iterations)
+
+
+def study_profiles(
+    profiles: DataFrame,
+    output: str,
+    stop_words: DataFrame | None = None,
+    topic_iterations: int = essays.QUICK_LOOK_ITERATIONS,
+) -> DataFrame:
+    """Explore and model a stored table of cleaned profiles; return one row of headline figures.
+
+    Each result becomes a Parquet table in the new folder ``output``. Exploration and classifiers
     see only the training records; the topics use all.
     """
+    spark = profiles.sparkSession
     require_new(spark, output)
     if stop_words is None:
         stop_words = essays.default_stop_words(spark)
-    profiles = write_table(read_profile_files(spark, inbox), new_folder(spark, "profiles"))
     n_terms, written = concurrently(
         spark,
         [

@@ -7,6 +7,8 @@ import pytest
 from tablelab.cli import main
 from tablelab.plans.catalog import JOBS
 
+README = (Path(__file__).parents[1] / "README.md").read_text()
+
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
@@ -34,7 +36,10 @@ def test_a_scored_stream_needs_a_model():
         main(["watch", "scored-cars", "inbox", "output"])
 
 
+def test_the_readme_names_every_job():
+    assert [name for name in JOBS if f"`{name}`" not in README] == []
+
+
 def test_the_example_in_the_readme_runs(spark, awkward):
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
-    [example] = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    [example] = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
     exec(example, {"spark": spark, "tables": awkward})

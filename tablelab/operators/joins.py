@@ -52,7 +52,8 @@ def null_safe_join(
     """The join in which NULL matches NULL, as it does in a grouping."""
     twins = {key: f"_right_{key}" for key in keys}
     equal = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
-    return left.join(right.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(equal), how)
+    return joined.drop(*twins.values())
 
 
 def _shared_columns(left: DataFrame, right: DataFrame) -> list[str]:

@@ -19,13 +19,10 @@ from tablelab.functions.sql import double, doubles, over, quoted
 from tablelab.operators.joins import null_safe_join
 from tablelab.operators.ordering import SLICE, UP_TO_HERE, slice_by_value, slice_offsets
 from tablelab.operators.selection import order_statistics
-from tablelab.workspace import materialize
+from tablelab.operators.skew import split_by_group_size
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-MAX_SMALL_GROUP = 20_000
-MAX_BROADCAST_GROUPS = 200_000
-
 
 def exact_quantiles(
     df: DataFrame, column: str, probabilities: Sequence[float] = QUARTILES, by: Sequence[str] = ()
@@ -73,19 +70,11 @@ def _overall_quantiles(df: DataFrame, column: str, probabilities: Sequence[float
 
 
 def _neighbours_per_group(values: DataFrame, positions: list[str], by: Sequence[str]) -> DataFrame:
-    sizes = aggregate(values, by, _size="count(_value)")
-    large = materialize(sizes.where(f"_size > {MAX_SMALL_GROUP}").drop("_size"))
-    n_large = large.count()
-    if not n_large:
-        return _neighbours_by_sorting(values, positions, by)
-    # A merge join leaves it to adaptive execution to split the largest groups.
-    strategy = "broadcast" if n_large <= MAX_BROADCAST_GROUPS else "merge"
-    in_large, in_small = (
-        null_safe_join(values, large.hint(strategy), by, how) for how in ("left_semi", "left_anti")
-    )
-    return _neighbours_by_sorting(in_small, positions, by).unionByName(
-        _neighbours_by_slicing(in_large, positions, by, strategy)
-    )
+    small, large, strategy = split_by_group_size(values, by, "_value")
+    found = _neighbours_by_sorting(small, positions, by)
+    if large is None:
+        return found
+    return found.unionByName(_neighbours_by_slicing(large, positions, by, strategy))
 
 
 def _neighbours_by_sorting(values: DataFrame, positions: list[str], by: Sequence[str]) -> DataFrame:

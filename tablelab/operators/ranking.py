@@ -13,6 +13,7 @@ from tablelab.functions.numbers import all_finite, finite
 from tablelab.functions.sql import over, quoted
 from tablelab.operators.joins import null_safe_join
 from tablelab.operators.ordering import number_rows
+from tablelab.operators.skew import split_by_group_size
 from tablelab.workspace import materialize
 
 
@@ -30,20 +31,12 @@ def top_n(df: DataFrame, by: Sequence[str], value: str, n: int, name: str) -> Da
 def top_n_with_heavy_ties(
     df: DataFrame, by: Sequence[str], value: str, n: int, name: str
 ) -> DataFrame:
-    """The same rows as ``top_n``, without ever bringing a group's tied rows into one task.
-
-    Each group is split into heats. The leaders of the heats are counted per value, ranks are
-    worked out from those counts, and each heat looks up the ranks of its own leaders.
-    """
-    heats = derive(df, _heat=f"pmod(spark_partition_id(), {shuffle_partitions(df.sparkSession)})")
-    leaders = materialize(top_n(heats, [*by, "_heat"], value, n, name).drop(name))
-    keys = [*by, "_heat", value]
-    descending = f"{quoted(value)} DESC"
-    at_or_above = f"sum(_n) {over(by, descending, 'RANGE UNBOUNDED PRECEDING')}"
-    tied = f"sum(_n) {over(by, descending, 'RANGE CURRENT ROW')}"
-    ranks = project(aggregate(leaders, keys, _n="count(*)"), keys, _above=f"{at_or_above} - {tied}")
-    ranked = null_safe_join(leaders, ranks.where(f"_above < {n}"), keys)
-    return project(ranked, df.columns, **{name: "int(_above) + 1"})
+    """The same rows as ``top_n``, without bringing a large group's tied rows into one task."""
+    small, large, _ = split_by_group_size(df, by, value)
+    leaders = top_n(small, by, value, n, name)
+    if large is None:
+        return leaders
+    return leaders.unionByName(_top_n_in_heats(large, by, value, n, name))
 
 
 def order_by_mean(df: DataFrame, column: str, value: str) -> DataFrame:
@@ -56,3 +49,19 @@ def order_by_mean(df: DataFrame, column: str, value: str) -> DataFrame:
     )
     numbered = number_rows(levels, [F.asc_nulls_last("mean"), quoted(column)], "place")
     return derive(numbered, place="int(place)")
+
+
+def _top_n_in_heats(df: DataFrame, by: Sequence[str], value: str, n: int, name: str) -> DataFrame:
+    """Split each group into heats and count the heats' leaders per value.
+
+    Ranks are worked out from those counts, and each heat looks up the ranks of its own leaders.
+    """
+    heats = derive(df, _heat=f"pmod(spark_partition_id(), {shuffle_partitions(df.sparkSession)})")
+    leaders = materialize(top_n(heats, [*by, "_heat"], value, n, name).drop(name))
+    keys = [*by, "_heat", value]
+    descending = f"{quoted(value)} DESC"
+    at_or_above = f"sum(_n) {over(by, descending, 'RANGE UNBOUNDED PRECEDING')}"
+    tied = f"sum(_n) {over(by, descending, 'RANGE CURRENT ROW')}"
+    ranks = project(aggregate(leaders, keys, _n="count(*)"), keys, _above=f"{at_or_above} - {tied}")
+    ranked = null_safe_join(leaders, ranks.where(f"_above < {n}"), keys)
+    return project(ranked, df.columns, **{name: "int(_above) + 1"})

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from tablelab.execution import setting
-from tablelab.operators import quantiles, selection
+from tablelab.operators import quantiles, selection, skew
 from tablelab.operators.ordering import (
     SLICE,
     number_rows,
@@ -74,8 +74,8 @@ def test_running_totals_follow_each_group(values, rows):
 
 @pytest.mark.parametrize("largest_small, most_broadcast", [(10_000, 10), (150, 10), (0, 0)])
 def test_quantiles_are_exact_on_every_path(monkeypatch, table, rows, largest_small, most_broadcast):
-    monkeypatch.setattr(quantiles, "MAX_SMALL_GROUP", largest_small)
-    monkeypatch.setattr(quantiles, "MAX_BROADCAST_GROUPS", most_broadcast)
+    monkeypatch.setattr(skew, "MAX_SMALL_GROUP", largest_small)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", most_broadcast)
     odd = [("single", -2.0), ("none", None), ("none", math.nan), ("hot", math.inf)]
     probabilities = [0, 0.001, 0.25, 0.5, 0.9, 1]
     expected = [("single", 1, [-2.0] * 6), ("none", 0, None)]
@@ -110,13 +110,24 @@ def test_quantiles_interpolate(table):
 
 
 @pytest.mark.parametrize("operator", [top_n, top_n_with_heavy_ties])
-def test_leaders_keep_their_ties(values, rows, operator):
+@pytest.mark.parametrize("largest_small", [10_000, 150, 0])
+def test_leaders_keep_their_ties(monkeypatch, values, rows, operator, largest_small):
+    monkeypatch.setattr(skew, "MAX_SMALL_GROUP", largest_small)
     ranked = [(g, x, 1 + sum(h == g and y > x for h, y in rows)) for g, x in rows]
     assert_same_rows(
         operator(values, ["g"], "x", 30, "rank"), [row for row in ranked if row[2] <= 30]
     )
 
 
+@pytest.mark.parametrize("by", [["g"], []])
+def test_a_mass_of_tied_leaders_stays_spread_over_tasks(spark, by):
+    tied = spark.range(64_000, numPartitions=16).selectExpr("id", "id < 0 AS g", "int(id < 0) AS x")
+    leaders = top_n_with_heavy_ties(tied, by, "x", 10, "rank")
+    tasks = Counter(leaders.selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 64_000
+    assert max(tasks.values()) <= 32_000
+
+
 def test_leaders_are_chosen_before_the_shuffle(values):
     plan = final_plan(top_n(values, ["g"], "x", 3, "rank"))
     assert "3, Partial" in plan.split("Exchange")[-1]

@@ -16,6 +16,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 MAX_CONCURRENT_ACTIONS = 12
 _TASKS_PER_CORE = 3
+_PARTS_PER_PARTITION = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -23,6 +24,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def even_parts(spark: SparkSession) -> int:
+    """Into how many parts to cut a hot key: several per partition, to even out hash collisions."""
+    return _PARTS_PER_PARTITION * shuffle_partitions(spark)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of ``df`` ahead of costly row work; large scans stay as they are."""
     cores = df.sparkSession.sparkContext.defaultParallelism

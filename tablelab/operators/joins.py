@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.execution import shuffle_partitions
+from tablelab.execution import even_parts
 from tablelab.frames import collect_at_most, derive, project
 from tablelab.functions.sql import listed, quoted
 
@@ -40,7 +40,7 @@ def salted_full_join(facts: DataFrame, lookup: DataFrame) -> DataFrame:
     occurs with, so rare keys cost nothing extra.
     """
     keys = _shared_columns(facts, lookup)
-    salts = shuffle_partitions(facts.sparkSession)
+    salts = even_parts(facts.sparkSession)
     salted = derive(facts, _salt=f"pmod(xxhash64({listed(facts.columns)}), {salts})")
     copies = lookup.join(project(salted, [*keys, "_salt"]).distinct(), keys, "left")
     return salted.join(copies, [*keys, "_salt"], "full").drop("_salt")

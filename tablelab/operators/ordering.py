@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 
-from tablelab.execution import shuffle_partitions
+from tablelab.execution import even_parts
 from tablelab.frames import aggregate, derive, project
 from tablelab.functions.sql import over, quoted
 from tablelab.operators.sketches import even_cuts
@@ -24,7 +24,6 @@ UP_TO_HERE = "ROWS UNBOUNDED PRECEDING"
 WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 # Many small slices even out the luck of the hash, and are quick to sort.
-_MIN_SLICES_PER_PARTITION = 4
 _ROWS_PER_SLICE = 4096
 MAX_SLICES = 16_384
 
@@ -35,7 +34,7 @@ def slice_by_value(df: DataFrame, column: str) -> DataFrame:
     The cuts are approximate quantiles. They decide how evenly the work is spread, never what
     comes out of it. Equal values share a slice, so aggregate them before sorting one.
     """
-    fewest = _MIN_SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    fewest = even_parts(df.sparkSession)
     cuts = even_cuts(df, column, lambda n: min(max(fewest, n // _ROWS_PER_SLICE), MAX_SLICES))
     splits = [-math.inf, *(cuts or [0.0]), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(df)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.execution import shuffle_partitions
+from tablelab.execution import even_parts
 from tablelab.frames import aggregate, derive, project
 from tablelab.functions.numbers import all_finite, finite
 from tablelab.functions.sql import over, quoted
@@ -56,7 +56,7 @@ def _top_n_in_heats(df: DataFrame, by: Sequence[str], value: str, n: int, name:
 
     Ranks are worked out from those counts, and each heat looks up the ranks of its own leaders.
     """
-    heats = derive(df, _heat=f"pmod(spark_partition_id(), {shuffle_partitions(df.sparkSession)})")
+    heats = derive(df, _heat=f"pmod(spark_partition_id(), {even_parts(df.sparkSession)})")
     leaders = materialize(top_n(heats, [*by, "_heat"], value, n, name).drop(name))
     keys = [*by, "_heat", value]
     descending = f"{quoted(value)} DESC"

@@ -23,6 +23,15 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a new Parquet table in the shared folder, and return that table.
+
+    Unlike a cache, the copy needs no executor memory and is not lost with an executor. Unlike a
+    checkpoint, it lets later reads skip columns and rows.
+    """
+    return write_table(df, new_folder(df.sparkSession, purpose))
+
+
 def write_tables(
     spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
@@ -41,11 +50,8 @@ def register(df: DataFrame, name: str) -> DataFrame:
 
 
 def compute(df: DataFrame, name: str) -> DataFrame:
-    """Compute ``df`` once into the shared folder and register the stored copy under ``name``.
-
-    Unlike a cache, the copy needs no executor memory and is not lost with an executor.
-    """
-    return register(write_table(df, new_folder(df.sparkSession, name)), name)
+    """Compute ``df`` once into the shared folder and register the stored copy under ``name``."""
+    return register(store(df, name), name)
 
 
 def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:

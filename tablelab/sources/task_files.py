@@ -37,11 +37,12 @@ def write_files(files: Iterable[tuple[str, bytes]]) -> None:
         file_system, parent = systems[folder]
         present = file_system.get_file_info(f"{parent}/{name}")
         if present.type != fs.FileType.NotFound:
-            if present.size != len(content):
-                raise FileExistsError(f"{uri} already exists with other content.")
+            with file_system.open_input_file(present.path) as file:
+                if present.size != len(content) or file.read() != content:
+                    raise FileExistsError(f"{uri} already exists with other content.")
             continue
         unfinished = f"{parent}/.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(unfinished) as stream:
+        with file_system.open_output_stream(unfinished, compression=None) as stream:
             stream.write(content)
         file_system.move(unfinished, present.path)
 

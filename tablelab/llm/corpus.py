@@ -38,33 +38,51 @@ def one_row_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") ->
     repeated = named.groupBy(key).count().where("count > 1").select(key)
     if repeated.isEmpty():
         return named
-    copies = look_up(named, repeated, key, "left_semi").select(F.struct("*").alias("row"))
+    repeated = Lookup(repeated, key)
+    copies = repeated.join(named, key, "left_semi").select(F.struct("*").alias("row"))
     row = F.col("row")
     # Spark applies the limit of one row per id before the shuffle too.
     rivals = Window.partitionBy(row[key]).orderBy(row[content].desc(), F.to_json(row))
     chosen = copies.withColumn("place", F.row_number().over(rivals)).where("place = 1")
-    return look_up(named, repeated, key, "left_anti").union(chosen.select("row.*"))
+    return repeated.join(named, key, "left_anti").union(chosen.select("row.*"))
+
+
+class Lookup:
+    """A table with at most one row per ``key``, stored and measured so that rows can join it.
+
+    Up to ``MAX_BROADCAST_BYTES`` it is broadcast, and the rows stay where they are. Beyond that
+    both sides are shuffled.
+    """
+
+    def __init__(self, table: DataFrame, key: str):
+        self.table, self._key = store(table, "lookup"), key
+        self._is_small = _bytes_in_memory(self.table) <= MAX_BROADCAST_BYTES
+
+    def join(
+        self, rows: DataFrame, on: str, how: str = "left", spread_by: str | None = None
+    ) -> DataFrame:
+        """``rows`` with the table's other columns, matched by their column ``on``.
+
+        If one key may hold many of the rows, name a column that tells them apart in ``spread_by``.
+        A shuffle is then salted by it, and each row of the table is copied once for every salt
+        that its key really has.
+        """
+        table = self.table.withColumnRenamed(self._key, "_key")
+        if self._is_small or spread_by is None:
+            side = F.broadcast(table) if self._is_small else table
+            return rows.join(side, rows[on] == side["_key"], how).drop(side["_key"])
+        salt = F.pmod(F.xxhash64(rows[spread_by]), F.lit(shuffle_partitions(rows.sparkSession)))
+        wanted = rows.select(rows[on].alias("_key"), salt.alias("_salt")).distinct()
+        copies = store(wanted.join(table, "_key"), "lookup")
+        matches = (rows[on] == copies["_key"]) & (salt == copies["_salt"])
+        return rows.join(copies, matches, how).drop(copies["_key"], copies["_salt"])
 
 
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", spread_by: str | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per ``key``.
-
-    The table is stored and measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast, and ``rows``
-    stay where they are; beyond that both sides are shuffled. If one key may hold many of the
-    ``rows``, name a column that tells them apart in ``spread_by``: they are then salted by it, and
-    each row of the table is copied once for every salt that its key really has.
-    """
-    table = store(table, "lookup")
-    if _bytes_in_memory(table) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), rows[key] == table[key], how).drop(table[key])
-    if spread_by is None:
-        return rows.join(table, rows[key] == table[key], how).drop(table[key])
-    salt = F.pmod(F.xxhash64(rows[spread_by]), F.lit(shuffle_partitions(rows.sparkSession)))
-    copies = store(rows.select(key, salt.alias("_salt")).distinct().join(table, key), "lookup")
-    matches = (rows[key] == copies[key]) & (salt == copies["_salt"])
-    return rows.join(copies, matches, how).drop(copies[key], copies["_salt"])
+    """Join ``rows`` once to a ``Lookup`` of ``table``, on a column that both have."""
+    return Lookup(table, key).join(rows, key, how, spread_by)
 
 
 def _bytes_in_memory(table: DataFrame) -> int:

@@ -7,14 +7,29 @@ counts and digests of them, by which two runs can be compared.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.llm import exact_dedup, language_id, mixing, secret_scan, warc
+from tablelab.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    language_id,
+    mixing,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    token_files,
+    warc,
+)
+from tablelab.llm.corpus import SPACE
 from tablelab.sources.tables import read_table, store
 from tablelab.workspace import new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,6 +61,39 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cyclic_weights(SOURCE_WEIGHTS))
 
 
+def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of every page as plain text, from a labeller trained for these pages."""
+    pages = read_table(spark, tables, "pages")
+    texts = html_extraction.extract_main_text(pages, html_extraction.fit_block_labeller(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_tokens(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write all documents as compressed token ids, and describe each as it is read back."""
+    return export_tokens(read_table(spark, tables, "documents"), output)
+
+
+def export_tokens(
+    docs: DataFrame, output: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write token files and read back each document's place, length and CRC-32 in them.
+
+    The tokenizer is by default the byte-level one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    output = output or new_folder(docs.sparkSession, "tokens")
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    token_files.write_token_files(docs, output, tokenizer_file)
+    written = token_files.read_token_files(docs.sparkSession, output)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hexadecimal, and its group of near duplicates."""
+    groups = simhash.near_duplicates(read_table(spark, tables, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
 def page_archive(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the pages as deduplicated WARC files, read them back and resolve their revisits."""
     output = output or new_folder(spark, "warc")
@@ -80,3 +128,25 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
         count("weak"),
         count("strong"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each document gives away items of the benchmark, and which ones."""
+    items = decontamination.as_questions_and_answers(read_table(spark, tables, "benchmark"))
+    return decontamination.find_leaks(read_table(spark, tables, "documents"), items).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        *(
+            F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name)
+            for name in ("score", "question_overlap", "answer_overlap")
+        ),
+    )
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words it keeps."""
+    cut = substring_dedup.remove_repeated_passages(read_table(spark, tables, "documents"))
+    kept_words = F.trim(F.regexp_replace("text", rf"{SPACE}{{2,}}|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.llm.corpus import Lookup
+from tablelab.operators.lookup import Lookup
 from tablelab.sources.tables import store
 
 

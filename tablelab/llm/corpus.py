@@ -1,22 +1,16 @@
-"""Table steps that the corpus operators share: sizes, unique ids and joins that bear hot keys."""
+"""What the corpus operators agree on: white space, missing texts, and ids that are keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tablelab.execution import shuffle_partitions
-from tablelab.functions.sql import quoted
-from tablelab.sources.tables import store
+from tablelab.operators.lookup import Lookup
 
 WHITESPACE = " \t\n\v\f\r"
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
-MAX_BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_VALUE = 16
-
 
 def text_or_empty(column: str = "text") -> Column:
     """A text column under its own name, with NULL as the empty text."""
@@ -45,58 +39,3 @@ def one_row_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") ->
     rivals = Window.partitionBy(row[key]).orderBy(row[content].desc(), F.to_json(row))
     chosen = copies.withColumn("place", F.row_number().over(rivals)).where("place = 1")
     return repeated.join(named, key, "left_anti").union(chosen.select("row.*"))
-
-
-class Lookup:
-    """A table with at most one row per ``key``, stored and measured so that rows can join it.
-
-    Up to ``MAX_BROADCAST_BYTES`` it is broadcast, and the rows stay where they are. Beyond that
-    both sides are shuffled.
-    """
-
-    def __init__(self, table: DataFrame, key: str):
-        self.table, self._key = store(table, "lookup"), key
-        self._is_small = _bytes_in_memory(self.table) <= MAX_BROADCAST_BYTES
-
-    def join(
-        self, rows: DataFrame, on: str, how: str = "left", spread_by: str | None = None
-    ) -> DataFrame:
-        """``rows`` with the table's other columns, matched by their column ``on``.
-
-        If one key may hold many of the rows, name a column that tells them apart in ``spread_by``.
-        A shuffle is then salted by it, and each row of the table is copied once for every salt
-        that its key really has.
-        """
-        table = self.table.withColumnRenamed(self._key, "_key")
-        if self._is_small or spread_by is None:
-            side = F.broadcast(table) if self._is_small else table
-            return rows.join(side, rows[on] == side["_key"], how).drop(side["_key"])
-        salt = F.pmod(F.xxhash64(rows[spread_by]), F.lit(shuffle_partitions(rows.sparkSession)))
-        wanted = rows.select(rows[on].alias("_key"), salt.alias("_salt")).distinct()
-        copies = store(wanted.join(table, "_key"), "lookup")
-        matches = (rows[on] == copies["_key"]) & (salt == copies["_salt"])
-        return rows.join(copies, matches, how).drop(copies["_key"], copies["_salt"])
-
-
-def look_up(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", spread_by: str | None = None
-) -> DataFrame:
-    """Join ``rows`` once to a ``Lookup`` of ``table``, on a column that both have."""
-    return Lookup(table, key).join(rows, key, how, spread_by)
-
-
-def _bytes_in_memory(table: DataFrame) -> int:
-    row_bytes = sum(_value_bytes(F.col(quoted(f.name)), f.dataType) for f in table.schema)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def _value_bytes(value: Column, kind: DataType) -> Column:
-    fixed = F.lit(_BYTES_PER_VALUE).cast("long")
-    if isinstance(kind, StringType | BinaryType):
-        return F.coalesce(fixed + F.octet_length(value), fixed)
-    if isinstance(kind, StructType):
-        return sum((_value_bytes(value[f.name], f.dataType) for f in kind), fixed)
-    if isinstance(kind, ArrayType):
-        summed = F.aggregate(value, fixed, lambda n, item: n + _value_bytes(item, kind.elementType))
-        return F.coalesce(summed, fixed)
-    return fixed

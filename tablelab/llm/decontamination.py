@@ -121,7 +121,8 @@ class _Detector:
         known, n_terms = np.flatnonzero(terms >= 0), len(self._vocabulary)
         first = np.searchsorted(known, starts)
         n_known = np.searchsorted(known, stops) - first
-        pairs = np.sort(owners(offsets_of(n_known)) * n_terms + terms[known][ranges(first, n_known)])
+        pairs = owners(offsets_of(n_known)) * n_terms + terms[known][ranges(first, n_known)]
+        pairs.sort()
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         offsets = np.searchsorted(pairs, n_terms * np.arange(len(starts) + 1))
 
@@ -157,7 +158,7 @@ def _search(
     for part in range(n_parts):
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_parts)) == part).toArrow()
         if len(own):
-            detector = _Detector(own.sort_by([(name, "ascending") for name in items.columns]), rules)
+            detector = _Detector(own, rules)
             rows = apply(store(rows, "screened") if part else rows, _leaks(detector, leaks_type))
     return rows
 

@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.execution import shuffle_partitions
-from tablelab.llm.corpus import WHITESPACE, look_up, one_row_per_id, text_or_empty
+from tablelab.llm.corpus import WHITESPACE, one_row_per_id, text_or_empty
 from tablelab.llm.fuse_filter import FuseFilter
+from tablelab.operators.lookup import look_up
 from tablelab.sources.tables import store, write_table
 from tablelab.workspace import new_folder
 
@@ -153,7 +154,8 @@ def _compare_bytes(suspects: DataFrame, known: DataFrame | None) -> DataFrame:
     salt = F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(suspects.sparkSession)))
     first_id = F.min("doc_id")
     leads = F.col("doc_id") == F.col("part")
-    parts = suspects.withColumn("part", first_id.over(Window.partitionBy("bucket", salt, "content")))
+    salted_copies = Window.partitionBy("bucket", salt, "content")
+    parts = suspects.withColumn("part", first_id.over(salted_copies))
     parts = store(parts.withColumn("content", F.when(leads, F.col("content"))), "copies")
     leaders = parts.where(leads)
     class_id = first_id.over(Window.partitionBy("bucket", "content"))

@@ -63,7 +63,7 @@ SEGMENT_BITS = log2(5)
 
 
 class Segment(NamedTuple):
-    """A stretch of a value that is a ``word``, ``date``, ``repeat``, ``walk`` or ``brute`` force."""
+    """A stretch of a value: a ``word``, ``date``, ``repeat``, ``walk`` or ``brute`` force."""
 
     pattern: str
     start: int
@@ -80,7 +80,7 @@ class Guesser:
         self._stems = {word[:end] for word in ranked for end in range(1, len(word) + 1)}
 
     def cheapest_split(self, value: str) -> tuple[float, list[Segment]]:
-        """The bits that guessing ``value`` takes, and its segments. Time is linear in its length."""
+        """The bits that guessing ``value`` takes, and its segments, in linear time."""
         ending_at = defaultdict(list)
         for segment in self.matches(value):
             ending_at[segment.end].append(segment)
@@ -102,7 +102,7 @@ class Guesser:
         return best[-1], segments[::-1]
 
     def matches(self, value: str) -> Iterator[Segment]:
-        """The stretches of ``value`` that fit a pattern other than brute force; they may overlap."""
+        """The stretches of ``value`` that fit a pattern other than brute force."""
         yield from self._words(value)
         yield from _dates(value)
         yield from self._repeats(value)

@@ -96,7 +96,7 @@ class Block(NamedTuple):
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space made single."""
     reader = _Reader()
-    parts = _MARKUP.split(html.removeprefix("﻿"))
+    parts = _MARKUP.split(html.removeprefix("\ufeff"))
     reader.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:
@@ -120,7 +120,7 @@ class _Reader:
         if self._paths[-1].hidden or not (self._pieces or text.strip()):
             return
         if "&" in text:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", text))
+            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
         self._pieces.append(text)
         if self._link_depth:
             self._link_chars += len(text)

@@ -128,7 +128,7 @@ def _averaged(counts: np.ndarray) -> np.ndarray:
 
 
 def _word_counts(words: Words) -> np.ndarray:
-    """Per text, how many of its words fall into each bucket of a hash of their first eight bytes."""
+    """Per text, the number of its words in each bucket of a hash of their first eight bytes."""
     heads = np.ndarray(len(words.data), "<u8", words.data.tobytes() + bytes(8), 0, 1)[words.starts]
     surplus = 8 * np.maximum(8 - (words.ends - words.starts), 0).astype(np.uint64)
     buckets = (heads << surplus >> surplus) * 0x9E3779B97F4A7C15 >> 64 - _WORD_BITS

@@ -149,4 +149,5 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     cut = substring_dedup.remove_repeated_passages(read_table(spark, tables, "documents"))
     kept_words = F.trim(F.regexp_replace("text", rf"{SPACE}{{2,}}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)

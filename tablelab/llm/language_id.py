@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.execution import spread
-from tablelab.llm.corpus import look_up
 from tablelab.llm.ppm import MAX_ORDER, ContextTree, code_lengths, count_grams
+from tablelab.operators.lookup import look_up
 from tablelab.sources.tables import store
 
 UNDETERMINED = "und"

@@ -109,7 +109,8 @@ def train(
     for step, batch in enumerate(batches, 1):
         rows = ranges(offsets[batch], lengths[batch])
         slopes = network.gradient(features[rows], offsets_of(lengths[batch]), labels[rows])
-        excess = max(sum(float((slope**2).sum()) for slope in slopes) ** 0.5 / _MAX_GRADIENT_NORM, 1)
+        norm = sum(float((slope**2).sum()) for slope in slopes) ** 0.5
+        excess = max(norm / _MAX_GRADIENT_NORM, 1)
         pace = rate * (1 - (step - 1) / len(batches))
         for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope / excess - mean)

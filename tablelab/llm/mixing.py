@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.execution import shuffle_partitions
-from tablelab.llm.corpus import NOT_SPACE, SPACE, look_up, one_row_per_id, text_or_empty
+from tablelab.llm.corpus import NOT_SPACE, SPACE, one_row_per_id, text_or_empty
+from tablelab.operators.lookup import look_up
 from tablelab.operators.ordering import SLICE, number_rows, running_totals
 from tablelab.sources.tables import store
 

@@ -28,6 +28,7 @@ _PARTS = {
     "article": ("article article main div.content div.post div.entry-content", ""),
     "column": ("main div.main div.content div.wrapper div", ""),
 }
+_FRAMES = [("<div>", "</div>"), ("<table><tr><td>", "</table>"), ("<div><div>", "</div>")]
 
 # Pieces of HTML, each with whether its text belongs to the article.
 _Pieces = list[tuple[str, bool]]
@@ -57,8 +58,7 @@ class PracticePages:
             column = self._held("column", column)
         middle = self._some(sidebar=0.25) + column + self._some(sidebar=0.45)
         if self._chance(0.4):
-            frames = [("<div>", "</div>"), ("<table><tr><td>", "</table>"), ("<div><div>", "</div>")]
-            opening, closing = self._rng.choice(frames)
+            opening, closing = self._rng.choice(_FRAMES)
             middle = [(opening, False), *middle, (closing, False)]
         top = self._some(notice=0.25, header=0.55, menu=0.7)
         bottom = self._some(footer=0.8, notice=0.2)
@@ -70,12 +70,14 @@ class PracticePages:
         pieces = [(title, True)] if self._chance(0.85) else []
         body = []
         for _ in range(1 + int(self._rng.expovariate(1 / 7))):
-            body += [(self._passage(), True), *self._some(True, advert=0.05, sidebar=0.02, form=0.02)]
+            body.append((self._passage(), True))
+            body += self._some(named=True, advert=0.05, sidebar=0.02, form=0.02)
         if self._chance(0.25):
             body = [("<div>", False), *body, ("</div>", False)]
         if self._chance(0.06):
             return pieces + body if self._chance(0.8) else [(f"<div>{self._prose()}</div>", True)]
-        held = self._held("article", pieces + body + self._some(True, share=0.15, comments=0.1))
+        body += self._some(named=True, share=0.15, comments=0.1)
+        held = self._held("article", pieces + body)
         if pieces and held[0][0].startswith("<article") and self._chance(0.3):
             byline = f"<p>{self._run(2, 8)}</p>" * self._chance(0.6)
             held[1:2] = [(f"<header>{title}", True), (f"{byline}</header>", False)]
@@ -123,7 +125,8 @@ class PracticePages:
             case "footer":
                 return rng.choice([remark, links + remark, remark + links])
             case "sidebar":
-                return heading * self._chance(0.7) + rng.choice([links, links, remark + links, remark])
+                filling = rng.choice([links, links, remark + links, remark])
+                return heading * self._chance(0.7) + filling
             case "comments":
                 shape = rng.choice(
                     [
@@ -133,7 +136,8 @@ class PracticePages:
                         "<div><p>{1}</p></div>",
                     ]
                 )
-                posts = [shape.format(self._run(1, 4), self._prose()) for _ in range(rng.randint(1, 4))]
+                authors = [self._run(1, 4) for _ in range(rng.randint(1, 4))]
+                posts = [shape.format(author, self._prose()) for author in authors]
                 return heading * self._chance(0.8) + "".join(posts)
             case _:
                 return remark + rng.choice(["", f"<button>{phrase}</button>", self._link(1, 3)])

@@ -145,7 +145,7 @@ class _Model:
             credit += np.bincount(self._situation, share, _N_SITUATIONS)
 
     def _learn_guesses(self, ids: np.ndarray, hit: np.ndarray) -> None:
-        """A hit gains trust and a miss loses one; a guess with none left gives way to the true id."""
+        """A hit gains trust and a miss loses one; a guess with none left is replaced."""
         trust = np.minimum(self._trust + hit * np.int32(_TRUST_GAIN + 1) - 1, _MAX_TRUST)
         guess = self._guess + (ids - self._guess) * (trust < 0)
         self._memory.put(self._contexts, guess << _TRUST_BITS | np.maximum(trust, 0))

@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tablelab.execution import spread
+from tablelab.frames import aggregate
 from tablelab.llm.arrays import Words, offsets_of, owners, ranges, run_offsets, small_batches
 from tablelab.llm.components import DisjointSets, connected_components
-from tablelab.llm.corpus import look_up, one_row_per_id, text_or_empty
+from tablelab.llm.corpus import one_row_per_id, text_or_empty
 from tablelab.llm.vp_tree import VantageTree, bit_fields
+from tablelab.operators.lookup import look_up
 from tablelab.sources.tables import store
 
 HASH_SEED = 42
@@ -66,8 +68,7 @@ def group_fingerprints(
     ``shard_size`` distinct ones.
     """
     prints = store(prints.select("doc_id", "fingerprint"), "fingerprints")
-    points = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
-    points = store(points, "distinct-fingerprints")
+    points = store(aggregate(prints, ["fingerprint"], node="min(doc_id)", n="count(*)"), "points")
     roots = connected_components(_links(points.drop("n"), max_distance, shard_size))
     shared = look_up(points, roots, "node").where("n > 1 OR root IS NOT NULL")
     classes = shared.select("fingerprint", F.coalesce("root", "node").alias("component_id"))
@@ -142,7 +143,8 @@ def _links(points: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
             shard = None
             for are_guests, rows in groupby(parts, lambda part: part["guest"][0].as_py()):
                 if not are_guests:
-                    shard = _Shard(pa.Table.from_batches(rows), fields, depths[number], max_distance)
+                    own = pa.Table.from_batches(rows)
+                    shard = _Shard(own, fields, depths[number], max_distance)
                 elif shard:
                     yield from map(shard.receive, rows)
             if shard:

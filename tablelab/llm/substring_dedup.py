@@ -36,9 +36,10 @@ from tablelab.llm.arrays import (
     run_offsets,
     small_batches,
 )
-from tablelab.llm.corpus import look_up, one_row_per_id, text_or_empty, total_bytes
+from tablelab.llm.corpus import one_row_per_id, text_or_empty, total_bytes
 from tablelab.llm.outputs import bundles
 from tablelab.llm.windows import PACKETS, Windows, bucket_of, pack, rolling_hashes, unpack
+from tablelab.operators.lookup import look_up
 
 BATCH_BYTES = 4 * 2**20
 _BUCKET_BYTES = 4 * 2**20

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm.arrays import binary_array, offsets_of, small_batches
-from tablelab.llm.corpus import look_up, text_or_empty, total_bytes
+from tablelab.llm.corpus import text_or_empty, total_bytes
 from tablelab.llm.outputs import MANIFEST, bundles, finish_output, read_files, start_output
 from tablelab.llm.token_blocks import Block, pack_block, unpack_blocks
 from tablelab.llm.tokenizing import Encoder
+from tablelab.operators.lookup import look_up
 from tablelab.operators.ordering import SLICE, running_totals
 from tablelab.sources.tables import store
 from tablelab.sources.task_files import write_files

@@ -128,7 +128,8 @@ class VantageTree:
         level = depth % len(self._fields)
         field = np.uint64(self._fields[level])
         vantage, radius, outside = _even_split(self._points[members] & field)
-        sides = [self._grow(members[side], depth + 1, nodes, leaves) for side in (~outside, outside)]
+        halves = members[~outside], members[outside]
+        sides = [self._grow(half, depth + 1, nodes, leaves) for half in halves]
         nodes.append((field, vantage, radius, level > 0, sides))
         return len(nodes) - 1
 

@@ -21,9 +21,10 @@ from pyspark.sql.types import StructType
 
 from tablelab.execution import spread
 from tablelab.llm.arrays import small_batches
-from tablelab.llm.corpus import look_up, one_row_per_id
+from tablelab.llm.corpus import one_row_per_id
 from tablelab.llm.outputs import bundles, finish_output, read_files, start_output
 from tablelab.llm.warc_format import http_head, pack_record, payload_of, unpack_records
+from tablelab.operators.lookup import look_up
 from tablelab.sources.task_files import write_files
 
 # The standard's name for a revisit whose payload equals that of an earlier response.
@@ -91,7 +92,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for file in batch["content"] for row in _rows(file.as_py()))
+        files = (content.as_py() for batch in batches for content in batch["content"])
+        rows = (row for file in files for row in _rows(file))
         for bundle in bundles(rows, _BATCH_BYTES, lambda row: 256 + len(row["payload"] or b"")):
             yield pa.RecordBatch.from_pylist(bundle, arrow_schema)
 

@@ -15,7 +15,8 @@ import numpy as np
 
 MAX_SYMBOLS = 2**20
 
-_LANE_LENGTH = 384
+# A prime, so that the lanes of a periodic text are out of step and can teach each other.
+_LANE_LENGTH = 383
 # A range has two digits. When it shrinks below one digit, the next digit is shifted in.
 _DIGIT_BYTES = 3
 _DIGIT_BITS = 8 * _DIGIT_BYTES

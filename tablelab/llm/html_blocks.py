@@ -39,7 +39,7 @@ _ENDS = {
 }
 
 # Tags, and words in class, id and role attributes, by which authors mark the parts of a page.
-FURNITURE_TAGS = set("nav header footer aside form button select dialog menu".split())
+FURNITURE_TAGS = set("nav header footer aside button select dialog menu".split())
 FURNITURE_WORDS = set(
     """
     nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar topbar
@@ -47,7 +47,7 @@ FURNITURE_WORDS = set(
     sidebar side aside rail complementary widget related recommended popular trending teaser tags
     notice notification alert cookie cookies consent gdpr popup modal overlay dialog paywall
     ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion
-    form search login signup subscribe newsletter share sharing social byline meta skip
+    search login signup subscribe newsletter share sharing social byline meta skip
     comment comments reply replies respond responses discussion disqus
     """.split()
 )
@@ -71,7 +71,8 @@ class Path(NamedTuple):
     """An element with all that hold it. ``tags`` and ``names`` are sets of bits.
 
     ``names`` has a hashed bit for each word of their classes, ids and roles. The flags say whether
-    any of them is marked as the article, as content in a wider sense, or as page furniture.
+    any of them is marked as the article, as content in a wider sense, or as page furniture. Some
+    sites wrap whole pages in a form, so ``form`` holds only until the content begins.
     """
 
     tag: int = 0
@@ -81,6 +82,7 @@ class Path(NamedTuple):
     article: bool = False
     content: bool = False
     furniture: bool = False
+    form: bool = False
     hidden: bool = False
 
 
@@ -177,7 +179,8 @@ class _Reader:
         name_bits = parent.names
         for name in names:
             name_bits |= 1 << zlib.crc32(name.encode()) % 63
-        flags = article, content, furniture, hidden or parent.hidden
+        form = "form" in (tag, *names) or parent.form and content == parent.content
+        flags = article, content, furniture, form, hidden or parent.hidden
         path = Path(number, parent.tags | 1 << number, name_bits, parent.depth + 1, *flags)
         self._tags.append(tag)
         self._paths.append(path)

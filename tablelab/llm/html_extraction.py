@@ -100,7 +100,7 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
         np.ones(len(blocks)),
         2 * path.article,
         2 * path.content,
-        4 * path.furniture,
+        4 * (path.furniture | path.form),
         np.minimum(path.depth, 8) / 4,
         np.minimum(levels_left, 4) / 2,
         levels_left > 1,
@@ -142,7 +142,7 @@ def _labels_from_markup(page: Sequence[Block]) -> list[bool]:
     header, title = 1 << BLOCK_TAGS.index("header"), BLOCK_TAGS.index("h1")
     return [
         path.article
-        and not path.furniture
+        and not (path.furniture or path.form)
         and (path.tag == title or link_share < 0.9 and not path.tags & header)
         for _, path, link_share, _ in page
     ]

@@ -63,7 +63,8 @@ class PracticePages:
         top = self._some(notice=0.25, header=0.55, menu=0.7)
         bottom = self._some(footer=0.8, notice=0.2)
         page = self._article() if self._chance(0.08) else top + middle + bottom
-        return [("<body>" * self._chance(0.85), False), *page]
+        in_form = self._candour == 1 and self._chance(0.05)
+        return [("<body>" * self._chance(0.85) + "<form>" * in_form, False), *page]
 
     def _article(self) -> _Pieces:
         title = f"<h1>{self._run(1, 12)}</h1>"

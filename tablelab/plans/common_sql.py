@@ -69,14 +69,15 @@ def cleaned(raw: str) -> str:
 
 def csv_fields(archive: str) -> str:
     """Each record of an archive's files as the list ``fields``, in which empty ones are NULL."""
+    field = r'(?:"(?:[^"]|"")*")?[^,\n]*'
     return rf"""
         SELECT file_id, written_at,
                [nullif(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f), '')
                 FOR f IN regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
         FROM (SELECT file_id, written_at,
                      unnest([regexp_replace(line, '\r\z', '')
-                             FOR line IN regexp_extract_all(csv_text, '(?:"[^"]*"|[^\n])+')
-                             IF line != chr(13)][2:]) AS record
+                             FOR line IN regexp_extract_all(csv_text, '{field}(?:,{field})*')
+                             IF line NOT IN ('', chr(13))][2:]) AS record
               FROM {archive})"""
 
 
@@ -90,13 +91,22 @@ def equal_bins(values: str, bins: int) -> str:
         GROUP BY bin, low, width"""
 
 
+def profile_texts(archive: str) -> str:
+    """The profiles in an archive's files, with all fields as text."""
+    named = ", ".join(f"fields[{i + 1}] AS {name}" for i, name in enumerate(PROFILE_FIELDS))
+    return f"(SELECT {named} FROM ({csv_fields(archive)}))"
+
+
+def file_profiles(archive: str) -> str:
+    """The profiles in an archive's files, typed and cleaned."""
+    numbers = f"{whole('profile_id', 'BIGINT')} AS profile_id, {whole('age', 'INT')} AS age"
+    typed = f"(SELECT * REPLACE ({numbers}) FROM {profile_texts(archive)})"
+    return f"({cleaned(typed)})"
+
+
 PROFILES = f"({cleaned('member_profiles')})"
 
-_PROFILE_TEXTS = ", ".join(f"fields[{i + 1}] AS {name}" for i, name in enumerate(PROFILE_FIELDS))
-_RAW_FILE_PROFILES = f"""(
-    SELECT * REPLACE ({whole("profile_id", "BIGINT")} AS profile_id, {whole("age", "INT")} AS age)
-    FROM (SELECT {_PROFILE_TEXTS} FROM ({csv_fields("profile_files")})))"""
-FILE_PROFILES = f"({cleaned(_RAW_FILE_PROFILES)})"
+FILE_PROFILES = file_profiles("profile_files")
 
 FINITE_CARS = f"""(
     SELECT * REPLACE ({each("CASE WHEN isfinite({0}) THEN {0} END AS {0}", MEASURES)}) FROM cars)"""

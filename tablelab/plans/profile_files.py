@@ -4,29 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelab.models.network import NetworkSettings
 from tablelab.operators.sampling import DEFAULT_SEED, sample_rows
-from tablelab.profiles.essays import read_stop_words
-from tablelab.profiles.features import write_training_table
-from tablelab.profiles.records import COLUMNS, ESSAYS, read_profile_files, read_raw_profiles
+from tablelab.profiles.essays import QUICK_LOOK_ITERATIONS, read_stop_words
+from tablelab.profiles.features import training_profiles, write_training_table
+from tablelab.profiles.records import (
+    COLUMNS,
+    ESSAYS,
+    read_profile_dump,
+    read_profile_files,
+    read_raw_profiles,
+)
 from tablelab.profiles.study import run_profile_study
 from tablelab.sources.archive import read_archive, unpack
-from tablelab.sources.csv import (
-    infer_column_types,
-    read_csv,
-    read_records,
-    read_with_inferred_types,
-    write_csv,
-)
+from tablelab.sources.csv import read_csv, read_records, write_csv
+from tablelab.sources.dialect import Dialect
+from tablelab.sources.files import require_new
+from tablelab.sources.inference import InferredSchema, read_with_inferred_types
+from tablelab.sources.tables import store
 from tablelab.workspace import new_folder
 
 
-def profile_study_run(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def profile_study_run(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    topic_iterations: int = QUICK_LOOK_ITERATIONS,
+    network_iterations: int = NetworkSettings.iterations,
+) -> DataFrame:
     """Write exploration, features, classifiers and topics of the files; return headline figures."""
     return run_profile_study(
         spark,
         _unpacked(spark, tables),
         output or new_folder(spark, "profile-study"),
         read_stop_words(spark, tables),
+        topic_iterations,
+        NetworkSettings(iterations=network_iterations),
     )
 
 
@@ -39,12 +52,40 @@ def profiles_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return read_profile_files(spark, _unpacked(spark, tables))
 
 
+def profiles_large_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Load one multi-line profile file that is too large for a task, cleaned and labelled.
+
+    The file is restored from the pieces in ``profile_dump`` and then read by many tasks at once.
+    Its size changes no record, whatever stray quotes or record-like lines its fields hold.
+    """
+    return read_profile_dump(spark, tables)
+
+
+def profiles_csv_dialect_conversion(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    separator: str = ";",
+    escape: str = "\\",
+    multi_line: bool = False,
+) -> DataFrame:
+    """Rewrite the profile files in another dialect, and read that back with all fields as text.
+
+    By default it has one line per record, which tools without a multi-line reader can split. Line
+    breaks inside fields then become spaces, and nothing else changes.
+    """
+    output = output or new_folder(spark, "converted-profiles")
+    dialect = Dialect(separator, escape, multi_line)
+    write_csv(read_records(spark, _unpacked(spark, tables), COLUMNS), output, dialect)
+    return read_records(spark, output, COLUMNS, dialect)
+
+
 def profiles_csv_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Infer the names and types of the fields of the profile files.
 
     Every value of every file counts, so one odd value is enough to make a column text.
     """
-    return infer_column_types(spark, _unpacked(spark, tables), width=len(COLUMNS))
+    return InferredSchema.of(spark, _unpacked(spark, tables), width=len(COLUMNS)).table(spark)
 
 
 def profiles_csv_inferred_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,7 +102,9 @@ def training_table_from_csv(
     length. An existing output folder is refused.
     """
     output = output or new_folder(spark, "training")
-    return write_training_table(profiles_csv_ingest(spark, tables), output).drop("town", *ESSAYS)
+    require_new(spark, output)
+    parsed = store(training_profiles(profiles_csv_ingest(spark, tables)), "profiles")
+    return write_training_table(parsed, output).drop("town", *ESSAYS)
 
 
 def profiles_sample_export(

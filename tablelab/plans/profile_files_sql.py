@@ -6,7 +6,9 @@ from tablelab.plans.common_sql import (
     FILE_PROFILES,
     PROFILE_FIELDS,
     csv_fields,
+    file_profiles,
     is_decimal,
+    profile_texts,
 )
 
 _EXACT_FLAGS = ", ".join(
@@ -15,6 +17,18 @@ _EXACT_FLAGS = ", ".join(
 
 PROFILES_CSV_INGEST = f"SELECT {', '.join(PROFILE_FIELDS)}, not_working FROM {FILE_PROFILES}"
 
+_DUMP_AS_ARCHIVE = """(
+    SELECT 0 AS file_id, NULL AS written_at, string_agg(csv_text, '' ORDER BY piece_id) AS csv_text
+    FROM profile_dump)"""
+
+PROFILES_LARGE_CSV_INGEST = f"""
+SELECT {", ".join(PROFILE_FIELDS)}, not_working FROM {file_profiles(_DUMP_AS_ARCHIVE)}
+"""
+
+PROFILES_CSV_DIALECT_CONVERSION = rf"""
+SELECT regexp_replace(COLUMNS(*), '[\r\n]', ' ', 'g') FROM {profile_texts("profile_files")}
+"""
+
 PROFILES_CSV_SCHEMA = rf"""
 WITH header AS (
     SELECT min(regexp_extract(csv_text, '^[^\r\n]+')) FILTER (csv_text != '') AS line

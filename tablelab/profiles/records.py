@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelab.functions.categories import MISSING, membership_flag
 from tablelab.functions.numbers import parse_decimal, parse_whole
 from tablelab.functions.text import joined_length
+from tablelab.sources.archive import read_dump, restore
 from tablelab.sources.csv import read_records
 from tablelab.sources.tables import read_table
+from tablelab.workspace import new_folder
 
 CATEGORIES = ("sex", "drinks", "drugs", "job", "religion", "ethnicity")
 ESSAYS = tuple(f"essay{number}" for number in range(10))
@@ -37,6 +39,12 @@ def read_profile_files(spark: SparkSession, path: str) -> DataFrame:
     return parse_profiles(read_records(spark, path, COLUMNS))
 
 
+def read_profile_dump(spark: SparkSession, tables: str) -> DataFrame:
+    """The records of the one large file that ``profile_dump`` holds, cleaned and labelled."""
+    dump = read_dump(spark, tables, "profile_dump")
+    return read_profile_files(spark, restore(dump, new_folder(spark, "profile-dump")))
+
+
 def parse_profiles(records: DataFrame) -> DataFrame:
     """Type, clean and label a table or stream of profiles whose fields are all text."""
     whole_numbers = {"profile_id": parse_whole("profile_id"), "age": parse_whole("age", "int")}

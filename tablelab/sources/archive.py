@@ -1,12 +1,16 @@
-"""Archives: tables that keep each delivered file whole, as one row of text."""
+"""Archives: tables that keep delivered files as text, each in one row or one in many pieces."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelab.functions.sql import string
 from tablelab.sources import task_files
-from tablelab.sources.files import make_folder
+from tablelab.sources.csv import record_texts
+from tablelab.sources.files import make_folder, make_marker
 from tablelab.sources.tables import read_table
 
 ARCHIVE_SCHEMA = (
@@ -31,3 +35,28 @@ def unpack(archive: DataFrame, folder: str, by_day: bool = False) -> str:
     uri = f"concat_ws('/', {root}, {day}, concat('file_', file_id, '.csv'))"
     archive.selectExpr(uri, "binary(csv_text)").foreachPartition(task_files.write_files)
     return folder
+
+
+def first_with_record(archive: DataFrame) -> int | None:
+    """The id of the first file to arrive that has more than a header; the smallest among ties."""
+    filled = archive.where(F.size(record_texts("csv_text")) > 1)
+    return filled.selectExpr("min(struct(arrived_at, file_id)).file_id").first()[0]
+
+
+def read_dump(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """The table ``name`` in the folder ``tables``, which holds a file in numbered pieces."""
+    return read_table(spark, tables, name, "piece_id bigint, csv_text string")
+
+
+def restore(dump: DataFrame, folder: str) -> str:
+    """Join the pieces of a dump, byte for byte, into one file in ``folder``, and return its path.
+
+    A file has a single writer, so one task streams all pieces into it, in bounded memory. Whatever
+    reads the file afterwards does so in parallel.
+    """
+    uri = f"{make_folder(dump.sparkSession, folder)}/dump.csv"
+    in_order = dump.repartition(1).sortWithinPartitions("piece_id")
+    in_order.selectExpr("binary(csv_text)").foreachPartition(partial(task_files.write_joined, uri))
+    # An empty dump may have started no task.
+    make_marker(dump.sparkSession, uri)
+    return uri

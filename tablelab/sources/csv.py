@@ -1,4 +1,4 @@
-"""CSV whose quoted fields may hold commas, line breaks and doubled quotes.
+"""CSV whose quoted fields may hold separators, line breaks and quotes.
 
 There are two ways in. ``read_records`` takes files from elsewhere as they come, all as text.
 ``read_csv`` takes back what ``write_csv`` wrote, with every value intact.
@@ -6,153 +6,115 @@ There are two ways in. ``read_records`` takes files from elsewhere as they come,
 
 from __future__ import annotations
 
-import csv
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tablelab.frames import aggregate, project
-from tablelab.functions.numbers import DECIMAL_NUMBER
-from tablelab.functions.sql import quoted, string, strings
-from tablelab.sources.large_csv import cut_into_pieces, is_large
-
-# The line separator is fixed. Left to guess it, Spark rewrites CRLF inside quoted fields and
-# runs records together in a file that mixes both line ends.
-_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
-READ_OPTIONS = {
-    **_DIALECT,
-    "multiLine": "true",
-    # Skips the blank lines of a CRLF file.
-    "comment": "\r",
-    # Unless it is given another, the parser takes NUL for an escape and drops it before a quote.
-    "charToEscapeQuoteEscaping": '"',
-}
-WRITE_OPTIONS = {
-    **_DIALECT,
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-_TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
-_SIGNED_DIGITS = r"\A[+-]?[0-9]++\z"
-
-
-def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+from tablelab.functions.sql import quoted
+from tablelab.sources.dialect import Dialect
+from tablelab.sources.large_csv import cut_in_turn, cut_side_by_side, is_large
+
+_FILES = "path string, modificationTime timestamp, length long, content binary"
+
+
+def read_records(
+    spark: SparkSession, path: str, columns: Sequence[str], dialect: Dialect = Dialect()
+) -> DataFrame:
     """The records of the CSV files at ``path``, with all fields as text.
 
     Fields are taken by position. Headers and blank lines are skipped, empty and absent fields
-    are NULL, and surplus ones are dropped. Records may end in LF or CRLF. A large file is first
-    cut into pieces, so that it does not fall to one task.
+    are NULL, and surplus ones are dropped. Records may end in LF or CRLF, and quoted fields keep
+    every CR and LF. A large file is read in pieces, side by side, with the same result.
     """
-    reader = spark.read.options(**READ_OPTIONS).schema(_all_text(columns))
-    fields = reader.csv(path)
-    if not fields.where(is_large()).isEmpty():
-        pieces = cut_into_pieces(spark.read.format("binaryFile").load(path).where(is_large()))
-        fields = project(fields.where(f"NOT {is_large()}"), columns).union(reader.csv(pieces))
-    return _without_carriage_returns(fields, columns)
+    if not dialect.multi_line:
+        return spark.read.options(header=True, **dialect.options).csv(path, _all_text(columns))
+    files = spark.read.format("binaryFile").load(path)
+    records = _fields(files.where(f"NOT {is_large()}"), columns, dialect, has_header=True)
+    large = files.where(is_large())
+    if large.isEmpty():
+        return records
+    return records.union(_fields(cut_side_by_side(large, dialect), columns, dialect))
 
 
 def stream_records(
-    reader: DataStreamReader, path: str, columns: Sequence[str], partitions: Sequence[str] = ()
+    reader: DataStreamReader,
+    path: str,
+    columns: Sequence[str],
+    partitions: Sequence[str] = (),
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
-    """``read_records`` as a stream, in which each file is read by one task.
+    """``read_records`` as a stream. One task cuts a large file, and all share in parsing it.
 
     ``partitions`` names the ``key=value`` folder levels below ``path``, which become text columns.
     """
-    fields = reader.options(**READ_OPTIONS).schema(_all_text([*columns, *partitions])).csv(path)
-    return _without_carriage_returns(fields, columns, partitions)
+    if not dialect.multi_line:
+        schema = _all_text([*columns, *partitions])
+        return reader.options(header=True, **dialect.options).csv(path, schema)
+    schema = ", ".join(filter(None, [_FILES, _all_text(partitions)]))
+    files = reader.format("binaryFile").schema(schema).load(path)
+    whole = files.where(f"NOT {is_large()}")
+    pieces = cut_in_turn(files.where(is_large()), dialect, partitions)
+    records = _fields(whole, columns, dialect, partitions, has_header=True)
+    return records.union(_fields(pieces, columns, dialect, partitions))
+
+
+def record_texts(text: str, dialect: Dialect = Dialect()) -> Column:
+    """The array of the records, blank ones aside, in a column of CSV text or bytes."""
+    return F.regexp_extract_all(F.col(text).cast("string"), F.lit(dialect.record), 0)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_options(dialect: Dialect = Dialect()) -> dict[str, str]:
+    """The options with which Spark writes every value as it is, under a header."""
+    kept_spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return {"header": "true", "lineSep": "\n", **kept_spaces, **dialect.options}
+
+
+def write_csv(df: DataFrame, path: str, dialect: Dialect = Dialect()) -> None:
     """Write ``df`` with headers, never over an existing path.
 
-    NULL is written as nothing and the empty string as ``""``, so no text can pass for NULL.
+    NULL is written as nothing and the empty string as ``""``, so no text can pass for NULL. In a
+    dialect with one line per record, each CR and each LF inside a text becomes a space.
     """
-    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    if not dialect.multi_line:
+        texts = [name for name, kind in df.dtypes if kind == "string"]
+        df = df.withColumns({name: F.translate(quoted(name), "\r\n", "  ") for name in texts})
+    df.write.mode("errorifexists").options(**write_options(dialect)).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Read back what ``write_csv`` wrote."""
     # Spark gives NULL for a field with nothing in it and for one equal to nullValue. A value
     # that occurs nowhere keeps the second rule away from the quoted empty string.
-    options = {**READ_OPTIONS, "nullValue": uuid.uuid4().hex, "emptyValue": ""}
-    return spark.read.options(**options).schema(schema).csv(path)
-
-
-def infer_column_types(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
-    """``(ordinal, column_name, data_type)`` for CSV files that come without a schema.
+    nulls = {"nullValue": uuid.uuid4().hex, "emptyValue": ""}
+    # Left to guess the line separator, Spark rewrites CRLF inside quoted fields.
+    lines = {"header": True, "multiLine": dialect.multi_line, "lineSep": "\n"}
+    return spark.read.options(**nulls, **lines, **dialect.options).schema(schema).csv(path)
+
+
+def _fields(
+    files: DataFrame,
+    columns: Sequence[str],
+    dialect: Dialect,
+    keep: Sequence[str] = (),
+    has_header: bool = False,
+) -> DataFrame:
+    """Cut each ``content`` into records, and leave it to Spark to parse those.
 
-    A column gets the narrowest of int, bigint, double and string that holds all its values in
-    all files. ``width`` is the number of fields to look at, by default that of the header.
+    Its own multi-line reader cannot tell the CR of a line end from one that ends a quoted field.
     """
-    return _column_types(*_unnamed_records(spark, path, width))
-
-
-def read_with_inferred_types(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
-    """``read_records`` with the names and types of ``infer_column_types``, in a second scan."""
-    records, names = _unnamed_records(spark, path, width)
-    columns = zip(records.columns, sorted(_column_types(records, names).collect()))
-    casts = [f"CAST({field} AS {column.data_type})" for field, column in columns]
-    return records.selectExpr(*casts).toDF(*names)
-
-
-def _unnamed_records(
-    spark: SparkSession, path: str, width: int | None
-) -> tuple[DataFrame, list[str]]:
-    """The records with numbered columns, and the name that the header gives each of them."""
-    header = _header(spark, path)
-    fields = [f"_c{position}" for position in range(width or len(header))]
-    if not fields:
-        raise ValueError(f"No file at {path} has a header.")
-    return read_records(spark, path, fields), [*header[: len(fields)], *fields[len(header) :]]
-
-
-def _column_types(records: DataFrame, names: list[str]) -> DataFrame:
-    widths = ", ".join(f"max({_type_width(field)})" for field in records.columns)
-    widest = aggregate(records, [], widths=f"array({widths})")
-    return project(
-        widest.selectExpr("posexplode(widths) AS (position, width)"),
-        [],
-        ordinal="position + 1",
-        column_name=f"array({strings(names)})[position]",
-        data_type=f"coalesce(get(array({strings(_TYPES_BY_WIDTH)}), width), 'string')",
-    )
+    kept = [quoted(column) for column in keep]
+    # For an inner generator Spark adds a filter on the array's size, which would cut twice.
+    numbered = F.posexplode_outer(record_texts("content", dialect)).alias("_number", "_record")
+    records = files.select(numbered, *kept).where(f"_number >= {int(has_header)}")
+    fields = F.from_csv("_record", _all_text(columns), dialect.options)
+    return records.select(F.inline_outer(F.array(fields)), *kept)
 
 
 def _all_text(columns: Sequence[str]) -> str:
     return ", ".join(f"{quoted(column)} string" for column in columns)
-
-
-def _without_carriage_returns(
-    fields: DataFrame, columns: Sequence[str], partitions: Sequence[str] = ()
-) -> DataFrame:
-    """Take the CR of a CRLF off each record's last field."""
-    names = [quoted(column) for column in columns]
-    filled = [f"WHEN {name} IS NOT NULL THEN {place}" for place, name in enumerate(names)]
-    marked = fields.selectExpr("*", f"CASE {' '.join(reversed(filled))} END AS _last")
-    trimmed = [
-        f"CASE WHEN _last != {place} OR NOT endswith({name}, '\\r') THEN {name}"
-        f" WHEN {name} != '\\r' THEN substr({name}, 1, length({name}) - 1) END AS {name}"
-        for place, name in enumerate(names)
-    ]
-    return marked.selectExpr(*trimmed, *map(quoted, partitions))
-
-
-def _header(spark: SparkSession, path: str) -> list[str]:
-    """The names in the first line of any file that has one. Reading stops there."""
-    line = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''").first()
-    return next(csv.reader(line)) if line else []
-
-
-def _type_width(field: str) -> str:
-    """The place in ``_TYPES_BY_WIDTH`` of the narrowest type that holds one value."""
-    return f"""CASE
-        WHEN {field} IS NULL THEN NULL
-        WHEN NOT {field} RLIKE {string(DECIMAL_NUMBER)} THEN 3
-        WHEN NOT {field} RLIKE {string(_SIGNED_DIGITS)} OR try_cast({field} AS bigint) IS NULL
-            THEN 2
-        WHEN try_cast({field} AS bigint) NOT BETWEEN {-(2**31)} AND {2**31 - 1} THEN 1
-        ELSE 0 END"""

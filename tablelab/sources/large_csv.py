@@ -1,58 +1,75 @@
-"""Cutting large multi-line CSV files into pieces that tasks can read side by side.
+"""Cutting large multi-line CSV files into pieces of whole records, for tasks to parse side by side.
 
-Spark gives such a file to a single task, because a line break in the middle of it may or may not
-end a record. It does end one if an even number of quotes comes before it (Ge et al., 2019). So
-one parallel pass counts the quotes of each byte range, a running sum tells each range how it
-begins, and a second parallel pass copies out its records.
+A line break in the middle of such a file may or may not end a record. But a line can begin in only
+two states, inside a quoted field or outside (Ge et al., 2019). So one parallel pass finds how each
+range of lines would end from either state, a running total tells each range how it really begins,
+and a second parallel pass reads its records.
+
+Both functions take a ``binaryFile`` listing, and return the files' records without their headers
+as rows of ``content``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablelab.execution import shuffle_partitions
 from tablelab.frames import derive, project
 from tablelab.functions.sql import over, string
-from tablelab.sources import task_files
-from tablelab.sources.files import make_folder
-from tablelab.workspace import new_folder
+from tablelab.sources import csv_pieces
+from tablelab.sources.dialect import Dialect
 
-PIECE_BYTES = 2**26
+PIECE_BYTES = 2**22
 
-_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zstd?)$"
+_COMPRESSED = r"\.(bz2|gz|zst)$"
 
 
 def is_large() -> str:
-    """A condition on a file source's rows, by which Spark picks files without opening them."""
-    plain = f"NOT _metadata.file_name RLIKE {string(_COMPRESSED)}"
-    return f"(_metadata.file_size > {2 * PIECE_BYTES} AND {plain})"
-
+    """Whether a file may be too large to be held as one value. Spark tells without opening it."""
+    compressed = f"_metadata.file_name RLIKE {string(_COMPRESSED)}"
+    return f"(_metadata.file_size > {2 * PIECE_BYTES} OR {compressed})"
 
-def cut_into_pieces(files: DataFrame) -> str:
-    """Cut the files of a ``binaryFile`` listing, and return the new folder of their pieces.
 
-    Every piece begins with a line to skip, as a header would be. The quoting must be sound: a
-    file whose quotes do not pair up is refused.
-    """
-    spark = files.sparkSession
-    folder, tasks = make_folder(spark, new_folder(spark, "csv-pieces")), shuffle_partitions(spark)
-    starts = files.selectExpr(
-        "path", "length", f"explode(sequence(0L, length - 1, {PIECE_BYTES})) AS start"
+def cut_side_by_side(files: DataFrame, dialect: Dialect) -> DataFrame:
+    """Cut each file in many tasks at once. Only a compressed one has to be read from its start."""
+    tasks, quoting = shuffle_partitions(files.sparkSession), _quoting(dialect)
+    compressed = f"path RLIKE {string(_COMPRESSED)}"
+    starts = files.where(f"NOT {compressed}").selectExpr(
+        "path", f"explode(sequence(0L, length - 1, {PIECE_BYTES})) AS start"
+    )
+    ranges = derive(starts, stop=f"start + {PIECE_BYTES}").repartition(tasks)
+    endings = ranges.mapInArrow(
+        partial(csv_pieces.range_endings, quoting),
+        "path string, start long, stop long, from_outside long, from_inside long",
     )
-    ranges = derive(starts, stop=f"least(start + {PIECE_BYTES}, length)").repartition(tasks)
-    count_quotes = F.udf(task_files.count_quotes, "bigint", useArrow=True)
-    counted = derive(
-        ranges.withColumn("quotes", count_quotes("path", "start", "stop")),
-        so_far=f"sum(quotes) {over(['path'], 'start')}",
-        in_file=f"sum(quotes) {over(['path'])}",
+    # A range keeps the state, flips it, or settles it whatever it was. So it ends in the state that
+    # was last settled, flipped as often as has happened since.
+    so_far = over(["path"], "start")
+    counted = derive(endings, flips=f"count_if(from_outside > from_inside) {so_far}")
+    settled = f"last(if(from_outside = from_inside, from_inside - flips, NULL), true) {so_far}"
+    states = project(
+        derive(counted, ends_inside=f"(coalesce({settled}, 0) + flips) % 2 = 1"),
+        ["path", "start", "stop", "ends_inside"],
+        starts_inside=f"lag(ends_inside, 1, false) {so_far}",
     )
-    unpaired = "raise_error(concat('The quotes of ', path, ' do not pair up.'))"
-    project(
-        counted,
-        ["path", "start", "stop"],
-        start_quoted="(so_far - quotes) % 2 = 1",
-        stop_quoted=f"if(in_file % 2 = 0, so_far % 2 = 1, {unpaired})",
-        target=f"concat({string(folder)}, '/', md5(path), '-', start, '.csv')",
-    ).repartition(tasks).foreachPartition(task_files.copy_records)
-    return folder
+    read = partial(csv_pieces.range_records, quoting)
+    pieces = states.repartition(tasks).mapInArrow(read, "content binary")
+    return pieces.union(cut_in_turn(files.where(compressed), dialect))
+
+
+def cut_in_turn(files: DataFrame, dialect: Dialect, keep: Sequence[str] = ()) -> DataFrame:
+    """Cut each file from start to end in one task, as a stream can, and share out its pieces.
+
+    They take along the file's columns ``keep``.
+    """
+    read = partial(csv_pieces.file_records, _quoting(dialect), PIECE_BYTES)
+    schema = project(files, [*keep, "content"]).schema
+    pieces = project(files, [*keep, "path"]).mapInArrow(read, schema)
+    return pieces.repartition(shuffle_partitions(files.sparkSession))
+
+
+def _quoting(dialect: Dialect) -> csv_pieces.Quoting:
+    return csv_pieces.Quoting(dialect.opening_quote, dialect.quoted_text)

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelab.execution import concurrently
 from tablelab.workspace import new_folder
 
+# Spark pads the numbers in its file names to five digits.
+MAX_ORDERED_FILES = 100_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """The table ``<folder>/<name>.parquet``. A known schema spares the job that looks it up."""
@@ -23,6 +26,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_in_order(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Write rows that are already sorted by ``key`` so that the files' names are in that order."""
+    if df.rdd.getNumPartitions() > MAX_ORDERED_FILES:
+        df = df.repartitionByRange(MAX_ORDERED_FILES, key).sortWithinPartitions(key)
+    df.write.mode("errorifexists").option("maxRecordsPerFile", 0).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a new Parquet table in the shared folder, and return that table.
 

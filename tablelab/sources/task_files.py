@@ -19,8 +19,6 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SEARCH_BYTES = 2**16
-
 
 def write_files(files: Iterable[tuple[str, bytes]]) -> None:
     """Write ``(uri, content)`` pairs, passing over files that an earlier attempt has written.
@@ -41,49 +39,35 @@ def write_files(files: Iterable[tuple[str, bytes]]) -> None:
                 if present.size != len(content) or file.read() != content:
                     raise FileExistsError(f"{uri} already exists with other content.")
             continue
-        unfinished = f"{parent}/.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(unfinished, compression=None) as stream:
-            stream.write(content)
-        file_system.move(unfinished, present.path)
-
+        _write(file_system, present.path, [content])
 
-def count_quotes(uri: str, start: int, end: int) -> int:
-    """The number of quote characters in a byte range."""
-    with _open(uri) as file:
-        return file.read_at(end - start, start).count(b'"')
 
+def write_joined(uri: str, pieces: Iterable[tuple[bytes]]) -> None:
+    """Write rows of bytes one after the other as one file, which takes its name once complete."""
+    file_system, path = _locate(uri)
+    _write(file_system, path, (piece for (piece,) in pieces))
 
-def copy_records(ranges: Iterable[tuple[str, int, int, bool, bool, str]]) -> None:
-    """Copy the whole records of byte ranges of CSV files into files of their own.
 
-    A range comes with whether its start and its end lie between quotes, and with its target.
-    Both ends move on to the next record boundary, so neighbouring ranges meet exactly.
-    """
-    for uri, start, end, start_quoted, end_quoted, target in ranges:
-        with _open(uri) as file:
-            first = _next_record(file, start, start_quoted) if start else 0
-            records = file.read_at(_next_record(file, end, end_quoted) - first, first)
-        write_files([(target, b"continued\n" + records if start else records)])
-
-
-def _next_record(file: pa.NativeFile, offset: int, quoted: bool) -> int:
-    """The offset after the first line feed from ``offset`` on that is not between quotes."""
-    while offset < file.size():
-        block = file.read_at(_SEARCH_BYTES, offset)
-        for mark in re.finditer(rb'["\n]', block):
-            if mark.group() == b'"':
-                quoted = not quoted
-            elif not quoted:
-                return offset + mark.end()
-        offset += len(block)
-    return file.size()
-
-
-def _open(uri: str) -> pa.NativeFile:
+def open_file(uri: str) -> pa.NativeFile:
+    """A file for reading at any offset."""
     file_system, path = _locate(uri)
     return file_system.open_input_file(path)
 
 
+def open_stream(uri: str) -> pa.NativeFile:
+    """A file for reading from start to end, decompressed if its name says so."""
+    file_system, path = _locate(uri)
+    return file_system.open_input_stream(path)
+
+
+def _write(file_system: fs.FileSystem, path: str, pieces: Iterable[bytes]) -> None:
+    unfinished = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(unfinished, compression=None) as stream:
+        for piece in pieces:
+            stream.write(piece)
+    file_system.move(unfinished, path)
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's view of a Hadoop path, which escapes nothing and has more schemes for S3."""
     if uri.startswith("file:"):

@@ -46,6 +46,7 @@ _SCHEMAS = {
     "stop_words": {"word": pa.string(), "origin": pa.string()},
     "profile_files": _ARCHIVE,
     "car_files": _ARCHIVE,
+    "profile_dump": {"piece_id": pa.int64(), "csv_text": pa.string()},
 }
 
 _NUMBER_TEXTS = (
@@ -63,11 +64,11 @@ _WORDS = (
     *("<br />", "<a\nhref='x'>", "<", ">", "&nbsp;", "&NBSP;", "&amp;", "café", "İnce", "Kelvin"),
     *("\n", "\r\n", "\t", ",", '"', '""', "\\", '\\"', "4you", "😀", "é", "#"),
 )
-_WHOLE_ESSAYS = (None, None, "", " ", "missing", "Missing", "NA", "null", "\\N")
+_WHOLE_ESSAYS = (None, None, "", " ", "missing", "Missing", "NA", "null", "\\N", "\r", "x\r")
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
-    """Write all seven tables into ``folder``; those not given are empty."""
+    """Write all tables into ``folder``; those not given are empty."""
     for name, fields in _SCHEMAS.items():
         table = pa.Table.from_pylist(tables.get(name, []), pa.schema(fields))
         pq.write_table(table, folder / f"{name}.parquet")
@@ -101,6 +102,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         [draw.choice(junk) if draw.random() < 0.06 else draw.randint(3, 9) for _ in MEASURES]
         for _ in range(200)
     ]
+    profile_files = _files(draw, COLUMNS, [[row[c] for c in COLUMNS] for row in file_profiles])
+    dump = profile_files[5]["csv_text"]
     return {
         "member_profiles": [_profile(draw, key) for key in ids],
         "cars": cars + [copied] * 150,
@@ -112,9 +115,11 @@ def awkward_tables() -> dict[str, list[dict]]:
             {"word": "like", "origin": "analyst"},
             {"word": "like", "origin": "analyst"},
         ],
-        "profile_files": _files(
-            draw, COLUMNS, [[row[c] for c in COLUMNS] for row in file_profiles]
-        ),
+        "profile_files": profile_files,
+        "profile_dump": [
+            {"piece_id": start, "csv_text": dump[start : start + 97]}
+            for start in reversed(range(0, len(dump), 97))
+        ],
         "car_files": _files(draw, MEASURES, [*file_cars, [None] * len(MEASURES)]),
     }
 
@@ -176,7 +181,7 @@ def _files(draw: random.Random, header: tuple[str, ...], records: list[list]) ->
         texts = ["" if field is None else str(field) for field in fields]
         return ",".join(
             '"' + text.replace('"', '""') + '"'
-            if draw.random() < 0.1 or any(mark in text for mark in ',"\r\n')
+            if draw.random() < 0.1 or text[:1] == '"' or any(mark in text for mark in ",\r\n")
             else text
             for text in texts
         )

@@ -1,34 +1,51 @@
+import gzip
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from tablelab import workspace
 from tablelab.profiles.records import COLUMNS
-from tablelab.sources import large_csv
+from tablelab.sources import large_csv, tables, task_files
 from tablelab.sources.archive import read_archive, unpack
-from tablelab.sources.csv import (
-    infer_column_types,
-    read_csv,
-    read_records,
-    read_with_inferred_types,
-    write_csv,
-)
+from tablelab.sources.csv import read_csv, read_records, stream_records, write_csv
+from tablelab.sources.dialect import Dialect
+from tablelab.sources.inference import InferredSchema, read_with_inferred_types
 from tablelab.sources.tables import run_sql, write_table
+from tablelab.streaming.sinks import ParquetSink
+from tablelab.streaming.sources import file_stream
 from tests.support import assert_same_rows
 
 
-def test_any_text_survives_a_trip_through_csv(spark, table, tmp_path):
+def hard_texts():
     # Made-up strings of the characters that CSV parsers stumble over.
     draw = random.Random(9)
-    marks = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "\0", "#", "a", "😀", "\\N"]
+    marks = ['"', '""', ",", ";", "\n", "\r", "\r\n", "\\", " ", "\t", "\0", "#", "a", "😀", "\\N"]
     noise = ["".join(draw.choices(marks, k=draw.randint(1, 5))) for _ in range(3000)]
-    texts = [None, "", "NA", *noise]
+    return [None, "", "NA", *noise]
+
+
+@pytest.mark.parametrize("dialect", [Dialect(), Dialect(";", "\\")])
+def test_any_text_survives_a_trip_through_csv(spark, table, tmp_path, dialect):
+    texts, path = hard_texts(), str(tmp_path / "csv")
     rows = [(text, key, texts[-key]) for key, text in enumerate(texts)]
     written = table("a string, key int, b string", rows)
-    write_csv(written, str(tmp_path / "csv"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), written.schema), rows)
+    write_csv(written, path, dialect)
+    assert_same_rows(read_csv(spark, path, written.schema, dialect), rows)
+    as_records = [(a or None, str(key), b or None) for a, key, b in rows]
+    assert_same_rows(read_records(spark, path, written.columns, dialect), as_records)
+
+
+def test_one_line_per_record_changes_nothing_but_line_breaks(spark, table, tmp_path):
+    texts, path = hard_texts(), str(tmp_path / "csv")
+    dialect = Dialect(";", "\\", multi_line=False)
+    rows = [(text, str(key), texts[-key]) for key, text in enumerate(texts)]
+    write_csv(table("a string, key string, b string", rows), path, dialect)
+    spaced = str.maketrans("\r\n", "  ")
+    expected = [[(text or "").translate(spaced) or None for text in row] for row in rows]
+    assert_same_rows(read_records(spark, path, ["a", "key", "b"], dialect), expected)
 
 
 def test_line_ends_may_be_mixed_and_stay_intact_inside_quotes(spark, tmp_path):
@@ -61,15 +78,55 @@ def test_a_file_cut_into_pieces_has_the_same_records(
     whole = read_records(spark, inbox, COLUMNS).collect()
     monkeypatch.setattr(large_csv, "PIECE_BYTES", piece_bytes)
     in_pieces = read_records(spark, inbox, COLUMNS)
-    assert len(in_pieces.inputFiles()) > 5
+    assert in_pieces.selectExpr("spark_partition_id()").distinct().count() > 3
     assert Counter(in_pieces.collect()) == Counter(whole)
 
 
-def test_a_large_file_with_a_stray_quote_is_refused(monkeypatch, spark, tmp_path):
-    monkeypatch.setattr(large_csv, "PIECE_BYTES", 8)
-    (tmp_path / "a.csv").write_text("name,height\nmade up,5'11\"\nalso,70\n")
-    with pytest.raises(Exception, match="do not pair up"):
-        read_records(spark, str(tmp_path), ["name", "height"])
+# Made up: quotes that open nothing, a quoted final CR, and lines that only look like records.
+UNTIDY = {
+    b"1,5'11\",a\n": ("1", "5'11\"", "a"),
+    b'2,"x\r",\n': ("2", "x\r", None),
+    b'3,"\r"\n': ("3", "\r", None),
+    b'4,"y\r"\r\n': ("4", "y\r", None),
+    b'5,"pasted\na,b,c\n9,""so"",\n\n,",z\n': ("5", 'pasted\na,b,c\n9,"so",\n\n,', "z"),
+    b'6,12" and 7"" discs,"\n"\r\n': ("6", '12" and 7"" discs', "\n"),
+}
+
+
+@pytest.mark.parametrize("piece_bytes", [2**20, 3, 17])
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_records_are_the_same_whole_in_pieces_compressed_and_streamed(
+    monkeypatch, spark, tmp_path, piece_bytes, as_stream
+):
+    monkeypatch.setattr(large_csv, "PIECE_BYTES", piece_bytes)
+    inbox, header = tmp_path / "in box", b'\n\r\n\n"a\n",b,c\n'
+    inbox.mkdir()
+    (inbox / "once.csv").write_bytes(header + b"".join(UNTIDY))
+    (inbox / "twice.csv").write_bytes(header + (2 * b"".join(UNTIDY)).rstrip(b"\r\n"))
+    (inbox / "packed.csv.gz").write_bytes(gzip.compress(header + b"".join(UNTIDY)))
+    if as_stream:
+        stream = stream_records(file_stream(spark), str(inbox), "abc")
+        sink = ParquetSink(str(tmp_path / "out"))
+        sink.start(stream, follow=False).awaitTermination()
+        records = sink.read(spark, stream.schema)
+    else:
+        records = read_records(spark, str(inbox), "abc")
+    assert_same_rows(records, 4 * list(UNTIDY.values()))
+
+
+def test_a_file_of_equal_length_is_not_taken_for_the_same(tmp_path):
+    uri = f"file:{tmp_path}/a"
+    task_files.write_files([(uri, b"one"), (uri, b"one")])
+    with pytest.raises(FileExistsError):
+        task_files.write_files([(uri, b"two")])
+
+
+def test_an_ordered_export_never_has_more_files_than_names_can_order(monkeypatch, spark, tmp_path):
+    monkeypatch.setattr(tables, "MAX_ORDERED_FILES", 3)
+    tables.write_in_order(spark.range(0, 500, 1, 10), str(tmp_path / "out"), "id")
+    files = sorted((tmp_path / "out").glob("*.parquet"))
+    assert len(files) == 3
+    assert [key for file in files for key in pq.read_table(file)["id"].to_pylist()] == [*range(500)]
 
 
 def test_one_odd_value_in_any_file_widens_a_type(spark, tmp_path):
@@ -78,7 +135,8 @@ def test_one_odd_value_in_any_file_widens_a_type(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(header + b"-2147483648,1,1,1,1,\r\n")
     (tmp_path / "2.csv").write_bytes(header + b"+7,2147483648,9223372036854775808, 1,NaN\r\n")
     types = ["int", "bigint", "double", "double", "string", "string"]
-    assert_same_rows(infer_column_types(spark, str(tmp_path)), zip(range(1, 7), "abcdef", types))
+    described = InferredSchema.of(spark, str(tmp_path)).table(spark)
+    assert_same_rows(described, zip(range(1, 7), "abcdef", types))
     typed = read_with_inferred_types(spark, str(tmp_path))
     assert typed.dtypes == list(zip("abcdef", types))
     assert sorted(typed.collect()) == [
@@ -102,8 +160,8 @@ def test_nothing_is_overwritten(spark, tmp_path, write):
 
 
 def test_sql_text_sees_the_given_tables(spark):
-    tables = {"few": spark.range(3), "many": spark.range(10)}
-    answer = run_sql(spark, "SELECT sum(id) FROM many ANTI JOIN few USING (id)", tables)
+    named = {"few": spark.range(3), "many": spark.range(10)}
+    answer = run_sql(spark, "SELECT sum(id) FROM many ANTI JOIN few USING (id)", named)
     assert answer.first() == (42,)
 
 

@@ -12,6 +12,8 @@ from tablelab.sources.tables import read_table
 
 PREDICTORS = ("cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear", "carb")
 MEASURES = ("mpg", *PREDICTORS)
+# What the car files write for a missing value, if anything.
+NOT_MEASURED = "NA"
 
 
 def read_cars(spark: SparkSession, tables: str) -> DataFrame:

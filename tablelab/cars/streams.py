@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tablelab.cars.records import MEASURES, parse_cars
 from tablelab.cars.regression import recoded_for
@@ -12,30 +13,34 @@ from tablelab.frames import aggregate, derive
 from tablelab.models.linear import LinearModel
 from tablelab.sources.archive import DAY_PARTITION
 from tablelab.sources.csv import stream_records
-from tablelab.streaming.sources import file_stream
+from tablelab.streaming.sources import SMALL_STATE_PARTITIONS, Watch, file_stream
 
 
-def engine_figures(spark: SparkSession, inbox: str) -> DataFrame:
+def engine_figures(spark: SparkSession, inbox: str, watch: Watch = Watch()) -> DataFrame:
     """The mpg, cylinders and displacement of each record."""
-    return _arriving_cars(spark, inbox).select("mpg", "cyl", "disp")
+    return _arriving_cars(file_stream(spark, watch), inbox).select("mpg", "cyl", "disp")
 
 
-def scored_cars(spark: SparkSession, inbox: str, model: LinearModel) -> DataFrame:
+def scored_cars(
+    spark: SparkSession, inbox: str, model: LinearModel, watch: Watch = Watch()
+) -> DataFrame:
     """Each record's mpg, horsepower and weight, with the mpg that ``model`` expects of it."""
-    cars = recoded_for(model, _arriving_cars(spark, inbox))
+    cars = recoded_for(model, _arriving_cars(file_stream(spark, watch), inbox))
     return cars.select("mpg", "hp", "wt", model.prediction().alias("prediction"))
 
 
-def daily_totals(spark: SparkSession, inbox: str) -> DataFrame:
+def daily_totals(spark: SparkSession, inbox: str, watch: Watch = Watch()) -> DataFrame:
     """Records and total mpg per day and cylinder count, from ``written_day=<date>`` subfolders.
 
     There is no watermark, since a file counts for its day however late it comes. The state is
     one row per day and cylinder count.
     """
-    cars = _arriving_cars(spark, inbox, [DAY_PARTITION])
+    cars = _arriving_cars(file_stream(spark, watch, SMALL_STATE_PARTITIONS), inbox, [DAY_PARTITION])
     dated = derive(cars, **{DAY_PARTITION: f"date({DAY_PARTITION})"})
     return aggregate(dated, [DAY_PARTITION, "cyl"], n="count(*)", mpg_sum="sum(mpg)")
 
 
-def _arriving_cars(spark: SparkSession, inbox: str, partitions: Sequence[str] = ()) -> DataFrame:
-    return parse_cars(stream_records(file_stream(spark), inbox, MEASURES, partitions))
+def _arriving_cars(
+    reader: DataStreamReader, inbox: str, partitions: Sequence[str] = ()
+) -> DataFrame:
+    return parse_cars(stream_records(reader, inbox, MEASURES, partitions))

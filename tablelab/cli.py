@@ -17,8 +17,9 @@ from tablelab.profiles import streams as profile_streams
 from tablelab.profiles.study import run_profile_study
 from tablelab.session import build_session
 from tablelab.sources.tables import write_table
-from tablelab.streaming.scoring import pinned_model
+from tablelab.streaming.pinning import pinned_model
 from tablelab.streaming.sinks import CsvSink, ParquetSink, SnapshotSink
+from tablelab.streaming.sources import Watch
 
 _STREAMS = {
     "engine-figures": (car_streams.engine_figures, CsvSink),
@@ -60,12 +61,12 @@ def _study_cars(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     define, kind = _STREAMS[args.stream]
-    sink = kind(args.output)
+    sink, watch = kind(args.output), Watch(args.max_file_age)
     if args.model:
         model = pinned_model(spark, sink, lambda: LinearModel.load(spark, args.model))
-        stream = define(spark, args.inbox, model)
+        stream = define(spark, args.inbox, model, watch)
     else:
-        stream = define(spark, args.inbox)
+        stream = define(spark, args.inbox, watch)
     sink.start(stream, follow=not args.once).awaitTermination()
     return sink.read(spark, stream.schema)
 
@@ -114,5 +115,12 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("output", help="folder for results and progress; use it again to resume")
     watch.add_argument("--model", metavar="PATH", help="stored model for a scored stream")
     watch.add_argument("--once", action="store_true", help="stop after the files now present")
+    watch.add_argument(
+        "--max-file-age",
+        type=int,
+        default=Watch().max_file_age_days,
+        metavar="DAYS",
+        help="forget and ignore files that are this much older than the newest one",
+    )
     watch.set_defaults(action=_watch)
     return parser

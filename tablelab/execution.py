@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -51,21 +51,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Change a session setting for a while."""
-    before = spark.conf.get(key, None)
-    if before == str(value):
-        yield
-        return
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+def own_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of the session with some settings changed. The original keeps its own."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        session.conf.set(key, str(value))
+    return session
 
 
 def room_for_fits(df: DataFrame) -> int:

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tablelab.frames import aggregate, derive, local_table, project
 from tablelab.functions.numbers import DECIMAL_NUMBER, finite
@@ -28,6 +29,23 @@ def preview(df: DataFrame, rows: int = 5) -> DataFrame:
     )
 
 
+def column_totals(df: DataFrame) -> DataFrame:
+    """Per column: place, name, type, ``n_rows``, its ``n_values``, and a number's ``total``."""
+    sums = [
+        f"sum(double({quoted(field.name)}))" if isinstance(field.dataType, NumericType) else "NULL"
+        for field in df.schema
+    ]
+    counts = [f"count({quoted(column)})" for column in df.columns]
+    n_rows, *found = df.selectExpr("count(*)", *counts, *sums).first()
+    rows = [
+        (place + 1, *column, n_rows, found[place], found[len(counts) + place])
+        for place, column in enumerate(df.dtypes)
+    ]
+    described = "ordinal int, column_name string, data_type string"
+    schema = f"{described}, n_rows bigint, n_values bigint, total double"
+    return local_table(df.sparkSession, rows, schema)
+
+
 def tally(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of rows ``n`` of each group, or of the whole table."""
     return aggregate(df, by, n="count(*)")

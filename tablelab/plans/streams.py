@@ -1,6 +1,8 @@
 """Jobs that replay stored data through the streams and return what their sinks then hold.
 
-The data arrives in waves, and each stream is stopped and restarted between them.
+The data arrives in waves, and each stream is stopped and restarted between them. The inbox lies in
+``output`` too, so a job that is run again with the same ``output`` resumes: it takes up only the
+files that are new, and keeps its model or schema.
 """
 
 from __future__ import annotations
@@ -10,48 +12,74 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.cars import streams as car_streams
-from tablelab.cars.records import read_cars
+from tablelab.cars.records import NOT_MEASURED, read_cars
 from tablelab.cars.regression import fit_mpg
 from tablelab.frames import project
+from tablelab.operators.summaries import column_totals
 from tablelab.profiles import streams as profile_streams
 from tablelab.profiles.classifiers import fit_classifier, model_inputs
 from tablelab.profiles.records import read_profiles, read_raw_profiles
-from tablelab.sources.archive import read_archive
+from tablelab.sources.archive import first_with_record, read_archive, unpack
+from tablelab.sources.csv import stream_records
+from tablelab.sources.inference import InferredSchema
+from tablelab.streaming.pinning import pinned_model, pinned_schema
 from tablelab.streaming.replay import archive_deliveries, replay, table_deliveries
-from tablelab.streaming.scoring import pinned_model
-from tablelab.streaming.sinks import CsvSink, ParquetSink, SnapshotSink
+from tablelab.streaming.sinks import CsvSink, ParquetSink, Sink, SnapshotSink
+from tablelab.streaming.sources import file_stream
 from tablelab.workspace import new_folder
 
 
 def cars_stream_copy(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Append the mpg, cyl and disp of arriving car files to a folder of CSV files."""
-    inbox = new_folder(spark, "inbox")
     sink = CsvSink(output or new_folder(spark, "engine-figures"))
-    deliveries = archive_deliveries(read_archive(spark, tables, "car_files"), inbox)
-    stream = partial(car_streams.engine_figures, spark, inbox)
+    deliveries = archive_deliveries(read_archive(spark, tables, "car_files"), _inbox(sink))
+    stream = partial(car_streams.engine_figures, spark, _inbox(sink))
     return replay(spark, deliveries, stream, sink, while_running=True)
 
 
+def cars_stream_inferred_ingest(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Append arriving files of unknown columns to a typed table, and report on each column.
+
+    The first file with a record is in the folder at the start, and decides the names and types for
+    good. "NA", and any later value that does not fit its column's type, is NULL.
+    """
+    sink = ParquetSink(output or new_folder(spark, "typed-cars"))
+    archive, inbox = read_archive(spark, tables, "car_files"), _inbox(sink)
+    first = first_with_record(archive)
+    if first is None:
+        return column_totals(archive.select())
+
+    def stream() -> DataFrame:
+        infer = partial(InferredSchema.of, spark, inbox, nulls=[NOT_MEASURED])
+        schema = pinned_schema(spark, sink, infer)
+        return schema.apply(stream_records(file_stream(spark), inbox, schema.fields))
+
+    start = partial(unpack, archive.where(archive.file_id == first), inbox)
+    deliveries = [start, *archive_deliveries(archive, inbox)]
+    return column_totals(replay(spark, deliveries, stream, sink, while_running=True))
+
+
 def cars_stream_daily_totals(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Keep daily counts and mpg totals per cylinder count current, however late files come."""
-    inbox = new_folder(spark, "inbox")
     sink = SnapshotSink(output or new_folder(spark, "daily-totals"))
-    deliveries = archive_deliveries(read_archive(spark, tables, "car_files"), inbox, by_day=True)
-    return replay(spark, deliveries, partial(car_streams.daily_totals, spark, inbox), sink)
+    archive = read_archive(spark, tables, "car_files")
+    deliveries = archive_deliveries(archive, _inbox(sink), by_day=True)
+    return replay(spark, deliveries, partial(car_streams.daily_totals, spark, _inbox(sink)), sink)
 
 
 def cars_stream_scoring(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Append an expected mpg to each arriving car record, from a model of the tested cars."""
-    inbox = new_folder(spark, "inbox")
     sink = ParquetSink(output or new_folder(spark, "scored-cars"))
 
     def stream() -> DataFrame:
         model = pinned_model(spark, sink, lambda: fit_mpg(read_cars(spark, tables)))
-        return car_streams.scored_cars(spark, inbox, model)
+        return car_streams.scored_cars(spark, _inbox(sink), model)
 
-    deliveries = archive_deliveries(read_archive(spark, tables, "car_files"), inbox)
+    deliveries = archive_deliveries(read_archive(spark, tables, "car_files"), _inbox(sink))
     return replay(spark, deliveries, stream, sink)
 
 
@@ -59,33 +87,35 @@ def profiles_stream_ingest(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Clean and label profile files as they arrive, and append them to a Parquet table."""
-    inbox = new_folder(spark, "inbox")
     sink = ParquetSink(output or new_folder(spark, "cleaned-profiles"))
-    deliveries = archive_deliveries(read_archive(spark, tables, "profile_files"), inbox)
-    return replay(spark, deliveries, partial(profile_streams.cleaned_profiles, spark, inbox), sink)
+    deliveries = archive_deliveries(read_archive(spark, tables, "profile_files"), _inbox(sink))
+    stream = partial(profile_streams.cleaned_profiles, spark, _inbox(sink))
+    return replay(spark, deliveries, stream, sink)
 
 
 def profiles_stream_scoring(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Score arriving profile files with the classifier of the existing profiles."""
-    inbox = new_folder(spark, "inbox")
     sink = ParquetSink(output or new_folder(spark, "scored-profiles"))
 
     def stream() -> DataFrame:
         existing = model_inputs(read_profiles(spark, tables))
         model = pinned_model(spark, sink, lambda: fit_classifier(existing))
-        return profile_streams.scored_profiles(spark, inbox, model)
+        return profile_streams.scored_profiles(spark, _inbox(sink), model)
 
-    deliveries = archive_deliveries(read_archive(spark, tables, "profile_files"), inbox)
+    deliveries = archive_deliveries(read_archive(spark, tables, "profile_files"), _inbox(sink))
     return replay(spark, deliveries, stream, sink)
 
 
 def religion_rates_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep the not-working rate of each religion current while profiles stream in."""
-    inbox = new_folder(spark, "inbox")
     sink = SnapshotSink(output or new_folder(spark, "religion-rates"))
     answers = project(read_raw_profiles(spark, tables), ["profile_id", "job", "religion"])
-    deliveries = table_deliveries(answers, "profile_id", inbox)
-    stream = partial(profile_streams.running_religion_rates, spark, inbox)
+    deliveries = table_deliveries(answers, "profile_id", _inbox(sink))
+    stream = partial(profile_streams.running_religion_rates, spark, _inbox(sink))
     return replay(spark, deliveries, stream, sink)
+
+
+def _inbox(sink: Sink) -> str:
+    return f"{sink.folder}/inbox"

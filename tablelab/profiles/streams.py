@@ -17,25 +17,28 @@ from tablelab.profiles.records import (
     with_essay_length,
 )
 from tablelab.sources.csv import stream_records
-from tablelab.streaming.sources import file_stream
+from tablelab.streaming.sources import SMALL_STATE_PARTITIONS, Watch, file_stream
 
 
-def cleaned_profiles(spark: SparkSession, inbox: str) -> DataFrame:
+def cleaned_profiles(spark: SparkSession, inbox: str, watch: Watch = Watch()) -> DataFrame:
     """The records of the CSV files in ``inbox``, cleaned, with only the length of the essays."""
-    profiles = parse_profiles(stream_records(file_stream(spark), inbox, COLUMNS))
+    profiles = parse_profiles(stream_records(file_stream(spark, watch), inbox, COLUMNS))
     return with_essay_length(profiles).drop(*ESSAYS)
 
 
-def scored_profiles(spark: SparkSession, inbox: str, model: LinearModel) -> DataFrame:
+def scored_profiles(
+    spark: SparkSession, inbox: str, model: LinearModel, watch: Watch = Watch()
+) -> DataFrame:
     """Each record of the CSV files in ``inbox`` with its ``probability`` of not working."""
     probability = model.prediction().alias("probability")
-    return cleaned_profiles(spark, inbox).select("profile_id", probability)
+    return cleaned_profiles(spark, inbox, watch).select("profile_id", probability)
 
 
-def running_religion_rates(spark: SparkSession, inbox: str) -> DataFrame:
+def running_religion_rates(spark: SparkSession, inbox: str, watch: Watch = Watch()) -> DataFrame:
     """The not-working rate of each religion over all Parquet files of raw profiles in ``inbox``.
 
     The state is two counts per religion, so no profile is ever too late to count.
     """
-    profiles = clean_profiles(file_stream(spark).schema(RAW_SCHEMA).parquet(inbox))
+    reader = file_stream(spark, watch, SMALL_STATE_PARTITIONS)
+    profiles = clean_profiles(reader.schema(RAW_SCHEMA).parquet(inbox))
     return rates(with_religion_word(profiles), ["religion"], LABEL)

@@ -1,4 +1,8 @@
-"""Feeding stored data through a stream, to backfill its output or to rehearse a restart."""
+"""Feeding stored data through a stream, to backfill its output or to rehearse a restart.
+
+A delivery that has been made before changes nothing. So a replay can be repeated on the same
+folders, and then takes up only what is new.
+"""
 
 from __future__ import annotations
 
@@ -7,18 +11,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelab.execution import setting
 from tablelab.operators.sampling import assign_fold
 from tablelab.sources.archive import unpack
+from tablelab.sources.files import make_folder
 from tablelab.streaming.sinks import Sink
 
 Delivery = Callable[[], object]
 
 DEFAULT_WAVES = 2
 
-# Spark looks up a batch's files in a job with one task per file, up to this setting.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def replay(
     spark: SparkSession,
@@ -33,21 +34,20 @@ def replay(
     runs only through the sink's checkpoint. With ``while_running`` the deliveries after the first
     are made once the stream is up.
     """
-    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-        for number, deliver in enumerate(deliveries):
-            follow = while_running and number > 0
-            if not follow:
+    for number, deliver in enumerate(deliveries):
+        follow = while_running and number > 0
+        if not follow:
+            deliver()
+        stream = define()
+        query = sink.start(stream, follow)
+        try:
+            if follow:
                 deliver()
-            stream = define()
-            query = sink.start(stream, follow)
-            try:
-                if follow:
-                    deliver()
-                    query.processAllAvailable()
-                else:
-                    query.awaitTermination()
-            finally:
-                query.stop()
+                query.processAllAvailable()
+            else:
+                query.awaitTermination()
+        finally:
+            query.stop()
     return sink.read(spark, stream.schema)
 
 
@@ -65,7 +65,16 @@ def archive_deliveries(
 def table_deliveries(
     table: DataFrame, key: str, folder: str, waves: int = DEFAULT_WAVES
 ) -> list[Delivery]:
-    """Deliveries that between them copy every row of a table into ``folder`` as Parquet files."""
+    """Deliveries that between them copy a table into ``folder`` as Parquet files.
+
+    A row is left out if its ``key``, which must be unique and never NULL, is there already.
+    """
+    spark = table.sparkSession
     dealt = assign_fold(table, key, waves, name="_wave")
-    parts = [dealt.where(f"coalesce(_wave, 1) = {w + 1}").drop("_wave") for w in range(waves)]
-    return [partial(part.write.mode("append").parquet, folder) for part in parts]
+
+    def deliver(wave: int) -> None:
+        present = spark.read.schema(table.schema).parquet(make_folder(spark, folder))
+        missing = dealt.where(f"_wave = {wave}").join(present, key, "left_anti")
+        missing.drop("_wave").write.mode("append").parquet(folder)
+
+    return [partial(deliver, wave) for wave in range(1, waves + 1)]

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablelab.execution import SHUFFLE_PARTITIONS, setting, shuffle_partitions
-from tablelab.sources.csv import WRITE_OPTIONS, read_csv
+from tablelab.sources.csv import read_csv, write_options
 from tablelab.sources.files import exists, make_marker, names_in
 
 _FINISHED = "_FINISHED"
@@ -61,7 +60,7 @@ class CsvSink(Sink):
         return read_csv(spark, self.data, schema)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.format("csv").options(path=self.data, **WRITE_OPTIONS)
+        return stream.writeStream.format("csv").options(path=self.data, **write_options())
 
 
 @dataclass(frozen=True)
@@ -71,19 +70,8 @@ class SnapshotSink(Sink):
     Every attempt at a batch gets its own folder and readers take the newest finished one. They
     never see a half-written table, and a batch repeated after a failure overwrites nothing.
     Older snapshots may be deleted at any time.
-
-    Each partition of the state commits a file in every batch, so their number should follow the
-    size of the aggregate and not that of the input.
     """
 
-    max_state_partitions: int = 16
-
-    def start(self, stream: DataFrame, follow: bool = True) -> StreamingQuery:
-        spark = stream.sparkSession
-        partitions = min(shuffle_partitions(spark), self.max_state_partitions)
-        with setting(spark, SHUFFLE_PARTITIONS, partitions):
-            return super().start(stream, follow)
-
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         for name in reversed(names_in(spark, self.data)):
             if exists(spark, f"{self.data}/{name}/{_FINISHED}"):

@@ -2,15 +2,46 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-# By default Spark ignores a file whose time stamp is a week older than the newest one it has seen.
-_ANY_AGE = "36500d"
-# A large backlog is worked off in several batches, so that a failure loses only one of them.
-_FILES_PER_BATCH = 100_000
+from tablelab.execution import SHUFFLE_PARTITIONS, own_session, shuffle_partitions
+
+# Enough partitions for a running aggregate of a few thousand rows.
+SMALL_STATE_PARTITIONS = 16
+
+# Spark looks up a batch's files in a job with one task per file, up to this setting.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@dataclass(frozen=True)
+class Watch:
+    """How a stream takes up the files of its folder, each exactly once.
+
+    A stream remembers the name of each file until it is ``max_file_age_days`` older than the
+    newest one, and ignores a file whose time stamp is already that old when it turns up. With None
+    no file is too late, and the names pile up for as long as the stream lives.
+
+    A backlog is worked off ``files_per_batch`` at a time, so that a failure loses only one batch.
+    """
+
+    max_file_age_days: int | None = 366
+    files_per_batch: int = 100_000
+
 
+def file_stream(
+    spark: SparkSession, watch: Watch = Watch(), max_partitions: int | None = None
+) -> DataStreamReader:
+    """A reader on a session of its own, so that the stream's settings touch no other job.
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes every file of a folder exactly once, however late it comes."""
-    return spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=_FILES_PER_BATCH)
+    Each partition of a running aggregate commits a file in every batch. ``max_partitions`` lets
+    their number follow the size of the aggregate and not that of the input.
+    """
+    partitions = min(filter(None, [shuffle_partitions(spark), max_partitions]))
+    cores = spark.sparkContext.defaultParallelism
+    session = own_session(spark, {SHUFFLE_PARTITIONS: partitions, _LISTING_TASKS: cores})
+    days = 10**6 if watch.max_file_age_days is None else watch.max_file_age_days
+    options = {"maxFileAge": f"{days}d", "maxFilesPerTrigger": watch.files_per_batch}
+    return session.readStream.options(**options)

@@ -10,7 +10,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablelab.execution import setting
 from tablelab.operators import quantiles, selection, skew
 from tablelab.operators.ordering import (
     SLICE,
@@ -22,7 +21,7 @@ from tablelab.operators.ordering import (
 from tablelab.operators.ranking import order_by_mean, top_n, top_n_with_heavy_ties
 from tablelab.operators.reshape import gather, nest, unnest
 from tablelab.plans.car_reports import cars_sorted_export
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, final_plan, setting
 
 
 @pytest.fixture(autouse=True)

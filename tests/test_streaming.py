@@ -1,16 +1,22 @@
 import os
+from collections import Counter
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablelab.cars import streams
+from tablelab.execution import SHUFFLE_PARTITIONS, concurrently
 from tablelab.models.design import Design, Number
 from tablelab.models.linear import LinearModel
+from tablelab.plans.catalog import JOBS, STATEMENTS
 from tablelab.streaming import sinks
-from tablelab.streaming.scoring import pinned_model
+from tablelab.streaming.pinning import pinned_model
 from tablelab.streaming.sinks import CsvSink, ParquetSink, SnapshotSink
-from tests.support import assert_same_rows
+from tablelab.streaming.sources import Watch
+from tests.odd_tables import awkward_tables, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, duck_tables, setting
 
 
 @pytest.fixture
@@ -35,7 +41,8 @@ def catch_up(spark, sink, stream):
 def test_files_count_once_whether_they_come_before_during_or_between_runs(
     spark, inbox, tmp_path, kind
 ):
-    sink, stream = kind(str(tmp_path / "out")), streams.engine_figures(spark, str(inbox))
+    sink = kind(str(tmp_path / "out"))
+    stream = streams.engine_figures(spark, str(inbox), Watch(max_file_age_days=None))
     deliver(inbox, "before.csv", "1,4,100", "NA,,?")
     query = sink.start(stream)
     try:
@@ -74,3 +81,55 @@ def test_a_restart_keeps_the_first_model(spark, tmp_path):
     sink = ParquetSink(str(tmp_path))
     assert pinned_model(spark, sink, lambda: line(1.0)) == line(1.0)
     assert pinned_model(spark, sink, lambda: line(2.0)) == line(1.0)
+
+
+def test_a_file_older_than_the_stated_age_is_ignored(spark, inbox, tmp_path):
+    sink = ParquetSink(str(tmp_path / "out"))
+    stream = streams.engine_figures(spark, str(inbox), Watch(max_file_age_days=30))
+    deliver(inbox, "new.csv", "1")
+    catch_up(spark, sink, stream)
+    for days, record in ((29, "2"), (31, "3")):
+        late = deliver(inbox, f"{days}.csv", record)
+        os.utime(late, (0, late.stat().st_mtime - days * 86400))
+    assert_same_rows(catch_up(spark, sink, stream).select("mpg"), [(1.0,), (2.0,)])
+
+
+def test_a_stream_keeps_its_settings_to_itself(spark, inbox):
+    with setting(spark, SHUFFLE_PARTITIONS, 100):
+        own = streams.daily_totals(spark, str(inbox)).sparkSession.conf
+        assert (own.get(SHUFFLE_PARTITIONS), spark.conf.get(SHUFFLE_PARTITIONS)) == ("16", "100")
+    assert spark.getActiveSession()._jsparkSession.equals(spark._jsparkSession)
+
+
+def test_every_stream_job_resumes_on_its_own_output(spark, tmp_path):
+    names, tables = [name for name in JOBS if "stream" in name], awkward_tables()
+
+    def run(name):
+        return JOBS[name](spark, str(tmp_path), str(tmp_path / name)).toArrow()
+
+    def run_all():
+        write_tables(tmp_path, tables)
+        return dict(zip(names, concurrently(spark, [partial(run, name) for name in names])))
+
+    def rows(table):
+        return [tuple(row.values()) for row in table.to_pylist()]
+
+    first, again = run_all(), run_all()
+    for name in names:
+        assert_same_rows(rows(again[name]), rows(first[name]))
+
+    # One file comes a second time under a new name, and the models' training tables are gone.
+    for archive in ("car_files", "profile_files"):
+        late = {"file_id": 99, "arrived_at": tables[archive][5]["arrived_at"]}
+        tables[archive].append(tables[archive][4] | late)
+    old_profiles, tables["cars"] = tables["member_profiles"], []
+    tables["member_profiles"] = [old_profiles[0] | {"profile_id": 999}]
+    grown = run_all()
+
+    write_tables(tmp_path, tables | {"member_profiles": old_profiles + tables["member_profiles"]})
+    for name in names:
+        if name in STATEMENTS:
+            assert_matches_sql(grown[name], duck_tables(str(tmp_path)), STATEMENTS[name])
+        else:
+            before, after = Counter(rows(first[name])), Counter(rows(grown[name]))
+            assert after > before and after.keys() == before.keys()

@@ -1,63 +1,75 @@
-"""A penalized logistic classifier on the terms of a text."""
+"""A penalized logistic classifier on the terms of a text, with one feature for every term."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from tablelab.execution import for_iterating
 from tablelab.frames import project
+from tablelab.functions.arrays import sparse_vector
 from tablelab.functions.sql import double, quoted
-from tablelab.models.term_space import TermSpace
+from tablelab.models.term_blocks import list_term_indices
+from tablelab.models.term_matrix import TermMatrix
+from tablelab.operators.ordering import number_rows
+from tablelab.sources.tables import store
 
-_TOLERANCE = 1e-4
+_TOLERANCE = 1e-6
+# The loss is strictly convex, so the tolerance always ends the fit. MLlib just needs a number.
+_MAX_ITERATIONS = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Without terms or with one class only there is no ``model``, just the ``base_rate``."""
+    """``terms`` is the table of each ``term`` with the ``index`` of its feature.
 
-    space: TermSpace
+    Without terms or with one class only there is no ``model``, just the ``base_rate``.
+    """
+
+    terms: DataFrame
     base_rate: float
     model: LogisticRegressionModel | None
 
     @classmethod
-    def fit(
-        cls, documents: DataFrame, label: str, penalty: float = 3.0, iterations: int = 10
-    ) -> TextClassifier:
-        """Fit a 0/1 ``label`` on stored documents, over their own frequent terms.
+    def fit(cls, matrix: TermMatrix, label: str, penalty: float = 3.0) -> TextClassifier:
+        """Fit a 0/1 ``label`` on all documents, over their own frequent terms, to convergence.
 
         ``penalty`` is the ridge weight against the summed loss, so it fades as the data grows.
         """
-        space = TermSpace.of(documents)
-        n, rate = documents.selectExpr("count(*)", f"coalesce(avg({quoted(label)}), 0.5D)").first()
-        if not space.n_terms or rate in (0, 1):
-            return cls(space, rate, None)
+        if not penalty > 0:
+            raise ValueError("The penalty must be positive.")
+        numbered = number_rows(matrix.own_terms().select("term").distinct(), ["term"], "place", 0)
+        terms = project(numbered, ["term"], index="int(place)")
+        summary = matrix.rows.selectExpr("count(*)", f"coalesce(avg({quoted(label)}), 0.5D)")
+        (n, rate), n_terms = summary.first(), terms.count()
+        if not n_terms or rate in (0, 1):
+            return cls(terms, rate, None)
         ridge = LogisticRegression(
             labelCol=label,
             regParam=penalty / n,
             standardization=False,
-            maxIter=iterations,
+            maxIter=_MAX_ITERATIONS,
             tol=_TOLERANCE,
         )
-        vectors = _features(space, project(documents, [label, "tokens"]))
-        return cls(space, rate, ridge.fit(for_iterating(vectors)))
+        return cls(terms, rate, ridge.fit(store(_features(matrix, terms, n_terms), "features")))
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Replace the documents' ``tokens`` with their ``probability`` of class 1."""
-        kept = [column for column in documents.columns if column != "tokens"]
+    def score(self, matrix: TermMatrix) -> DataFrame:
+        """Each document's own columns with its ``probability`` of class 1."""
+        kept = matrix.carried.names
         if self.model is None:
-            return project(documents, kept, probability=double(self.base_rate))
-        scored = self.model.transform(_features(self.space, documents))
+            return project(matrix.rows, kept, probability=double(self.base_rate))
+        scored = self.model.transform(_features(matrix, self.terms, self.model.numFeatures))
         scored = scored.withColumn("probability", vector_to_array(scored.probability)[1])
         return project(scored, [*kept, "probability"])
 
 
-def _features(space: TermSpace, documents: DataFrame) -> DataFrame:
+def _features(matrix: TermMatrix, terms: DataFrame, n_terms: int) -> DataFrame:
     """A term counts by being there, and a document has length 1 however long its text is."""
-    present = space.vectorize(documents, binary=True).withColumnRenamed("features", "_present")
-    return Normalizer(inputCol="_present", outputCol="features").transform(present)
+    schema = StructType([*matrix.carried, *StructType.fromDDL("_indices array<int>")])
+    indexed = matrix.map_blocks(matrix.listed(terms).drop("term"), list_term_indices, schema)
+    values = "array_repeat(1 / sqrt(greatest(size(_indices), 1)), size(_indices))"
+    features = sparse_vector(n_terms, "_indices", values)
+    return indexed.withColumn("features", features).drop("_indices")

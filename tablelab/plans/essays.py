@@ -10,6 +10,7 @@ from tablelab.execution import spread
 from tablelab.frames import derive, project
 from tablelab.functions.categories import MISSING
 from tablelab.functions.text import clean_text
+from tablelab.models.term_matrix import TermMatrix
 from tablelab.models.text_classifier import TextClassifier
 from tablelab.models.topics import (
     DEFAULT_ITERATIONS,
@@ -30,7 +31,13 @@ from tablelab.profiles.essays import (
     read_stop_words,
 )
 from tablelab.profiles.features import IS_TESTING, IS_TRAINING, with_split
-from tablelab.profiles.records import CATEGORIES, LABEL, read_profiles, read_raw_profiles
+from tablelab.profiles.records import (
+    CATEGORIES,
+    LABEL,
+    read_profile_dump,
+    read_profiles,
+    read_raw_profiles,
+)
 from tablelab.sources.tables import write_table
 from tablelab.workspace import materialize, new_folder
 
@@ -105,7 +112,7 @@ def essay_topic_top_terms(
 
     One iteration is enough to try the flow out. Raise ``iterations`` for topics worth reading.
     """
-    model = TopicModel.fit(materialize(_documents(spark, tables)), TOPICS, iterations, seed)
+    model = TopicModel.fit(TermMatrix.of(_documents(spark, tables)), TOPICS, iterations, seed)
     weights = write_table(model.term_weights(), output or new_folder(spark, "topic-terms"))
     return leading_terms(weights, LEADING_TERMS)
 
@@ -117,8 +124,8 @@ def essay_topic_term_weights(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The weight of every term in each of six fully trained topics."""
-    documents = materialize(_documents(spark, tables))
-    return TopicModel.fit(documents, TOPICS, iterations, seed).term_weights()
+    matrix = TermMatrix.of(_documents(spark, tables))
+    return TopicModel.fit(matrix, TOPICS, iterations, seed).term_weights()
 
 
 def essay_topic_mixtures(
@@ -128,8 +135,27 @@ def essay_topic_mixtures(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Each profile's mixture of six topics, and its main topic."""
-    documents = materialize(_documents(spark, tables, ["profile_id"]))
-    return TopicModel.fit(documents, TOPICS, iterations, seed).mixtures(documents)
+    matrix = TermMatrix.of(_documents(spark, tables, ["profile_id"]))
+    return TopicModel.fit(matrix, TOPICS, iterations, seed).mixtures(matrix).drop("n_unknown")
+
+
+def stored_topic_model_scoring(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    iterations: int = DEFAULT_ITERATIONS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Store six topics of the large profile file, load them again and describe the members.
+
+    The model has every term of that file. A member's other tokens are counted as ``n_unknown``.
+    """
+    output = output or new_folder(spark, "topic-model")
+    dump = essay_documents(read_profile_dump(spark, tables), read_stop_words(spark, tables))
+    TopicModel.fit(TermMatrix.of(dump), TOPICS, iterations, seed).save(output)
+    model = TopicModel.load(spark, output)
+    members = derive(_documents(spark, tables, ["profile_id"]), n_terms=f"{model.n_terms}L")
+    return model.mixtures(TermMatrix.of(members))
 
 
 def not_working_rates_by_topic(
@@ -139,8 +165,8 @@ def not_working_rates_by_topic(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The not-working rate among the profiles of each main topic, with a 95% interval."""
-    documents = materialize(_documents(spark, tables, [LABEL]))
-    mixtures = TopicModel.fit(documents, TOPICS, iterations, seed).mixtures(documents)
+    matrix = TermMatrix.of(_documents(spark, tables, [LABEL]))
+    mixtures = TopicModel.fit(matrix, TOPICS, iterations, seed).mixtures(matrix)
     described = materialize(project(mixtures, ["main_topic", LABEL]))
     return rates_against_pooled(described, ["main_topic"], LABEL)
 
@@ -153,16 +179,21 @@ def essay_topic_count_selection(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Choose the number of topics by the perplexity of the testing profiles' essays."""
-    stored = materialize(with_split(_documents(spark, tables, ["profile_id"])))
-    training, testing = stored.where(IS_TRAINING), stored.where(IS_TESTING)
+    training, testing = _split_matrices(spark, tables)
     return compare_topic_counts(training, testing, candidates, iterations, seed)
 
 
 def essay_not_working_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Learn who is not working from essay terms alone, and score the testing profiles."""
-    stored = materialize(with_split(_documents(spark, tables, ["profile_id", LABEL])))
-    classifier = TextClassifier.fit(stored.where(IS_TRAINING), LABEL)
-    return classifier.score(stored.where(IS_TESTING).drop("split"))
+    training, testing = _split_matrices(spark, tables, ["profile_id", LABEL])
+    return TextClassifier.fit(training, LABEL).score(testing)
+
+
+def _split_matrices(spark: SparkSession, tables: str, keep: Sequence[str] = ()) -> list[TermMatrix]:
+    """The term counts of the training profiles and of the testing ones."""
+    profiles, stop_words = with_split(read_profiles(spark, tables)), read_stop_words(spark, tables)
+    parts = [profiles.where(split) for split in (IS_TRAINING, IS_TESTING)]
+    return [TermMatrix.of(essay_documents(part, stop_words, keep)) for part in parts]
 
 
 def _documents(spark: SparkSession, tables: str, keep: Sequence[str] = ()) -> DataFrame:

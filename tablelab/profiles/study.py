@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.execution import concurrently
 from tablelab.frames import local_table
+from tablelab.models.network import NetworkSettings
+from tablelab.models.term_matrix import TermMatrix
 from tablelab.models.topics import TopicModel, leading_terms
 from tablelab.operators.binning import histogram, standardized_histogram
 from tablelab.operators.contingency import crosstab
@@ -17,8 +19,7 @@ from tablelab.profiles import classifiers, essays, exploration
 from tablelab.profiles.features import with_folds, write_training_table
 from tablelab.profiles.records import LABEL, read_profile_files
 from tablelab.sources.files import require_new
-from tablelab.sources.tables import write_table, write_tables
-from tablelab.workspace import materialize, new_folder
+from tablelab.sources.tables import store, write_table, write_tables
 
 _EXPLORATION: dict[str, Callable[[DataFrame], DataFrame]] = {
     "label_balance": partial(shares, by=[LABEL]),
@@ -45,14 +46,15 @@ def run_profile_study(
     output: str,
     stop_words: DataFrame | None = None,
     topic_iterations: int = essays.QUICK_LOOK_ITERATIONS,
+    network: NetworkSettings = NetworkSettings(),
 ) -> DataFrame:
     """``study_profiles`` of the CSV files in ``inbox``.
 
     They are parsed once, into a columnar copy from which every step reads only what it needs.
     """
     require_new(spark, output)
-    profiles = write_table(read_profile_files(spark, inbox), new_folder(spark, "profiles"))
-    return study_profiles(profiles, output, stop_words, topic_iterations)
+    profiles = store(read_profile_files(spark, inbox), "profiles")
+    return study_profiles(profiles, output, stop_words, topic_iterations, network)
 
 
 def study_profiles(
@@ -60,6 +62,7 @@ def study_profiles(
     output: str,
     stop_words: DataFrame | None = None,
     topic_iterations: int = essays.QUICK_LOOK_ITERATIONS,
+    network: NetworkSettings = NetworkSettings(),
 ) -> DataFrame:
     """Explore and model a stored table of cleaned profiles; return one row of headline figures.
 
@@ -74,24 +77,26 @@ def study_profiles(
         spark,
         [
             partial(_write_topics, profiles, stop_words, topic_iterations, output),
-            partial(_write_training_results, profiles, output),
+            partial(_write_training_results, profiles, network, output),
         ],
     )
     balance = {row[LABEL]: row.n for row in written["label_balance"].collect()}
     n_training = sum(balance.values())
-    network = written["network_predictions"].first()
+    scored = written["network_predictions"].first()
     overview = (
         profiles.count(),
         n_training,
         balance.get(1, 0) / n_training if n_training else None,
         n_terms,
         written["fold_auc"].first().mean_auc,
-        network and network.auc,
+        scored and scored.auc,
     )
     return local_table(spark, [overview], _OVERVIEW_SCHEMA)
 
 
-def _write_training_results(profiles: DataFrame, output: str) -> dict[str, DataFrame]:
+def _write_training_results(
+    profiles: DataFrame, network: NetworkSettings, output: str
+) -> dict[str, DataFrame]:
     spark = profiles.sparkSession
     training = write_training_table(profiles, f"{output}/training")
     folded = with_folds(classifiers.model_inputs(training))
@@ -102,7 +107,7 @@ def _write_training_results(profiles: DataFrame, output: str) -> dict[str, DataF
         return write_tables(spark, output, reports)
 
     others = {
-        "network_predictions": partial(classifiers.network_scores, folded),
+        "network_predictions": partial(classifiers.network_scores, folded, network),
         "coefficients": partial(classifiers.binomial_coefficients, folded),
         **{name: partial(report, training) for name, report in _EXPLORATION.items()},
     }
@@ -112,8 +117,8 @@ def _write_training_results(profiles: DataFrame, output: str) -> dict[str, DataF
 
 
 def _write_topics(profiles: DataFrame, stop_words: DataFrame, iterations: int, output: str) -> int:
-    documents = materialize(essays.essay_documents(profiles, stop_words))
-    model = TopicModel.fit(documents, essays.TOPICS, iterations)
+    matrix = TermMatrix.of(essays.essay_documents(profiles, stop_words))
+    model = TopicModel.fit(matrix, essays.TOPICS, iterations)
     weights = write_table(model.term_weights(), f"{output}/topic_term_weights")
     write_table(leading_terms(weights, essays.LEADING_TERMS), f"{output}/topic_top_terms")
-    return model.space.n_terms
+    return model.n_terms

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablelab.plans import essays, essays_sql
+from tablelab.plans import essays, essays_sql, profile_files_sql
 from tablelab.plans.common_sql import CATEGORIES, PROFILES
 from tests.support import JobResults, frame, local, pair_auc
 
@@ -12,6 +12,8 @@ NAMES = [
     "essay_topic_term_weights",
     "essay_topic_mixtures",
     "not_working_rates_by_topic",
+    "essay_topic_count_selection",
+    "stored_topic_model_scoring",
     "essay_frequent_terms_approx",
     "profiles_distinct_values_approx",
 ]
@@ -33,6 +35,12 @@ def relative_perplexity(counts, chances):
     return np.exp(np.average(np.log(overall / chances), weights=counts.n))
 
 
+def perplexity_within_topics(counts, main_topics):
+    grouped = counts.assign(topic=counts.profile_id.map(main_topics))
+    within = grouped.groupby(["topic", "term"]).n.transform("sum")
+    return relative_perplexity(counts, within / grouped.groupby("topic").n.transform("sum"))
+
+
 def test_trained_topics_explain_the_essays(results, counts):
     betas = results["essay_topic_term_weights"].pivot(index="term", columns="topic", values="beta")
     assert set(betas.index) == set(counts.term)
@@ -57,10 +65,33 @@ def test_main_topics_group_essays_that_use_the_same_terms(results, duck, counts)
     shares = np.stack(described.weights)
     assert shares.sum(axis=1) == pytest.approx(1)
     assert (shares.argmax(axis=1) == described.main_topic).all()
-
-    grouped = counts.assign(topic=counts.profile_id.map(described.main_topic))
-    within = grouped.groupby(["topic", "term"]).n.transform("sum")
-    assert relative_perplexity(counts, within / grouped.groupby("topic").n.transform("sum")) < 0.7
+    assert perplexity_within_topics(counts, described.main_topic) < 0.7
+
+
+def test_topics_of_the_large_file_describe_the_members(results, duck):
+    of_dump = f"({profile_files_sql.PROFILES_LARGE_CSV_INGEST})"
+    fitting = frame(duck, essays_sql.ESSAY_TOKENS.replace("member_profiles", of_dump)).tokens
+    users = fitting.map(set).explode().value_counts()
+    vocabulary = users.index[users >= 5]
+    tokens = frame(duck, essays_sql.ESSAY_TOKENS).set_index("profile_id")
+    used = tokens.tokens.explode().rename("term")
+    counts = used[used.isin(vocabulary)].reset_index().value_counts().rename("n").reset_index()
+
+    described = results["stored_topic_model_scoring"].set_index("profile_id")
+    assert set(described.n_terms) == {len(vocabulary)}
+    assert (described.n_tokens + described.n_unknown).to_dict() == tokens.n_tokens.to_dict()
+    known = described.n_tokens[described.n_tokens > 0]
+    assert known.to_dict() == counts.groupby("profile_id").n.sum().to_dict()
+    assert perplexity_within_topics(counts, described.main_topic) < 0.7
+
+
+def test_the_fewest_topics_near_the_best_perplexity_are_chosen(results):
+    compared = results["essay_topic_count_selection"].set_index("n_topics")
+    assert compared.index.tolist() == [2, 4, 6, 8, 10]
+    assert compared.n_heldout_tokens.nunique() == 1
+    assert compared.perplexity[6] < 0.9 * compared.perplexity[2]
+    near_best = compared.index[compared.perplexity <= 1.01 * compared.perplexity.min()]
+    assert compared.index[compared.chosen].tolist() == [near_best.min()]
 
 
 def test_rates_by_topic_cover_all_profiles_and_differ(results, duck):

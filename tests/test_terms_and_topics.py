@@ -1,14 +1,16 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tablelab.models.term_space import TermSpace
+from tablelab.models import term_matrix
+from tablelab.models.term_matrix import TermMatrix
 from tablelab.models.text_classifier import TextClassifier
 from tablelab.models.topics import TopicModel, compare_topic_counts
-from tablelab.operators import terms
+from tablelab.operators import lookup, terms
 from tablelab.profiles.essays import default_stop_words
-from tests.support import assert_same_rows, final_plan, local, pair_auc
+from tests.support import assert_same_rows, final_plan, local, pair_auc, setting
 
 THEMES = ("sea", "sky", "soil")
 
@@ -29,8 +31,11 @@ def documents(table, rows):
     return table("key int, tokens array<string>", rows)
 
 
-@pytest.mark.parametrize("most_inline", [100, 0])
-def test_stop_words_are_removed_alike_inline_and_by_join(monkeypatch, table, most_inline):
+@pytest.mark.parametrize("most_inline, most_broadcast", [(100, 0), (0, 1000), (0, 0)])
+def test_stop_words_are_removed_alike_inline_and_by_join(
+    monkeypatch, table, most_inline, most_broadcast
+):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", most_broadcast)
     monkeypatch.setattr(terms, "MAX_INLINE_STOP_WORDS", most_inline)
     texts = table(
         "key int, text string", [(1, "Zebra about don't cats ZEBRA cat"), (1, "about"), (2, "")]
@@ -56,47 +61,93 @@ def test_term_counts_do_not_depend_on_what_is_broadcast(
     assert ("SortMergeJoin" in final_plan(found)) == (most_broadcast == 30)
 
 
-def test_shared_slots_lose_no_term_and_no_token(documents, rows):
-    space = TermSpace.of(documents, max_slots=16)
-    assert (space.n_terms, len(space.slots)) == (37, 16)
-    model = TopicModel.fit(documents, 3, iterations=2, space=space)
-    weights = local(model.term_weights())
-    assert len(weights) == 3 * 37
-    assert (weights.beta > 0).all()
-    assert weights.groupby("topic").beta.sum().tolist() == pytest.approx([1, 1, 1])
-    lengths = model.mixtures(documents).select("key", "n_tokens")
-    assert_same_rows(lengths, [(key, 26 if key >= 0 else 0) for key, _ in rows])
+def betas(model):
+    return local(model.term_weights()).pivot(index="term", columns="topic", values="beta")
 
 
-def test_topics_recover_planted_themes_and_repeat_with_their_seed(documents):
-    first, second = (
-        local(TopicModel.fit(documents, 3).mixtures(documents)).dropna() for _ in range(2)
-    )
+def test_one_iteration_divides_every_token_of_every_document(documents, rows):
+    model = TopicModel.fit(TermMatrix.of(documents), 3, iterations=1)
+    used = Counter(token for _, tokens in rows for token in tokens)
+    expected = {term: n for term, n in used.items() if n > 1}
+    assert model.n_terms == len(expected) == 37
+    # A term's masses hold a prior of 1 between them.
+    assert {term: sum(mass) - 1 for term, mass in model.terms.collect()} == pytest.approx(expected)
+    assert (betas(model) > 0).all(axis=None)
+    assert betas(model).sum().tolist() == pytest.approx([1, 1, 1])
+
+
+def test_rare_and_very_long_terms_follow_their_own_theme(table, rows):
+    def rare(key):
+        return f"{THEMES[key % 3]}-{key // 15}" + "g" * 300 * (key < 15)
+
+    marked = [(key, [*tokens, rare(key)]) for key, tokens in rows if key >= 0]
+    matrix = TermMatrix.of(table("key int, tokens array<string>", marked))
+    leading = betas(TopicModel.fit(matrix, 3)).idxmax(axis=1)
+    assert len({leading[f"{theme}0"] for theme in THEMES}) == 3
+    assert all(leading[rare(key)] == leading[f"{THEMES[key % 3]}0"] for key, _ in marked)
+
+
+def test_topics_recover_planted_themes_however_the_documents_are_blocked(
+    monkeypatch, spark, documents
+):
+    def mixtures(parts):
+        matrix = TermMatrix.of(parts)
+        return local(TopicModel.fit(matrix, 3).mixtures(matrix)).dropna().sort_values("key")
+
+    first = mixtures(documents.coalesce(1))
+    monkeypatch.setattr(term_matrix, "BLOCK_BYTES", 1)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 20):
+        second = mixtures(documents)
     assert len(set(zip(first.key % 3, first.main_topic))) == first.main_topic.nunique() == 3
-    assert first.main_topic.tolist() == second.main_topic.tolist()
+    assert np.stack(first.weights) == pytest.approx(np.stack(second.weights))
+
+
+def test_a_stored_model_describes_each_document_by_itself(spark, documents, rows, tmp_path):
+    model = TopicModel.fit(TermMatrix.of(documents), 3, iterations=2)
+    model.save(str(tmp_path / "model"))
+    together = model.mixtures(TermMatrix.of(documents)).collect()
+    lengths = [(key, 26 * (key >= 0), int(key != -1)) for key, _ in rows]
+    assert_same_rows([row[:3] for row in together], lengths)
+    alone = TermMatrix.of(documents.where("key = 7"))
+    described = TopicModel.load(spark, str(tmp_path / "model")).mixtures(alone)
+    assert_same_rows(described, [row for row in together if row.key == 7], tolerance=1e-12)
 
 
 def test_the_planted_number_of_topics_is_chosen(documents):
-    training, held_out = documents.where("key < 180"), documents.where("key >= 180")
+    training, held_out = (TermMatrix.of(documents.where(f"key {s} 180")) for s in ("<", ">="))
     compared = compare_topic_counts(training, held_out, [2, 3, 6]).collect()
     assert [row.n_topics for row in compared if row.chosen] == [3]
+    assert compared[0].n_heldout_tokens == pytest.approx(60 * 26 / 2, rel=0.2)
 
 
 def test_documents_without_terms_have_no_topics(documents):
-    few = documents.where("key < 2")
-    model = TopicModel.fit(few, 3)
+    few = TermMatrix.of(documents.where("key < 2"))
+    model = TopicModel.fit(few, 3, iterations=2)
     assert model.term_weights().isEmpty()
-    assert set(model.mixtures(few).drop("key").collect()) == {(0, None, None)}
+    assert set(model.mixtures(few).drop("key", "n_unknown").collect()) == {(0, None, None)}
 
 
 def test_the_text_classifier_learns_a_planted_theme(documents):
     labelled = documents.selectExpr("*", "int(key % 3 = 0) AS label")
-    classifier = TextClassifier.fit(labelled.where("key >= 60"), "label")
-    scores = local(classifier.score(labelled.where("key < 60"))).set_index("key")
+    classifier = TextClassifier.fit(TermMatrix.of(labelled.where("key >= 60")), "label")
+    scores = local(classifier.score(TermMatrix.of(labelled.where("key < 60")))).set_index("key")
     assert pair_auc(scores.label, scores.probability) == 1
     assert scores.probability[-1] == scores.probability[-2]
 
 
+def test_the_text_classifier_ends_where_its_gradient_vanishes(documents, rows):
+    matrix = TermMatrix.of(documents.selectExpr("*", "int(key % 3 = 0 OR key % 7 = 0) AS label"))
+    classifier = TextClassifier.fit(matrix, "label", penalty=0.1)
+    scores = local(classifier.score(matrix)).set_index("key")
+    index = dict(classifier.terms.collect())
+    gradient = 0.1 * classifier.model.coefficients.toArray()
+    for key, tokens in rows:
+        if places := [index[token] for token in set(tokens) & set(index)]:
+            gradient[places] += (scores.probability[key] - scores.label[key]) / len(places) ** 0.5
+    assert len(gradient) == 37
+    assert np.abs(gradient).max() / len(rows) < 1e-5
+
+
 def test_the_text_classifier_of_one_class_predicts_it(documents):
-    labelled = documents.selectExpr("*", "1 AS label")
+    labelled = TermMatrix.of(documents.selectExpr("*", "1 AS label"))
     assert set(local(TextClassifier.fit(labelled, "label").score(labelled)).probability) == {1}

@@ -39,7 +39,7 @@ class NetworkSettings:
     """The widths of the hidden layers, the most L-BFGS iterations, and the seed of the start."""
 
     hidden: Sequence[int] = (64, 64)
-    iterations: int = 25
+    iterations: int = 100
     seed: int = DEFAULT_SEED
 
 
@@ -104,7 +104,7 @@ def _with_inputs(df: DataFrame, predictors: Sequence[str]) -> tuple[DataFrame, l
 
 def _fit(df: DataFrame, formula: Formula, census: Census, settings: NetworkSettings) -> Network:
     scalers = [census.scaler(column) for column in census.numbers]
-    design = census.design(census.numbers + census.categories, scalers)
+    design = census.design(census.numbers + census.categories, scalers).for_fitting()
     if not census.count:
         return Network(formula.predictors, design, None)
     layers = [len(design.names), *settings.hidden, 2]

@@ -102,19 +102,29 @@ def logistic_test_set_scores(
 
 
 def neural_net_holdout_scores(
-    spark: SparkSession, tables: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    tables: str,
+    seed: int = DEFAULT_SEED,
+    iterations: int = NetworkSettings.iterations,
 ) -> DataFrame:
     """Train the network on nine folds, then score and evaluate the first."""
-    return classifiers.network_scores(_folded(spark, tables), NetworkSettings(seed=seed))
+    settings = NetworkSettings(iterations=iterations, seed=seed)
+    return classifiers.network_scores(_folded(spark, tables), settings)
 
 
-def classifier_comparison(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def classifier_comparison(
+    spark: SparkSession,
+    tables: str,
+    seed: int = DEFAULT_SEED,
+    iterations: int = NetworkSettings.iterations,
+) -> DataFrame:
     """The mean held-out AUC of the logistic model, the smaller binomial one and the network.
 
     All three are refitted on the same ten folds, which shows what essay length and a non-linear
     model add.
     """
-    return classifiers.compare_classifiers(_folded(spark, tables), NetworkSettings(seed=seed))
+    settings = NetworkSettings(iterations=iterations, seed=seed)
+    return classifiers.compare_classifiers(_folded(spark, tables), settings)
 
 
 def _folded(spark: SparkSession, tables: str) -> DataFrame:

@@ -55,7 +55,7 @@ class Validation:
     def __init__(self, folded: DataFrame, folds: int = FOLDS, formula: str = FORMULA) -> None:
         cases = Cases.of(folded, formula, "fold")
         self.models: Sequence[LinearModel] = cases.fit_without_each(folds, SCALED)
-        self.outcomes = cases.held_out_outcomes(self.models)
+        self.outcomes = materialize(cases.held_out_outcomes(self.models))
 
     def areas(self) -> DataFrame:
         """``(resample, n_fit, n_heldout, auc, mean_auc)`` for every fold, empty ones too."""

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.cars.exploration import RASTER_RESOLUTION
 from tablelab.cars.records import MEASURES, PREDICTORS
+from tablelab.execution import concurrently
 from tablelab.frames import derive, local_table, project
 from tablelab.functions.categories import number_as_level
 from tablelab.functions.numbers import all_finite
 from tablelab.models.design import Category
+from tablelab.models.families import fit_glm
 from tablelab.models.least_squares import (
     cross_validate_least_squares,
     fit_least_squares,
@@ -29,6 +33,14 @@ STRONGER_ENGINES = range(260, 351, 10)
 
 HORSEPOWER_FORMULA = "mpg ~ hp"
 FULL_FORMULA = "mpg ~ ."
+FAMILY_FORMULAS = MappingProxyType(
+    {
+        "gaussian": "mpg ~ hp + wt",
+        "gamma": "mpg ~ hp + wt",
+        "poisson": "carb ~ hp + wt",
+        "binomial": "am ~ hp + wt",
+    }
+)
 
 
 def with_cylinder_category(cars: DataFrame, name: str = "cyl") -> DataFrame:
@@ -60,6 +72,19 @@ def category_summary(cars: DataFrame, name: str = "cached_cars") -> DataFrame:
     return summary.withColumn("term", F.regexp_replace("term", "^cyl_cyl_", "cyl_"))
 
 
+def family_coefficients(cars: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+    """The terms of one generalized linear model per family, fitted side by side."""
+    fits = [partial(fit_glm, cars, formula, family) for family, formula in formulas.items()]
+    rows = [
+        (family, *term, fit.model.n_fit, fit.deviance, fit.dispersion)
+        for family, fit in zip(formulas, concurrently(cars.sparkSession, fits))
+        for term in zip(fit.model.terms, fit.model.estimates, fit.model.std_errors)
+    ]
+    terms = "family string, term string, estimate double, std_error double"
+    schema = f"{terms}, n bigint, deviance double, dispersion double"
+    return local_table(cars.sparkSession, rows, schema)
+
+
 def residual_grid(cars: DataFrame) -> DataFrame:
     """The complete rows counted on a grid of their ``fitted`` mpg and its ``residual``."""
     fitted = cars.withColumn("fitted", fit_mpg(cars).prediction())

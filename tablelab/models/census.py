@@ -24,9 +24,6 @@ from tablelab.models.design import Category, Design, Number
 from tablelab.models.scaling import Scaler
 from tablelab.operators.moments import GroupedMoments, Moments, collect_moments
 
-# The most features that MLlib's generalized linear models accept.
-MAX_FEATURES = 4096
-
 
 class _Cell(NamedTuple):
     """The rows of a fold with two given levels. Categories go by position; the two may be one."""
@@ -104,7 +101,7 @@ class Census:
     def design(self, predictors: Sequence[str], scalers: Sequence[Scaler] = ()) -> Design:
         """Encode categories against their rarest level, and standardize the scalers' columns."""
         scaled = {s.column: Number(s.column, s.output, s.mean or 0.0, s.sd or 1.0) for s in scalers}
-        design = Design(
+        return Design(
             tuple(
                 Category(column, self.levels(column))
                 if column in self.categories
@@ -112,9 +109,6 @@ class Census:
                 for column in predictors
             )
         )
-        if len(design.names) > MAX_FEATURES:
-            raise ValueError(f"{list(predictors)} encode to more than {MAX_FEATURES} features.")
-        return design
 
     def moments(self, design: Design, label: str) -> Moments:
         """The moments of a design's unscaled features and the label. Needs a ``crossed`` census."""

@@ -8,7 +8,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.functions.sql import double, is_finite, quoted, string, strings
+from tablelab.functions.sql import double, is_finite, quoted, strings
+
+# The fits solve dense systems with a row and a column per feature. MLlib's stop here too.
+MAX_FITTED_FEATURES = 4096
 
 
 @dataclass(frozen=True)
@@ -25,8 +28,8 @@ class Number:
         return [self.name]
 
     @property
-    def features(self) -> list[str]:
-        return [f"({quoted(self.column)} - {double(self.center)}) / {double(self.scale)}"]
+    def features(self) -> str:
+        return f"array(({quoted(self.column)} - {double(self.center)}) / {double(self.scale)})"
 
     @property
     def encodable(self) -> str:
@@ -45,17 +48,24 @@ class Category:
         return [f"{self.column}_{level}" for level in self.levels[:-1]]
 
     @property
-    def features(self) -> list[str]:
-        return [f"double({self.value} = {string(level)})" for level in self.levels[:-1]]
+    def features(self) -> str:
+        """One lookup, however many levels: a stretch of a row of zeros with a 1 in its middle."""
+        width = len(self.names)
+        zeros = f"array_repeat(0D, {width})"
+        return f"slice(concat({zeros}, array(1D), {zeros}), {width + 2} - {self._place}, {width})"
 
     @property
     def encodable(self) -> str:
-        return f"{self.value} IN ({strings(self.levels)})" if self.levels else "false"
+        return f"{self._place} > 0"
 
     @property
     def value(self) -> str:
         return f"string({quoted(self.column)})"
 
+    @property
+    def _place(self) -> str:
+        return f"int(array_position(array({strings(self.levels)}), {self.value}))"
+
 
 @dataclass(frozen=True)
 class Design:
@@ -82,6 +92,13 @@ class Design:
         """The name of each feature position."""
         return [name for term in self.terms for name in term.names]
 
+    def for_fitting(self) -> Design:
+        """This design, unless it is too wide for a dense fit. Encoding alone has no such limit."""
+        if len(self.names) > MAX_FITTED_FEATURES:
+            columns = [term.column for term in self.terms]
+            raise ValueError(f"{columns} encode to more than {MAX_FITTED_FEATURES} features.")
+        return self
+
     def encodable(self) -> Column:
         """Whether a row has only finite numbers and known levels."""
         return F.expr(" AND ".join(["true", *(term.encodable for term in self.terms)]))
@@ -96,5 +113,5 @@ class Design:
         return df.where(self.encodable()).withColumn("features", array_to_vector(self._features()))
 
     def _features(self) -> Column:
-        features = ", ".join(feature for term in self.terms for feature in term.features)
-        return F.expr(f"CAST(array({features}) AS array<double>)")
+        features = ["CAST(array() AS array<double>)", *(term.features for term in self.terms)]
+        return F.expr(f"concat({', '.join(features)})")

@@ -146,7 +146,7 @@ def _error(model: LinearModel, census: Census, label: str) -> _Error:
 
 def _solve(census: Census, formula: Formula) -> LinearModel:
     """The least-squares model; of several equally good ones, that with the smallest slopes."""
-    design = census.design(formula.predictors)
+    design = census.design(formula.predictors).for_fitting()
     moments = census.moments(design, formula.label)
     n, width = moments.count, len(design.names)
     if not n:

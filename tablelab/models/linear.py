@@ -1,12 +1,11 @@
-"""A fitted linear or logistic model: its encoding and one coefficient per feature."""
+"""A fitted generalized linear model: its encoding and one coefficient per feature."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from itertools import islice
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,16 @@ from tablelab.operators.summaries import Z_95
 
 INTERCEPT = "(Intercept)"
 
+# Per link: SQL for the expected label, given the linear score.
+MEAN_OF_LINK = {
+    "identity": "{}",
+    "logit": "1D / (1D + exp(-({})))",
+    "log": "exp({})",
+    "inverse": "try_divide(1D, {})",
+}
+# The models with these links estimate their noise from the residuals.
+_DISPERSED_LINKS = ("identity", "inverse")
+
 _NEGLIGIBLE_P_VALUE = 1e-9
 _COEFFICIENT_SCHEMA = (
     "term string, estimate double, std_error double, statistic double, p_value double,"
@@ -34,14 +43,14 @@ class LinearModel:
     """
 
     design: Design
-    link: Literal["identity", "logit"]
+    link: str
     n_fit: int
     unique: bool
     estimates: Sequence[float | None]
     std_errors: Sequence[float | None]
 
     @classmethod
-    def unfitted(cls, design: Design, link: Literal["identity", "logit"]) -> LinearModel:
+    def unfitted(cls, design: Design, link: str) -> LinearModel:
         """The model of a table without usable rows. It predicts NULL."""
         unknown = [None] * (1 + len(design.names))
         return cls(design, link, 0, False, unknown, unknown)
@@ -64,13 +73,19 @@ class LinearModel:
         return _prediction([self], "0")
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
-        """Per term: its estimate, standard error, two-sided normal test and 95% interval."""
+        """Per term: its estimate, standard error, two-sided test and 95% interval.
+
+        They follow Student's t where the noise had to be estimated, and else the normal law.
+        """
+        freedom = self.n_fit - len(self.estimates)
+        is_student = self.link in _DISPERSED_LINKS and freedom > 0
+        critical, both_tails = _student(spark, freedom) if is_student else _normal()
         rows = []
         for term, estimate, error in zip(self.terms, self.estimates, self.std_errors):
             inference = [None] * 4
             if error:
-                statistic, margin = estimate / error, Z_95 * error
-                p_value = math.erfc(abs(statistic) / math.sqrt(2))
+                statistic, margin = estimate / error, critical * error
+                p_value = both_tails(statistic)
                 p_value = p_value if p_value >= _NEGLIGIBLE_P_VALUE else 0.0
                 inference = [statistic, p_value, estimate - margin, estimate + margin]
             rows.append((term, estimate, error, *inference))
@@ -107,7 +122,17 @@ def _prediction(models: Sequence[LinearModel], index: str) -> Column:
             summands.append(f"({quoted(term.column)} - {center}) * {slope}")
             usable.append(term.encodable)
     total = f"CASE WHEN {' AND '.join(usable)} THEN {' + '.join(summands)} END"
-    return F.expr(f"1D / (1D + exp(-({total})))" if models[0].link == "logit" else total)
+    return F.expr(MEAN_OF_LINK[models[0].link].format(total))
+
+
+def _normal() -> tuple[float, Callable[[float], float]]:
+    return Z_95, lambda z: math.erfc(abs(z) / math.sqrt(2))
+
+
+def _student(spark: SparkSession, freedom: int) -> tuple[float, Callable[[float], float]]:
+    """The 95% critical value and the two-sided p-value, from the library that MLlib uses too."""
+    law = getattr(spark._jvm, "org.apache.commons.math3.distribution.TDistribution")(float(freedom))
+    return law.inverseCumulativeProbability(0.975), lambda t: 2 * law.cumulativeProbability(-abs(t))
 
 
 def _effects(levels: Sequence[str], values: Sequence[float | None]) -> str:

@@ -68,7 +68,7 @@ class Cases:
     def fit(self, scaled: Sequence[str | Scaler] = ()) -> LinearModel:
         """The maximum-likelihood model. A name in ``scaled`` is standardized on these cases."""
         scalers = [self.census.scaler(s) if isinstance(s, str) else s for s in scaled]
-        design = self.census.design(self.predictors, scalers)
+        design = self.census.design(self.predictors, scalers).for_fitting()
         if not self.census.count:
             return LinearModel.unfitted(design, "logit")
         model = _fit_binomial(self.table, design, self.census)

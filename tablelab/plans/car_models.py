@@ -1,7 +1,9 @@
-"""Jobs that regress mpg on the other measures of a car."""
+"""Jobs that regress mpg, or another measure of a car, on its other measures."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.cars import regression
@@ -34,6 +36,17 @@ def mpg_coefficient_intervals(spark: SparkSession, tables: str) -> DataFrame:
     return regression.fit_mpg(read_cars(spark, tables)).coefficient_table(spark)
 
 
+def cars_glm_families(
+    spark: SparkSession, tables: str, formulas: Mapping[str, str] = regression.FAMILY_FORMULAS
+) -> DataFrame:
+    """Fit a continuous, a positive, a counted and a binary measure, each in the family it suits.
+
+    ``formulas`` maps a family to its formula. Each term's row has its estimate and standard error,
+    and repeats the rows used, the deviance and the dispersion of its model.
+    """
+    return regression.family_coefficients(read_cars(spark, tables), formulas)
+
+
 def mpg_residual_raster(spark: SparkSession, tables: str) -> DataFrame:
     """Cars counted on a grid of fitted mpg and residual, to show where the regression is off."""
     return regression.residual_grid(read_cars(spark, tables))

@@ -1,13 +1,17 @@
 """The car jobs that SQL cannot state, held to NumPy."""
 
 from collections import Counter
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.feature import RFormula, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 
 from tablelab.cars.records import MEASURES, PREDICTORS
+from tablelab.cars.regression import fit_mpg
 from tablelab.plans import car_reports, common_sql
 from tablelab.plans.catalog import STATEMENTS
 from tests.support import (
@@ -27,6 +31,7 @@ NAMES = [
     "mpg_category_regression",
     "mpg_regression_cross_validation",
     "mpg_coefficient_intervals",
+    "cars_glm_families",
     "mpg_residual_raster",
     "car_designs_scoring",
     "cars_quantiles_approx",
@@ -78,9 +83,43 @@ def test_coefficient_intervals(results, complete):
     features = one_hot(complete, complete, PREDICTORS)
     noise = (complete.mpg - predict(complete, complete)).var(ddof=features.shape[1])
     errors = np.sqrt(noise * np.linalg.inv(features.T @ features).diagonal())
-    low = least_squares(features, complete.mpg) - 1.96 * errors
-    found = results["mpg_coefficient_intervals"][["term", "std_error", "ci_low"]]
-    assert_same_rows(with_nulls(found), zip(features, errors, low))
+    estimates = least_squares(features, complete.mpg)
+    # The first terms of the expansion of Student's critical value, exact enough for so many cars.
+    z = NormalDist().inv_cdf(0.975)
+    margins = (z + (z**3 + z) / 4 / (len(features) - features.shape[1])) * errors
+    found = results["mpg_coefficient_intervals"].drop(columns="p_value")
+    tested = [estimates, errors, estimates / errors, estimates - margins, estimates + margins]
+    assert_same_rows(with_nulls(found), zip(features, *tested), tolerance=1e-7)
+
+
+def test_a_few_cars_are_tested_as_mllib_tests_them(spark, complete):
+    few = spark.createDataFrame(complete[["mpg", *PREDICTORS]].head(32))
+    encoded = RFormula(formula="mpg ~ .").fit(few).transform(few)
+    summary = LinearRegression(solver="normal").fit(encoded).summary
+    expected = zip([*PREDICTORS, "(Intercept)"], summary.tValues, summary.pValues)
+    found = fit_mpg(few).coefficient_table(spark).select("term", "statistic", "p_value")
+    assert_same_rows(found, expected, tolerance=1e-7)
+
+
+@pytest.mark.parametrize(
+    "family, label, legal",
+    [
+        ("gaussian", "mpg", "mpg == mpg"),
+        ("gamma", "mpg", "mpg > 0"),
+        ("poisson", "carb", "carb >= 0"),
+        ("binomial", "am", "am in (0, 1)"),
+    ],
+)
+def test_each_family_agrees_with_mllib(spark, results, cars, family, label, legal):
+    rows = cars[[label, "hp", "wt"]]
+    rows = spark.createDataFrame(rows[np.isfinite(rows).all(axis=1)].query(legal))
+    encoded = VectorAssembler(inputCols=["hp", "wt"], outputCol="features").transform(rows)
+    model = GeneralizedLinearRegression(family=family, labelCol=label, tol=1e-10).fit(encoded)
+    summary, estimates = model.summary, [*map(float, model.coefficients), model.intercept]
+    fit = (summary.numInstances, summary.deviance, summary.dispersion)
+    terms = zip(["hp", "wt", "(Intercept)"], estimates, summary.coefficientStandardErrors)
+    found = [row for row in results.rows("cars_glm_families") if row[0] == family]
+    assert_same_rows(found, [(family, *term, *fit) for term in terms], tolerance=1e-7)
 
 
 def test_the_residual_raster_counts_every_fitted_car(results, complete):

@@ -6,6 +6,8 @@ import pytest
 from pyspark.ml.feature import RFormula
 from pyspark.ml.regression import LinearRegression
 
+from tablelab.models.census import unscaled_design
+from tablelab.models.families import fit_glm
 from tablelab.models.formula import Formula
 from tablelab.models.least_squares import (
     cross_validate_least_squares,
@@ -164,3 +166,35 @@ def test_the_network_learns_what_no_line_can(df):
     scores = local(network.score(ring.where("fold = 1")))
     assert network.model.getLayers() == [2, 64, 64, 2]
     assert pair_auc(scores.flag, scores.probability) > 0.95
+
+
+def test_any_number_of_levels_is_encoded_though_not_fitted(spark):
+    rows = spark.range(5000).selectExpr("id", "format_string('%04d', id) AS level")
+    design = unscaled_design(rows, ["id", "level"])
+    places = "size(features)", "array_position(slice(features, 2, 9999), 1D)"
+    n_set = "aggregate(features, -id + 0D, (total, value) -> total + value)"
+    found = design.encode(rows).selectExpr("id", *places, n_set)
+    expected = [(key, 5000, key + 1, 1.0) for key in range(4999)] + [(4999, 5000, 0, 0.0)]
+    assert_same_rows(found, expected)
+    with pytest.raises(ValueError, match="more than 4096 features"):
+        design.for_fitting()
+
+
+def test_a_count_model_of_one_category_gives_the_logs_of_its_means(table):
+    rows = [("a", 1.0), ("a", 3.0), ("a", 8.0), ("b", 0.0), ("b", 2.0), ("b", -1.0), (None, 5.0)]
+    model = fit_glm(table("x string, y double", rows), "y ~ x", "poisson").model
+    assert (model.n_fit, model.terms) == (5, ["(Intercept)", "x_a"])
+    assert model.estimates == pytest.approx([0, math.log(4)], abs=1e-7)
+    assert model.std_errors == pytest.approx([(1 / 2) ** 0.5, (1 / 2 + 1 / 12) ** 0.5])
+
+
+def test_a_gamma_fit_recovers_from_a_step_to_negative_means(table):
+    rows = [(0.0, y) for y in (1.0, 2.0, 3.0)] * 10 + [(1.0, 500.0)]
+    model = fit_glm(table("x double, y double", rows), "y ~ x", "gamma").model
+    assert model.estimates == pytest.approx([1 / 2, 1 / 500 - 1 / 2])
+
+
+@pytest.mark.parametrize("rows", [[], [(1.0, 0.0), (2.0, 0.0)], [(1.0, 0.0), (1.0, 1.0)]])
+def test_a_family_without_a_unique_fit_says_so(table, rows):
+    model = fit_glm(table("x double, y double", rows), "y ~ x", "binomial").model
+    assert (model.n_fit, model.unique, model.std_errors) == (len(rows), False, [None, None])

@@ -7,14 +7,13 @@ Pass the side whose keys may repeat heavily as ``facts``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.execution import even_parts
 from tablelab.frames import collect_at_most, derive, project
-from tablelab.functions.sql import listed, quoted
+from tablelab.operators.skew import split_by_group_size
+from tablelab.sources.tables import store
 
 MAX_BROADCAST_ROWS = 10_000
 
@@ -34,26 +33,24 @@ def natural_full_join(facts: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def salted_full_join(facts: DataFrame, lookup: DataFrame) -> DataFrame:
-    """A full outer join of two large tables that spreads each key's facts over all tasks.
+    """A full outer join of two large tables that spreads each large key's facts over all tasks.
 
-    The salt is a hash of the whole row. A lookup row is copied only to the salts that its key
-    occurs with, so rare keys cost nothing extra.
+    Only the keys that a count finds large are salted, and their lookup rows are copied to every
+    salt. The salt is dealt out in turn, so it parts equal rows too. It is stored before the join,
+    so a task that is run again sees the same one.
     """
     keys = _shared_columns(facts, lookup)
-    salts = even_parts(facts.sparkSession)
-    salted = derive(facts, _salt=f"pmod(xxhash64({listed(facts.columns)}), {salts})")
-    copies = lookup.join(project(salted, [*keys, "_salt"]).distinct(), keys, "left")
-    return salted.join(copies, [*keys, "_salt"], "full").drop("_salt")
-
-
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """The join in which NULL matches NULL, as it does in a grouping."""
-    twins = {key: f"_right_{key}" for key in keys}
-    equal = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
-    joined = left.join(right.withColumnsRenamed(twins), F.expr(equal), how)
-    return joined.drop(*twins.values())
+    split = split_by_group_size(facts, keys)
+    if split.large is None:
+        return facts.join(lookup, keys, "full")
+    salts, large_keys = even_parts(facts.sparkSession), split.keys.hint(split.strategy)
+    turn = "monotonically_increasing_id() + spark_partition_id()"
+    salted = store(derive(split.large, _salt=f"int(({turn}) % {salts})"), "salted")
+    copies = lookup.join(large_keys, keys, "left_semi")
+    copies = copies.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    hot = salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    rest = split.small.join(lookup.join(large_keys, keys, "left_anti"), keys, "full")
+    return rest.unionByName(hot)
 
 
 def _shared_columns(left: DataFrame, right: DataFrame) -> list[str]:

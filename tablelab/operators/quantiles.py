@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from tablelab.frames import aggregate, derive, local_table, project
 from tablelab.functions.numbers import finite
 from tablelab.functions.sql import double, doubles, over, quoted
-from tablelab.operators.joins import null_safe_join
 from tablelab.operators.ordering import SLICE, UP_TO_HERE, slice_by_value, slice_offsets
 from tablelab.operators.selection import order_statistics
-from tablelab.operators.skew import split_by_group_size
+from tablelab.operators.skew import null_safe_join, split_by_group_size
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -70,7 +69,7 @@ def _overall_quantiles(df: DataFrame, column: str, probabilities: Sequence[float
 
 
 def _neighbours_per_group(values: DataFrame, positions: list[str], by: Sequence[str]) -> DataFrame:
-    small, large, strategy = split_by_group_size(values, by, "_value")
+    small, large, strategy, _ = split_by_group_size(values, by, "_value")
     found = _neighbours_by_sorting(small, positions, by)
     if large is None:
         return found

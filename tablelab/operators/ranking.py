@@ -11,9 +11,8 @@ from tablelab.execution import even_parts
 from tablelab.frames import aggregate, derive, project
 from tablelab.functions.numbers import all_finite, finite
 from tablelab.functions.sql import over, quoted
-from tablelab.operators.joins import null_safe_join
 from tablelab.operators.ordering import number_rows
-from tablelab.operators.skew import split_by_group_size
+from tablelab.operators.skew import null_safe_join, split_by_group_size
 from tablelab.workspace import materialize
 
 
@@ -32,7 +31,7 @@ def top_n_with_heavy_ties(
     df: DataFrame, by: Sequence[str], value: str, n: int, name: str
 ) -> DataFrame:
     """The same rows as ``top_n``, without bringing a large group's tied rows into one task."""
-    small, large, _ = split_by_group_size(df, by, value)
+    small, large, *_ = split_by_group_size(df, by, value)
     leaders = top_n(small, by, value, n, name)
     if large is None:
         return leaders

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablelab.frames import aggregate
 from tablelab.functions.sql import quoted
-from tablelab.operators.joins import null_safe_join
 from tablelab.workspace import materialize
 
 MAX_SMALL_GROUP = 20_000
@@ -19,19 +19,21 @@ MAX_BROADCAST_GROUPS = 200_000
 class SizeSplit(NamedTuple):
     """The rows of the small groups, and those of the large ones if there are any.
 
-    ``strategy`` is the join hint for a table that has a few rows per large group.
+    ``strategy`` is the join hint for a table that has a few rows per large group, such as the
+    table of their ``keys``.
     """
 
     small: DataFrame
     large: DataFrame | None
     strategy: str
+    keys: DataFrame | None = None
 
 
-def split_by_group_size(df: DataFrame, by: Sequence[str], column: str) -> SizeSplit:
-    """Count each group's non-null values of ``column`` in one scan, and part the rows by that."""
+def split_by_group_size(df: DataFrame, by: Sequence[str], column: str | None = None) -> SizeSplit:
+    """Count each group's rows, or its values of ``column``, in one scan; part the rows by that."""
     if not by:
         return SizeSplit(df.where("false"), df, "broadcast")
-    sizes = aggregate(df, by, _size=f"count({quoted(column)})")
+    sizes = aggregate(df, by, _size=f"count({quoted(column) if column else '*'})")
     keys = materialize(sizes.where(f"_size > {MAX_SMALL_GROUP}").drop("_size"))
     n_large = keys.count()
     # A merge join leaves it to adaptive execution to split the largest groups.
@@ -39,4 +41,15 @@ def split_by_group_size(df: DataFrame, by: Sequence[str], column: str) -> SizeSp
     if not n_large:
         return SizeSplit(df, None, strategy)
     small = null_safe_join(df, keys.hint(strategy), by, "left_anti")
-    return SizeSplit(small, null_safe_join(df, keys.hint(strategy), by, "left_semi"), strategy)
+    large = null_safe_join(df, keys.hint(strategy), by, "left_semi")
+    return SizeSplit(small, large, strategy, keys)
+
+
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The join in which NULL matches NULL, as it does in a grouping."""
+    twins = {key: f"_right_{key}" for key in keys}
+    equal = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(equal), how)
+    return joined.drop(*twins.values())

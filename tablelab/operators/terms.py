@@ -15,8 +15,10 @@ from tablelab.frames import aggregate, collect_at_most, derive, local_table, pro
 from tablelab.functions.arrays import item_counts
 from tablelab.functions.sql import quoted, strings
 from tablelab.functions.text import WORD_CHARACTERS, words
+from tablelab.operators.lookup import look_up
 from tablelab.operators.ordering import number_rows
 from tablelab.operators.ranking import top_n
+from tablelab.sources.tables import store
 from tablelab.workspace import materialize
 
 MIN_TOKEN_LENGTH = 4
@@ -95,7 +97,7 @@ def vocabulary(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
 def term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The sparse matrix of counts: each document's other columns with ``(term, n)``."""
     keys = [column for column in documents.columns if column != "tokens"]
-    bags = materialize(documents.withColumn("tokens", item_counts("tokens")))
+    bags = store(documents.withColumn("tokens", item_counts("tokens")), "term-counts")
     counts = _explode(bags, keys, "inline_outer(tokens) AS (term, n)")
     usage = aggregate(counts, ["term"], n_documents="count(*)", n_tokens="sum(n)")
     terms = materialize(usage.where(f"n_documents >= {min_documents}").drop("n_documents"))
@@ -144,10 +146,11 @@ def _explode(df: DataFrame, keep: Sequence[str], outer_generator: str) -> DataFr
 
 
 def _remove_by_join(documents: DataFrame, stopped: DataFrame) -> DataFrame:
-    numbered = materialize(derive(documents, _document="monotonically_increasing_id()"))
+    """Common words are hot keys, so where the list is too large to broadcast they are salted."""
+    numbered = store(derive(documents, _document="monotonically_increasing_id()"), "tokens")
     places = numbered.selectExpr("_document", "posexplode(tokens) AS (_place, _token)")
     kept = aggregate(
-        places.join(stopped.distinct(), "_token", "left_anti"),
+        look_up(places, stopped.distinct(), "_token", "left_anti", spread_by="_document"),
         ["_document"],
         _kept="sort_array(collect_list(struct(_place, _token)))._token",
     )

@@ -2,10 +2,9 @@ from collections import Counter
 
 import pytest
 
-from tablelab.execution import setting
-from tablelab.operators import joins
+from tablelab.operators import joins, skew
 from tablelab.operators.sampling import assign_fold, assign_split, sample_rows
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, final_plan, setting
 
 
 def test_every_place_in_every_partition_has_the_same_chance(spark):
@@ -38,8 +37,9 @@ def test_folds_are_even_within_a_split_of_the_same_seed(spark):
     assert sizes == pytest.approx(dict.fromkeys(range(1, 11), 400), abs=80)
 
 
-@pytest.mark.parametrize("most_broadcast", [100, 0])
-def test_the_full_join_equals_the_plain_one(monkeypatch, table, most_broadcast):
+@pytest.mark.parametrize("most_broadcast, small_group", [(100, 100), (0, 100), (0, 1)])
+def test_the_full_join_equals_the_plain_one(monkeypatch, table, most_broadcast, small_group):
+    monkeypatch.setattr(skew, "MAX_SMALL_GROUP", small_group)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_broadcast)
     facts = table("k int, a int", [(1, 0), (None, 0), (None, 0), *((2, a % 9) for a in range(20))])
     lookup = table("k int, b int", [(2, 1), (2, 2), (3, 3), (3, 3), (None, 4)])
@@ -56,9 +56,10 @@ def test_a_small_lookup_leaves_the_facts_in_place(spark, table):
 
 
 @pytest.mark.parametrize("hot_key", ["1", "NULL"])
-def test_salting_spreads_a_hot_key(spark, hot_key):
-    facts = spark.range(4000).selectExpr(f"if(id > 10, {hot_key}, id) AS k", "id AS a")
+def test_salting_spreads_a_hot_key_of_identical_rows(spark, hot_key):
+    facts = spark.range(40_000).selectExpr(f"if(id > 10, {hot_key}, id) AS k", "7 AS a")
     lookup = spark.range(50).selectExpr("id AS k", "id AS b")
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         tasks = joins.salted_full_join(facts, lookup).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == facts.join(lookup, "k", "full").count()
     assert max(Counter(tasks).values()) < 0.6 * len(tasks)

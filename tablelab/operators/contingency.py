@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import accumulate, combinations
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from tablelab.frames import aggregate, collect_at_most, derive, project
-from tablelab.functions.categories import MISSING
-from tablelab.functions.sql import double, over, quoted, string, strings
+from tablelab.functions.sql import over, string, strings
+from tablelab.operators.levels import level_of, rank_levels
 from tablelab.operators.ordering import UP_TO_HERE
 from tablelab.workspace import materialize
 
-# The most levels that are laid out side by side, as columns of a table or along a chart's axis.
+# The most levels that are laid out side by side as the columns of a table.
 MAX_SHOWN_LEVELS = 10_000
 
 
 def cell_counts(df: DataFrame, row: str, column: str) -> DataFrame:
     """``(row_level, column_level, n)`` for the non-empty cells, however many there are."""
-    levels = project(df, [], row_level=_level(row), column_level=_level(column))
+    levels = project(df, [], row_level=level_of(row), column_level=level_of(column))
     return aggregate(levels, ["row_level", "column_level"], n="count(*)")
 
 
@@ -29,6 +29,12 @@ def crosstab(df: DataFrame, row: str, column: str) -> DataFrame:
     return widen(cells, f"{row}_{column}")
 
 
+def shown_levels(cells: DataFrame) -> list[str] | None:
+    """The sorted column levels of ``cell_counts``, or None if they are too many to be columns."""
+    rows = collect_at_most(cells.select("column_level").distinct(), MAX_SHOWN_LEVELS)
+    return rows and sorted(level for (level,) in rows)
+
+
 def widen(
     cells: DataFrame, corner: str, levels: Sequence[str] | None = None, rest: str | None = None
 ) -> DataFrame:
@@ -36,8 +42,8 @@ def widen(
 
     ``levels`` defaults to all that occur. ``rest`` names one more column for the unlisted ones.
     """
-    if levels is None:
-        levels = sorted(_margin(cells, "column_level"))
+    if levels is None and (levels := shown_levels(cells)) is None:
+        raise ValueError(f"Over {MAX_SHOWN_LEVELS} levels cannot be laid out; use cell_counts.")
     counts = {
         name: f"sum(if(column_level = {string(level)}, n, 0))"
         for name, level in zip(_column_names(levels, taken=[corner, rest or "", "_row"]), levels)
@@ -49,52 +55,37 @@ def widen(
     return wide.withColumnRenamed("_row", corner)
 
 
-def order_levels(levels: Iterable[str], first: Sequence[str]) -> list[str]:
-    """The levels named in ``first`` in that order, then all others by code point."""
-    places = {level: place for place, level in enumerate(first)}
-    return sorted(levels, key=lambda level: (places.get(level, len(places)), level))
-
-
 def mosaic(
     df: DataFrame, x: str, y: str, x_order: Sequence[str] = (), y_order: Sequence[str] = ()
 ) -> DataFrame:
     """Tiles that fill the unit square, one per pair of levels, each with its share as its area.
 
     A level of ``x`` is a bar as wide as its share of all rows, and the levels of ``y`` are
-    stacked within it. Empty cells have tiles of no height. Levels follow ``order_levels``.
+    stacked within it. Empty cells have tiles of no height. Levels follow ``rank_levels``.
     """
     cells = materialize(cell_counts(df, y, x))
-    bars = _margin(cells, "column_level")
-    x_levels = order_levels(bars, x_order)
-    y_levels = order_levels(_margin(cells, "row_level"), y_order)
-    total = sum(bars.values()) or 1
-    edges = accumulate((bars[level] for level in x_levels), initial=0)
-    x_edges = f"array({', '.join(double(edge / total) for edge in edges)})"
-
-    ranked = derive(
-        cells, x_rank=f"int(array_position({_string_array(x_levels)}, column_level))"
-    )
-    grid = project(ranked, ["column_level", "x_rank"]).distinct()
-    grid = grid.selectExpr("*", f"posexplode({_string_array(y_levels)}) AS (place, row_level)")
-    tiles = aggregate(
-        ranked.unionByName(grid, allowMissingColumns=True).repartition("x_rank"),
-        ["x_rank", "column_level", "row_level"],
-        n="coalesce(sum(n), 0)",
-        y_rank="max(place) + 1",
-    )
-    stacked = derive(
-        tiles,
-        top=f"sum(n) {over(['x_rank'], 'y_rank', UP_TO_HERE)}",
-        bar=f"sum(n) {over(['x_rank'])}",
+    ranks = rank_levels(cells, {"column_level": x_order, "row_level": y_order}, weight="n")
+    layers = project(ranks.where("variable = 'row_level'"), [], row_level="level", y_rank="rank")
+    grid = project(
+        ranks.where("variable = 'column_level'"),
+        [],
+        column_level="level",
+        x_rank="rank",
+        bar="n",
+        x_min="(n_so_far - n) / n_total",
+        x_max="n_so_far / n_total",
+        y_rank=f"explode(sequence(1, {layers.count()}))",
     )
+    tiles = grid.join(layers, "y_rank").join(cells, ["column_level", "row_level"], "left")
+    stacked = derive(tiles.fillna(0, "n"), top=f"sum(n) {over(['x_rank'], 'y_rank', UP_TO_HERE)}")
     return project(
         stacked,
         [],
         **{y: "row_level", x: "column_level"},
         n="n",
         **{f"{y}_rank": "y_rank", f"{x}_rank": "x_rank"},
-        x_min=f"{x_edges}[x_rank - 1]",
-        x_max=f"{x_edges}[x_rank]",
+        x_min="x_min",
+        x_max="x_max",
         y_min="(top - n) / bar",
         y_max="top / bar",
     )
@@ -109,7 +100,7 @@ def association(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = list(combinations(columns, 2))
     if not pairs:
         raise ValueError("At least two columns are needed.")
-    both = ", ".join(f"struct({_level(x)} AS a, {_level(y)} AS b)" for x, y in pairs)
+    both = ", ".join(f"struct({level_of(x)} AS a, {level_of(y)} AS b)" for x, y in pairs)
     observed = df.selectExpr(f"posexplode(array({both})) AS (pair, cell)").select("pair", "cell.*")
     cells = aggregate(observed, ["pair", "a", "b"], n="count(*)")
     row_totals = aggregate(cells, ["pair", "a"], row_total="sum(n)")
@@ -140,21 +131,10 @@ def association(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _level(column: str) -> str:
-    return f"coalesce(string({quoted(column)}), {string(MISSING)})"
-
-
 def _string_array(values: Iterable[str]) -> str:
     return f"CAST(array({strings(values)}) AS array<string>)"
 
 
-def _margin(cells: DataFrame, side: str) -> dict[str, int]:
-    rows = collect_at_most(aggregate(cells, [side], n="sum(n)"), MAX_SHOWN_LEVELS)
-    if rows is None:
-        raise ValueError(f"Over {MAX_SHOWN_LEVELS} levels cannot be laid out; use cell_counts.")
-    return dict(rows)
-
-
 def _column_names(levels: Sequence[str], taken: Sequence[str]) -> list[str]:
     """The levels as column names, lengthened where Spark could not tell two of them apart."""
     names, used = [], {"", *(name.lower() for name in taken)}

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations, combinations_with_replacement, product
 
 from pyspark.sql import DataFrame
 
 from tablelab.frames import derive, local_table
 from tablelab.functions.numbers import all_finite, finite
-from tablelab.functions.sql import quoted, strings
+from tablelab.functions.sql import double, is_finite, quoted, strings
 from tablelab.operators.moments import Moments, collect_moments
 
 # Twelve columns have at most 4,096 patterns of missing values, and their sums still fit into
@@ -35,9 +35,10 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(x, y, n, r)``, each pair over the ``n`` rows where both are finite; no ``r`` for x = y.
 
     Rows are summed once per pattern of missing values instead of once per pair. A pair's sums
-    are then those of the patterns in which both its columns are present.
+    are then those of the patterns in which both its columns are present. A pair whose own rows
+    lie far from the origin of those sums, for their spread, is measured again around its own means.
     """
-    found = {}
+    found, doubtful = {}, {}
     for scanned in _column_sets(list(columns)):
         values = df.select(*map(finite, scanned)).toDF(*scanned)
         bits = [f"if({quoted(c)} IS NULL, 0, {1 << place})" for place, c in enumerate(scanned)]
@@ -45,6 +46,10 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for (i, x), (j, y) in combinations_with_replacement(enumerate(scanned), 2):
             moments = patterns.merged(present=[i, j])
             found[x, y] = found[y, x] = (moments.count, None if i == j else _pearson(moments, i, j))
+            if i != j and (moments.is_imprecise(i) or moments.is_imprecise(j)):
+                doubtful[x, y] = moments.means[[i, j]]
+    for (x, y), r in zip(doubtful, _centred_correlations(df, doubtful)):
+        found[x, y] = found[y, x] = (found[x, y][0], r)
     rows = [(x, y, *found[x, y]) for x, y in product(columns, repeat=2)]
     return local_table(df.sparkSession, rows, "x string, y string, n bigint, r double")
 
@@ -66,6 +71,20 @@ def _column_sets(columns: list[str]) -> Iterator[list[str]]:
         yield first + second
 
 
+def _centred_correlations(
+    df: DataFrame, means: Mapping[tuple[str, str], Sequence[float]]
+) -> Sequence[float | None]:
+    """The correlation of each pair, in one scan. A column varies if its extremes differ."""
+    correlations = []
+    for pair, centres in means.items():
+        both = " AND ".join(is_finite(f"double({quoted(column)})") for column in pair)
+        x, y = (f"if({both}, {quoted(c)} - {double(mean)}, NULL)" for c, mean in zip(pair, centres))
+        r = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+        correlations.append(f"if(min({x}) < max({x}) AND min({y}) < max({y}), {r}, NULL)")
+    found = df.selectExpr(*correlations).first() if correlations else ()
+    return [r and max(-1.0, min(1.0, r)) for r in found]
+
+
 def _pearson(moments: Moments, i: int, j: int) -> float | None:
     scatter = moments.scatter
     spread = math.sqrt(scatter[i, i]) * math.sqrt(scatter[j, j])

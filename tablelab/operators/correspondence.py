@@ -1,13 +1,11 @@
 """Simple correspondence analysis (Greenacre, 1984) of a contingency table of any size.
 
-The table stays sparse and distributed throughout. With few column levels the axes come from one
-Gram matrix. With many they come from reciprocal averaging (Hill, 1973), which needs only joins.
+The table stays sparse and distributed throughout. If one side has few levels, the axes come from
+one Gram matrix. Otherwise they come from reciprocal averaging (Hill, 1973), by joins alone.
 """
 
 from __future__ import annotations
 
-import warnings
-
 import numpy as np
 from pyspark.mllib.linalg import VectorUDT
 from pyspark.mllib.linalg.distributed import RowMatrix
@@ -32,39 +30,55 @@ _CONTRIBUTION_DECIMALS = 10
 
 # Axes beyond the wanted two are carried along because they speed up convergence.
 _TRIAL_AXES = tuple(f"axis{number}" for number in range(10))
-_MAX_AVERAGINGS = 100
 _SETTLED = 1e-13
 
 
 def correspondence(df: DataFrame, row: str, column: str) -> DataFrame:
     """``(variable, level, n, dim1, dim2)``: principal coordinates on the two leading axes.
 
-    Pass the variable with fewer levels as ``column``. On each axis, the column level that
-    contributes most lies on the positive side. An axis without inertia is NULL.
+    On each axis, the level of ``column`` that contributes most lies on the positive side. An axis
+    without inertia is NULL.
     """
     cells = materialize(cell_counts(df, row, column))
-    margin = aggregate(cells, ["column_level"], n="sum(n)")
-    few_levels = collect_at_most(margin, MAX_GRAM_LEVELS)
+    margins = {side: aggregate(cells, [side], n="sum(n)") for side in ("row_level", "column_level")}
+    few_levels, turned = collect_at_most(margins["column_level"], MAX_GRAM_LEVELS), False
+    # The analysis is symmetric, so it can work from the side with fewer levels.
+    if few_levels is None and margins["row_level"].count() < margins["column_level"].count():
+        few_levels, turned = collect_at_most(margins["row_level"], MAX_GRAM_LEVELS), True
+        cells = cells.toDF("column_level", "row_level", "n")
     if few_levels is None:
-        standard, inertias = _axes_by_averaging(cells, margin)
+        standard, inertias = _axes_by_averaging(cells)
     else:
         standard, inertias = _axes_from_gram(cells, few_levels)
     joined = standard if few_levels is None else F.broadcast(standard)
-    rows = _average(cells, joined, "column_level", "row_level", DIMENSIONS)
-    columns = project(
-        standard,
-        ["column_level", "n"],
-        **{dim: f"{dim} * sqrt({double(inertia)})" for dim, inertia in zip(DIMENSIONS, inertias)},
-    )
-    names = ["level", "n", *DIMENSIONS]
-    both = stack_tables({row: rows.toDF(*names), column: columns.toDF(*names)}, "variable")
+    principal = {dim: f"{dim} * sqrt({double(max(i, 0))})" for dim, i in zip(DIMENSIONS, inertias)}
+    sides = [
+        _average(cells, joined, "column_level", "row_level", DIMENSIONS),
+        project(standard, ["column_level", "n"], **principal),
+    ]
+    rows, columns = (side.toDF("level", "n", *DIMENSIONS) for side in sides[:: -1 if turned else 1])
+    signs = _signs(columns, inertias)
     tidied = {
-        dim: f"if(abs({dim}) < {double(_NEGLIGIBLE_COORDINATE)}, 0D, {dim})"
-        if inertia >= _MIN_INERTIA
+        dim: f"if(abs({dim}) < {double(_NEGLIGIBLE_COORDINATE)}, 0D, {dim} * {signs[dim]})"
+        if dim in signs
         else double(None)
-        for dim, inertia in zip(DIMENSIONS, inertias)
+        for dim in DIMENSIONS
+    }
+    return derive(stack_tables({row: rows, column: columns}, "variable"), **tidied)
+
+
+def _signs(points: DataFrame, inertias: np.ndarray) -> dict[str, int]:
+    """For each axis that has inertia, the side of the level that contributes most to it."""
+    axes = {dim: inertia for dim, inertia in zip(DIMENSIONS, inertias) if inertia >= _MIN_INERTIA}
+    if not axes:
+        return {}
+    shares = points.withColumn("share", F.col("n") / points.selectExpr("sum(n)").scalar())
+    leaders = {
+        dim: f"int(sign(min_by({dim}, struct("
+        f"-round(share * {dim} * {dim} / {double(inertia)}, {_CONTRIBUTION_DECIMALS}), level))))"
+        for dim, inertia in axes.items()
     }
-    return derive(both, **tidied)
+    return aggregate(shares, [], **leaders).first().asDict()
 
 
 def _average(
@@ -85,8 +99,7 @@ def _axes_from_gram(cells: DataFrame, margin: list[Row]) -> tuple[DataFrame, np.
         gram = _gram(cells, [level for level, _ in margin]) / counts.sum() / np.outer(roots, roots)
         values, vectors = np.linalg.eigh(gram - np.outer(roots, roots))
         inertias, vectors = values[::-1][: len(DIMENSIONS)], vectors[:, ::-1][:, : len(DIMENSIONS)]
-        leading = np.round(vectors**2, _CONTRIBUTION_DECIMALS).argmax(axis=0)
-        standard = vectors * np.sign(vectors[leading].diagonal()) / roots[:, None]
+        standard = vectors / roots[:, None]
     table = local_table(
         spark,
         [(level, n, *place) for (level, n), place in zip(margin, standard)],
@@ -109,31 +122,20 @@ def _gram(cells: DataFrame, levels: list[str]) -> np.ndarray:
     return RowMatrix(vectors, numCols=len(levels)).computeGramianMatrix().toArray()
 
 
-def _axes_by_averaging(cells: DataFrame, margin: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """The same as ``_axes_from_gram`` by subspace iteration; no level leaves the cluster."""
+def _axes_by_averaging(cells: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The same as ``_axes_from_gram`` by subspace iteration; no level leaves the cluster.
+
+    The inertias found rise from round to round and cannot pass the true ones, so they settle.
+    """
     start = {axis: f"xxhash64(column_level, '{axis}') / {2**63}D" for axis in _TRIAL_AXES}
-    standard, inertias = derive(margin, **start), np.full(len(DIMENSIONS), np.inf)
-    for _ in range(_MAX_AVERAGINGS):
+    standard = derive(aggregate(cells, ["column_level"], n="sum(n)"), **start)
+    previous, inertias = np.zeros(len(DIMENSIONS)), np.full(len(DIMENSIONS), np.inf)
+    while np.abs(inertias - previous).max() > _SETTLED:
         rows = _average(cells, standard, "column_level", "row_level", _TRIAL_AXES)
         averaged = materialize(_average(cells, rows, "row_level", "column_level", _TRIAL_AXES))
         previous = inertias
         standard, inertias = _orthonormalize(averaged)
-        if np.abs(inertias - previous).max() <= _SETTLED:
-            break
-    else:
-        warnings.warn("The leading axes are too close in inertia to settle.", stacklevel=3)
-    axes = project(standard, ["column_level", "n"], **dict(zip(DIMENSIONS, _TRIAL_AXES)))
-    total = axes.selectExpr("sum(n)").first()[0]
-    sides = aggregate(
-        axes,
-        [],
-        **{
-            dim: f"sign(min_by({dim}, struct("
-            f"-round(n / {total} * {dim} * {dim}, {_CONTRIBUTION_DECIMALS}), column_level)))"
-            for dim in DIMENSIONS
-        },
-    ).first()
-    return derive(axes, **{dim: f"{dim} * {double(sides[dim])}" for dim in DIMENSIONS}), inertias
+    return project(standard, ["column_level", "n"], **dict(zip(DIMENSIONS, _TRIAL_AXES))), inertias
 
 
 def _orthonormalize(scores: DataFrame) -> tuple[DataFrame, np.ndarray]:

@@ -47,6 +47,10 @@ class Moments:
         varies = centred.diagonal() > _CONSTANT * products.diagonal()
         return np.where(np.outer(varies, varies), centred, 0.0)
 
+    def is_imprecise(self, place: int) -> bool:
+        """Whether a column lies so far from the origin, for its spread, that digits are lost."""
+        return self.scatter[place, place] < _IMPRECISE * self.sums[place + 1, place + 1]
+
 
 @dataclass(frozen=True)
 class GroupedMoments:
@@ -79,7 +83,7 @@ def collect_moments(
     origin = np.zeros(len(columns))
     for place in range(len(columns)):
         present = grouped.merged(present=[place])
-        if present.scatter[place, place] < _IMPRECISE * present.sums[place + 1, place + 1]:
+        if present.is_imprecise(place):
             origin[place] = present.means[place]
     return _sum_products(df, columns, by, weight, origin) if origin.any() else grouped
 

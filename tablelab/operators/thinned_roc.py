@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from tablelab.frames import aggregate, derive, project
 from tablelab.functions.sql import over
 from tablelab.operators.classification import outcomes_of
-from tablelab.operators.joins import null_safe_join
 from tablelab.operators.ordering import UP_TO_HERE, WHOLE_GROUP
 from tablelab.operators.sketches import quantile_sketches, sketch_count, sketch_quantiles
+from tablelab.operators.skew import null_safe_join
 from tablelab.workspace import materialize
 
 # Each threshold gives up to two points, so a curve stays below 2,000.

@@ -20,7 +20,7 @@ from tablelab.operators.sampling import DEFAULT_SEED, sample_rows
 from tablelab.operators.sketches import approximate_quantiles
 from tablelab.operators.summaries import summarise
 from tablelab.sources.archive import read_archive
-from tablelab.sources.tables import run_sql, write_table
+from tablelab.sources.tables import run_sql, write_in_order
 from tablelab.workspace import new_folder
 
 
@@ -130,7 +130,7 @@ def cars_sorted_export(spark: SparkSession, tables: str, output: str | None = No
     order = [F.asc_nulls_last("cyl"), F.desc_nulls_last("mpg"), "car_id"]
     numbered = number_rows(map_columns(cars, finite, ["cyl", "mpg"]), order, "ordinal")
     export = project(numbered, ["ordinal", *cars.columns])
-    return write_table(export, output or new_folder(spark, "sorted-cars"))
+    return write_in_order(export, output or new_folder(spark, "sorted-cars"), "ordinal")
 
 
 def cars_designs_full_join(spark: SparkSession, tables: str) -> DataFrame:

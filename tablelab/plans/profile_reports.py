@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +12,10 @@ from tablelab.models.folds import fold_scaling
 from tablelab.models.scaling import Scaler
 from tablelab.operators import summaries
 from tablelab.operators.binning import histogram, standardized_histogram
-from tablelab.operators.contingency import association, cell_counts, widen
+from tablelab.operators.contingency import association, cell_counts, shown_levels, widen
 from tablelab.operators.correlation import pairwise_correlations
 from tablelab.operators.correspondence import correspondence
+from tablelab.operators.levels import order_levels
 from tablelab.operators.ranking import order_by_mean
 from tablelab.operators.reshape import columns_starting_with, map_columns
 from tablelab.operators.sampling import DEFAULT_SEED
@@ -123,12 +124,29 @@ def essay_length_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drinks_drugs_crosstab(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Drinking against drug use with a fixed set of columns; write it with one per level found."""
+    """Drinking against drug use with a fixed set of columns; write it with one per level found.
+
+    Should there be more levels than a table can have columns, the same counts are written as one
+    row per cell.
+    """
     cells = materialize(cell_counts(read_raw_profiles(spark, tables), "drinks", "drugs"))
-    write_table(widen(cells, "drinks_drugs"), output or new_folder(spark, "crosstab"))
+    levels = shown_levels(cells)
+    complete = cells if levels is None else widen(cells, "drinks_drugs", levels)
+    write_table(complete, output or new_folder(spark, "crosstab"))
     return widen(cells, "drinks_drugs", sorted(exploration.DRUGS_ORDER), rest="other_levels")
 
 
+def profiles_level_ranks(
+    spark: SparkSession, tables: str, orders: Mapping[str, Sequence[str]] = exploration.LEVEL_ORDERS
+) -> DataFrame:
+    """Each profile's drinks, drugs and town with their ranks, for sorting and for chart axes.
+
+    ``orders`` maps a column to the levels that come first. All others follow by code point.
+    """
+    answers = project(read_raw_profiles(spark, tables), ["profile_id", *orders])
+    return order_levels(answers, orders, "profile_id")
+
+
 def drinks_drugs_mosaic(spark: SparkSession, tables: str) -> DataFrame:
     """The tiles of a mosaic chart of drinking against drug use.
 

@@ -164,3 +164,14 @@ SELECT fold::INT AS fold, (SELECT count(*) FROM training) - count(own) AS n_asse
        count(own) AS n_analysis, avg(age) AS mean_age, stddev_samp(age) AS sd_age
 FROM range(1, 11) AS folds(fold) LEFT JOIN training ON own != fold GROUP BY fold
 """
+
+PROFILES_LEVEL_RANKS = f"""
+SELECT *,
+       dense_rank() OVER (ORDER BY list_position(['missing', 'not at all', 'rarely', 'socially',
+           'very often', 'desperately'], drinks) NULLS LAST, drinks)::INT AS drinks_rank,
+       dense_rank() OVER (ORDER BY list_position(['missing', 'never', 'sometimes', 'often'], drugs)
+           NULLS LAST, drugs)::INT AS drugs_rank,
+       dense_rank() OVER (ORDER BY town != 'missing', town)::INT AS town_rank
+FROM (SELECT profile_id, {each("coalesce({0}, 'missing') AS {0}", ("drinks", "drugs", "town"))}
+      FROM member_profiles)
+"""

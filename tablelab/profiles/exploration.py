@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame
 
 from tablelab.frames import project
@@ -16,6 +18,7 @@ from tablelab.workspace import materialize
 # The answers in the order in which charts show them. Any others follow.
 DRINKS_ORDER = ("missing", "not at all", "rarely", "socially", "very often", "desperately")
 DRUGS_ORDER = ("missing", "never", "sometimes", "often")
+LEVEL_ORDERS = MappingProxyType({"drinks": DRINKS_ORDER, "drugs": DRUGS_ORDER, "town": ["missing"]})
 
 ESSAY_LENGTH_BINS = 100
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablelab.models.scaling import Scaler
+from tablelab.operators import contingency
 from tablelab.plans import common_sql, profile_files, profile_models, profile_reports
 from tablelab.plans.catalog import STATEMENTS
 from tablelab.profiles.classifiers import PREDICTORS
@@ -16,6 +17,7 @@ from tests.support import (
     JobResults,
     assert_matches_sql,
     assert_same_rows,
+    duck_tables,
     frame,
     logistic,
     newton_logit,
@@ -192,6 +194,38 @@ def test_correspondence_equals_the_dense_decomposition(results, profiles, row, c
     assert_same_rows(found.itertuples(index=False), expected)
 
 
+def test_correspondence_points_carry_their_counts_and_labels(spark, results, profiles, awkward):
+    counted = results["town_job_correspondence"].query("variable == 'job'").set_index("level").n
+    jobs = profiles.job.fillna("missing").str.lower().str.strip(" ")
+    assert counted.to_dict() == jobs.value_counts().to_dict()
+    points = profile_reports.drinks_drugs_correspondence(spark, awkward).select("level", "label")
+    assert {point for point in points.collect() if point.level != point.label} == {("a_b", "a b")}
+
+
+@pytest.mark.parametrize("most_columns", [100, 2])
+def test_the_written_crosstab_has_every_level(
+    monkeypatch, spark, sample, profiles, tmp_path, most_columns
+):
+    monkeypatch.setattr(contingency, "MAX_SHOWN_LEVELS", most_columns)
+    fixed = profile_reports.drinks_drugs_crosstab(spark, sample, str(tmp_path / "table"))
+    expected = pd.crosstab(profiles.drinks, profiles.drugs)
+    assert fixed.count() == len(expected)
+    written = pd.read_parquet(tmp_path / "table")
+    if most_columns > expected.shape[1]:
+        wide = written.set_index("drinks_drugs")
+    else:
+        wide = written.pivot(index="row_level", columns="column_level", values="n").fillna(0)
+    assert wide.to_dict() == expected.to_dict()
+
+
+def test_the_written_training_table_keeps_town_and_essays(spark, awkward, tmp_path):
+    profile_files.training_table_from_csv(spark, awkward, str(tmp_path / "table"))
+    columns = ["profile_id", "town", *common_sql.ESSAYS]
+    stated = f"SELECT {', '.join(columns)} FROM {common_sql.FILE_PROFILES} WHERE split = 'training'"
+    written = pq.read_table(tmp_path / "table", columns=columns)
+    assert_matches_sql(written, duck_tables(awkward), stated)
+
+
 def raw_records(duck):
     source = common_sql.csv_fields("profile_files")
     rows = duck.execute(f"SELECT list_resize(fields, 21) FROM ({source})").fetchall()

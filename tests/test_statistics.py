@@ -4,10 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablelab.operators import contingency, correspondence, thinned_roc
+from tablelab.operators import contingency, correspondence, lookup, thinned_roc
 from tablelab.operators.binning import histogram
 from tablelab.operators.classification import area_under_roc, outcomes_of, roc_curve
 from tablelab.operators.correlation import correlation_matrix, pairwise_correlations
+from tablelab.operators.levels import order_levels
 from tablelab.operators.sketches import approximate_quantiles, frequent_items
 from tablelab.plans import scores, scores_sql
 from tablelab.sources.tables import write_table
@@ -45,6 +46,12 @@ def test_an_outlier_spoils_no_pair_that_leaves_it_out(table):
     assert found.where("x = 'a' AND y = 'b'").first().r == pytest.approx(expected)
 
 
+def test_a_pair_far_from_the_other_rows_is_not_taken_for_constant(table):
+    rows = [(1e6 + i, float(i)) for i in range(20)] + [(0.0, None)] * 20
+    found = pairwise_correlations(table("a double, b double", rows), ["a", "b"])
+    assert_same_rows(found.where("x < y"), [("a", "b", 20, 1.0)])
+
+
 def test_wide_tables_are_correlated_block_by_block(spark):
     draw = np.random.default_rng(2)
     wide = pd.DataFrame(draw.normal(size=(60, 14)), columns=[f"c.{i}" for i in range(14)])
@@ -95,6 +102,36 @@ def test_both_ways_to_the_correspondence_axes_agree(monkeypatch, table, gram_lev
     assert_same_rows(found.drop("n"), expected, tolerance=1e-6)
 
 
+def test_correspondence_works_from_the_side_with_fewer_levels(monkeypatch, table):
+    monkeypatch.setattr(correspondence, "MAX_GRAM_LEVELS", 5)
+    monkeypatch.delattr(correspondence, "_axes_by_averaging")
+    draw = np.random.default_rng(5)
+    pairs = pd.DataFrame({"a": draw.integers(4, size=500), "b": draw.integers(30, size=500)})
+    pairs = pairs.astype(str)
+    sides = svd_correspondence(pd.crosstab(pairs.a, pairs.b))
+    expected = [(name, *point) for name, side in zip("ab", sides) for point in side.itertuples()]
+    found = correspondence.correspondence(table("a string, b string", pairs.to_numpy()), "a", "b")
+    assert_same_rows(found.drop("n"), expected)
+
+
+@pytest.mark.parametrize("most_broadcast", [2**20, 0])
+def test_listed_levels_come_first_and_absent_ones_take_no_rank(monkeypatch, table, most_broadcast):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", most_broadcast)
+    answers = ["b", None, "é", "z", "B", "missing", "z"]
+    orders = {"a": ["z", "absent", "missing"], "key": []}
+    ranked = order_levels(table("key int, a string", enumerate(answers)), orders, "key")
+    assert [row.a_rank for row in sorted(ranked.collect())] == [4, 2, 5, 1, 3, 2, 1]
+
+
+def test_a_mosaic_has_no_limit_on_its_levels(monkeypatch, spark):
+    monkeypatch.setattr(contingency, "MAX_SHOWN_LEVELS", 2)
+    pairs = spark.range(600).selectExpr("id % 200 AS a", "id % 7 AS b")
+    tiles = contingency.mosaic(pairs, "a", "b").toArrow().to_pandas()
+    assert len(tiles) == 200 * 7
+    areas = (tiles.x_max - tiles.x_min) * (tiles.y_max - tiles.y_min)
+    assert areas.tolist() == pytest.approx((tiles.n / 600).tolist())
+
+
 def test_a_two_by_two_table_has_one_axis_and_a_tie_for_its_sign(table):
     pairs = table("a string, b string", [("p", "x"), ("q", "y")])
     found = correspondence.correspondence(pairs, "a", "b").drop("variable", "n")

@@ -32,9 +32,8 @@ def read_records(
     """
     if not dialect.multi_line:
         return spark.read.options(header=True, **dialect.options).csv(path, _all_text(columns))
-    files = spark.read.format("binaryFile").load(path)
-    records = _fields(files.where(f"NOT {is_large()}"), columns, dialect, has_header=True)
-    large = files.where(is_large())
+    records = _whole_files(spark.read.text(path, wholetext=True), columns, dialect)
+    large = spark.read.format("binaryFile").load(path).where(is_large())
     if large.isEmpty():
         return records
     return records.union(_fields(cut_side_by_side(large, dialect), columns, dialect))
@@ -54,12 +53,11 @@ def stream_records(
     if not dialect.multi_line:
         schema = _all_text([*columns, *partitions])
         return reader.options(header=True, **dialect.options).csv(path, schema)
-    schema = ", ".join(filter(None, [_FILES, _all_text(partitions)]))
-    files = reader.format("binaryFile").schema(schema).load(path)
-    whole = files.where(f"NOT {is_large()}")
-    pieces = cut_in_turn(files.where(is_large()), dialect, partitions)
-    records = _fields(whole, columns, dialect, partitions, has_header=True)
-    return records.union(_fields(pieces, columns, dialect, partitions))
+    levels = "".join(f", {quoted(name)} string" for name in partitions)
+    texts = reader.schema(f"value string{levels}").text(path, wholetext=True)
+    large = reader.format("binaryFile").schema(f"{_FILES}{levels}").load(path).where(is_large())
+    in_pieces = _fields(cut_in_turn(large, dialect, partitions), columns, dialect, partitions)
+    return _whole_files(texts, columns, dialect, partitions).union(in_pieces)
 
 
 def record_texts(text: str, dialect: Dialect = Dialect()) -> Column:
@@ -97,6 +95,13 @@ def read_csv(
     return spark.read.options(**nulls, **lines, **dialect.options).schema(schema).csv(path)
 
 
+def _whole_files(
+    texts: DataFrame, columns: Sequence[str], dialect: Dialect, keep: Sequence[str] = ()
+) -> DataFrame:
+    small = texts.where(f"NOT {is_large()}").withColumnRenamed("value", "content")
+    return _fields(small, columns, dialect, keep, has_header=True)
+
+
 def _fields(
     files: DataFrame,
     columns: Sequence[str],

@@ -25,12 +25,15 @@ from tablelab.sources.dialect import Dialect
 PIECE_BYTES = 2**22
 
 _COMPRESSED = r"\.(bz2|gz|zst)$"
+# Only Spark's own readers undo Hadoop's framings, so such files are always held whole.
+_HADOOP_FRAMED = r"\.(deflate|lz4|snappy)$"
 
 
 def is_large() -> str:
     """Whether a file may be too large to be held as one value. Spark tells without opening it."""
-    compressed = f"_metadata.file_name RLIKE {string(_COMPRESSED)}"
-    return f"(_metadata.file_size > {2 * PIECE_BYTES} OR {compressed})"
+    name = "_metadata.file_name"
+    large = f"_metadata.file_size > {2 * PIECE_BYTES} OR {name} RLIKE {string(_COMPRESSED)}"
+    return f"(({large}) AND NOT {name} RLIKE {string(_HADOOP_FRAMED)})"
 
 
 def cut_side_by_side(files: DataFrame, dialect: Dialect) -> DataFrame:

@@ -7,8 +7,8 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.feature import RFormula, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.feature import RFormula
+from pyspark.ml.regression import LinearRegression
 
 from tablelab.cars.records import MEASURES, PREDICTORS
 from tablelab.cars.regression import fit_mpg
@@ -22,6 +22,7 @@ from tests.support import (
     frame,
     least_squares,
     local,
+    logistic,
     one_hot,
 )
 
@@ -85,8 +86,9 @@ def test_coefficient_intervals(results, complete):
     errors = np.sqrt(noise * np.linalg.inv(features.T @ features).diagonal())
     estimates = least_squares(features, complete.mpg)
     # The first terms of the expansion of Student's critical value, exact enough for so many cars.
-    z = NormalDist().inv_cdf(0.975)
-    margins = (z + (z**3 + z) / 4 / (len(features) - features.shape[1])) * errors
+    z, freedom = NormalDist().inv_cdf(0.975), len(features) - features.shape[1]
+    critical = z + (z**3 + z) / 4 / freedom + (5 * z**5 + 16 * z**3 + 3 * z) / 96 / freedom**2
+    margins = critical * errors
     found = results["mpg_coefficient_intervals"].drop(columns="p_value")
     tested = [estimates, errors, estimates / errors, estimates - margins, estimates + margins]
     assert_same_rows(with_nulls(found), zip(features, *tested), tolerance=1e-7)
@@ -101,25 +103,40 @@ def test_a_few_cars_are_tested_as_mllib_tests_them(spark, complete):
     assert_same_rows(found, expected, tolerance=1e-7)
 
 
-@pytest.mark.parametrize(
-    "family, label, legal",
-    [
-        ("gaussian", "mpg", "mpg == mpg"),
-        ("gamma", "mpg", "mpg > 0"),
-        ("poisson", "carb", "carb >= 0"),
-        ("binomial", "am", "am in (0, 1)"),
-    ],
-)
-def test_each_family_agrees_with_mllib(spark, results, cars, family, label, legal):
-    rows = cars[[label, "hp", "wt"]]
-    rows = spark.createDataFrame(rows[np.isfinite(rows).all(axis=1)].query(legal))
-    encoded = VectorAssembler(inputCols=["hp", "wt"], outputCol="features").transform(rows)
-    model = GeneralizedLinearRegression(family=family, labelCol=label, tol=1e-10).fit(encoded)
-    summary, estimates = model.summary, [*map(float, model.coefficients), model.intercept]
-    fit = (summary.numInstances, summary.deviance, summary.dispersion)
-    terms = zip(["hp", "wt", "(Intercept)"], estimates, summary.coefficientStandardErrors)
-    found = [row for row in results.rows("cars_glm_families") if row[0] == family]
-    assert_same_rows(found, [(family, *term, *fit) for term in terms], tolerance=1e-7)
+def log_ratio(y, mean):
+    return y * np.log(np.where(y > 0, y, 1) / mean)
+
+
+# Per family: the response and its legal rows, the inverse link, the variance, half the deviance.
+FAMILIES = {
+    "gaussian": ("mpg == mpg", np.positive, np.ones_like, lambda y, m: (y - m) ** 2 / 2),
+    "gamma": ("mpg > 0", np.reciprocal, np.square, lambda y, m: y / m - 1 - np.log(y / m)),
+    "poisson": ("carb >= 0", np.exp, np.positive, lambda y, m: log_ratio(y, m) - y + m),
+    "binomial": (
+        "am in (0, 1)",
+        logistic,
+        lambda m: m * (1 - m),
+        lambda y, m: log_ratio(y, m) + log_ratio(1 - y, 1 - m),
+    ),
+}
+
+
+@pytest.mark.parametrize("family", FAMILIES)
+def test_each_family_solves_its_likelihood_equations(results, cars, family):
+    legal, mean_of, variance_of, half_deviance = FAMILIES[family]
+    rows = cars[[legal.split()[0], "hp", "wt"]]
+    rows = rows[np.isfinite(rows).all(axis=1)].query(legal)
+    x, y = one_hot(rows, rows, ["hp", "wt"]), rows.iloc[:, 0]
+    found = results["cars_glm_families"].query("family == @family").drop(columns="family")
+    means = mean_of(x @ found.set_index("term").estimate)
+    covariance = np.linalg.inv(x.T @ x.mul(variance_of(means), axis=0))
+    pearson = ((y - means) ** 2 / variance_of(means)).sum() / (len(y) - 3)
+    dispersion = pearson if family in ("gaussian", "gamma") else 1.0
+    errors = np.sqrt(dispersion * covariance.diagonal())
+    assert np.abs(covariance @ (x.T @ (y - means)) / errors).max() < 1e-5
+    fit = (len(y), 2 * half_deviance(y, means).sum(), dispersion)
+    expected = [(*term, *fit) for term in zip(x, errors)]
+    assert_same_rows(with_nulls(found.drop(columns="estimate")), expected)
 
 
 def test_the_residual_raster_counts_every_fitted_car(results, complete):

@@ -2,7 +2,8 @@
 
 Operators read the columns ``doc_id`` and ``text`` (pages: ``page_id``, ``url`` and ``html``) and
 whichever others their docstrings name. Further columns may have any name: reports ignore them and
-filters pass them on unchanged. An empty table gives an empty result.
+filters pass them on unchanged. Texts are taken whole however long they are, and an empty table
+gives an empty result. What becomes of NULLs, ties and repeated rows is stated with each operator.
 
 The code of this package travels to the executors with the tasks that use it, so they need the
 libraries it imports but not the package itself.

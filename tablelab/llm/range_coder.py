@@ -32,6 +32,8 @@ _TRUST_BITS = 4
 _MAX_TRUST = 2**_TRUST_BITS - 1
 _TRUST_GAIN = 4
 _N_SITUATIONS = 2 ** (2 * _TRUST_BITS + 1)
+# The weights settle quickly, so after the start they learn only once in this many steps.
+_WEIGHING_PERIOD = 8
 
 
 def encode(ids: np.ndarray, n_symbols: int) -> bytes:
@@ -105,6 +107,7 @@ class _Model:
         self._contexts = np.zeros((2, n_lanes), np.int64)
         self._credit = np.full((2, _N_SITUATIONS), 0.25)
         self._visits = np.full(_N_SITUATIONS, 2.0)
+        self._weigh_guesses()
 
     def predict(self) -> np.ndarray:
         """Mix the distributions for the next step, and return their total masses."""
@@ -112,9 +115,7 @@ class _Model:
         self._guess, self._trust = entries >> _TRUST_BITS, entries & _MAX_TRUST
         trusts = self._trust[0] << _TRUST_BITS | self._trust[1]
         self._situation = (2 * trusts + (self._guess[0] == self._guess[1])).astype(np.int64)
-        odds = self._credit / (self._visits - self._credit[0] - self._credit[1])
-        masses = np.clip(odds * self._starts[-1], 1, _MAX_GUESS_MASS).astype(np.int32)
-        self._mass = masses.take(self._situation, axis=1)
+        self._mass = self._masses.take(self._situation, axis=1)
         return self._starts[-1] + self._mass[0] + self._mass[1]
 
     def id_at(self, point: np.ndarray) -> np.ndarray:
@@ -134,9 +135,10 @@ class _Model:
         below, own = self._mass * (self._guess < ids), self._mass * hit
         start = self._starts.take(ids) + below[0] + below[1]
         width = self._widths.take(ids) + own[0] + own[1]
-        self._learn_weights(own / width)
         self._learn_guesses(ids, hit)
         self._learn_counts(ids)
+        if self._n_steps < 2 * _WEIGHING_PERIOD or self._n_steps % _WEIGHING_PERIOD == 0:
+            self._learn_weights(own / width)
         return start, width
 
     def _learn_weights(self, shares: np.ndarray) -> None:
@@ -144,12 +146,19 @@ class _Model:
         self._visits += np.bincount(self._situation, minlength=_N_SITUATIONS)
         for credit, share in zip(self._credit, shares):
             credit += np.bincount(self._situation, share, _N_SITUATIONS)
+        self._weigh_guesses()
+
+    def _weigh_guesses(self) -> None:
+        odds = self._credit / (self._visits - self._credit[0] - self._credit[1])
+        self._masses = np.clip(odds * self._starts[-1], 1, _MAX_GUESS_MASS).astype(np.int32)
 
     def _learn_guesses(self, ids: np.ndarray, hit: np.ndarray) -> None:
         """A hit gains trust and a miss loses one; a guess with none left is replaced."""
         trust = np.minimum(self._trust + hit * np.int32(_TRUST_GAIN + 1) - 1, _MAX_TRUST)
         guess = self._guess + (ids - self._guess) * (trust < 0)
-        self._memory.put(self._contexts, guess << _TRUST_BITS | np.maximum(trust, 0))
+        entries = guess << _TRUST_BITS | np.maximum(trust, 0)
+        # Where lanes share a context, the last of them has its way.
+        self._memory[self._contexts.ravel()] = entries.ravel()
         pairs = (self._contexts[0] << 32 | ids) * _HASH_FACTOR
         self._contexts[1] = pairs.view(np.uint64) >> 64 - _ORDER2_BITS
         self._contexts[0] = ids + 2**_ORDER2_BITS

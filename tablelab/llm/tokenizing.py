@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,13 @@ _ASCII_NON_LETTER = byte_class(set(range(128)) - set(string.ascii_letters.encode
 # All white space beyond ASCII starts with one of the four bytes left out here.
 _SURELY_NO_SPACE = byte_class(set(range(0x21, 256)) - {0xC2, 0xE1, 0xE2, 0xE3})
 
-_PIECES_PER_CALL = 64
+# What the byte-level split pattern never cuts: Latin letters, perhaps after a space.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
+
+# The byte-level alphabet spells printable bytes as themselves, and the others in turn from U+0100.
+_UNPRINTABLE = ~np.isin(np.arange(256), list(map(ord, pre_tokenizers.ByteLevel.alphabet())))
+_SIGN_OF_BYTE = np.where(_UNPRINTABLE, 255 + _UNPRINTABLE.cumsum(), np.arange(256)).astype("<u2")
+
 _MAX_REMEMBERED_BYTES = 32 * 2**20
 
 
@@ -42,7 +49,8 @@ class Encoder:
         """The ids of all texts end to end, and the texts' offsets in them. NULL is empty."""
         if not self._by_pieces:
             encoded = [self._ids_of(text or "") for text in texts.to_pylist()]
-            return _joined(encoded), offsets_of(list(map(len, encoded)))
+            ids = np.concatenate([np.zeros(0, np.int32), *encoded])
+            return ids, offsets_of(list(map(len, encoded)))
         data, bounds = flat_bytes(texts)
         edges = _piece_edges(data, bounds)
         pieces = binary_array(data, edges).dictionary_encode()
@@ -65,10 +73,20 @@ class Encoder:
         return entries
 
     def _remember(self, pieces: pa.Array) -> None:
-        words = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        calls = range(0, len(words), _PIECES_PER_CALL)
-        ids = _joined([self._ids_of(words[i : i + _PIECES_PER_CALL]) for i in calls])
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(pieces)[1][1:])
+        """Encode new pieces. One that is a plain word goes straight to the library's BPE model."""
+        data, bounds = flat_bytes(pieces)
+        texts, split = pieces.cast(pa.string()), self._tokenizer.pre_tokenizer.pre_tokenize_str
+        mixed = np.flatnonzero(pc.invert(pc.match_substring_regex(texts, _PLAIN_WORD)))
+        inner_edges = [
+            edge
+            for start, text in zip(bounds[mixed].tolist(), texts.take(mixed).to_pylist())
+            for edge in accumulate((len(word) for word, _ in split(text)), initial=start)
+        ]
+        edges = np.sort(np.append(bounds, np.array(inner_edges, np.int64))).tolist()
+        signs = _SIGN_OF_BYTE[data].tobytes().decode("utf-16-le")
+        words = map(self._tokenizer.model.tokenize, [signs[a:b] for a, b in pairwise(edges)])
+        ids = np.array([token.id for word in words for token in word], np.int32)
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds[1:])
         self._offsets = np.append(self._offsets, len(self._ids) + ends)
         self._ids = np.append(self._ids, ids)
         self._pieces = pa.concat_arrays([self._pieces, pieces])
@@ -77,17 +95,11 @@ class Encoder:
         self._pieces = pa.array([], pa.binary())
         self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def _ids_of(self, text: str | list[str]) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
+    def _ids_of(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.int32)
 
 
-def _joined(ids: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int32), *ids])
-
-
 def _piece_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Places where the byte-level split pattern always cuts, whatever comes before or after.
 

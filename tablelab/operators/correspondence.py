@@ -125,7 +125,7 @@ def _gram(cells: DataFrame, levels: list[str]) -> np.ndarray:
 def _axes_by_averaging(cells: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """The same as ``_axes_from_gram`` by subspace iteration; no level leaves the cluster.
 
-    The inertias found rise from round to round and cannot pass the true ones, so they settle.
+    Every averaging shrinks the lesser axes against the leading ones, so the inertias settle.
     """
     start = {axis: f"xxhash64(column_level, '{axis}') / {2**63}D" for axis in _TRIAL_AXES}
     standard = derive(aggregate(cells, ["column_level"], n="sum(n)"), **start)

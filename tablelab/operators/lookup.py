@@ -11,6 +11,7 @@ from tablelab.functions.sql import quoted
 from tablelab.sources.tables import store
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+_MAX_HASHED_BYTES = 8 * 2**20
 _BYTES_PER_VALUE = 16
 
 
@@ -18,12 +19,12 @@ class Lookup:
     """A table with at most one row per ``key``, stored and measured so that rows can join it.
 
     Up to ``MAX_BROADCAST_BYTES`` it is broadcast, and the rows stay where they are. Beyond that
-    both sides are shuffled.
+    both sides are shuffled; they are sorted only if a partition's share is too large to hash.
     """
 
     def __init__(self, table: DataFrame, key: str):
         self.table, self._key = store(table, "lookup"), key
-        self._is_small = _bytes_in_memory(self.table) <= MAX_BROADCAST_BYTES
+        self._size = _bytes_in_memory(self.table)
 
     def join(
         self, rows: DataFrame, on: str, how: str = "left", spread_by: str | None = None
@@ -35,10 +36,12 @@ class Lookup:
         that its key really has.
         """
         table = self.table.withColumnRenamed(self._key, "_key")
-        if self._is_small or spread_by is None:
-            side = F.broadcast(table) if self._is_small else table
+        n_partitions = shuffle_partitions(rows.sparkSession)
+        strategy = _strategy(self._size, n_partitions)
+        if strategy == "broadcast" or spread_by is None:
+            side = table.hint(strategy)
             return rows.join(side, rows[on] == side["_key"], how).drop(side["_key"])
-        salt = F.pmod(F.xxhash64(rows[spread_by]), F.lit(shuffle_partitions(rows.sparkSession)))
+        salt = F.pmod(F.xxhash64(rows[spread_by]), F.lit(n_partitions))
         wanted = rows.select(rows[on].alias("_key"), salt.alias("_salt")).distinct()
         copies = store(wanted.join(table, "_key"), "lookup")
         matches = (rows[on] == copies["_key"]) & (salt == copies["_salt"])
@@ -52,6 +55,12 @@ def look_up(
     return Lookup(table, key).join(rows, key, how, spread_by)
 
 
+def _strategy(size: int, n_partitions: int) -> str:
+    if size <= MAX_BROADCAST_BYTES:
+        return "broadcast"
+    return "shuffle_hash" if size <= _MAX_HASHED_BYTES * n_partitions else "merge"
+
+
 def _bytes_in_memory(table: DataFrame) -> int:
     row_bytes = sum(_value_bytes(F.col(quoted(f.name)), f.dataType) for f in table.schema)
     return table.agg(F.sum(row_bytes)).first()[0] or 0

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 from tablelab.operators import joins, skew
+from tablelab.operators.lookup import look_up
 from tablelab.operators.sampling import assign_fold, assign_split, sample_rows
 from tests.support import assert_same_rows, final_plan, setting
 
@@ -63,3 +64,28 @@ def test_salting_spreads_a_hot_key_of_identical_rows(spark, hot_key):
         tasks = joins.salted_full_join(facts, lookup).selectExpr("spark_partition_id()").collect()
     assert len(tasks) == facts.join(lookup, "k", "full").count()
     assert max(Counter(tasks).values()) < 0.6 * len(tasks)
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+@pytest.mark.parametrize("most_bytes, spread_by", [(1000, "id"), (100, None), (100, "id")])
+def test_a_lookup_is_broadcast_only_if_small(monkeypatch, spark, table, most_bytes, spread_by, how):
+    monkeypatch.setattr("tablelab.operators.lookup.MAX_BROADCAST_BYTES", most_bytes)
+    rows = spark.range(400).selectExpr("if(id < 9, nullif(id, 0), 1) AS k", "id")
+    names = table("k long, names array<string>", [(1, ["a" * 99]), (2, None), (77, [])])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        joined = look_up(rows, names, "k", how, spread_by)
+        assert ("Broadcast" in final_plan(joined)) == (most_bytes == 1000)
+    assert_same_rows(joined, rows.join(names, "k", how).collect())
+
+
+def test_a_large_lookup_spreads_a_hot_key(monkeypatch, spark):
+    monkeypatch.setattr("tablelab.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(0, 4000, 1, 1).selectExpr("id div 9999 AS k", "id")
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", 16),
+    ):
+        joined = look_up(rows, spark.range(5).selectExpr("id AS k", "id AS b"), "k", spread_by="id")
+        tasks = Counter(joined.selectExpr("spark_partition_id()", "b").collect())
+    assert max(tasks.values()) < 0.35 * tasks.total()

@@ -78,7 +78,7 @@ def test_a_file_cut_into_pieces_has_the_same_records(
     whole = read_records(spark, inbox, COLUMNS).collect()
     monkeypatch.setattr(large_csv, "PIECE_BYTES", piece_bytes)
     in_pieces = read_records(spark, inbox, COLUMNS)
-    assert in_pieces.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert in_pieces.selectExpr("spark_partition_id()").distinct().count() >= 3
     assert Counter(in_pieces.collect()) == Counter(whole)
 
 

@@ -7,6 +7,8 @@ An empty table passes through every stage as an empty one.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.llm.decontamination import as_questions_and_answers, drop_leaks
@@ -14,6 +16,7 @@ from tablelab.llm.jobs import SOURCE_WEIGHTS, export_tokens
 from tablelab.llm.language_id import fit_languages, keep_identified
 from tablelab.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from tablelab.llm.simhash import drop_near_duplicates
+from tablelab.session import build_session
 from tablelab.sources.tables import read_table, store
 
 
@@ -37,13 +40,21 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source, the NULL one too, has its share of words."""
+    """Leave out or repeat documents until each source, the NULL one too, has its share of words.
+
+    Rows without an id or without words go, and rows that share an id count as one document.
+    """
     return apply_mix(docs, plan_mix(docs, cyclic_weights(SOURCE_WEIGHTS)))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row of the mix as token ids, and return each one's place and checksum."""
-    return export_tokens(docs)
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write every row of the mix as token ids, and return each one's place and checksum.
+
+    Repeated rows are all written, a NULL text is empty, and rows without an id are left out.
+    """
+    return export_tokens(docs, output)
 
 
 STAGES = [
@@ -55,9 +66,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table ``documents`` through all stages, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the table ``documents`` through all stages, storing each result in the shared folder.
+
+    The token files go into the new folder ``output``, by default one in the shared folder too.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        options = {"output": output} if stage is write_tokens else {}
+        docs = store(stage(spark, docs, sf_dir, **options), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token files")
+    parser.add_argument("--cores", type=int, help="run on this machine with that many threads")
+    args = parser.parse_args()
+    written = run(build_session(args.cores), args.tables, args.output)
+    written.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()

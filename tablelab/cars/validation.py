@@ -10,13 +10,13 @@ from tablelab.execution import shuffle_partitions
 from tablelab.frames import aggregate, derive, project
 from tablelab.functions.numbers import DECIMAL_NUMBER
 from tablelab.functions.sql import string
-from tablelab.sources.tables import write_tables
-from tablelab.workspace import materialize
+from tablelab.sources.csv import record_texts
+from tablelab.sources.dialect import Dialect
+from tablelab.sources.tables import store, write_tables
 
 # Spark's CSV reader pads and cuts records without a word and cannot give back their text, so
 # they are found by pattern here. Line breaks and commas between quotes separate nothing.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
-_FIELD = r'((?:[^",]++|"[^"]*+"|")*+),'
+_FIELD = f'((?:"{Dialect().quoted_text}")?+[^,]*+),'
 _OUTER_QUOTES = r'(?s)\A *"(.*)" *\z'
 
 _RECORDS_KEPT_TOGETHER = 1000
@@ -28,7 +28,7 @@ def validate_car_files(archive: DataFrame, output: str) -> DataFrame:
     ``<output>/good`` receives the sound records as typed rows. ``<output>/quarantine`` receives
     the others as they stand, with their file, their number in it and the ``reason``.
     """
-    checked = materialize(_check(_records(archive)))
+    checked = store(_check(_records(archive)), "checked-records")
     place = ["file_id", "record_number"]
     numbers = {name: f"try_cast(fields[{i}] AS double)" for i, name in enumerate(MEASURES)}
     good = project(checked.where("finding = 'good'"), place, **numbers)
@@ -44,8 +44,8 @@ def _records(archive: DataFrame) -> DataFrame:
 
     Checking a record costs far more than moving it, so those of a large file are shared out.
     """
-    lines = f"regexp_extract_all(csv_text, {string(_RECORD)}, 0)"
-    records = archive.selectExpr("file_id", f"posexplode_outer({lines}) AS (record_number, record)")
+    numbered = F.posexplode_outer(record_texts("csv_text")).alias("record_number", "record")
+    records = archive.select("file_id", numbered)
     stretch = F.expr(f"record_number div {_RECORDS_KEPT_TOGETHER}")
     return records.repartition(shuffle_partitions(archive.sparkSession), "file_id", stretch)
 

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 
-import numpy as np
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
@@ -28,11 +24,6 @@ from tablelab.models.formula import Formula
 from tablelab.operators.sampling import DEFAULT_SEED
 from tablelab.workspace import materialize
 
-# Deviations of the starting weights: of the first layer's, and of a later unit's taken together.
-# They keep the sigmoids varied, which spares the long flat start of MLlib's own choice.
-_INPUT_SPREAD = 0.5
-_HIDDEN_SPREAD = 8.0
-
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -114,18 +105,6 @@ def _fit(df: DataFrame, formula: Formula, census: Census, settings: NetworkSetti
         rawPredictionCol="",
         layers=layers,
         maxIter=settings.iterations,
-        initialWeights=_starting_weights(layers, settings.seed),
+        seed=settings.seed,
     )
     return Network(formula.predictors, design, classifier.fit(for_iterating(design.vectorize(df))))
-
-
-def _starting_weights(layers: Sequence[int], seed: int) -> DenseVector:
-    """Each layer's weights and then its biases, which centre the outputs of the layer before."""
-    random = np.random.default_rng(seed)
-    parts = []
-    for depth, (inputs, outputs) in enumerate(pairwise(layers[:-1])):
-        spread = _HIDDEN_SPREAD / math.sqrt(inputs) if depth else _INPUT_SPREAD
-        weights = random.normal(0, spread, (inputs, outputs))
-        biases = -weights.sum(axis=0) / 2 if depth else random.normal(0, spread / 2, outputs)
-        parts += [weights.ravel(), biases]
-    return DenseVector(np.concatenate([*parts, np.zeros((layers[-2] + 1) * layers[-1])]))

@@ -41,5 +41,5 @@ def test_the_readme_names_every_job():
 
 
 def test_the_example_in_the_readme_runs(spark, awkward):
-    [example] = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
+    [example] = re.findall(r"## Using it from Python\s+```python\n(.*?)```", README, re.DOTALL)
     exec(example, {"spark": spark, "tables": awkward})

@@ -1,5 +1,9 @@
 """The named jobs against their SQL, and all of them on empty tables."""
 
+import os
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -47,3 +51,11 @@ def test_job_returns_what_its_sql_states(spark, sample, duck, job, sql):
 )
 def test_empty_tables_give_no_rows(spark, no_rows, job):
     assert job(spark, no_rows).collect() == []
+
+
+def test_the_example_in_the_readme_runs(spark, sample, tmp_path):
+    readme = (Path(__file__).parents[2] / "README.md").read_text()
+    [example] = re.findall(r"## Preparing a text corpus.*?```python\n(.*?)```", readme, re.DOTALL)
+    given = {"spark": spark, "tables": sample, "out": tmp_path}
+    exec(example, given | {"tokenizer_file": f"{os.environ['TOKENIZER_DIR']}/{jobs.TOKENIZER}"})
+    assert list((tmp_path / "tokens").glob("*.tokens"))

@@ -48,6 +48,11 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
 
 
+def bucket_of(values: np.ndarray, n_buckets: int | np.ndarray) -> np.ndarray:
+    """Deal 64-bit values evenly into up to 2**31 buckets, by Fibonacci hashing."""
+    return (values.astype(np.uint64) * 0x9E3779B97F4A7C15 >> 32).view(np.int64) * n_buckets >> 32
+
+
 def portions(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Ranges of pieces that total at most ``limit`` elements; a larger piece stands alone."""
     first = 0

@@ -37,9 +37,9 @@ class DisjointSets:
 def connected_components(links: DataFrame) -> DataFrame:
     """For links ``(a, b)``: each ``node`` with its ``root``, the smallest node that it reaches.
 
-    Roots themselves are not listed. In every round a node takes its smallest neighbour as parent
+    Roots themselves are not listed. In every pass a node takes its smallest neighbour as parent
     and moves up to its grandparent, and all other links move to the parents of their ends (after
-    Liu and Tarjan, 2019). Links never multiply and paths halve. Each round is stored, and a node
+    Liu and Tarjan, 2019). Links never multiply and paths halve. Each pass is stored, and a node
     with very many links is only ever aggregated or salted.
     """
     edges = store(_ordered(links.select("a", "b")), "links")

@@ -17,6 +17,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
 
 
+def uniform_draw(*columns: Column | str) -> Column:
+    """A random-looking number from 0 to 1 that depends on these columns alone."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def total_bytes(df: DataFrame, column: str = "text") -> int:
     """The UTF-8 bytes of all texts of a column."""
     return df.agg(F.sum(F.octet_length(column))).first()[0] or 0

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.execution import spread
-from tablelab.llm.arrays import Words, offsets_of, owners, portions, small_batches
-from tablelab.llm.corpus import text_or_empty
+from tablelab.llm.arrays import Words, bucket_of, offsets_of, owners, portions, small_batches
+from tablelab.llm.corpus import text_or_empty, uniform_draw
 from tablelab.llm.html_blocks import BLOCK_TAGS, Block, Path, leaf_blocks
 from tablelab.llm.lstm import Network, train
 from tablelab.llm.page_layouts import PracticePages
@@ -29,7 +29,7 @@ from tablelab.llm.page_layouts import PracticePages
 # A page's blocks, and which of them are its article.
 Example = tuple[Sequence[Block], Sequence[bool]]
 
-_WORD_BITS = 5
+_WORD_BUCKETS = 32
 _BATCH_BYTES = 2**20
 _BLOCKS_AT_ONCE = 2**14
 
@@ -131,10 +131,9 @@ def _word_counts(words: Words) -> np.ndarray:
     """Per text, the number of its words in each bucket of a hash of their first eight bytes."""
     heads = np.ndarray(len(words.data), "<u8", words.data.tobytes() + bytes(8), 0, 1)[words.starts]
     surplus = 8 * np.maximum(8 - (words.ends - words.starts), 0).astype(np.uint64)
-    buckets = (heads << surplus >> surplus) * 0x9E3779B97F4A7C15 >> 64 - _WORD_BITS
-    cells = owners(words.offsets) << _WORD_BITS | buckets.astype(np.int64)
-    n_cells = len(words.offsets) - 1 << _WORD_BITS
-    return np.bincount(cells, minlength=n_cells).reshape(-1, 2**_WORD_BITS)
+    buckets = bucket_of(heads << surplus >> surplus, _WORD_BUCKETS)
+    cells, n_texts = _WORD_BUCKETS * owners(words.offsets) + buckets, len(words.offsets) - 1
+    return np.bincount(cells, minlength=_WORD_BUCKETS * n_texts).reshape(-1, _WORD_BUCKETS)
 
 
 def _labels_from_markup(page: Sequence[Block]) -> list[bool]:
@@ -149,7 +148,7 @@ def _labels_from_markup(page: Sequence[Block]) -> list[bool]:
 
 
 def _sample(pages: DataFrame, n_pages: int, max_bytes: int) -> list[str]:
-    draw = F.xxhash64("html") / 2.0**64 + 0.5
+    draw = uniform_draw("html")
     # Only a few times the wanted number of pages leave the scan.
     share = 4 * n_pages / max(pages.count(), 1)
     drawn = pages.select(text_or_empty("html")).where(draw < share)

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.execution import spread
+from tablelab.llm.corpus import uniform_draw
 from tablelab.llm.ppm import MAX_ORDER, ContextTree, code_lengths, count_grams
 from tablelab.operators.lookup import look_up
 from tablelab.sources.tables import store
 
 UNDETERMINED = "und"
 
-_VERDICT = "lang_pred string, score double, bits double, bits_per_byte double"
+_FINDING = "lang_pred string, score double, bits double, bits_per_byte double"
 
 
 @dataclass(frozen=True)
@@ -84,9 +85,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     tie goes to the first by code point. A text that is NULL or has no letter is ``und``, with
     score 0 and no bits. So is every text if the model has learned no language.
     """
-    classify = F.arrow_udf(lambda texts: model.classify(texts), _VERDICT)
+    classify = F.arrow_udf(lambda texts: model.classify(texts), _FINDING)
     texts = spread(docs.select("doc_id", F.col("text").cast("string")))
-    return texts.select("doc_id", classify("text").alias("verdict")).select("doc_id", "verdict.*")
+    return texts.select("doc_id", classify("text").alias("found")).select("doc_id", "found.*")
 
 
 def keep_identified(
@@ -105,10 +106,10 @@ def keep_identified(
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
 
     def accepted(texts: pa.Array) -> pa.Array:
-        verdicts = model.classify(texts)
-        clear = pc.greater_equal(verdicts.field("score"), min_score)
-        familiar = pc.less_equal(verdicts.field("bits_per_byte"), max_bits_per_byte)
-        listed = pc.is_in(verdicts.field("lang_pred"), pa.array(wanted, pa.string()))
+        found = model.classify(texts)
+        clear = pc.greater_equal(found.field("score"), min_score)
+        familiar = pc.less_equal(found.field("bits_per_byte"), max_bits_per_byte)
+        listed = pc.is_in(found.field("lang_pred"), pa.array(wanted, pa.string()))
         return pc.and_kleene(listed, pc.and_kleene(clear, familiar))
 
     return docs.where(F.arrow_udf(accepted, "boolean")(F.col("text").cast("string")))
@@ -117,7 +118,7 @@ def keep_identified(
 def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     texts = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     texts = texts.where("lang IS NOT NULL AND text != ''").withColumns(
-        {"size": F.octet_length("text"), "draw": F.xxhash64("text") / 2.0**64 + 0.5}
+        {"size": F.octet_length("text"), "draw": uniform_draw("text")}
     )
     distinct = texts.drop("text").distinct().groupBy("lang")
     totals = distinct.agg(F.sum("size").alias("total"), F.min("draw").alias("first"))

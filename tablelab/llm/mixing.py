@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.execution import shuffle_partitions
-from tablelab.llm.corpus import NOT_SPACE, SPACE, one_row_per_id, text_or_empty
+from tablelab.llm.corpus import NOT_SPACE, SPACE, one_row_per_id, text_or_empty, uniform_draw
 from tablelab.operators.lookup import look_up
 from tablelab.operators.ordering import SLICE, number_rows, running_totals
 from tablelab.sources.tables import store
@@ -70,8 +70,8 @@ def plan_mix(
     targets = _capped_targets(weighting(sources), share, max_epochs)
 
     # Hashes are uniform, so equal ranges of them need no sampling and are the same on every retry.
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    hash_range = F.floor((draw / 2.0**64 + 0.5) * shuffle_partitions(docs.sparkSession))
+    draw = uniform_draw(F.lit(seed), "doc_id")
+    hash_range = F.floor(draw * shuffle_partitions(docs.sparkSession))
     ranged = sized.withColumns({"draw": F.struct(draw, "doc_id"), SLICE: hash_range})
     summed = running_totals(ranged, ["source"], "draw", ["size"])
 

@@ -23,9 +23,17 @@ from xxhash import xxh64_intdigest
 
 from tablelab.execution import spread
 from tablelab.frames import aggregate
-from tablelab.llm.arrays import Words, offsets_of, owners, ranges, run_offsets, small_batches
+from tablelab.llm.arrays import (
+    Words,
+    bucket_of,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    small_batches,
+)
 from tablelab.llm.components import DisjointSets, connected_components
-from tablelab.llm.corpus import one_row_per_id, text_or_empty
+from tablelab.llm.corpus import one_row_per_id, text_or_empty, uniform_draw
 from tablelab.llm.vp_tree import VantageTree, bit_fields
 from tablelab.operators.lookup import look_up
 from tablelab.sources.tables import store
@@ -40,6 +48,9 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 # how even the shards are, never what is found.
 _SAMPLE_PER_SHARD = 64
 _SMALLEST_SHARD = 2048
+_GUESTS_PER_POINT = 16
+
+_ROUTED = "fingerprint long, node long, part long, bound short, guest boolean"
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -126,45 +137,70 @@ def _links(points: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     n_points = points.count()
     n_cores = points.sparkSession.sparkContext.defaultParallelism
     n_shards = max(math.ceil(n_points / shard_size), min(2 * n_cores, n_points // _SMALLEST_SHARD))
-    fields = bit_fields(n_points)
     share = _SAMPLE_PER_SHARD * n_shards / n_points if n_shards > 1 else 0.0
-    sample = points.where(F.xxhash64("fingerprint") / 2.0**64 + 0.5 < share).select("fingerprint")
-    top = VantageTree(np.sort(_unsigned(sample.toArrow())), fields, _SAMPLE_PER_SHARD)
-    depths = top.leaf_depths
+    sample = points.where(uniform_draw("fingerprint") < share).select("fingerprint")
+    shards = _Shards(np.sort(_unsigned(sample.toArrow())), bit_fields(n_points), max_distance)
+    routed = spread(points).mapInArrow(shards.route, _ROUTED).repartition(shards.n_parts, "part")
+    in_order = routed.sortWithinPartitions("part", "guest", "node")
+    return in_order.mapInArrow(shards.search, "a long, b long")
+
 
-    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Shards:
+    """The leaves of the top of the tree.
+
+    A shard that the sample shows to have many guests is searched in several parts. Each part has
+    all its own points and a share of the guests, so no task grows with the corpus.
+    """
+
+    def __init__(self, sample: np.ndarray, fields: list[int], max_distance: int):
+        self._fields, self._max_distance = fields, max_distance
+        self._top = VantageTree(sample, fields, _SAMPLE_PER_SHARD)
+        n_visits = np.zeros(len(self._top.leaf_depths), np.int64)
+        for visits in self._top.leaves_near(sample, max_distance):
+            np.add.at(n_visits, visits.node, 1)
+        self._part_offsets = offsets_of(1 + n_visits // (_GUESTS_PER_POINT * _SAMPLE_PER_SHARD))
+        self.n_parts = int(self._part_offsets[-1])
+
+    def route(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send each point to all parts of its own shard, and to one of each shard it overlaps."""
         for batch in batches:
-            for query, shard, bound, crossed in top.leaves_near(_unsigned(batch), max_distance):
-                point = {name: batch[name].take(query) for name in ("fingerprint", "node")}
-                yield pa.record_batch({**point, "shard": shard, "bound": bound, "guest": crossed})
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, parts in groupby(_uniform(batches), lambda part: part["shard"][0].as_py()):
-            shard = None
-            for are_guests, rows in groupby(parts, lambda part: part["guest"][0].as_py()):
+            points = _unsigned(batch)
+            for query, shard, bound, guest in self._top.leaves_near(points, self._max_distance):
+                first, stop = self._part_offsets[shard], self._part_offsets[shard + 1]
+                n_copies = np.where(guest, 1, stop - first)
+                part = ranges(first + guest * bucket_of(points[query], stop - first), n_copies)
+                copy = np.arange(len(query)).repeat(n_copies)
+                point = {name: batch[name].take(query[copy]) for name in ("fingerprint", "node")}
+                errand = {"part": part, "bound": bound[copy], "guest": guest[copy]}
+                yield pa.record_batch(point | errand)
+
+    def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The links of each part, from rows that are sorted by part with the guests last."""
+        for part, rows in groupby(_uniform(batches), lambda batch: batch["part"][0].as_py()):
+            number, shard = np.searchsorted(self._part_offsets, part, "right") - 1, None
+            for are_guests, some in groupby(rows, lambda batch: batch["guest"][0].as_py()):
                 if not are_guests:
-                    own = pa.Table.from_batches(rows)
-                    shard = _Shard(own, fields, depths[number], max_distance)
+                    own, depth = pa.Table.from_batches(some), self._top.leaf_depths[number]
+                    shard = _Shard(own, self._fields, depth, self._max_distance)
                 elif shard:
-                    yield from map(shard.receive, rows)
+                    yield from map(shard.receive, some)
             if shard:
+                if part == self._part_offsets[number]:
+                    shard.compare_own_points()
                 yield shard.own_links()
 
-    routed = spread(points).mapInArrow(
-        route, "fingerprint long, node long, shard long, bound short, guest boolean"
-    )
-    shards = routed.repartition(len(depths), "shard").sortWithinPartitions("shard", "guest", "node")
-    return shards.mapInArrow(search, "a long, b long")
-
 
 class _Shard:
     """A shard's own points, in groups that grow together as guests turn out to bridge them."""
 
     def __init__(self, own: pa.Table, fields: list[int], depth: int, max_distance: int):
-        self._nodes, points = own["node"].to_numpy(), _unsigned(own)
-        self._tree = VantageTree(points, fields, depth=depth)
-        self._groups, self._max_distance = DisjointSets(len(points)), max_distance
-        for left, right in self._tree.pairs(points, max_distance):
+        self._nodes, self._points = own["node"].to_numpy(), _unsigned(own)
+        self._tree = VantageTree(self._points, fields, depth=depth)
+        self._groups, self._max_distance = DisjointSets(len(own)), max_distance
+
+    def compare_own_points(self) -> None:
+        """Group the own points that are close to each other."""
+        for left, right in self._tree.pairs(self._points, self._max_distance):
             self._groups.unite(left, right)
 
     def receive(self, guests: pa.RecordBatch) -> pa.RecordBatch:
@@ -186,9 +222,9 @@ class _Shard:
 
 
 def _uniform(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sorted rows in parts that each hold only own points, or only guests, of one shard."""
+    """The sorted rows in batches that each hold only own points, or only guests, of one part."""
     for batch in batches:
-        kinds = 2 * batch["shard"].to_numpy() + batch["guest"].to_numpy(zero_copy_only=False)
+        kinds = 2 * batch["part"].to_numpy() + batch["guest"].to_numpy(zero_copy_only=False)
         for start, stop in pairwise(run_offsets(kinds)):
             yield batch.slice(start, stop - start)
 

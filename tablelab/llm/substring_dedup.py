@@ -29,6 +29,7 @@ from tablelab.execution import shuffle_partitions, spread
 from tablelab.llm.arrays import (
     Words,
     binary_array,
+    bucket_of,
     flat_bytes,
     offsets_of,
     owners,
@@ -38,7 +39,7 @@ from tablelab.llm.arrays import (
 )
 from tablelab.llm.corpus import one_row_per_id, text_or_empty, total_bytes
 from tablelab.llm.outputs import bundles
-from tablelab.llm.windows import PACKETS, Windows, bucket_of, pack, rolling_hashes, unpack
+from tablelab.llm.windows import PACKETS, Windows, pack, rolling_hashes, unpack
 from tablelab.operators.lookup import look_up
 
 BATCH_BYTES = 4 * 2**20

@@ -57,11 +57,6 @@ def rolling_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return first, hashes
 
 
-def bucket_of(values: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Deal 64-bit values evenly into buckets."""
-    return (values.astype(np.uint64) * _BASE >> 32) * n_buckets >> 32
-
-
 def pack(windows: Windows, bucket: np.ndarray, with_keys: bool) -> pa.RecordBatch:
     """A packet for each bucket. It is smallest if the windows come in the order of their ids."""
     order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")

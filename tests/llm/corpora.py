@@ -9,7 +9,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 CLASHING_NAMES = """
     _key _salt _slice a.b bucket component_id count draw fingerprint leaks left place row score
-    size taken verdict
+    size taken found
 """.split()
 
 

@@ -63,7 +63,8 @@ def test_a_query_reaches_a_small_share_of_the_leaves():
     assert n_visits / 200 < 0.08 * len(tree.leaf_depths)
 
 
-def test_groups_reach_across_many_shards(table):
+def test_groups_reach_across_many_shards_and_their_parts(monkeypatch, table):
+    monkeypatch.setattr(simhash, "_GUESTS_PER_POINT", 8)
     points = crowded_fingerprints()
     prints = table("doc_id long, fingerprint long", enumerate(points.view("i8").tolist()))
     found = simhash.group_fingerprints(prints, shard_size=100).select("doc_id", "component_id")

@@ -7,11 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelab.frames import project
 from tablelab.functions.sql import string
-from tablelab.sources import task_files
+from tablelab.operators.lookup import look_up
+from tablelab.operators.ordering import running_totals, slice_by_sort
 from tablelab.sources.csv import record_texts
 from tablelab.sources.files import make_folder, make_marker
-from tablelab.sources.tables import read_table
+from tablelab.sources.tables import read_table, store
+from tablelab.sources.task_files import is_mounted, write_files, write_in_place, write_joined
 
 ARCHIVE_SCHEMA = (
     "file_id bigint, written_at timestamp_ntz, arrived_at timestamp_ntz, csv_text string"
@@ -33,7 +36,7 @@ def unpack(archive: DataFrame, folder: str, by_day: bool = False) -> str:
     root = string(make_folder(archive.sparkSession, folder))
     day = f"concat('{DAY_PARTITION}=', date(written_at))" if by_day else "NULL"
     uri = f"concat_ws('/', {root}, {day}, concat('file_', file_id, '.csv'))"
-    archive.selectExpr(uri, "binary(csv_text)").foreachPartition(task_files.write_files)
+    archive.selectExpr(uri, "binary(csv_text)").foreachPartition(write_files)
     return folder
 
 
@@ -51,12 +54,20 @@ def read_dump(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def restore(dump: DataFrame, folder: str) -> str:
     """Join the pieces of a dump, byte for byte, into one file in ``folder``, and return its path.
 
-    A file has a single writer, so one task streams all pieces into it, in bounded memory. Whatever
-    reads the file afterwards does so in parallel.
+    On a mounted file system, all tasks write their pieces into place at once. Other stores allow a
+    file only one writer, which then streams the pieces in bounded memory.
     """
     uri = f"{make_folder(dump.sparkSession, folder)}/dump.csv"
-    in_order = dump.repartition(1).sortWithinPartitions("piece_id")
-    in_order.selectExpr("binary(csv_text)").foreachPartition(partial(task_files.write_joined, uri))
+    pieces = project(dump, ["piece_id"], content="binary(csv_text)")
+    if is_mounted(uri):
+        sizes = store(project(pieces, ["piece_id"], size="length(content)"), "piece-sizes")
+        summed = running_totals(slice_by_sort(sizes, ["piece_id"]), [], "piece_id", ["size"])
+        offsets = project(summed, ["piece_id"], offset="size_so_far - size")
+        placed = look_up(pieces, offsets, "piece_id").select("offset", "content")
+        placed.foreachPartition(partial(write_in_place, uri))
+    else:
+        in_order = pieces.repartition(1).sortWithinPartitions("piece_id").select("content")
+        in_order.foreachPartition(partial(write_joined, uri))
     # An empty dump may have started no task.
     make_marker(dump.sparkSession, uri)
     return uri

@@ -6,6 +6,7 @@ this package.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import sys
@@ -48,6 +49,19 @@ def write_joined(uri: str, pieces: Iterable[tuple[bytes]]) -> None:
     _write(file_system, path, (piece for (piece,) in pieces))
 
 
+def is_mounted(uri: str) -> bool:
+    """Whether a path lies on a file system that the machines have mounted."""
+    return uri.startswith("file:")
+
+
+def write_in_place(uri: str, pieces: Iterable[tuple[int, bytes]]) -> None:
+    """Write ``(offset, content)`` pairs into a mounted file that other tasks write to as well."""
+    with open(os.open(_locate(uri)[1], os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
+        for offset, content in pieces:
+            file.seek(offset)
+            file.write(content)
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """A file for reading at any offset."""
     file_system, path = _locate(uri)
@@ -70,6 +84,6 @@ def _write(file_system: fs.FileSystem, path: str, pieces: Iterable[bytes]) -> No
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's view of a Hadoop path, which escapes nothing and has more schemes for S3."""
-    if uri.startswith("file:"):
+    if is_mounted(uri):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@="))

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from tablelab import workspace
 from tablelab.profiles.records import COLUMNS
 from tablelab.sources import large_csv, tables, task_files
-from tablelab.sources.archive import read_archive, unpack
+from tablelab.sources.archive import read_archive, restore, unpack
 from tablelab.sources.csv import read_csv, read_records, stream_records, write_csv
 from tablelab.sources.dialect import Dialect
 from tablelab.sources.inference import InferredSchema, read_with_inferred_types
@@ -153,6 +153,15 @@ def test_archives_are_unpacked_byte_for_byte_even_twice(spark, awkward, tmp_path
     assert {path.name: path.read_bytes() for path in inbox.iterdir()} == expected
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_dump_is_restored_byte_for_byte(monkeypatch, table, tmp_path, mounted):
+    monkeypatch.setattr("tablelab.sources.archive.is_mounted", lambda uri: mounted)
+    pieces = [(7 * number - 50, "é😀\r\n"[: number % 5] * number) for number in range(60)]
+    restore(table("piece_id long, csv_text string", pieces[::-1]), str(tmp_path / "in box"))
+    joined = "".join(text for _, text in pieces)
+    assert (tmp_path / "in box" / "dump.csv").read_bytes() == joined.encode()
+
+
 @pytest.mark.parametrize("write", [write_csv, write_table])
 def test_nothing_is_overwritten(spark, tmp_path, write):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):

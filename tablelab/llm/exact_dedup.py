@@ -66,7 +66,7 @@ class Snapshot:
 
     def classes_in(self, buckets: DataFrame) -> DataFrame:
         """The ``bucket``, ``content`` and ``class_id`` of this snapshot's texts in ``buckets``."""
-        found = _founders(self.members).join(self.screen(buckets), "bucket", "left_semi")
+        found = look_up(_founders(self.members), self.screen(buckets), "bucket", "left_semi")
         return _contents(self.documents, found).withColumnRenamed("doc_id", "class_id")
 
 

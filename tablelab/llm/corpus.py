@@ -11,6 +11,21 @@ WHITESPACE = " \t\n\v\f\r"
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends with the row that passes this size, so most stay within 4 MiB.
+_ARROW_BATCH_BYTES = 4_000_000
+
+
+def limit_arrow_batches(df: DataFrame) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it has its own limit.
+
+    Spark's default suits narrow rows. With whole documents each task would hold hundreds of
+    megabytes outside the heap. The setting changes no result.
+    """
+    settings = df.sparkSession.conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A text column under its own name, with NULL as the empty text."""

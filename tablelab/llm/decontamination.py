@@ -28,7 +28,7 @@ from pyspark.sql.types import DataType
 
 from tablelab.llm.arrays import Words, byte_class, flat_bytes, offsets_of, owners, portions, ranges
 from tablelab.llm.bm25 import ItemIndex
-from tablelab.llm.corpus import NOT_SPACE, text_or_empty
+from tablelab.llm.corpus import NOT_SPACE, limit_arrow_batches, text_or_empty
 from tablelab.sources.tables import store
 
 _WORD_BYTES = byte_class([*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
@@ -150,6 +150,7 @@ def _search(
     apply: Callable[[DataFrame, Column], DataFrame],
 ) -> DataFrame:
     """Apply the column of each index's leaks to ``rows``, holding one index at a time."""
+    limit_arrow_batches(rows)
     leaks_type = _leaks_type(items)
     items = items.select("item_id", text_or_empty("question"), text_or_empty("answer")).distinct()
     items = store(items, "benchmark")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablelab.execution import spread
 from tablelab.llm.arrays import Words, bucket_of, offsets_of, owners, portions, small_batches
-from tablelab.llm.corpus import text_or_empty, uniform_draw
+from tablelab.llm.corpus import limit_arrow_batches, text_or_empty, uniform_draw
 from tablelab.llm.html_blocks import BLOCK_TAGS, Block, Path, leaf_blocks
 from tablelab.llm.lstm import Network, train
 from tablelab.llm.page_layouts import PracticePages
@@ -74,6 +74,7 @@ def extract_main_text(pages: DataFrame, labeller: Network) -> DataFrame:
             found = batch.drop_columns("html").append_column("text", texts)
             yield found.append_column("n_blocks", pa.array(map(len, parsed), pa.int64()))
 
+    limit_arrow_batches(pages)
     sources = pages.select("page_id", F.col("url").cast("string"), text_or_empty("html"))
     schema = sources.drop("html").schema.add("text", "string").add("n_blocks", "long")
     return spread(sources).mapInArrow(extract, schema)

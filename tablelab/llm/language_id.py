@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.execution import spread
-from tablelab.llm.corpus import uniform_draw
+from tablelab.llm.corpus import limit_arrow_batches, uniform_draw
 from tablelab.llm.ppm import MAX_ORDER, ContextTree, code_lengths, count_grams
 from tablelab.operators.lookup import look_up
 from tablelab.sources.tables import store
@@ -85,6 +85,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     tie goes to the first by code point. A text that is NULL or has no letter is ``und``, with
     score 0 and no bits. So is every text if the model has learned no language.
     """
+    limit_arrow_batches(docs)
     classify = F.arrow_udf(lambda texts: model.classify(texts), _FINDING)
     texts = spread(docs.select("doc_id", F.col("text").cast("string")))
     return texts.select("doc_id", classify("text").alias("found")).select("doc_id", "found.*")
@@ -103,6 +104,7 @@ def keep_identified(
     it longer than it is, as happens to noise and to scripts that were not learned. Each row is
     judged by its text alone.
     """
+    limit_arrow_batches(docs)
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
 
     def accepted(texts: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from tablelab.llm.arrays import flat_bytes
 
 MAX_ORDER = 6
-_BYTES_AT_ONCE = 2**21
+_BYTES_AT_ONCE = 2**20
 # Every text is read as if it followed line feeds, so its first bytes have a full context too.
 _LEAD_IN = b"\n" * 7
 

@@ -33,7 +33,7 @@ from tablelab.llm.arrays import (
     small_batches,
 )
 from tablelab.llm.components import DisjointSets, connected_components
-from tablelab.llm.corpus import one_row_per_id, text_or_empty, uniform_draw
+from tablelab.llm.corpus import limit_arrow_batches, one_row_per_id, text_or_empty, uniform_draw
 from tablelab.llm.vp_tree import VantageTree, bit_fields
 from tablelab.operators.lookup import look_up
 from tablelab.sources.tables import store
@@ -66,6 +66,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
             values = _fingerprints(batch["text"], shingle_words)
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": values})
 
+    limit_arrow_batches(docs)
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty()))
     return spread(texts).mapInArrow(compute, "doc_id long, fingerprint long")
 

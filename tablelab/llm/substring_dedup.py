@@ -37,7 +37,7 @@ from tablelab.llm.arrays import (
     run_offsets,
     small_batches,
 )
-from tablelab.llm.corpus import one_row_per_id, text_or_empty, total_bytes
+from tablelab.llm.corpus import limit_arrow_batches, one_row_per_id, text_or_empty, total_bytes
 from tablelab.llm.outputs import bundles
 from tablelab.llm.windows import PACKETS, Windows, pack, rolling_hashes, unpack
 from tablelab.operators.lookup import look_up
@@ -61,6 +61,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
+    limit_arrow_batches(docs)
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty()))
     fewest = shuffle_partitions(docs.sparkSession)
     n_buckets = max(math.ceil(total_bytes(texts) / _BUCKET_BYTES), fewest)

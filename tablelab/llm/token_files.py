@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm.arrays import binary_array, offsets_of, small_batches
-from tablelab.llm.corpus import text_or_empty, total_bytes
+from tablelab.llm.corpus import limit_arrow_batches, text_or_empty, total_bytes
 from tablelab.llm.outputs import MANIFEST, bundles, finish_output, read_files, start_output
 from tablelab.llm.token_blocks import Block, pack_block, unpack_blocks
 from tablelab.llm.tokenizing import Encoder
@@ -49,6 +49,7 @@ def write_token_files(
 
     Returns the manifest: ``file``, ``n_documents``, ``n_tokens`` and ``start``, the ids before it.
     """
+    limit_arrow_batches(docs)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     target = start_output(docs.sparkSession, folder)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty()).where("doc_id IS NOT NULL")
@@ -95,6 +96,7 @@ def _coded_blocks(
     for batch in batches:
         encoder = encoder or Encoder(definition)
         ids, offsets = encoder.encode(batch["text"])
+        pa.default_memory_pool().release_unused()
         ids = np.insert(ids, offsets[1:], end_id)
         block = Block(batch["doc_id"].to_numpy(), np.diff(offsets) + 1, ids)
         yield pack_block(block, max(encoder.n_symbols, end_id + 1)), len(batch), len(ids)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tablelab.execution import spread
 from tablelab.llm.arrays import small_batches
-from tablelab.llm.corpus import one_row_per_id
+from tablelab.llm.corpus import limit_arrow_batches, one_row_per_id
 from tablelab.llm.outputs import bundles, finish_output, read_files, start_output
 from tablelab.llm.warc_format import http_head, pack_record, payload_of, unpack_records
 from tablelab.operators.lookup import look_up
@@ -55,6 +55,7 @@ def write_archives(
     characters in one are percent-encoded. Rows without an id are left out, and rows that share an
     id are one page (``one_row_per_id``). A task that is run again writes the very same files.
     """
+    limit_arrow_batches(pages)
     target = start_output(pages.sparkSession, folder)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")

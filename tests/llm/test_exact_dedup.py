@@ -31,7 +31,9 @@ def test_a_filter_has_all_its_keys_and_few_others(n_keys):
     assert len(fuse.slots) <= 1.2 * n_keys + 300
 
 
-def test_byte_checks_part_the_texts_that_share_a_bucket(monkeypatch, texts, without_broadcasts):
+def test_texts_that_share_a_bucket_are_parted_by_their_bytes(
+    monkeypatch, texts, without_broadcasts
+):
     monkeypatch.setattr(exact_dedup, "BUCKET_DIGITS", 1)
     draw = random.Random(1)
     values = ["".join(draw.choices("abé \n\t", k=draw.randint(0, 6))) for _ in range(400)]

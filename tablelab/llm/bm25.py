@@ -21,58 +21,84 @@ BLOCK_ITEMS = 4
 
 # Scores are whole multiples of this fraction, so that bounds and sums are exact.
 _FULL_SCORE = 2**30
+# Every block is granted this share of the threshold for its items' most common terms. Their long
+# posting lists then need to be read only where the other, major terms make up the rest.
+_ALLOWANCE = 0.4
 _WORK_AT_ONCE = 2**17
 
 
 class ItemIndex:
-    """The index of items given as term numbers end to end, item ``i`` from ``offsets[i]`` on."""
+    """The index of items given as term numbers end to end, item ``i`` from ``offsets[i]`` on.
 
-    def __init__(self, terms: np.ndarray, offsets: np.ndarray):
-        self._n_items = n_items = len(offsets) - 1
-        self._n_blocks = -(-n_items // BLOCK_ITEMS)
-        pairs = terms.astype(np.int64) * n_items + owners(offsets)
+    It is built for one ``threshold``, which must be positive.
+    """
+
+    def __init__(self, terms: np.ndarray, offsets: np.ndarray, threshold: float):
+        if not threshold > 0:
+            raise ValueError("The threshold must be positive.")
+        self._needed, self._n_items = threshold * _FULL_SCORE, len(offsets) - 1
+        self._n_blocks = -(-self._n_items // BLOCK_ITEMS)
+        pairs = terms.astype(np.int64) * self._n_items + owners(offsets)
         self._postings, counts = np.unique(pairs, return_counts=True)
-        term, self._item = np.divmod(self._postings, n_items)
+        term, self._item = np.divmod(self._postings, self._n_items)
 
         spread, lengths = np.bincount(term)[term], np.diff(offsets)
-        rarity = np.log1p((n_items - spread + 0.5) / (spread + 0.5))
+        rarity = np.log1p((self._n_items - spread + 0.5) / (spread + 0.5))
         damping = K1 * (1 - B + B * lengths[self._item] / lengths.mean())
         scores = rarity * counts * (K1 + 1) / (counts + damping)
         self._score = np.ceil(_FULL_SCORE * scores / np.bincount(self._item, scores)[self._item])
 
         # An entry is the part of one term's postings that falls into one block.
-        self._entry_starts = run_offsets(term * self._n_blocks + self._item // BLOCK_ITEMS)
+        keys = term * self._n_blocks + self._item // BLOCK_ITEMS
+        self._entry_starts = run_offsets(keys)
         firsts = self._entry_starts[:-1]
-        self._entry_block = self._item[firsts] // BLOCK_ITEMS
-        self._entry_max = np.maximum.reduceat(self._score, firsts)
-        self._term_entries = np.searchsorted(term[firsts], np.arange(term[-1] + 2))
+        self._entry_keys, self._entry_max = keys[firsts], np.maximum.reduceat(self._score, firsts)
+
+        major_max = np.maximum.reduceat(self._score * self._is_major(spread), firsts)
+        major_term, self._major_block = np.divmod(self._entry_keys[major_max > 0], self._n_blocks)
+        self._major_max = major_max[major_max > 0]
+        self._term_majors = np.searchsorted(major_term, np.arange(term[-1] + 2))
 
-    def search(
-        self, terms: np.ndarray, offsets: np.ndarray, threshold: float
-    ) -> Iterator[tuple[int, int, float]]:
-        """Every ``(query, item, score)`` that reaches a positive ``threshold``.
+    def search(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Every ``(query, item, score)`` that reaches the threshold.
 
         Query ``q`` consists of the distinct ``terms`` from ``offsets[q]`` on.
         """
-        needed = threshold * _FULL_SCORE
-        first_entry = self._term_entries[terms]
-        n_entries = self._term_entries[terms + 1] - first_entry
-        entries_before = offsets_of(n_entries)[offsets]
-        work = entries_before + self._n_blocks * np.arange(len(offsets))
+        for live in self._live_cells(terms, offsets):
+            query, block = np.divmod(live, self._n_blocks)
+            n_terms = offsets[query + 1] - offsets[query]
+            keys = terms[ranges(offsets[query], n_terms)] * self._n_blocks + block.repeat(n_terms)
+            entry = np.searchsorted(self._entry_keys, keys)
+            present = self._entry_keys.take(entry, mode="clip") == keys
+            for cells, items, scores in self._wand(live.repeat(n_terms)[present], entry[present]):
+                queries = cells // self._n_blocks
+                yield from zip(queries.tolist(), items.tolist(), (scores / _FULL_SCORE).tolist())
+
+    def _is_major(self, spread: np.ndarray) -> np.ndarray:
+        """Per posting: False for an item's most common terms, as far as they fit the allowance."""
+        order = np.lexsort([-spread, self._item])
+        runs, so_far = run_offsets(self._item[order]), np.append(0, self._score[order].cumsum())
+        within_item = so_far[1:] - so_far[runs[:-1]].repeat(np.diff(runs))
+        return (within_item > _ALLOWANCE * self._needed)[np.argsort(order)]
+
+    def _live_cells(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The cells, each a query in a block, whose block maxima could reach the threshold."""
+        first_major = self._term_majors[terms]
+        n_majors = self._term_majors[terms + 1] - first_major
+        majors_before = offsets_of(n_majors)[offsets]
+        work = majors_before + self._n_blocks * np.arange(len(offsets))
         for first, stop in portions(work, _WORK_AT_ONCE):
             own = slice(offsets[first], offsets[stop])
-            entry = ranges(first_entry[own], n_entries[own])
+            major = ranges(first_major[own], n_majors[own])
             rows = self._n_blocks * np.arange(stop - first)
-            cell = rows.repeat(np.diff(entries_before[first : stop + 1])) + self._entry_block[entry]
-            live = np.flatnonzero((np.bincount(cell, self._entry_max[entry]) >= needed)[cell])
-            for cells, items, scores in self._wand(cell[live], entry[live], needed):
-                queries = first + cells // self._n_blocks
-                yield from zip(queries.tolist(), items.tolist(), (scores / _FULL_SCORE).tolist())
+            cell = rows.repeat(np.diff(majors_before[first : stop + 1])) + self._major_block[major]
+            bounds = np.bincount(cell, self._major_max[major]) + _ALLOWANCE * self._needed
+            yield self._n_blocks * first + np.flatnonzero(bounds >= self._needed)
 
     def _wand(
-        self, cell: np.ndarray, entry: np.ndarray, needed: float
+        self, cell: np.ndarray, entry: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Run WAND in many cells at once. A cell is a query in a block, with a cursor per entry."""
+        """Run WAND in many cells at once, with a cursor for each entry of the query's terms."""
         cursor = self._entry_starts[entry]
         while len(cursor):
             order = np.argsort(cell * self._n_items + self._item[cursor])
@@ -82,13 +108,13 @@ class ItemIndex:
 
             # The pivot is the first item for which the cursors up to it could score enough.
             bounds = np.append(0, self._entry_max[entry].cumsum())
-            reach = np.searchsorted(bounds, bounds[heads] + needed) - 1
+            reach = np.searchsorted(bounds, bounds[heads] + self._needed) - 1
             hopeful = reach < runs[1:]
             pivot = item.take(reach, mode="clip")
 
             aligned = hopeful & (item[heads] == pivot)
             scores = np.add.reduceat(self._score[cursor] * (item == pivot[run]), heads)
-            found = aligned & (scores >= needed)
+            found = aligned & (scores >= self._needed)
             yield cell[heads[found]], pivot[found], np.minimum(scores[found], _FULL_SCORE)
 
             leap = (pivot + aligned)[run] - item

@@ -96,9 +96,9 @@ class _Detector:
         words = _words(parts.take(in_turn))
         coded = words.values().dictionary_encode()
         self._vocabulary, self._terms = coded.dictionary, coded.indices.to_numpy()
-        self._part_offsets = words.offsets
-        self._longest = int(np.diff(words.offsets[::2]).max())
-        self._index = ItemIndex(self._terms, words.offsets[::2]) if self._longest else None
+        self._part_offsets, offsets = words.offsets, words.offsets[::2]
+        self._longest = int(np.diff(offsets).max())
+        self._index = ItemIndex(self._terms, offsets, rules.min_score) if self._longest else None
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the entries that ``find_leaks`` describes."""
@@ -127,7 +127,7 @@ class _Detector:
         offsets = np.searchsorted(pairs, n_terms * np.arange(len(starts) + 1))
 
         queries = pairs - n_terms * owners(offsets)
-        for passage, item, score in self._index.search(queries, offsets, self._rules.min_score):
+        for passage, item, score in self._index.search(queries, offsets):
             first_word = int(starts[passage] - words.offsets[text[passage]])
             content = terms[starts[passage] : stops[passage]].tolist()
             yield text[passage], first_word, content, item, score

@@ -41,7 +41,7 @@ def test_block_max_wand_retrieves_all_that_scoring_every_pair_does(threshold):
 
     expected = [row for row in scores_of_all_pairs(items, queries) if row[2] >= threshold]
     assert expected
-    found = bm25.ItemIndex(*flat(items)).search(*flat(queries), threshold)
+    found = bm25.ItemIndex(*flat(items), threshold).search(*flat(queries))
     assert_same_rows(found, expected, tolerance=1e-6)
 
 

@@ -11,6 +11,7 @@ An item's scores are divided by its score for itself. So one threshold suits lon
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,13 +28,23 @@ _ALLOWANCE = 0.4
 _WORK_AT_ONCE = 2**17
 
 
+class Collection(NamedTuple):
+    """What BM25 knows of all items, in whichever index: ``spread`` counts those with each term."""
+
+    n_items: int
+    mean_length: float
+    spread: np.ndarray
+
+
 class ItemIndex:
     """The index of items given as term numbers end to end, item ``i`` from ``offsets[i]`` on.
 
     It is built for one ``threshold``, which must be positive.
     """
 
-    def __init__(self, terms: np.ndarray, offsets: np.ndarray, threshold: float):
+    def __init__(
+        self, terms: np.ndarray, offsets: np.ndarray, threshold: float, collection: Collection
+    ):
         if not threshold > 0:
             raise ValueError("The threshold must be positive.")
         self._needed, self._n_items = threshold * _FULL_SCORE, len(offsets) - 1
@@ -42,9 +53,9 @@ class ItemIndex:
         self._postings, counts = np.unique(pairs, return_counts=True)
         term, self._item = np.divmod(self._postings, self._n_items)
 
-        spread, lengths = np.bincount(term)[term], np.diff(offsets)
-        rarity = np.log1p((self._n_items - spread + 0.5) / (spread + 0.5))
-        damping = K1 * (1 - B + B * lengths[self._item] / lengths.mean())
+        spread, lengths = collection.spread[term], np.diff(offsets)
+        rarity = np.log1p((collection.n_items - spread + 0.5) / (spread + 0.5))
+        damping = K1 * (1 - B + B * lengths[self._item] / collection.mean_length)
         scores = rarity * counts * (K1 + 1) / (counts + damping)
         self._score = np.ceil(_FULL_SCORE * scores / np.bincount(self._item, scores)[self._item])
 
@@ -57,7 +68,7 @@ class ItemIndex:
         major_max = np.maximum.reduceat(self._score * self._is_major(spread), firsts)
         major_term, self._major_block = np.divmod(self._entry_keys[major_max > 0], self._n_blocks)
         self._major_max = major_max[major_max > 0]
-        self._term_majors = np.searchsorted(major_term, np.arange(term[-1] + 2))
+        self._term_majors = np.searchsorted(major_term, np.arange(len(collection.spread) + 1))
 
     def search(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Every ``(query, item, score)`` that reaches the threshold.

@@ -1,14 +1,15 @@
 """Finding the training documents that give away items of a benchmark.
 
-Every text is cut into passages that overlap by the longest item, so each copy of an item lies
-wholly inside one. Each passage is a query to a BM25 index of the items. Whatever scores above a
-threshold is then verified: how much of the item's question, and of its answer, stands in the
-passage in the same order?
+Every text is cut into passages that overlap by half, so each copy of an item lies wholly inside
+one; items too long for that are looked for in longer passages. Each passage is a query to a BM25
+index of the items. Whatever scores above a threshold is then verified: how much of the item's
+question, and of its answer, stands in the passage in the same order?
 
 Words are runs of letters and digits, compared in lower case; each Chinese or Japanese sign is a
 word. Every row is judged by its text alone, repeated and id-less ones too, and a NULL text is
 clean. The corpus is never shuffled. A benchmark too large for one index is searched in parts, with
-one pass over the corpus for each.
+one pass over the corpus for each. All parts score by the statistics of the whole benchmark, so the
+result does not depend on how it is cut.
 """
 
 from __future__ import annotations
@@ -26,13 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tablelab.frames import aggregate
 from tablelab.llm.arrays import Words, byte_class, flat_bytes, offsets_of, owners, portions, ranges
-from tablelab.llm.bm25 import ItemIndex
+from tablelab.llm.bm25 import Collection, ItemIndex
 from tablelab.llm.corpus import NOT_SPACE, limit_arrow_batches, text_or_empty
 from tablelab.sources.tables import store
 
 _WORD_BYTES = byte_class([*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
 _BATCH_BYTES = 2**20
+_STRIDE_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -43,15 +46,30 @@ class LeakRules:
     part of ``run_words`` consecutive ones that the passage has too; a shorter question or answer
     must be there whole. The item leaks if ``min_overlap`` of its question and of its answer
     overlap, or ``min_question_alone`` of its question. An item with fewer than ``run_words`` words
-    proves nothing, and never leaks. One index holds about ``index_bytes`` of items.
+    proves nothing, and never leaks.
+
+    A passage starts every ``stride_words`` words and is twice as long. For a longer item the stride
+    is multiplied by four until the item fits. A task holds about ``index_bytes`` of items.
     """
 
     min_score: float = 0.4
     run_words: int = 4
     min_overlap: float = 0.5
     min_question_alone: float = 0.8
+    stride_words: int = 64
     index_bytes: int = 8 * 2**20
 
+    def __post_init__(self):
+        if min(self.run_words, self.stride_words, self.index_bytes) < 1:
+            raise ValueError("Runs, strides and indexes must have a positive size.")
+
+    def stride_for(self, n_words: int) -> int:
+        """The stride of the passages in which an item of this length is looked for."""
+        stride = self.stride_words
+        while stride < n_words:
+            stride *= _STRIDE_GROWTH
+        return stride
+
 
 def as_questions_and_answers(benchmark: DataFrame, answer_share: float = 1 / 3) -> DataFrame:
     """Items of one ``text`` as completion tasks: the last words answer the ones before them."""
@@ -87,23 +105,28 @@ def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 
 
 class _Detector:
-    """The index of some items, with their words for verification."""
-
-    def __init__(self, items: pa.Table, rules: LeakRules):
-        self._rules, self._ids = rules, items["item_id"].to_pylist()
-        in_turn = np.arange(2 * len(items)).reshape(2, -1).T.ravel()
-        parts = pa.concat_arrays([*items["question"].chunks, *items["answer"].chunks])
-        words = _words(parts.take(in_turn))
-        coded = words.values().dictionary_encode()
-        self._vocabulary, self._terms = coded.dictionary, coded.indices.to_numpy()
-        self._part_offsets, offsets = words.offsets, words.offsets[::2]
-        self._longest = int(np.diff(offsets).max())
-        self._index = ItemIndex(self._terms, offsets, rules.min_score) if self._longest else None
+    """Some items, with an index for each length of passage and their words for verification."""
+
+    def __init__(
+        self, items: pa.Table, vocabulary: pa.Array, collection: Collection, rules: LeakRules
+    ):
+        self._rules, self._ids, self._vocabulary = rules, items["item_id"].to_pylist(), vocabulary
+        words = items["words"].combine_chunks()
+        lengths = words.value_lengths().to_numpy()
+        self._terms = pc.index_in(words.flatten(), vocabulary).to_numpy()
+        self._offsets, self._n_question = offsets_of(lengths), items["n_question"].to_numpy()
+        strides = np.array([rules.stride_for(length) for length in lengths])
+        self._indexes = []
+        for stride in np.unique(strides).tolist():
+            members = np.flatnonzero(strides == stride)
+            terms = self._terms[ranges(self._offsets[members], lengths[members])]
+            index = ItemIndex(terms, offsets_of(lengths[members]), rules.min_score, collection)
+            self._indexes.append((stride, members, index))
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the entries that ``find_leaks`` describes."""
         found = [{} for _ in range(len(texts))]
-        for first, stop in portions(flat_bytes(texts)[1], _BATCH_BYTES) if self._index else ():
+        for first, stop in portions(flat_bytes(texts)[1], _BATCH_BYTES):
             for text, first_word, passage, item, score in self._retrieve(texts[first:stop]):
                 if overlaps := self._verify(passage, item):
                     merit = (sum(filter(None, overlaps)), score, -first_word)
@@ -116,26 +139,18 @@ class _Detector:
         """Each passage and item above the threshold, as text, first word, terms, item and score."""
         words = _words(texts)
         terms = pc.index_in(words.values(), self._vocabulary).fill_null(-1).to_numpy()
-        text, starts, stops = _passages(words.offsets, self._longest)
-
-        known, n_terms = np.flatnonzero(terms >= 0), len(self._vocabulary)
-        first = np.searchsorted(known, starts)
-        n_known = np.searchsorted(known, stops) - first
-        pairs = owners(offsets_of(n_known)) * n_terms + terms[known][ranges(first, n_known)]
-        pairs.sort()
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        offsets = np.searchsorted(pairs, n_terms * np.arange(len(starts) + 1))
-
-        queries = pairs - n_terms * owners(offsets)
-        for passage, item, score in self._index.search(queries, offsets):
-            first_word = int(starts[passage] - words.offsets[text[passage]])
-            content = terms[starts[passage] : stops[passage]].tolist()
-            yield text[passage], first_word, content, item, score
+        for stride, members, index in self._indexes:
+            text, starts, stops = _passages(words.offsets, stride)
+            queries = _distinct_terms(terms, starts, stops, len(self._vocabulary))
+            for passage, member, score in index.search(*queries):
+                first_word = int(starts[passage] - words.offsets[text[passage]])
+                content = terms[starts[passage] : stops[passage]].tolist()
+                yield text[passage], first_word, content, members[member], score
 
     def _verify(self, passage: list[int], item: int) -> tuple[float | None, float | None] | None:
         """The overlaps of the item's question and answer, if they make it a leak."""
-        start, middle, stop = self._part_offsets[2 * item : 2 * item + 3]
-        rules = self._rules
+        start, stop = self._offsets[item : item + 2]
+        middle, rules = start + self._n_question[item], self._rules
         question = _overlap(self._terms[start:middle].tolist(), passage, rules.run_words)
         answer = _overlap(self._terms[middle:stop].tolist(), passage, rules.run_words)
         together = all(share is None or share >= rules.min_overlap for share in (question, answer))
@@ -152,18 +167,45 @@ def _search(
     """Apply the column of each index's leaks to ``rows``, holding one index at a time."""
     limit_arrow_batches(rows)
     leaks_type = _leaks_type(items)
-    items = items.select("item_id", text_or_empty("question"), text_or_empty("answer")).distinct()
-    items = store(items, "benchmark")
-    size = items.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    n_parts = math.ceil(size / rules.index_bytes)
-    for part in range(n_parts):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_parts)) == part).toArrow()
-        if len(own):
-            detector = _Detector(own, rules)
-            rows = apply(store(rows, "screened") if part else rows, _leaks(detector, leaks_type))
+    for part, detector in enumerate(_detectors(items, rules)):
+        rows = apply(store(rows, "screened") if part else rows, _leaks(detector, leaks_type))
     return rows
 
 
+def _detectors(items: DataFrame, rules: LeakRules) -> Iterator[_Detector]:
+    """A detector for each part of the benchmark. Only that part and its terms leave the cluster."""
+    items = store(_in_words(items), "benchmark")
+    whole = aggregate(items, [], n="count(*)", length="avg(size(words))", size="sum(size)").first()
+    n_parts = math.ceil((whole.size or 0) / rules.index_bytes)
+    uses = items.select("hash", F.explode(F.array_distinct("words")).alias("term"))
+    for part in range(n_parts):
+        is_own = F.pmod("hash", F.lit(n_parts)) == part
+        if len(own := items.where(is_own).toArrow()):
+            counted = uses.groupBy("term").agg(F.count("*").alias("n"), F.max(is_own).alias("own"))
+            terms = counted.where("own").toArrow()
+            collection = Collection(whole.n, whole.length, terms["n"].to_numpy())
+            yield _Detector(own, terms["term"].combine_chunks(), collection, rules)
+
+
+def _in_words(items: DataFrame) -> DataFrame:
+    """The distinct items that have ``words``, of which the first ``n_question`` are the question."""
+
+    @F.arrow_udf("array<string>")
+    def split(texts: pa.Array) -> pa.Array:
+        words = _words(texts)
+        return pa.ListArray.from_arrays(words.offsets, words.values().cast(pa.string()))
+
+    items = items.select("item_id", text_or_empty("question"), text_or_empty("answer")).distinct()
+    worded = items.select(
+        "item_id",
+        F.concat(split("question"), split("answer")).alias("words"),
+        F.size(split("question")).alias("n_question"),
+        F.xxhash64(*items.columns).alias("hash"),
+        F.octet_length(F.to_json(F.struct("*"))).alias("size"),
+    )
+    return worded.where(F.size("words") > 0)
+
+
 def _leaks(detector: _Detector, leaks_type: DataType) -> Column:
     arrow_type = to_arrow_type(leaks_type)
     find = F.arrow_udf(lambda texts: pa.array(detector.leaks(texts), arrow_type), leaks_type)
@@ -191,6 +233,20 @@ def _passages(offsets: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray,
     return text, starts, np.minimum(starts + 2 * stride, offsets[text + 1])
 
 
+def _distinct_terms(
+    terms: np.ndarray, starts: np.ndarray, stops: np.ndarray, n_terms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The known terms of each passage, once each and end to end, and the passages' offsets."""
+    known = np.flatnonzero(terms >= 0)
+    first = np.searchsorted(known, starts)
+    n_known = np.searchsorted(known, stops) - first
+    pairs = owners(offsets_of(n_known)) * n_terms + terms[known][ranges(first, n_known)]
+    pairs.sort()
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    offsets = np.searchsorted(pairs, n_terms * np.arange(len(starts) + 1))
+    return pairs - n_terms * owners(offsets), offsets
+
+
 def _overlap(part: Sequence[int], passage: Sequence[int], run_words: int) -> float | None:
     if not part:
         return None

@@ -41,7 +41,9 @@ def test_block_max_wand_retrieves_all_that_scoring_every_pair_does(threshold):
 
     expected = [row for row in scores_of_all_pairs(items, queries) if row[2] >= threshold]
     assert expected
-    found = bm25.ItemIndex(*flat(items), threshold).search(*flat(queries))
+    spread = np.bincount([term for item in items for term in set(item)])
+    collection = bm25.Collection(len(items), np.mean(list(map(len, items))), spread)
+    found = bm25.ItemIndex(*flat(items), threshold, collection).search(*flat(queries))
     assert_same_rows(found, expected, tolerance=1e-6)
 
 
@@ -81,6 +83,26 @@ def test_a_large_benchmark_is_searched_in_parts(table, texts):
     assert [row.doc_id for row in drop_leaks(docs, table(ITEMS, rows), rules).collect()] == [1]
 
 
+def test_scores_do_not_depend_on_how_the_benchmark_is_cut(table, texts):
+    rows = [(f"item{n}", f"{prose(7, n)} {prose(n, 20 + 9 * n)}", ANSWER) for n in range(10)]
+    docs = texts(f"{prose(99, 150)} {question}" for _, question, _ in rows)
+    whole, cut = (
+        sorted(find_leaks(docs, table(ITEMS, rows), LeakRules(index_bytes=size)).collect())
+        for size in (2**20, 2000)
+    )
+    assert all(0.4 < row.leaks[0].score < 1 for row in whole)
+    assert cut == whole
+
+
+def test_a_very_long_item_is_found_and_leaves_the_passages_of_others_short(table, texts):
+    essay = prose(103, 3000)
+    items = table(ITEMS, [("q", QUESTION, ANSWER), ("essay", essay, ANSWER)])
+    docs = texts(f"{prose(1, 5000)} {question} {ANSWER}" for question in (QUESTION, essay))
+    [short], [long] = (row.leaks for row in find_leaks(docs, items).orderBy("doc_id").collect())
+    assert (short[:4], long[:4]) == (("q", 1.0, 1.0, 1.0), ("essay", 1.0, 1.0, 1.0))
+    assert 5000 - 128 < short.first_word <= 5000
+
+
 def test_the_job_flags_the_documents_that_hold_an_item(spark, sample, documents):
     items = pq.read_table(f"{sample}/benchmark.parquet").to_pylist()
     expected = []

@@ -27,6 +27,12 @@ def finish_output(files: DataFrame, folder: str) -> DataFrame:
     return write_table(files, f"{folder}/{MANIFEST}")
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``path`` of the files in a folder that match a glob, dealt to tasks by their sizes."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return files.select("path")
+
+
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The name (``file``) and ``content`` of the files in a folder that match a glob pattern."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)

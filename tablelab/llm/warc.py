@@ -22,10 +22,10 @@ from pyspark.sql.types import StructType
 from tablelab.execution import spread
 from tablelab.llm.arrays import small_batches
 from tablelab.llm.corpus import limit_arrow_batches, one_row_per_id
-from tablelab.llm.outputs import bundles, finish_output, read_files, start_output
+from tablelab.llm.outputs import bundles, finish_output, list_files, start_output
 from tablelab.llm.warc_format import http_head, pack_record, payload_of, unpack_records
 from tablelab.operators.lookup import look_up
-from tablelab.sources.task_files import write_files
+from tablelab.sources.task_files import open_file, write_files
 
 # The standard's name for a revisit whose payload equals that of an earlier response.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -87,18 +87,19 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records of the ``.warc`` and ``.warc.gz`` files in a folder.
 
     ``stated_digest`` is the payload digest as the header gives it. Revisits have no ``payload``,
-    and the records of other writers have no ``page_id``. Each file is held whole by one task.
+    and the records of other writers have no ``page_id``. A task reads its files record by record,
+    so they may be larger than its memory.
     """
     schema = StructType.fromDDL(_RECORDS)
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (content.as_py() for batch in batches for content in batch["content"])
-        rows = (row for file in files for row in _rows(file))
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        rows = (row for path in paths for row in _rows(path))
         for bundle in bundles(rows, _BATCH_BYTES, lambda row: 256 + len(row["payload"] or b"")):
             yield pa.RecordBatch.from_pylist(bundle, arrow_schema)
 
-    return read_files(spark, folder, "*.{warc,warc.gz}").select("content").mapInArrow(parse, schema)
+    return list_files(spark, folder, "*.{warc,warc.gz}").mapInArrow(parse, schema)
 
 
 def resolve_revisits(records: DataFrame, restore: Sequence[str] = ("payload",)) -> DataFrame:
@@ -164,17 +165,18 @@ def _target_uri(url: str | None) -> str:
     return _NO_URL if url is None else re.sub(r"[\x00-\x20\x7f]", lambda c: quote(c[0]), url)
 
 
-def _rows(archive: bytes) -> Iterator[dict]:
-    for fields, block in unpack_records(archive):
-        kind, url = fields.get("warc-type"), fields.get("warc-target-uri")
-        if kind in ("response", "revisit"):
-            yield {
-                "record_id": fields.get("warc-record-id"),
-                "record_type": kind,
-                "page_id": int(fields["page-id"]) if "page-id" in fields else None,
-                "url": None if url == _NO_URL else url,
-                "date": fields.get("warc-date"),
-                "stated_digest": fields.get("warc-payload-digest"),
-                "refers_to_record": fields.get("warc-refers-to"),
-                "payload": payload_of(fields, block) if kind == "response" else None,
-            }
+def _rows(path: str) -> Iterator[dict]:
+    with open_file(path) as file:
+        for fields, block in unpack_records(file):
+            kind, url = fields.get("warc-type"), fields.get("warc-target-uri")
+            if kind in ("response", "revisit"):
+                yield {
+                    "record_id": fields.get("warc-record-id"),
+                    "record_type": kind,
+                    "page_id": int(fields["page-id"]) if "page-id" in fields else None,
+                    "url": None if url == _NO_URL else url,
+                    "date": fields.get("warc-date"),
+                    "stated_digest": fields.get("warc-payload-digest"),
+                    "refers_to_record": fields.get("warc-refers-to"),
+                    "payload": payload_of(fields, block) if kind == "response" else None,
+                }

@@ -5,12 +5,17 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_LEVEL = 4
+_READ_BYTES = 2**20
 _BLANK_LINE = b"\r\n\r\n"
+_END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked")
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
 
 
 def pack_record(fields: Mapping[str, object], block: bytes) -> bytes:
@@ -24,13 +29,14 @@ def pack_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return gzip.compress(header.encode() + _BLANK_LINE + block + _BLANK_LINE, _GZIP_LEVEL, mtime=0)
 
 
-def unpack_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def unpack_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields, under lower-case names, and the block of every record of a file.
 
-    The file may be compressed or plain. A record that is cut short or out of shape is an error.
+    The file may be compressed or plain, and only one record is held at a time. A record that is cut
+    short or out of shape is an error.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
+    stream = io.BufferedReader(file, _READ_BYTES)
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
@@ -49,9 +55,23 @@ def http_head(payload_bytes: int) -> bytes:
 
 
 def payload_of(fields: Mapping[str, str], block: bytes) -> bytes:
-    """What a response record delivered: its block without the HTTP head, if it has one."""
-    is_http = fields.get("content-type", "").startswith("application/http")
-    return block.partition(_BLANK_LINE)[2] if is_http else block
+    """What a response record delivered: its block without HTTP's head and chunk sizes, if any."""
+    if not fields.get("content-type", "").startswith("application/http"):
+        return block
+    head, body = _END_OF_HEAD.split(block, maxsplit=1)
+    return _joined_chunks(body) if _CHUNKED.search(head) else body
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The data of a chunked body. Some crawlers have joined it already, and kept the old head."""
+    chunks, at = [], 0
+    while line := _CHUNK_SIZE.match(body, at):
+        size = int(line[1], 16)
+        at = min(line.end() + size, len(body))
+        chunks.append(body[line.end() : at])
+        if not size:
+            break
+    return b"".join(chunks) if chunks else body
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:

@@ -1,12 +1,14 @@
 import gzip
 import hashlib
+import io
+import random
 import zlib
 from datetime import UTC, datetime
 
 import pytest
 
 from tablelab.llm.warc import read_archives, resolve_revisits, write_archives
-from tablelab.llm.warc_format import pack_record, unpack_records
+from tablelab.llm.warc_format import pack_record, payload_of, unpack_records
 from tests.llm.corpora import LONG_TEXT
 from tests.support import assert_same_rows
 
@@ -46,7 +48,7 @@ def test_records_follow_the_standard_and_are_the_same_on_every_run(table, tmp_pa
     assert rest == written("second")
     while rest:
         member = zlib.decompressobj(wbits=31)
-        [(fields, block)] = unpack_records(member.decompress(rest))
+        [(fields, block)] = unpack_records(io.BytesIO(member.decompress(rest)))
         rest = member.unused_data
         assert fields["warc-block-digest"] == f"sha256:{hashlib.sha256(block).hexdigest()}"
         assert fields["warc-date"] == "2024-03-01T00:00:00Z"
@@ -77,7 +79,34 @@ def test_the_files_of_other_writers_are_resolved_too(spark, tmp_path):
 def test_a_record_that_is_cut_short_is_an_error():
     whole = gzip.decompress(pack_record({"WARC-Type": "response"}, b"twelve bytes"))
     with pytest.raises(ValueError, match="wrong length"):
-        list(unpack_records(whole[:-6]))
+        list(unpack_records(io.BytesIO(whole[:-6])))
+
+
+def test_a_file_is_not_read_far_ahead_of_its_records():
+    block = random.Random(1).randbytes(100_000)
+    file = io.BytesIO(pack_record({"WARC-Type": "response"}, block) * 200)
+    positions = [file.tell() for _, found in unpack_records(file) if found == block]
+    assert len(positions) == 200
+    assert all(at - number * len(block) < 2 * 2**20 for number, at in enumerate(positions))
+
+
+CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+
+
+# Made-up responses; the third is cut short on purpose.
+@pytest.mark.parametrize(
+    ("block", "payload"),
+    [
+        (CHUNKED + b"3\r\n<p>\r\nA;x=1\r\n\r\n0\r\n\r\n123\r\n0\r\n\r\n", b"<p>\r\n0\r\n\r\n123"),
+        (CHUNKED + b"0\r\n\r\n", b""),
+        (CHUNKED + b"2\r\nab\r\n" + b"f" * 40 + b"\r\ncd", b"abcd"),
+        (CHUNKED + b"<p>joined by the crawler", b"<p>joined by the crawler"),
+        (b"HTTP/1.0 200 OK\nServer: old\n\n3\r\nabc\r\n\r\n", b"3\r\nabc\r\n\r\n"),
+        (b"HTTP/1.1 204 No Content", b""),
+    ],
+)
+def test_a_payload_is_the_body_however_it_was_sent(block, payload):
+    assert payload_of({"content-type": "application/http"}, block) == payload
 
 
 def test_odd_rows(spark, table, tmp_path):

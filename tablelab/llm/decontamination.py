@@ -188,7 +188,7 @@ def _detectors(items: DataFrame, rules: LeakRules) -> Iterator[_Detector]:
 
 
 def _in_words(items: DataFrame) -> DataFrame:
-    """The distinct items that have ``words``, of which the first ``n_question`` are the question."""
+    """The distinct items that have ``words``; the first ``n_question`` are the question."""
 
     @F.arrow_udf("array<string>")
     def split(texts: pa.Array) -> pa.Array:

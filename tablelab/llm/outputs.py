@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelab.sources.files import make_folder, require_new
 from tablelab.sources.tables import write_table
@@ -33,12 +32,6 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return files.select("path")
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The name (``file``) and ``content`` of the files in a folder that match a glob pattern."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return files.select(F.col("_metadata.file_name").alias("file"), "content")
-
-
 def bundles(items: Iterable[T], limit: int, size: Callable[[T], int] = len) -> Iterator[list[T]]:
     """Consecutive items in lists, each closed as soon as their sizes reach ``limit``."""
     bundle, total = [], 0

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -19,16 +20,17 @@ from pyspark.sql import functions as F
 
 from tablelab.llm.arrays import binary_array, offsets_of, small_batches
 from tablelab.llm.corpus import limit_arrow_batches, text_or_empty, total_bytes
-from tablelab.llm.outputs import MANIFEST, bundles, finish_output, read_files, start_output
+from tablelab.llm.outputs import MANIFEST, bundles, finish_output, list_files, start_output
 from tablelab.llm.token_blocks import Block, pack_block, unpack_blocks
 from tablelab.llm.tokenizing import Encoder
-from tablelab.operators.lookup import look_up
 from tablelab.operators.ordering import SLICE, running_totals
+from tablelab.sources.files import full_uri
 from tablelab.sources.tables import store
-from tablelab.sources.task_files import write_files
+from tablelab.sources.task_files import open_file, write_files
 
 _SUFFIX = ".tokens"
 _SHARDS_PER_SLICE = 1024
+_IDS_PER_READER = 2**24
 
 
 def write_token_files(
@@ -78,14 +80,17 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it. ``ids`` are little-endian unsigned 32-bit
     integers, the end id included. A damaged or shortened file is an error, and so is a folder whose
-    files are not those of its manifest.
+    files are not those of its manifest. Only the manifest is shuffled: each task opens the files of
+    its share, and the rows come in the order of the stream.
     """
-    files = read_files(spark, folder, f"*{_SUFFIX}")
     manifest = spark.read.parquet(f"{folder}/{MANIFEST}").select("file", "start", "n_tokens")
-    if files.count() != manifest.count():
+    n_files, n_ids = manifest.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    if list_files(spark, folder, f"*{_SUFFIX}").count() != n_files:
         raise ValueError(f"The token files in {folder} are not those of its manifest.")
-    placed = look_up(files, manifest, "file")
-    return placed.mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids binary")
+    n_readers = max(math.ceil(n_ids / _IDS_PER_READER), spark.sparkContext.defaultParallelism)
+    shares = manifest.repartitionByRange(n_readers, "start").sortWithinPartitions("start")
+    read = partial(_documents, full_uri(spark, folder))
+    return shares.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _coded_blocks(
@@ -102,12 +107,12 @@ def _coded_blocks(
         yield pack_block(block, max(encoder.n_symbols, end_id + 1)), len(batch), len(ids)
 
 
-def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, 0, "content"):
+def _documents(folder: str, manifest: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in manifest:
         for file in batch.to_pylist():
-            if (start := file["start"]) is None:
-                raise ValueError(f"{file['file']} is not in the manifest.")
-            for doc_ids, lengths, ids in unpack_blocks(file["content"]):
+            with open_file(f"{folder}/{file['file']}") as opened:
+                content, start = opened.read(), file["start"]
+            for doc_ids, lengths, ids in unpack_blocks(content):
                 offsets = offsets_of(lengths)
                 places = {"doc_id": doc_ids, "start": start + offsets[:-1], "n_tokens": lengths}
                 yield pa.record_batch({**places, "ids": binary_array(ids, ids.itemsize * offsets)})

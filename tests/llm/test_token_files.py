@@ -95,7 +95,7 @@ def test_files_follow_the_ids_and_a_missing_one_is_noticed(spark, texts, tmp_pat
     blocks = [block for file in files for block in unpack_blocks(file.read_bytes())]
     assert len(blocks) > len(files) > 4
     assert np.concatenate([block.doc_ids for block in blocks]).tolist() == [*range(120)]
-    assert_same_rows(read_token_files(spark, str(folder)), stream_of(docs.collect()))
+    assert read_token_files(spark, str(folder)).collect() == list(stream_of(docs.collect()))
     files[1].unlink()
     with pytest.raises(ValueError, match="manifest"):
         read_token_files(spark, str(folder))

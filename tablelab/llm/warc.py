@@ -23,18 +23,31 @@ from tablelab.execution import spread
 from tablelab.llm.arrays import small_batches
 from tablelab.llm.corpus import limit_arrow_batches, one_row_per_id
 from tablelab.llm.outputs import bundles, finish_output, list_files, start_output
-from tablelab.llm.warc_format import http_head, pack_record, payload_of, unpack_records
+from tablelab.llm.warc_format import (
+    HTTP_RESPONSE,
+    head_of,
+    http_head,
+    is_http,
+    pack_record,
+    payload_of,
+    unpack_records,
+)
 from tablelab.operators.lookup import look_up
+from tablelab.sources.tables import store
 from tablelab.sources.task_files import open_file, write_files
 
 # The standard's name for a revisit whose payload equals that of an earlier response.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:invalid"
 _BATCH_BYTES = 4 * 2**20
+_FILE_BYTES = 32 * 2**20
+# Of captures with one payload, the first in this order stores it.
+_SENIORITY = ("date", "page_id", "record_id")
 
 _RECORDS = (
     "record_id string, record_type string, page_id long, url string, date string,"
-    " stated_digest string, refers_to_record string, payload binary"
+    " stated_digest string, refers_to_record string, content_type string, http_head binary,"
+    " payload binary"
 )
 
 
@@ -43,7 +56,7 @@ def write_archives(
     folder: str,
     min_revisit_bytes: int = 100,
     date: datetime | None = None,
-    file_bytes: int = 32 * 2**20,
+    file_bytes: int = _FILE_BYTES,
 ) -> DataFrame:
     """Write a record per page into a new folder, and return each ``file`` with its ``n_records``.
 
@@ -55,32 +68,32 @@ def write_archives(
     characters in one are percent-encoded. Rows without an id are left out, and rows that share an
     id are one page (``one_row_per_id``). A task that is run again writes the very same files.
     """
-    limit_arrow_batches(pages)
-    target = start_output(pages.sparkSession, folder)
-    stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    stamp = _stamp(date)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     captures = pages.select("page_id", F.col("url").cast("string"), payload)
-    captures = one_row_per_id(captures, "page_id", "payload")
-    captures = captures.withColumn("digest", F.sha2("payload", 256))
-    originals = (
-        captures.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
+    captures = one_row_per_id(captures, "page_id", "payload").withColumns(
+        {"record_id": F.col("page_id"), "date": F.lit(stamp)}
     )
-    planned = look_up(spread(captures), originals, "digest", spread_by="page_id")
+    return _write(captures, folder, min_revisit_bytes, stamp, file_bytes)
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = small_batches(batches, _BATCH_BYTES, "payload")
-        records = (_capture(page, stamp) for batch in batches for page in batch.to_pylist())
-        for number, bundle in enumerate(bundles(records, file_bytes)):
-            name = f"pages-{TaskContext.get().partitionId():010d}-{number:06d}.warc.gz"
-            write_files([(f"{target}/{name}", b"".join([_file_info(name, stamp), *bundle]))])
-            yield pa.record_batch({"file": [name], "n_records": [len(bundle)]})
 
-    files = planned.sortWithinPartitions("page_id").mapInArrow(write, "file string, n_records long")
-    return finish_output(files, target)
+def rewrite_archives(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    min_revisit_bytes: int = 100,
+    file_bytes: int = _FILE_BYTES,
+) -> DataFrame:
+    """Merge the archives in ``source``, of any writers, into deduplicated ones in a new folder.
+
+    Revisits are resolved first, so equal payloads meet whatever digests their writers used. The
+    earliest capture of each becomes the response. A capture keeps its date, address, HTTP status
+    and HTTP fields, and gets a fresh id and digests. A revisit whose response is missing stays a
+    revisit of it. Records that share an id count once; those without one, and those that are no
+    response or revisit, are left out. Returns the manifest, as ``write_archives`` does.
+    """
+    records = one_row_per_id(store(read_archives(spark, source), "records"), "record_id", "payload")
+    return _write(resolve_revisits(records), folder, min_revisit_bytes, _stamp(None), file_bytes)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,28 +135,65 @@ def resolve_revisits(records: DataFrame, restore: Sequence[str] = ("payload",))
     return joined.withColumns({**restored, "refers_to": original["page_id"]}).drop("_original")
 
 
-def _capture(page: dict, stamp: str) -> bytes:
-    original = page["original"] or page
-    is_revisit = original["page_id"] != page["page_id"]
+def _write(
+    captures: DataFrame, folder: str, min_revisit_bytes: int, stamp: str, file_bytes: int
+) -> DataFrame:
+    limit_arrow_batches(captures)
+    target = start_output(captures.sparkSession, folder)
+    captures = captures.withColumn("digest", F.concat(F.lit("sha256:"), F.sha2("payload", 256)))
+    originals = (
+        captures.where(F.length("payload") >= min_revisit_bytes)
+        .groupBy("digest")
+        .agg(F.min(F.struct(*_SENIORITY, "url")).alias("original"), F.count("*").alias("n"))
+        .where("n > 1")
+        .drop("n")
+    )
+    planned = look_up(spread(captures), originals, "digest", spread_by="record_id")
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = small_batches(batches, _BATCH_BYTES, "payload")
+        records = (_record(capture) for batch in batches for capture in batch.to_pylist())
+        for number, bundle in enumerate(bundles(records, file_bytes)):
+            name = f"pages-{TaskContext.get().partitionId():010d}-{number:06d}.warc.gz"
+            write_files([(f"{target}/{name}", b"".join([_file_info(name, stamp), *bundle]))])
+            yield pa.record_batch({"file": [name], "n_records": [len(bundle)]})
+
+    in_order = planned.sortWithinPartitions(*_SENIORITY)
+    return finish_output(in_order.mapInArrow(write, "file string, n_records long"), target)
+
+
+def _record(capture: dict) -> bytes:
+    pointer, content_type = _pointer(capture), capture.get("content_type", HTTP_RESPONSE)
     fields = {
-        "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _record_id(stamp, page["page_id"], page["digest"]),
-        "WARC-Date": stamp,
-        "WARC-Target-URI": _target_uri(page["url"]),
-        "WARC-Payload-Digest": f"sha256:{page['digest']}",
-        "Page-ID": page["page_id"],
-        "Content-Type": "application/http; msgtype=response",
+        "WARC-Type": "revisit" if pointer else "response",
+        "WARC-Record-ID": _record_id(capture["date"], capture["record_id"], capture["digest"]),
+        "WARC-Date": capture["date"],
+        "WARC-Target-URI": _target_uri(capture["url"]),
+        "WARC-Payload-Digest": capture["digest"] or capture["stated_digest"],
+        "Page-ID": capture["page_id"],
+        "Content-Type": content_type,
     }
-    head = http_head(len(page["payload"]))
-    if not is_revisit:
-        return pack_record(fields, head + page["payload"])
-    pointer = {
+    head = http_head(capture.get("http_head"), capture["payload"]) if is_http(content_type) else b""
+    return pack_record(fields | pointer, head if pointer else head + capture["payload"])
+
+
+def _pointer(capture: dict) -> dict:
+    """The fields by which a revisit names its response. A response has none."""
+    if capture["payload"] is None:
+        return {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": capture["refers_to_record"]}
+    original = capture["original"] or capture
+    if original["record_id"] == capture["record_id"]:
+        return {}
+    return {
         "WARC-Profile": _REVISIT_PROFILE,
-        "WARC-Refers-To": _record_id(stamp, original["page_id"], page["digest"]),
+        "WARC-Refers-To": _record_id(original["date"], original["record_id"], capture["digest"]),
         "WARC-Refers-To-Target-URI": _target_uri(original["url"]),
-        "WARC-Refers-To-Date": stamp,
+        "WARC-Refers-To-Date": original["date"],
     }
-    return pack_record(fields | pointer, head)
+
+
+def _stamp(date: datetime | None) -> str:
+    return (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
 
 def _file_info(name: str, stamp: str) -> bytes:
@@ -178,5 +228,7 @@ def _rows(path: str) -> Iterator[dict]:
                     "date": fields.get("warc-date"),
                     "stated_digest": fields.get("warc-payload-digest"),
                     "refers_to_record": fields.get("warc-refers-to"),
+                    "content_type": fields.get("content-type"),
+                    "http_head": head_of(fields, block),
                     "payload": payload_of(fields, block) if kind == "response" else None,
                 }

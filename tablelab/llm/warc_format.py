@@ -9,19 +9,23 @@ import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
+HTTP_RESPONSE = "application/http; msgtype=response"
+
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_LEVEL = 4
 _READ_BYTES = 2**20
 _BLANK_LINE = b"\r\n\r\n"
+_PAGE_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
+_FRAMING = (b"content-length:", b"transfer-encoding:")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
 
 
 def pack_record(fields: Mapping[str, object], block: bytes) -> bytes:
-    """A compressed record with these header fields, and the length and digest of its block."""
+    """A compressed record with the fields that have a value, and its block's length and digest."""
     fields = {
-        **fields,
+        **{name: value for name, value in fields.items() if value is not None},
         "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}",
         "Content-Length": len(block),
     }
@@ -48,15 +52,30 @@ def unpack_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, block
 
 
-def http_head(payload_bytes: int) -> bytes:
-    """The head of an HTTP response that delivers a page of this size."""
-    lines = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8"]
-    return "\r\n".join([*lines, f"Content-Length: {payload_bytes}"]).encode() + _BLANK_LINE
+def is_http(content_type: str | None) -> bool:
+    """Whether the block of a record of this content type is an HTTP message."""
+    return (content_type or "").startswith("application/http")
+
+
+def http_head(recorded: bytes | None, payload: bytes | None) -> bytes:
+    """The ``recorded`` head, or else a plain page's, stating the length of a known payload."""
+    lines = (recorded or _PAGE_HEAD).splitlines()
+    if payload is not None:
+        lines = [line for line in lines if line and not line.lower().startswith(_FRAMING)]
+        lines.append(b"Content-Length: %d" % len(payload))
+    return b"\r\n".join(lines) + _BLANK_LINE
+
+
+def head_of(fields: Mapping[str, str], block: bytes) -> bytes | None:
+    """The status line and header lines of a record's HTTP message, if it holds one."""
+    if not is_http(fields.get("content-type")):
+        return None
+    return block[: _END_OF_HEAD.search(block).start()]
 
 
 def payload_of(fields: Mapping[str, str], block: bytes) -> bytes:
     """What a response record delivered: its block without HTTP's head and chunk sizes, if any."""
-    if not fields.get("content-type", "").startswith("application/http"):
+    if not is_http(fields.get("content-type")):
         return block
     head, body = _END_OF_HEAD.split(block, maxsplit=1)
     return _joined_chunks(body) if _CHUNKED.search(head) else body

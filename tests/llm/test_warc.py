@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tablelab.llm.warc import read_archives, resolve_revisits, write_archives
+from tablelab.llm.warc import read_archives, resolve_revisits, rewrite_archives, write_archives
 from tablelab.llm.warc_format import pack_record, payload_of, unpack_records
 from tests.llm.corpora import LONG_TEXT
 from tests.support import assert_same_rows
@@ -15,6 +15,7 @@ from tests.support import assert_same_rows
 SCHEMA = "page_id long, url string, html string"
 # A made-up page that looks like the end of one record and the start of another.
 MIMIC = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 4
+CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 PAGES = [
     *((key, f"http://example.com/{key}", MIMIC) for key in range(400, 100, -1)),
     *((key, None, "é" * 50) for key in (1, 2)),
@@ -76,6 +77,44 @@ def test_the_files_of_other_writers_are_resolved_too(spark, tmp_path):
     assert_same_rows(resolved, expected)
 
 
+def test_crawls_are_merged_around_the_earliest_capture(spark, tmp_path, without_broadcasts):
+    # Made-up crawls, whose writers digest payloads in different ways.
+    def record(kind, day, digest, block, content_type="application/http"):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:x:{day}>", "WARC-Target-URI": day}
+        fields |= {"WARC-Date": f"2024-03-0{day}T00:00:00Z", "WARC-Payload-Digest": digest}
+        return pack_record(fields | {"Content-Type": content_type}, block)
+
+    body, gone = b"x" * 160, b"HTTP/1.1 410 Gone\r\nServer: test"
+    late = record("response", 2, "sha1:A", gone + b"\r\n\r\n" + body)
+    revisits = record("revisit", 3, "sha1:A", gone) + record("revisit", 4, "sha1:LOST", gone)
+    early = record("response", 1, "md5:B", CHUNKED + b"a0\r\n" + body + b"\r\n0\r\n\r\n")
+    lookup = record("response", 5, None, b"A 192.0.2.1", "text/dns")
+    (tmp_path / "a.warc.gz").write_bytes(late + revisits)
+    (tmp_path / "b.warc.gz").write_bytes(early + late + lookup)
+    rewrite_archives(spark, str(tmp_path), str(tmp_path / "merged"))
+
+    merged = read_archives(spark, str(tmp_path / "merged"))
+    sized = b"\r\nContent-Length: 160"
+    rows = merged.orderBy("date").collect()
+    assert [(row.url, row.record_type, row.http_head, row.payload) for row in rows] == [
+        ("1", "response", b"HTTP/1.1 200 OK" + sized, body),
+        ("2", "revisit", gone + sized, None),
+        ("3", "revisit", gone + sized, None),
+        ("4", "revisit", gone, None),
+        ("5", "response", None, b"A 192.0.2.1"),
+    ]
+    assert [row.date[9] for row in rows] == [*"12345"]
+    assert rows[1].refers_to_record == rows[2].refers_to_record == rows[0].record_id != "<urn:x:1>"
+    assert rows[3].stated_digest == "sha1:LOST"
+    restored = resolve_revisits(merged).orderBy("date").collect()
+    assert [row.payload for row in restored] == [body, body, body, None, b"A 192.0.2.1"]
+
+
+def test_a_folder_without_archives_is_rewritten_as_one(spark, tmp_path):
+    assert rewrite_archives(spark, str(tmp_path), str(tmp_path / "merged")).isEmpty()
+    assert read_archives(spark, str(tmp_path / "merged")).isEmpty()
+
+
 def test_a_record_that_is_cut_short_is_an_error():
     whole = gzip.decompress(pack_record({"WARC-Type": "response"}, b"twelve bytes"))
     with pytest.raises(ValueError, match="wrong length"):
@@ -90,9 +129,6 @@ def test_a_file_is_not_read_far_ahead_of_its_records():
     assert all(at - number * len(block) < 2 * 2**20 for number, at in enumerate(positions))
 
 
-CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
-
-
 # Made-up responses; the third is cut short on purpose.
 @pytest.mark.parametrize(
     ("block", "payload"),

@@ -58,7 +58,8 @@ def fit_languages(
 
     ``sample_bytes`` bounds the training text, and with it the model. The languages share it
     equally; each takes whole distinct texts, in the order of their hashes, until its share is
-    reached. Rows without a language or without text teach nothing.
+    reached, so only its last text may go beyond it. Rows without a language or without text teach
+    nothing.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}.")

@@ -7,9 +7,10 @@ and dynamic programming picks the split of the whole value whose costs have the
 
 from __future__ import annotations
 
+import heapq
 import re
 import string
-from collections import defaultdict
+from array import array
 from collections.abc import Iterator, Sequence
 from math import inf, log2
 from typing import NamedTuple
@@ -80,52 +81,65 @@ class Guesser:
         self._stems = {word[:end] for word in ranked for end in range(1, len(word) + 1)}
 
     def cheapest_split(self, value: str) -> tuple[float, list[Segment]]:
-        """The bits that guessing ``value`` takes, and its segments, in linear time."""
-        ending_at = defaultdict(list)
-        for segment in self.matches(value):
-            ending_at[segment.end].append(segment)
-        char_bits = brute_force_bits(value)
-        best, last = [0.0], [None]
-        brute_start, brute_cost = 0, inf
-        for end in range(1, len(value) + 1):
-            if best[end - 1] < brute_cost:
-                brute_start, brute_cost = end - 1, best[end - 1]
-            brute_cost += char_bits
-            brute = Segment("brute", brute_start, end, (end - brute_start) * char_bits)
-            choice = min([brute, *ending_at.pop(end, ())], key=lambda s: best[s.start] + s.bits)
-            best.append(best[choice.start] + choice.bits + SEGMENT_BITS)
-            last.append(choice)
+        """The bits that guessing ``value`` takes, and its segments.
+
+        The matches are used up as they come, so a value needs linear time and three numbers per
+        character: the cost of the cheapest split up to there, and that split's last segment.
+        """
+        size, char_bits = len(value) + 1, brute_force_bits(value)
+        best, starts, patterns = array("d", [inf]) * size, array("q", [0]) * size, [""] * size
+
+        def offer(pattern: str, start: int, end: int, bits: float) -> None:
+            if (cost := best[start] + bits + SEGMENT_BITS) <= best[end]:
+                best[end], starts[end], patterns[end] = cost, start, pattern
+
+        matches = self.matches(value)
+        best[0], brute_start, match = 0.0, 0, next(matches, None)
+        for at in range(len(value)):
+            while match and match.start == at:
+                offer(*match)
+                match = next(matches, None)
+            if best[at] < best[brute_start] + (at - brute_start) * char_bits:
+                brute_start = at
+            offer("brute", brute_start, at + 1, (at + 1 - brute_start) * char_bits)
+
         segments, end = [], len(value)
         while end:
-            segments.append(last[end])
-            end = last[end].start
+            bits = best[end] - best[starts[end]] - SEGMENT_BITS
+            segments.append(Segment(patterns[end], starts[end], end, bits))
+            end = starts[end]
         return best[-1], segments[::-1]
 
     def matches(self, value: str) -> Iterator[Segment]:
-        """The stretches of ``value`` that fit a pattern other than brute force."""
-        yield from self._words(value)
-        yield from _dates(value)
-        yield from self._repeats(value)
-        yield from _walks(value)
+        """The stretches of ``value`` that fit a pattern other than brute force, by their start."""
+        periods = range(1, min(_LONGEST_UNIT, len(value) // 2) + 1)
+        repeats = [self._repeats(value, period) for period in periods]
+        kinds = [self._words(value), _dates(value), _walks(value), *repeats]
+        return heapq.merge(*kinds, key=lambda segment: segment.start)
 
     def _words(self, value: str) -> Iterator[Segment]:
-        readings = [(char.lower(), *_LOOKALIKES.get(char, "")) for char in value]
+        readings = {char: (char.lower(), *_LOOKALIKES.get(char, "")) for char in set(value)}
         for start in range(len(value)):
             stems, end = [""], start
             while stems and end < len(value):
-                stems = [s + c for s in stems for c in readings[end] if s + c in self._stems]
+                stems = [s + c for s in stems for c in readings[value[end]] if s + c in self._stems]
                 end += 1
                 for word in (stem for stem in stems if stem in self._ranks):
                     bits = log2(self._ranks[word]) + _spelling_bits(value[start:end], word)
                     yield Segment("word", start, end, bits)
 
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for period in range(1, min(_LONGEST_UNIT, len(value) // 2) + 1):
-            for run in re.finditer(rf"(?s)(.{{{period}}})\1++", value):
-                unit_bits = self.cheapest_split(run[1])[0] - SEGMENT_BITS
-                for times in range(2, len(run[0]) // period + 1):
-                    end = run.start() + times * period
-                    yield Segment("repeat", run.start(), end, unit_bits + log2(times))
+    def _repeats(self, value: str, period: int) -> Iterator[Segment]:
+        """Each run of a unit, and what is left of it if a neighbour takes its head or its tail."""
+        for run in re.finditer(rf"(?s)(.{{{period}}})\1++", value):
+            unit, (first, last) = run[1], run.span()
+            is_itself_a_repeat = unit in (2 * unit)[1:-1]
+            if is_itself_a_repeat:
+                continue
+            unit_bits = self.cheapest_split(unit)[0] - SEGMENT_BITS
+            for end in range(first + 2 * period, last, period):
+                yield Segment("repeat", first, end, unit_bits + log2((end - first) // period))
+            for start in range(first, last - period, period):
+                yield Segment("repeat", start, last, unit_bits + log2((last - start) // period))
 
 
 def brute_force_bits(value: str) -> float:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from functools import cache
 
 import pyarrow as pa
@@ -46,6 +47,7 @@ def shapes_by_definition(text):
         ("24.12.1999", ["date"]),
         ("zxcvbnm,", ["walk"]),
         ("k9k9k9k9k9", ["repeat"]),
+        ("chocolateeeeeeee", ["word", "repeat"]),
         ("horseX7#mQbattery", ["word", "brute", "word"]),
         ("", []),
     ],
@@ -74,6 +76,16 @@ def test_the_split_is_the_cheapest_of_all():
         assert "".join(value[segment.start : segment.end] for segment in segments) == value
 
 
+def test_a_long_value_needs_few_bytes_per_character():
+    guesser, value = Guesser(), "a" * 50_000
+    tracemalloc.start()
+    _, segments = guesser.cheapest_split(value)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [segment[:3] for segment in segments] == [("repeat", 0, len(value))]
+    assert peak < 50 * len(value)
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [

@@ -2,7 +2,7 @@
 
 A block is the text between two block-level tags, with the path of elements that hold it. Inline
 markup is dropped, and ``<br>`` is white space. Scripts, styles, comments and hidden elements hold
-no text that a reader sees, and give no blocks.
+no text that a reader sees, and give no blocks. Nor does an advert in the middle of a sentence.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ _INLINE_TAGS = set(
     """.split()
 )
 _ROOTS = ("html", "body")
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = set("audio canvas datalist object svg template video".split())
 # Opening one of these tags ends the open elements listed with it, and any block ends a paragraph.
@@ -39,21 +40,35 @@ _ENDS = {
 }
 
 # Tags, and words in class, id and role attributes, by which authors mark the parts of a page.
-FURNITURE_TAGS = set("nav header footer aside button select dialog menu".split())
-FURNITURE_WORDS = set(
+_FURNITURE_TAGS = set("nav header footer aside address button select dialog menu".split())
+_ADVERT_WORDS = set(
+    "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored".split()
+)
+_LAYOUT_WORDS = set("nav navbar menu header banner footer sidebar side aside rail widget".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    _LAYOUT_WORDS,
     """
-    nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar topbar
-    header masthead banner footer foot contentinfo copyright legal colophon disclaimer
-    sidebar side aside rail complementary widget related recommended popular trending teaser tags
+    navigation menubar breadcrumb breadcrumbs crumbs pagination pager toolbar topbar
+    masthead foot contentinfo copyright legal colophon disclaimer
+    complementary related recommended popular trending teaser tags promo promotion
     notice notification alert cookie cookies consent gdpr popup modal overlay dialog paywall
-    ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion
     search login signup subscribe newsletter share sharing social byline meta skip
     comment comments reply replies respond responses discussion disqus
-    """.split()
+    """.split(),
+)
+_STORY_WORDS = set("article content entry post prose story".split())
+_CONTENT_WORDS = _STORY_WORDS | {"main"}
+# A class like "has-sidebar" or "comments-open" tells what goes with an element, not what it is.
+_ASIDE_REMARK = re.compile(
+    r"(?:^|[-_])(?:has|with|without|no|and|tag|category|layout)[-_]"
+    r"|[-_](?:open|closed|enabled|disabled|free)$"
+)
+# Names that are written as one word, like "topnav" and "commentlist".
+_COMPOUND = re.compile(
+    r"(?:top|bottom|left|right|site|page|main|sub|global|user|reader)?"
+    rf"({'|'.join(sorted(_FURNITURE_WORDS | _STORY_WORDS))})"
+    r"(?:area|banner|bar|block|body|box|container|links|list|section|slot|text|unit|wrap|wrapper)?"
 )
-_CONTENT_WORDS = set("article content entry main post prose story".split())
-# A class like "has-sidebar" or "tag-social" tells what goes with an element, not what it is.
-_ASIDE_REMARK = re.compile(r"(?:^|[-_])(?:has|with|without|no|and|tag|category|layout)[-_]")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -70,21 +85,62 @@ _TAG_NUMBERS = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
 class Path(NamedTuple):
     """An element with all that hold it. ``tags`` and ``names`` are sets of bits.
 
-    ``names`` has a hashed bit for each word of their classes, ids and roles. The flags say whether
-    any of them is marked as the article, as content in a wider sense, or as page furniture. Some
-    sites wrap whole pages in a form, so ``form`` holds only until the content begins.
+    ``names`` has a hashed bit for each word of their classes, ids and roles. ``article`` is the
+    number of the innermost article on its page, from 1, and ``nested`` says that another holds it.
+    The other flags say whether the element is marked as content in a wider sense, or as furniture.
+
+    Sites wrap whole pages in a form, or in an element that is named after its menu or sidebar. So
+    ``form`` and ``furniture`` hold only until content begins, which is then ``enclosed``. Furniture
+    that is ``certain``, as adverts and comments are, is ended by the main element alone.
     """
 
     tag: int = 0
     tags: int = 0
     names: int = 0
     depth: int = 0
-    article: bool = False
+    article: int = 0
+    nested: bool = False
     content: bool = False
     furniture: bool = False
+    certain: bool = False
+    enclosed: bool = False
     form: bool = False
     hidden: bool = False
 
+    def within(self, tag: str) -> bool:
+        """Whether the element, or any that holds it, has this one of the ``BLOCK_TAGS``."""
+        return bool(self.tags >> _TAG_NUMBERS[tag] & 1)
+
+    def child(self, tag: str, names: tuple[str, ...], hidden: bool, n_articles: int) -> Path:
+        """The path of an element in this one, on a page that has had ``n_articles`` so far."""
+        number, name_bits = _TAG_NUMBERS.get(tag, 0), self.names
+        for name in names:
+            name_bits |= 1 << zlib.crc32(name.encode()) % 63
+        is_main = tag == "main"
+        is_article = tag == "article" or not self.article and "articlebody" in "".join(names)
+        is_content = is_article or is_main or not _CONTENT_WORDS.isdisjoint(names)
+
+        marks = set() if is_main else _FURNITURE_WORDS.intersection(names) | _FURNITURE_TAGS & {tag}
+        # The header of a story holds its title.
+        if marks and (self.article or self.within("main") or not _STORY_WORDS.isdisjoint(names)):
+            marks.discard("header")
+        released = is_main or is_content and not (marks or self.certain)
+        is_certain = tag in marks or not marks <= _LAYOUT_WORDS
+        return Path(
+            tag=number,
+            tags=self.tags | 1 << number,
+            names=name_bits,
+            depth=self.depth + 1,
+            article=n_articles + 1 if is_article else self.article,
+            nested=self.nested or is_article and self.article > 0,
+            content=self.content or is_content,
+            furniture=bool(marks) or self.furniture and not released,
+            certain=is_certain or self.certain and not released,
+            enclosed=self.enclosed or self.furniture and released and not is_main,
+            form="form" in (tag, *names) or self.form and (self.content or not is_content),
+            hidden=hidden or self.hidden,
+        )
+
 
 class Block(NamedTuple):
     """A leaf's text, the share of it that is links, and the levels left since the block before."""
@@ -116,7 +172,7 @@ class _Reader:
         self.blocks: list[Block] = []
         self._tags, self._paths, self._n_open = [""], [Path()], Counter()
         self._pieces: list[str] = []
-        self._link_depth = self._link_chars = self._shallowest = 0
+        self._link_depth = self._link_chars = self._shallowest = self._n_articles = 0
 
     def add_text(self, text: str) -> None:
         if self._paths[-1].hidden or not (self._pieces or text.strip()):
@@ -134,12 +190,13 @@ class _Reader:
             elif tag == "hr" and not self._paths[-1].hidden:
                 self.end_block()
             return
-        names, hidden = _describe(attributes) if attributes and tag not in _ROOTS else ((), False)
+        names, hidden = _describe(tag, attributes)
         if tag == "a":
             self._link_depth = len(self._tags) if "href" in attributes.lower() else 0
         if tag in _INLINE_TAGS:
             stands_alone = not self._pieces and not self._n_open["pre"]
-            is_furniture = stands_alone and not FURNITURE_WORDS.isdisjoint(names)
+            is_furniture = stands_alone and not _FURNITURE_WORDS.isdisjoint(names)
+            hidden = hidden or not (stands_alone or tag == "a" or _ADVERT_WORDS.isdisjoint(names))
             if not (hidden or is_furniture or self._n_open[tag]):
                 return
         elif tag not in _UNSEEN_TAGS:
@@ -170,18 +227,8 @@ class _Reader:
         self._pieces, self._link_chars = [], 0
 
     def _push(self, tag: str, names: tuple[str, ...], hidden: bool) -> None:
-        parent, number = self._paths[-1], _TAG_NUMBERS.get(tag, 0)
-        article = parent.article or tag == "article" or "articlebody" in "".join(names)
-        content = parent.content or article or tag == "main" or not _CONTENT_WORDS.isdisjoint(names)
-        marks = FURNITURE_WORDS.intersection(names) | FURNITURE_TAGS & {tag}
-        # The header of an article holds its title.
-        furniture = parent.furniture or bool(marks - {"header"} if article else marks)
-        name_bits = parent.names
-        for name in names:
-            name_bits |= 1 << zlib.crc32(name.encode()) % 63
-        form = "form" in (tag, *names) or parent.form and content == parent.content
-        flags = article, content, furniture, form, hidden or parent.hidden
-        path = Path(number, parent.tags | 1 << number, name_bits, parent.depth + 1, *flags)
+        path = self._paths[-1].child(tag, names, hidden, self._n_articles)
+        self._n_articles = max(self._n_articles, path.article)
         self._tags.append(tag)
         self._paths.append(path)
         self._n_open[tag] += 1
@@ -197,11 +244,23 @@ class _Reader:
         return tag
 
 
-def _describe(attributes: str) -> tuple[tuple[str, ...], bool]:
+def _describe(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
     """The words that name an element, and whether it is hidden."""
+    if not attributes or tag in _ROOTS:
+        return (), False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if _is_slug(tag, values.get("id", "")):
+        del values["id"]
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
     telling = " ".join(label for label in labels if not _ASIDE_REMARK.search(label))
-    names = tuple(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", telling))
+    words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", telling)]
+    cores = [compound[1] for word in words if (compound := _COMPOUND.fullmatch(word))]
     style = values.get("style", "").replace(" ", "").lower()
-    return names, "hidden" in values or "display:none" in style or "visibility:hidden" in style
+    hidden = "hidden" in values or "display:none" in style or "visibility:hidden" in style
+    return (*words, *cores), hidden
+
+
+def _is_slug(tag: str, name: str) -> bool:
+    """Whether an id is likely made of a heading's text, and so says nothing of its element."""
+    of_heading = tag in _HEADINGS and name != "" and not name.startswith("comments")
+    return of_heading or name.count("-") >= 3 and name.replace("-", "").isalpha()

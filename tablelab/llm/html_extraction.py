@@ -99,7 +99,10 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     levels_left = np.array([block.levels_left for block in blocks])
     measures = [
         np.ones(len(blocks)),
-        2 * path.article,
+        2 * (path.article > 0),
+        path.article > 1,
+        2 * path.nested,
+        2 * path.enclosed,
         2 * path.content,
         4 * (path.furniture | path.form),
         np.minimum(path.depth, 8) / 4,
@@ -108,6 +111,7 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
         np.log(np.clip(n_words, 1, 400)) / 2 - 1,
         [2 * block.link_share for block in blocks],
         [block.text[-1] in ".!?" for block in blocks],
+        [2 * block.text.startswith(("©", "Copyright")) for block in blocks],
     ]
     vectors = [
         _bits(1 << path.tag)[:, : len(BLOCK_TAGS)],
@@ -138,14 +142,20 @@ def _word_counts(words: Words) -> np.ndarray:
 
 
 def _labels_from_markup(page: Sequence[Block]) -> list[bool]:
-    """What a page's author marked as its article, less furniture, bare links and bylines."""
-    header, title = 1 << BLOCK_TAGS.index("header"), BLOCK_TAGS.index("h1")
-    return [
-        path.article
+    """What a page's author marked as its article, less furniture, bare links and bylines.
+
+    That is nothing if several articles remain, as the markup does not say which is the page's own.
+    """
+    title = BLOCK_TAGS.index("h1")
+    labels = [
+        path.article > 0
         and not (path.furniture or path.form)
-        and (path.tag == title or link_share < 0.9 and not path.tags & header)
+        and (path.tag == title or link_share < 0.9 and not path.within("header"))
         for _, path, link_share, _ in page
     ]
+    chosen = [block.path for block in compress(page, labels)]
+    is_clear = all(path.article == chosen[0].article and not path.enclosed for path in chosen)
+    return [label and is_clear for label in labels]
 
 
 def _sample(pages: DataFrame, n_pages: int, max_bytes: int) -> list[str]:

@@ -8,6 +8,7 @@ learns to judge by links, lengths and neighbours too.
 from __future__ import annotations
 
 import random
+import re
 import string
 from collections.abc import Sequence
 from html import escape
@@ -25,10 +26,13 @@ _PARTS = {
     "form": ("form div.newsletter div.search", "Subscribe to our newsletter|Your email|Search"),
     "share": ("div.share div.tags div.social footer", "Share this|Read more|Print|Next page"),
     "comments": ("section.comments div.comments div.discussion", "Comments|Leave a reply|Reply"),
+    "teasers": ("div.related section.recommended aside", "More stories|You may also like"),
     "article": ("article article main div.content div.post div.entry-content", ""),
     "column": ("main div.main div.content div.wrapper div", ""),
 }
 _FRAMES = [("<div>", "</div>"), ("<table><tr><td>", "</table>"), ("<div><div>", "</div>")]
+# Classes of whole-page wrappers that sound like furniture.
+_WRAPPERS = ["sidebar-left", "nav-fixed", "sticky-header", "below-banner", "widget"]
 
 # Pieces of HTML, each with whether its text belongs to the article.
 _Pieces = list[tuple[str, bool]]
@@ -52,37 +56,58 @@ class PracticePages:
     def pieces(self) -> _Pieces:
         """A new page, whose markup names all, some or none of its parts."""
         self._candour = self._rng.choice([1.0, 1.0, 0.6, 0.0])
-        column = self._article() + self._some(share=0.3, advert=0.2, sidebar=0.2, comments=0.5)
-        column = self._some(menu=0.15, advert=0.25) + column + self._some(form=0.2)
+        article = self._article()
+        after = self._some(share=0.3, advert=0.2, sidebar=0.2, teasers=0.15, comments=0.5)
+        column = self._some(menu=0.15, advert=0.25) + article + after + self._some(form=0.2)
         if self._chance(0.5):
             column = self._held("column", column)
-        middle = self._some(sidebar=0.25) + column + self._some(sidebar=0.45)
-        if self._chance(0.4):
-            opening, closing = self._rng.choice(_FRAMES)
-            middle = [(opening, False), *middle, (closing, False)]
+        middle = [self._some(sidebar=0.25, teasers=0.05), column, self._some(sidebar=0.45)]
         top = self._some(notice=0.25, header=0.55, menu=0.7)
         bottom = self._some(footer=0.8, notice=0.2)
-        page = self._article() if self._chance(0.08) else top + middle + bottom
+        if self._chance(0.08):
+            page = article
+        elif self._chance(0.1):
+            if self._chance(0.5):
+                top, bottom = [(self._phrase("header"), False)], [(self._imprint(), False)]
+            page = _table([[top], middle, [bottom]])
+        else:
+            page = top + self._framed([piece for cell in middle for piece in cell], article) + bottom
         in_form = self._candour == 1 and self._chance(0.05)
         return [("<body>" * self._chance(0.85) + "<form>" * in_form, False), *page]
 
+    def _framed(self, middle: _Pieces, article: _Pieces) -> _Pieces:
+        if _is_marked(article) and self._chance(0.2):
+            return _between(f'<div class="{self._rng.choice(_WRAPPERS)}">', middle, "</div>")
+        opening, closing = self._rng.choice(_FRAMES) if self._chance(0.4) else ("", "")
+        return _between(opening, middle, closing)
+
     def _article(self) -> _Pieces:
-        title = f"<h1>{self._run(1, 12)}</h1>"
+        [rank] = self._rng.choices([1, 2, 3], [16, 3, 1])
+        title = f"<h{rank}>{self._run(1, 12)}</h{rank}>"
         pieces = [(title, True)] if self._chance(0.85) else []
         body = []
         for _ in range(1 + int(self._rng.expovariate(1 / 7))):
             body.append((self._passage(), True))
             body += self._some(named=True, advert=0.05, sidebar=0.02, form=0.02)
         if self._chance(0.25):
-            body = [("<div>", False), *body, ("</div>", False)]
+            body = _between("<div>", body, "</div>")
         if self._chance(0.06):
             return pieces + body if self._chance(0.8) else [(f"<div>{self._prose()}</div>", True)]
         body += self._some(named=True, share=0.15, comments=0.1)
         held = self._held("article", pieces + body)
-        if pieces and held[0][0].startswith("<article") and self._chance(0.3):
+        if not held[0][0].startswith(("<article", "<main")):
+            return held
+        if pieces and self._chance(0.35):
+            title = f"<h1>{self._link(3, 12)}</h1>" if self._chance(0.3) else title
             byline = f"<p>{self._run(2, 8)}</p>" * self._chance(0.6)
             held[1:2] = [(f"<header>{title}", True), (f"{byline}</header>", False)]
-        return held
+        if self._chance(0.08) and body[-1][1]:
+            held.insert(-1, (f"<p>{self._imprint()}</p>", True))
+        if self._chance(0.15):
+            posts = "".join(f"<article><p>{self._prose()}</p></article>" for _ in self._few())
+            heading = f"<h2>{self._phrase('comments')}</h2>" * self._chance(0.8)
+            held.insert(-1, (f"<section>{heading}{posts}</section>", False))
+        return _between("<article>", held, "</article>") if self._chance(0.05) else held
 
     def _passage(self) -> str:
         if self._chance(0.72):
@@ -110,8 +135,7 @@ class PracticePages:
         return [("".join(html for html, _ in pieces), False) for pieces in held]
 
     def _furniture(self, part: str, named: bool) -> str:
-        rng = self._rng
-        phrase = rng.choice(_PARTS[part][1].split("|")) if self._chance(0.5) else self._run(1, 4)
+        rng, phrase = self._rng, self._phrase(part)
         links = [self._link(1, 7 if part == "sidebar" else 2) for _ in range(rng.randint(1, 6))]
         links = self._listed(links) if self._chance(0.6) else f"<div>{' | '.join(links)}</div>"
         remark = self._prose() if named or self._candour == 1 else f"{self._run(2, 18)}."
@@ -122,11 +146,20 @@ class PracticePages:
                 return links
             case "header":
                 name = "<{0}>{1}</{0}>".format(rng.choice(["h1", "div"]), self._link(1, 3))
-                return rng.choice([name, name + links, name + remark, remark])
+                return rng.choice([name, name + links, name + remark, remark, phrase])
+            case "teasers":
+                tag = rng.choice(["article", "div"])
+                shape = f"<{tag}><h3>{{}}</h3><p>{{}}.</p></{tag}>"
+                teasers = [shape.format(self._link(3, 9), self._run(6, 24)) for _ in self._few()]
+                return heading * self._chance(0.5) + "".join(teasers)
             case "footer":
-                return rng.choice([remark, links + remark, remark + links])
+                imprint = "<{0}>{1}</{0}>".format(rng.choice(["address", "p"]), self._imprint())
+                contact = f"<address>{self._run(2, 9)}</address>"
+                return rng.choice([remark, links + remark, remark + links, imprint, contact])
             case "sidebar":
                 filling = rng.choice([links, links, remark + links, remark])
+                if self._chance(0.25):
+                    filling = f'<div class="content">{filling}</div>'
                 return heading * self._chance(0.7) + filling
             case "comments":
                 shape = rng.choice(
@@ -137,7 +170,7 @@ class PracticePages:
                         "<div><p>{1}</p></div>",
                     ]
                 )
-                authors = [self._run(1, 4) for _ in range(rng.randint(1, 4))]
+                authors = [self._run(1, 4) for _ in self._few()]
                 posts = [shape.format(author, self._prose()) for author in authors]
                 return heading * self._chance(0.8) + "".join(posts)
             case _:
@@ -150,7 +183,17 @@ class PracticePages:
         else:
             tag, name = self._rng.choice(["div", "div", "div", "section"]), ""
         names = " ".join([name, *(self._name() for _ in range(self._rng.randint(0, 2)))])
-        return [(f'<{tag} class="{names}">', False), *pieces, (f"</{tag}>", False)]
+        return _between(f'<{tag} class="{names}">', pieces, f"</{tag}>")
+
+    def _phrase(self, part: str) -> str:
+        common = self._rng.choice(_PARTS[part][1].split("|"))
+        return common if self._chance(0.5) else self._run(1, 4)
+
+    def _imprint(self) -> str:
+        return f"{self._rng.choice(['©', 'Copyright'])} {self._run(2, 12)}{'.' * self._chance(0.6)}"
+
+    def _few(self) -> range:
+        return range(self._rng.randint(1, 4))
 
     def _listed(self, items: Sequence[str]) -> str:
         tag = self._rng.choice(["ul", "ul", "ol"])
@@ -172,3 +215,20 @@ class PracticePages:
 
     def _chance(self, probability: float) -> bool:
         return self._rng.random() < probability
+
+
+def _between(opening: str, pieces: _Pieces, closing: str) -> _Pieces:
+    return [(opening, False), *pieces, (closing, False)]
+
+
+def _is_marked(article: _Pieces) -> bool:
+    return bool(re.match('<article|<main|<div class="(content|post|entry)', article[0][0]))
+
+
+def _table(rows: Sequence[Sequence[_Pieces]]) -> _Pieces:
+    """A page that is laid out in the cells of a table."""
+    pieces = []
+    for row in rows:
+        cells = [piece for cell in row for piece in _between("<td>", cell, "</td>")]
+        pieces += _between("<tr>", cells, "</tr>")
+    return _between("<table>", pieces, "</table>")

@@ -42,6 +42,17 @@ LAYOUTS = {
     "table": f"""<body><table><tr><td>{LINKS}</td><td>{STORY}</td><td>{LINKS}</td></tr></table>
         <div><a href=/c>Contact</a> | <a href=/d>Terms</a></div>""",
     "inside a form": f"<body><form><nav>{LINKS}</nav><article>{STORY}</article></form>",
+    "wrapper named after its sidebar": f"""<body><div class="site sidebar-left">
+        <div id="sidebar">{LINKS}<div class="content"><p>{OTHER}</p></div></div>
+        <div id="content">{STORY}</div></div>""",
+    "menu left open": f"<body><nav>{LINKS}<main>{STORY}</main><footer>{OTHER}</footer>",
+    "title in a header": f"""<body><div class="topnav">{LINKS}</div><div class="post comments-open">
+        <div class="entry-header"><h1 id="search-and-share">{TITLE}</h1></div>
+        <p>{FIRST}</p><div class="adbox">{OTHER}</div><p>{SECOND}</p></div>""",
+    "comments as articles": f"""<body><nav>{LINKS}</nav><article>{STORY}
+        <section><h2>Comments</h2>{f"<article><p>{OTHER}</p></article>" * 2}</section></article>""",
+    "teasers as articles": f"""<body><nav>{LINKS}</nav><article>{STORY}</article>
+        <div>{f"<article><h3><a href=/e>{TITLE}</a></h3><p>{OTHER}</p></article>" * 3}</div>""",
     "bare": STORY,
 }
 
@@ -63,9 +74,10 @@ def labeller(spark, sample):
         ('<div style="display: none"><p>unseen</div>seen<script>never closed', ["seen"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", [*"abcde"]),
         ("\ufeff<p>&#" + "9" * 5000 + ";<p>cut <a href=", ["\ufffd", "cut"]),
+        ('<p>a <span class="ad">buy</span>b <a class="sponsored" href=/>c</a>', ["a b c"]),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_blocks(page, expected):
     assert [block.text for block in leaf_blocks(page)] == expected

@@ -74,7 +74,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def binary_array(data: np.ndarray, offsets: np.ndarray | list[int]) -> pa.Array:
     """The inverse of ``flat_bytes``."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
@@ -112,3 +112,26 @@ class Words(NamedTuple):
     def values(self) -> pa.Array:
         """The words themselves."""
         return binary_array(self.data[self.in_word], offsets_of(self.ends - self.starts))
+
+
+def stretches(texts: pa.Array, max_bytes: int, overlap: int = 0) -> Iterator[tuple[int, pa.Array]]:
+    """The texts of one of the ``small_batches``, a long one in several stretches of bounded size.
+
+    Each comes with the number of its first word. It begins with the last ``overlap`` words of the
+    stretch before and has at least one more, so every run of ``overlap + 1`` words lies in exactly
+    one stretch. Without an overlap, the stretches add up to the text byte for byte.
+    """
+    if len(texts) != 1:
+        yield 0, texts
+        return
+    rest, first_word, size = flat_bytes(texts)[0], 0, max_bytes
+    while size < len(rest):
+        starts = Words.of(binary_array(rest, [0, size])).starts
+        # The last word may go on beyond these bytes, and is left to the next stretch.
+        n_passed = len(starts) - 1 - overlap
+        if n_passed > 0:
+            yield first_word, binary_array(rest, [0, starts[-1]])
+            rest, first_word, size = rest[starts[n_passed] :], first_word + n_passed, max_bytes
+        else:
+            size *= 2
+    yield first_word, binary_array(rest, [0, len(rest)])

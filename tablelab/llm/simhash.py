@@ -31,6 +31,7 @@ from tablelab.llm.arrays import (
     ranges,
     run_offsets,
     small_batches,
+    stretches,
 )
 from tablelab.llm.components import DisjointSets, connected_components
 from tablelab.llm.corpus import limit_arrow_batches, one_row_per_id, text_or_empty, uniform_draw
@@ -103,7 +104,14 @@ def drop_near_duplicates(
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
-    words = Words.of(pc.ascii_lower(texts))
+    parts = stretches(pc.ascii_lower(texts), _BATCH_BYTES, overlap=shingle_words - 1)
+    majority = sum(_margins(part, shingle_words) for _, part in parts) > 0
+    return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
+
+
+def _margins(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """Per text and bit: how many more of the shingles' hashes have it than lack it."""
+    words = Words.of(texts)
     listed = pa.ListArray.from_arrays([0, len(words.starts)], words.values())
     spaced = pc.binary_join(listed, b" ")[0].as_py()
     word_starts = offsets_of(words.ends - words.starts + 1)
@@ -121,8 +129,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
         hashes = np.array([xxh64_intdigest(spaced[a:b], HASH_SEED) for a, b in spans], "<u8")
         runs = run_offsets(text[some])
         votes[text[some][runs[:-1]]] += _bit_counts(hashes, runs)
-    majority = 2 * votes > n_shingles[:, None]
-    return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
+    return 2 * votes - n_shingles[:, None]
 
 
 def _bit_counts(hashes: np.ndarray, runs: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 from tablelab.llm import jobs, simhash
 from tablelab.llm.components import connected_components
 from tablelab.llm.vp_tree import VantageTree, bit_fields
-from tests.llm.corpora import ODD_TEXTS, words
+from tests.llm.corpora import ODD_TEXTS, prose, words
 from tests.support import assert_same_rows
 
 
@@ -91,3 +91,10 @@ def test_odd_rows(odd):
     assert kept.dtypes == odd.dtypes
     leaders = set(components_of(prints).values())
     assert_same_rows(kept.select("doc_id", "text").fillna(""), [(k, ODD_TEXTS[k]) for k in leaders])
+
+
+def test_a_text_read_in_stretches_keeps_its_fingerprint(monkeypatch, texts):
+    monkeypatch.setattr(simhash, "_BATCH_BYTES", 16)
+    values = [prose(n_words, n_words).title() + " " * n_words for n_words in range(40)]
+    found = {key: value % 2**64 for key, value in simhash.fingerprints(texts(values)).collect()}
+    assert found == dict(enumerate(map(fingerprint_of, values)))

@@ -8,6 +8,7 @@ longest intervals that they cover. Windows are judged on the input, not on what
 A batch of texts sends each different window once, and a bucket is read in portions. So a passage
 may occur any number of times. The number of buckets grows with the corpus, and a second hash picks
 the bucket. That keeps the chance of taking a window for another near 1 in 10**13 at any size.
+A text longer than a batch is hashed and cut stretch by stretch.
 
 A NULL text is empty. Rows without an id are left out, and rows that share an id are one document
 (``one_row_per_id``).
@@ -36,6 +37,7 @@ from tablelab.llm.arrays import (
     ranges,
     run_offsets,
     small_batches,
+    stretches,
 )
 from tablelab.llm.corpus import limit_arrow_batches, one_row_per_id, text_or_empty, total_bytes
 from tablelab.llm.outputs import bundles
@@ -45,12 +47,15 @@ from tablelab.operators.lookup import look_up
 BATCH_BYTES = 4 * 2**20
 _BUCKET_BYTES = 4 * 2**20
 
-_RUNS = "doc_id long, starts array<long>, counts array<long>"
+_RUNS = "doc_id long, starts array<long>, ends array<long>"
 _RESULT = (
     "doc_id long, n_words long, n_removed long, removed array<struct<start long, end long>>,"
     " text string"
 )
 
+# Intervals of words: the text that each belongs to, its start, and its end.
+_Intervals = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_removed``, ``removed`` and the ``text`` left.
@@ -87,13 +92,17 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
 
 def _scatter(batch: pa.RecordBatch, length: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
     """Packets of the batch's different windows, and of those that already repeat inside it."""
-    words = Words.of(batch["text"])
-    first, (key, route) = rolling_hashes(words, length)
-    text = owners(words.offsets)[first]
-    windows = Windows(batch["doc_id"].to_numpy()[text], first - words.offsets[text], key)
-    leading, repeated = _settle(windows)
-    yield pack(windows.take(leading), bucket_of(route[leading], n_buckets), with_keys=True)
-    yield _for_their_documents(windows.take(repeated), n_buckets)
+    for first_word, part in stretches(batch["text"], BATCH_BYTES, overlap=length - 1):
+        words = Words.of(part)
+        first, (key, route) = rolling_hashes(words, length)
+        text = owners(words.offsets)[first]
+        position = first_word + first - words.offsets[text]
+        windows = Windows(batch["doc_id"].to_numpy()[text], position, key)
+        repeated = _are_repeated(windows)
+        original = np.flatnonzero(~repeated)
+        leading = original[~pd.Index(key[original]).duplicated()]
+        yield pack(windows.take(leading), bucket_of(route[leading], n_buckets), with_keys=True)
+        yield _for_their_documents(windows.take(repeated), n_buckets)
 
 
 def _compare(packets: Iterable[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
@@ -105,88 +114,105 @@ def _compare(packets: Iterable[pa.RecordBatch], n_buckets: int) -> Iterator[pa.R
             yield batch.filter(settled)
             leaders.append(unpack(batch.filter(pc.invert(settled))))
         windows = Windows.joined(leaders)
-        leading, repeated = _settle(windows)
-        by_id = repeated[np.argsort(windows.doc_id[repeated])]
-        yield _for_their_documents(windows.take(by_id), n_buckets)
-        leaders = [windows.take(leading)]
+        repeated = _are_repeated(windows)
+        repeats, leaders = windows.take(repeated), [windows.take(~repeated)]
+        yield _for_their_documents(repeats.take(np.argsort(repeats.doc_id)), n_buckets)
 
 
-def _settle(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-    """Of each hash, one window of the smallest document; and all windows of the other documents."""
+def _are_repeated(windows: Windows) -> np.ndarray:
+    """Which windows share their hash with one of a document with a smaller id."""
     group, distinct = pd.factorize(windows.key)
     smallest = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(smallest, group, windows.doc_id)
-    repeated = windows.doc_id > smallest[group]
-    original = np.flatnonzero(~repeated)
-    leading = np.full(len(distinct), len(group))
-    np.minimum.at(leading, group[original], original)
-    return leading, np.flatnonzero(repeated)
+    return windows.doc_id > smallest[group]
 
 
 def _for_their_documents(repeats: Windows, n_buckets: int) -> pa.RecordBatch:
     return pack(repeats, bucket_of(repeats.doc_id, n_buckets), with_keys=False)
 
 
-def _runs_by_document(packets: pa.Table) -> pa.Table:
-    repeats = Windows.joined(map(unpack, packets.to_batches()))
-    doc_id, position, _ = repeats.take(np.lexsort([repeats.position, repeats.doc_id]))
-    doc_id, starts, ends = _merge(doc_id, position, 1)
+def _runs_by_document(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document of a bucket, the runs of words at which a repeated window starts."""
+    repeats = map(unpack, packets)
+    doc_id, starts, ends = _union(_union([(ids, at, at + 1)]) for ids, at, _ in repeats)
     lists = run_offsets(doc_id)
-    return pa.table(
+    yield pa.record_batch(
         {
             "doc_id": doc_id[lists[:-1]],
             "starts": pa.ListArray.from_arrays(lists, starts),
-            "counts": pa.ListArray.from_arrays(lists, ends - starts),
+            "ends": pa.ListArray.from_arrays(lists, ends),
         }
     )
 
 
-def _merge(
-    owner: np.ndarray, starts: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, start and end of the longest intervals covered by sorted stretches of one length."""
-    apart = (owner != np.roll(owner, 1)) | (starts > np.roll(starts, 1) + length)
+def _union(parts: Iterable[_Intervals]) -> _Intervals:
+    """The longest intervals that the given ones cover, in order. None may lie inside another."""
+    owner, starts, ends = map(np.concatenate, zip(*parts))
+    order = np.lexsort([starts, owner])
+    owner, starts, ends = owner[order], starts[order], ends[order]
+    apart = (owner != np.roll(owner, 1)) | (starts > np.roll(ends, 1))
     runs = run_offsets(apart.cumsum())
-    return owner[runs[:-1]], starts[runs[:-1]], starts[runs[1:] - 1] + length
+    return owner[runs[:-1]], starts[runs[:-1]], ends[runs[1:] - 1]
+
+
+def _within(intervals: _Intervals, words: Words, first_word: int) -> _Intervals:
+    """What falls into a stretch of the texts, counted through the stretch's own ``words``."""
+    text, *limits = intervals
+    starts, ends = np.clip(np.array(limits) - first_word, 0, np.diff(words.offsets)[text])
+    inside, before = starts < ends, words.offsets[text]
+    return text[inside], (before + starts)[inside], (before + ends)[inside]
 
 
-def _repeated_windows(batch: pa.RecordBatch, words: Words, length: int) -> np.ndarray:
-    """The first words of the repeated windows, counted through the batch.
+def _covered(batch: pa.RecordBatch, length: int) -> Iterator[_Intervals]:
+    """The words that repeated windows cover, stretch by stretch.
 
-    Of a window that a document has several times, only one may have been sent to its bucket. The
+    Of a window that a stretch has several times, only one may have been sent to its bucket. The
     others share its fate.
     """
     owner = pc.list_parent_indices(batch["starts"]).to_numpy()
-    starts, counts = (batch[name].flatten().to_numpy() for name in ("starts", "counts"))
-    reported = ranges(words.offsets[owner] + starts, counts)
-    if not len(reported):
-        return reported
-    first, (key, _) = rolling_hashes(words, length)
-    in_text = np.zeros(len(words.starts), np.uint64)
-    in_text[first] = key + owners(words.offsets)[first].astype(np.uint64)
-    return first[pd.Index(in_text[first]).isin(in_text[reported])]
+    runs = owner, *(batch[name].flatten().to_numpy() for name in ("starts", "ends"))
+    if not len(owner):
+        yield runs
+        return
+    for first_word, part in stretches(batch["text"], BATCH_BYTES, overlap=length - 1):
+        words = Words.of(part)
+        first, (key, _) = rolling_hashes(words, length)
+        text = owners(words.offsets)[first]
+        _, starts, ends = _within(runs, words, first_word)
+        reported = np.zeros(len(words.starts), bool)
+        reported[ranges(starts, ends - starts)] = True
+        in_text = key + text.astype(np.uint64)
+        repeated = pd.Index(in_text).isin(in_text[reported[first]])
+        position = (first_word + first - words.offsets[text])[repeated]
+        yield _union([(text[repeated], position, position + length)])
 
 
 def _cut(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    words, (data, bounds) = Words.of(batch["text"]), flat_bytes(batch["text"])
-    repeated = _repeated_windows(batch, words, length)
-    text, starts, ends = _merge(owners(words.offsets)[repeated], repeated, length)
+    removed = text, starts, ends = _union(_covered(batch, length))
+    n_words, kept = 0, []
+    for first_word, part in stretches(batch["text"], BATCH_BYTES):
+        words = Words.of(part)
+        n_words += np.diff(words.offsets)
+        kept.append(_without(part, words, _within(removed, words, first_word)))
     lists = np.searchsorted(text, np.arange(len(batch) + 1))
-    intervals = [starts - words.offsets[text], ends - words.offsets[text]]
-
-    next_word = np.append(words.starts, len(data))[ends]
-    gaps = np.column_stack([words.starts[starts], np.minimum(next_word, bounds[text + 1])])
-    stretches = np.diff(gaps.ravel(), prepend=0, append=len(data))
-    kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-    kept_bounds = bounds - offsets_of(stretches[1::2])[lists]
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
-            "n_words": np.diff(words.offsets),
+            "n_words": n_words,
             "n_removed": np.diff(offsets_of(ends - starts)[lists]),
             "removed": pa.ListArray.from_arrays(
-                lists, pa.StructArray.from_arrays(intervals, ["start", "end"])
+                lists, pa.StructArray.from_arrays([starts, ends], ["start", "end"])
             ),
-            "text": binary_array(kept, kept_bounds).view(pa.string()),
+            "text": pc.binary_join_element_wise(*kept, b"").view(pa.string()),
         }
     )
+
+
+def _without(texts: pa.Array, words: Words, intervals: _Intervals) -> pa.Array:
+    (data, bounds), (text, starts, ends) = flat_bytes(texts), intervals
+    next_word = np.append(words.starts, len(data))[ends]
+    gaps = np.column_stack([words.starts[starts], np.minimum(next_word, bounds[text + 1])])
+    sizes = np.diff(gaps.ravel(), prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)]
+    n_gaps_before = np.searchsorted(text, np.arange(len(bounds)))
+    return binary_array(kept, bounds - offsets_of(sizes[1::2])[n_gaps_before])

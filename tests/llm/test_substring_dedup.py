@@ -51,6 +51,21 @@ def test_removal_equals_brute_force_in_small_portions(
     assert found == list(removal_by_brute_force(texts, length))
 
 
+@pytest.mark.parametrize("length", [1, 5])
+def test_long_texts_are_cut_alike_whole_and_in_stretches(monkeypatch, spark, texts, length):
+    draw = random.Random(length)
+    signs, weights = ["a ", "b\n\n", "é ", "c" * 90, " " * 90], [30, 10, 10, 1, 1]
+    values = ["".join(draw.choices(signs, weights, k=draw.randint(0, 300))) for _ in range(30)]
+    # The smallest ids come last, so that a bucket has to revise what it took for originals.
+    docs = texts(values).coalesce(1).sortWithinPartitions("doc_id", ascending=False)
+    whole = sorted(remove_repeated_passages(docs, length).collect())
+    monkeypatch.setattr(substring_dedup, "BATCH_BYTES", 40)
+    monkeypatch.setattr(substring_dedup, "_BUCKET_BYTES", 500)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 8):
+        assert sorted(remove_repeated_passages(docs, length).collect()) == whole
+    assert removal(docs, length) == list(removal_by_brute_force(dict(enumerate(values)), length))
+
+
 def test_white_space_outside_the_intervals_stays(texts):
     docs = texts(["a b c a b c", " x\n\na  b\tc y\nz a b c\n", "b c y"])
     found = remove_repeated_passages(docs, 3).orderBy("doc_id").collect()

@@ -10,7 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tablelab.llm.arrays import binary_array, byte_class, flat_bytes, in_class, offsets_of, ranges
+from tablelab.llm.arrays import (
+    binary_array,
+    byte_class,
+    flat_bytes,
+    in_class,
+    offsets_of,
+    portions,
+    ranges,
+)
 
 _LETTER = byte_class(string.ascii_letters.encode())
 _ASCII_NON_LETTER = byte_class(set(range(128)) - set(string.ascii_letters.encode()))
@@ -25,6 +33,7 @@ _UNPRINTABLE = ~np.isin(np.arange(256), list(map(ord, pre_tokenizers.ByteLevel.a
 _SIGN_OF_BYTE = np.where(_UNPRINTABLE, 255 + _UNPRINTABLE.cumsum(), np.arange(256)).astype("<u2")
 
 _MAX_REMEMBERED_BYTES = 32 * 2**20
+_BYTES_AT_ONCE = 4 * 2**20
 
 
 class Encoder:
@@ -53,12 +62,14 @@ class Encoder:
             return ids, offsets_of(list(map(len, encoded)))
         data, bounds = flat_bytes(texts)
         edges = _piece_edges(data, bounds)
-        pieces = binary_array(data, edges).dictionary_encode()
-        entries, order = self._entries(pieces.dictionary), pieces.indices.to_numpy()
-        starts = self._offsets[entries]
-        lengths = (self._offsets[entries + 1] - starts)[order]
-        ids = self._ids[ranges(starts[order], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(edges, bounds)]
+        ids, lengths = [np.zeros(0, np.int32)], np.zeros(len(edges) - 1, np.int32)
+        for first, stop in portions(edges, _BYTES_AT_ONCE):
+            pieces = binary_array(data, edges[first : stop + 1]).dictionary_encode()
+            entries, order = self._entries(pieces.dictionary), pieces.indices.to_numpy()
+            starts = self._offsets[entries]
+            lengths[first:stop] = (self._offsets[entries + 1] - starts)[order]
+            ids.append(self._ids[ranges(starts[order], lengths[first:stop])])
+        return np.concatenate(ids), offsets_of(lengths)[np.searchsorted(edges, bounds)]
 
     def _entries(self, pieces: pa.Array) -> np.ndarray:
         """The places of distinct pieces among the remembered ones, which the new ones join."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tablelab.llm import jobs, range_coder
+from tablelab.llm import jobs, range_coder, tokenizing
 from tablelab.llm.token_blocks import Block, pack_block, unpack_blocks
 from tablelab.llm.token_files import read_token_files, write_token_files
 from tablelab.llm.tokenizing import Encoder
@@ -35,7 +35,8 @@ def stream_of(rows):
 
 
 @pytest.mark.parametrize("name", [jobs.TOKENIZER, "word_bpe_49k.json"])
-def test_remembered_pieces_give_the_ids_of_whole_texts(name):
+def test_remembered_pieces_give_the_ids_of_whole_texts(monkeypatch, name):
+    monkeypatch.setattr(tokenizing, "_BYTES_AT_ONCE", 5000)
     draw = random.Random(2)
     signs = [*"ab Z'  \n\t.,1é日😀\x00\x1c\x85\xa0\u1680\u2003\u3000", "'s", "'ll", "<|endoftext|>"]
     encoder = Encoder(Path(tokenizer_file(name)).read_text())

@@ -28,13 +28,23 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tablelab.frames import aggregate
-from tablelab.llm.arrays import Words, byte_class, flat_bytes, offsets_of, owners, portions, ranges
+from tablelab.llm.arrays import (
+    Words,
+    byte_class,
+    flat_bytes,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    stretches,
+)
 from tablelab.llm.bm25 import Collection, ItemIndex
 from tablelab.llm.corpus import NOT_SPACE, limit_arrow_batches, text_or_empty
 from tablelab.sources.tables import store
 
 _WORD_BYTES = byte_class([*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
 _BATCH_BYTES = 2**20
+_WORDS_AT_ONCE = 2**19
 _STRIDE_GROWTH = 4
 
 
@@ -137,15 +147,23 @@ class _Detector:
 
     def _retrieve(self, texts: pa.Array) -> Iterator[tuple[int, int, list[int], int, float]]:
         """Each passage and item above the threshold, as text, first word, terms, item and score."""
-        words = _words(texts)
-        terms = pc.index_in(words.values(), self._vocabulary).fill_null(-1).to_numpy()
+        terms, offsets = self._terms_of(texts)
         for stride, members, index in self._indexes:
-            text, starts, stops = _passages(words.offsets, stride)
-            queries = _distinct_terms(terms, starts, stops, len(self._vocabulary))
-            for passage, member, score in index.search(*queries):
-                first_word = int(starts[passage] - words.offsets[text[passage]])
-                content = terms[starts[passage] : stops[passage]].tolist()
-                yield text[passage], first_word, content, members[member], score
+            for text, starts, stops in _passages(offsets, stride):
+                queries = _distinct_terms(terms, starts, stops, len(self._vocabulary))
+                for passage, member, score in index.search(*queries):
+                    first_word = int(starts[passage] - offsets[text[passage]])
+                    content = terms[starts[passage] : stops[passage]].tolist()
+                    yield text[passage], first_word, content, members[member], score
+
+    def _terms_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The term of every word, -1 for one that no item has, and the texts' offsets in them."""
+        terms, offsets = [], 0
+        for _, part in stretches(texts, _BATCH_BYTES):
+            words = _words(part.cast(pa.string()))
+            terms.append(pc.index_in(words.values(), self._vocabulary).fill_null(-1).to_numpy())
+            offsets += words.offsets
+        return np.concatenate(terms), offsets
 
     def _verify(self, passage: list[int], item: int) -> tuple[float | None, float | None] | None:
         """The overlaps of the item's question and answer, if they make it a leak."""
@@ -225,19 +243,21 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(spaced, _WORD_BYTES)
 
 
-def _passages(offsets: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, start and stop of passages of two strides that cover the texts' words."""
+def _passages(offsets: np.ndarray, stride: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text, start and stop of the passages of two strides that cover the words, some at a time."""
     counts = np.maximum(-(-np.diff(offsets) // stride) - 1, 1)
     text = owners(offsets_of(counts))
     starts = offsets[text] + stride * ranges(np.zeros_like(counts), counts)
-    return text, starts, np.minimum(starts + 2 * stride, offsets[text + 1])
+    stops = np.minimum(starts + 2 * stride, offsets[text + 1])
+    for first, stop in portions(offsets_of(stops - starts), _WORDS_AT_ONCE):
+        yield text[first:stop], starts[first:stop], stops[first:stop]
 
 
 def _distinct_terms(
     terms: np.ndarray, starts: np.ndarray, stops: np.ndarray, n_terms: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The known terms of each passage, once each and end to end, and the passages' offsets."""
-    known = np.flatnonzero(terms >= 0)
+    known = starts[0] + np.flatnonzero(terms[starts[0] : stops[-1]] >= 0)
     first = np.searchsorted(known, starts)
     n_known = np.searchsorted(known, stops) - first
     pairs = owners(offsets_of(n_known)) * n_terms + terms[known][ranges(first, n_known)]

@@ -122,3 +122,14 @@ def test_odd_rows(table, odd):
     assert_same_rows(kept.select("doc_id"), [row[:1] for row in ODD_DOCUMENTS if row[0] != 4])
     for wordless in (items.where("item_id < 3"), items.where("false")):
         assert_same_rows(find_leaks(odd, wordless), [(row[0], []) for row in ODD_DOCUMENTS])
+
+
+def test_a_text_read_in_stretches_has_the_same_leaks(monkeypatch, table, texts):
+    question, answer = prose(1, 20), prose(2, 10)
+    items = table("item_id long, question string, answer string", [(1, question, answer)])
+    docs = texts([f"{prose(n, n)} {question} {answer} {prose(3, 200)}" for n in range(4, 400, 37)])
+    whole = sorted(find_leaks(docs, items).collect())
+    assert all(len(row.leaks) == 1 for row in whole)
+    monkeypatch.setattr("tablelab.llm.decontamination._BATCH_BYTES", 50)
+    monkeypatch.setattr("tablelab.llm.decontamination._WORDS_AT_ONCE", 300)
+    assert sorted(find_leaks(docs, items).collect()) == whole

@@ -71,7 +71,8 @@ class PracticePages:
                 top, bottom = [(self._phrase("header"), False)], [(self._imprint(), False)]
             page = _table([[top], middle, [bottom]])
         else:
-            page = top + self._framed([piece for cell in middle for piece in cell], article) + bottom
+            in_a_row = [piece for cell in middle for piece in cell]
+            page = top + self._framed(in_a_row, article) + bottom
         in_form = self._candour == 1 and self._chance(0.05)
         return [("<body>" * self._chance(0.85) + "<form>" * in_form, False), *page]
 

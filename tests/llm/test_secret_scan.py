@@ -32,7 +32,7 @@ def shapes_by_definition(text):
         ("[0-9a-f]+", 0, 24),
     ]
     return sorted(
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, (pattern, group, shortest) in enumerate(rules)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -91,7 +91,7 @@ def test_a_long_value_needs_few_bytes_per_character():
     [
         ("é pwd: Summer2024!", [("weak", "Summer2024!")]),
         ('passphrase = "x7#Lq 9vB$2m"', [("strong", "x7#Lq 9vB$2m")]),
-        ("token=qwerty123", [("assign", "qwerty123"), ("weak", "qwerty123")]),
+        ("token=qwerty123", [("assign", "token=qwerty123"), ("weak", "qwerty123")]),
         ("db://admin:letmein@example.com/", [("weak", "letmein")]),
         ("run --password 1qaz2wsx now", [("weak", "1qaz2wsx")]),
         ("My password is dragon.", [("weak", "dragon")]),
@@ -104,6 +104,13 @@ def test_credential_contexts(text, expected):
     assert [(secret.kind, text[secret.start : secret.end]) for secret in found] == expected
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_counts_for_length():
+    text = f"😀 password = short Token = '{'ab12' * 6}'"
+    found = find_secrets(text, Guesser(), strong_bits=40)
+    shapes = [secret[:3] for secret in found if secret.kind in SHAPE_KINDS]
+    assert shapes == [("assign", 19, 52), ("hex", 28, 52)]
+
+
 def test_a_dictionary_makes_its_words_cheap(texts):
     docs = texts(["pwd=zorblatquenthir"])
     assert scan_secrets(docs).first().secrets[0].kind == "strong"

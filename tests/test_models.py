@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import RFormula
 from pyspark.ml.regression import LinearRegression
 
@@ -16,7 +17,7 @@ from tablelab.models.least_squares import (
 )
 from tablelab.models.linear import LinearModel
 from tablelab.models.logistic import Cases
-from tablelab.models.network import NetworkSettings, fit_network
+from tablelab.models.network import NetworkSettings, fit_network, held_out_scores
 from tablelab.models.scaling import Scaler
 from tests.support import (
     assert_same_rows,
@@ -168,6 +169,35 @@ def test_the_network_learns_what_no_line_can(df):
     assert pair_auc(scores.flag, scores.probability) > 0.95
 
 
+def test_merged_cases_train_the_network_as_mllib_trains_it_on_the_rows(df):
+    coarse = df.selectExpr("shade", "string(x > 0) AS side", "int(x + z / 5 > 10) AS flag")
+    settings = NetworkSettings(hidden=(5, 4), iterations=6)
+    network = fit_network(coarse, "flag ~ shade + side", settings)
+    plain = MultilayerPerceptronClassifier(
+        labelCol="flag", layers=[3, 5, 4, 2], maxIter=6, seed=settings.seed, blockSize=400
+    ).fit(network.design.vectorize(coarse).coalesce(1))
+    assert network.model.weights.toArray() == pytest.approx(plain.weights.toArray(), abs=1e-3)
+
+
+def test_the_networks_of_all_folds_share_their_passes_but_not_their_rows(spark, df):
+    ring = df.selectExpr("x", "int(z * 100) % 6 + 1 AS fold", "int(abs(x) > 0.7) AS flag")
+    context = spark.sparkContext
+
+    def run(iterations):
+        context.setLocalProperty("spark.jobGroup.id", group := f"network-{iterations}")
+        try:
+            scores = held_out_scores(ring, "flag ~ x", 6, NetworkSettings(iterations=iterations))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return scores, len(context.statusTracker().getJobIdsForGroup(group))
+
+    (scores, few), (_, many) = run(2), run(22)
+    assert many - few < 3 * 20
+    alone = fit_network(ring.where("fold != 2"), "flag ~ x", NetworkSettings(iterations=2))
+    expected = alone.score(ring.where("fold = 2")).collect()
+    assert_same_rows(scores.where("fold = 2"), expected, tolerance=1e-5)
+
+
 def test_any_number_of_levels_is_encoded_though_not_fitted(spark):
     rows = spark.range(5000).selectExpr("id", "format_string('%04d', id) AS level")
     design = unscaled_design(rows, ["id", "level"])

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tablelab.models import term_matrix
+from tablelab.models import term_blocks, term_matrix, topic_steps
 from tablelab.models.term_matrix import TermMatrix
 from tablelab.models.text_classifier import TextClassifier
 from tablelab.models.topics import TopicModel, compare_topic_counts
@@ -113,6 +113,29 @@ def test_a_stored_model_describes_each_document_by_itself(spark, documents, rows
     assert_same_rows(described, [row for row in together if row.key == 7], tolerance=1e-12)
 
 
+def test_stacked_documents_settle_as_each_would_by_itself(monkeypatch):
+    monkeypatch.setattr(term_blocks, "_STACK_CELLS", 500)
+    draw = np.random.default_rng(3)
+    sizes = np.append(draw.integers(0, 30, 200), 900)
+    entries = draw.integers(0, 50, sizes.sum()), draw.integers(1, 4, sizes.sum())
+    bags = term_blocks.Bags(np.append(0, sizes.cumsum()), *entries)
+    weights = draw.uniform(0.7, 1.3, (4, 50))
+
+    def by_itself(own):
+        counts = np.ones(4)
+        for _ in range(100 if len(own) else 0):
+            joint = topic_steps._exp_digamma(counts)[:, None] * weights[:, bags.terms[own]]
+            parts = joint / joint.sum(axis=0) @ bags.counts[own]
+            before, counts = counts, topic_steps.DOCUMENT_PRIOR + parts
+            if np.abs(counts - before).mean() < 0.01:
+                break
+        return counts
+
+    expected = [by_itself(own) for own in np.split(np.arange(sizes.sum()), bags.offsets[1:-1])]
+    found = topic_steps._topic_counts(bags, bags.stacks(), weights)
+    assert found.T == pytest.approx(np.array(expected))
+
+
 def test_the_planted_number_of_topics_is_chosen(documents):
     training, held_out = (TermMatrix.of(documents.where(f"key {s} 180")) for s in ("<", ">="))
     compared = compare_topic_counts(training, held_out, [2, 3, 6]).collect()

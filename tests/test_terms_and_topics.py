@@ -102,6 +102,16 @@ def test_topics_recover_planted_themes_however_the_documents_are_blocked(
     assert np.stack(first.weights) == pytest.approx(np.stack(second.weights))
 
 
+def test_blocks_fill_the_partitions_evenly_though_one_task_made_most(monkeypatch, spark):
+    monkeypatch.setattr(term_matrix, "BLOCK_BYTES", 1)
+    lopsided = spark.range(0, 1, 1, 1).union(spark.range(1, 12, 1, 1))
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
+        matrix = TermMatrix.of(lopsided.selectExpr("id", "array(string(id)) AS tokens"))
+    assert matrix.rows.rdd.glom().map(len).collect() == [3, 3, 3, 3]
+    listed = dict(matrix.listings.select("_block", "term").collect())
+    assert listed == dict(matrix.rows.selectExpr("_block", "string(id)").collect())
+
+
 def test_a_stored_model_describes_each_document_by_itself(spark, documents, rows, tmp_path):
     model = TopicModel.fit(TermMatrix.of(documents), 3, iterations=2)
     model.save(str(tmp_path / "model"))

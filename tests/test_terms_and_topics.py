@@ -1,7 +1,9 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablelab.models import term_blocks, term_matrix, topic_steps
@@ -146,6 +148,26 @@ def test_stacked_documents_settle_as_each_would_by_itself(monkeypatch):
     assert found.T == pytest.approx(np.array(expected))
 
 
+def test_a_block_needs_less_memory_than_one_number_per_entry_and_topic():
+    n_entries, n_terms, n_topics = 1_000_000, 50, 12
+    offsets, places = np.arange(0, n_entries + 1, n_terms), np.arange(n_entries) % n_terms
+    columns = {"_places": places, "_counts": np.ones_like(places)}
+    block = pa.table({name: pa.ListArray.from_arrays(offsets, v) for name, v in columns.items()})
+    listing = pa.table(
+        {
+            "_place": [*range(n_terms), None],
+            "term": [*map(str, range(n_terms)), None],
+            "mass": [[1.0] * n_topics] * (n_terms + 1),
+        }
+    )
+    tracemalloc.start()
+    counted = topic_steps.expected_counts([n_topics], block, listing)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(counted["mass"][-1].as_py()) == pytest.approx(n_entries)
+    assert peak < 8 * n_entries * n_topics
+
+
 def test_the_planted_number_of_topics_is_chosen(documents):
     training, held_out = (TermMatrix.of(documents.where(f"key {s} 180")) for s in ("<", ">="))
     compared = compare_topic_counts(training, held_out, [2, 3, 6]).collect()

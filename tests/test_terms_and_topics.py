@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablelab.models import term_blocks, term_matrix, topic_steps
+from tablelab.models import term_blocks, term_matrix, topic_steps, topics
 from tablelab.models.term_matrix import TermMatrix
 from tablelab.models.text_classifier import TextClassifier
 from tablelab.models.topics import TopicModel, compare_topic_counts
@@ -114,6 +114,28 @@ def test_blocks_fill_the_partitions_evenly_though_one_task_made_most(monkeypatch
     assert listed == dict(matrix.rows.selectExpr("_block", "string(id)").collect())
 
 
+def test_an_iteration_stores_a_row_per_block_and_not_per_term(monkeypatch, documents):
+    matrix, stored, materialize = TermMatrix.of(documents), [], topics.materialize
+
+    def watched(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(topics, "materialize", watched)
+    TopicModel.fit(matrix, 3, iterations=2)
+    n_blocks = matrix.rows.select("_block").distinct().count()
+    assert [counts.count() for counts in stored[1:-1]] == [n_blocks, n_blocks]
+
+
+def test_topics_do_not_depend_on_the_number_of_buckets(monkeypatch, documents):
+    matrix = TermMatrix.of(documents)
+    in_one = betas(TopicModel.fit(matrix, 3, iterations=3))
+    monkeypatch.setattr(topics, "_MOST_BUCKET_BYTES", 1000)
+    in_many = TopicModel.fit(matrix, 3, iterations=3)
+    assert in_many.terms.rdd.getNumPartitions() > 4
+    assert betas(in_many).to_numpy() == pytest.approx(in_one.to_numpy(), rel=1e-12)
+
+
 def test_a_stored_model_describes_each_document_by_itself(spark, documents, rows, tmp_path):
     model = TopicModel.fit(TermMatrix.of(documents), 3, iterations=2)
     model.save(str(tmp_path / "model"))

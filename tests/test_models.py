@@ -129,6 +129,37 @@ def test_an_extreme_value_does_not_stop_the_logistic_fit_early(spark, rows, flag
     assert model.estimates == pytest.approx(estimates.tolist(), rel=1e-5)
 
 
+def test_the_logistic_models_of_all_folds_share_their_passes(spark, df):
+    folded = df.selectExpr("x", "shade", "flag", "int(z * 100) % 8 + 1 AS fold")
+    cases, context = Cases.of(folded, "flag ~ x + shade", "fold"), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "logistic-folds")
+    try:
+        models = cases.fit_without_each(8)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [model.unique for model in models] == [True] * 8
+    assert len(context.statusTracker().getJobIdsForGroup("logistic-folds")) < 10
+
+
+@pytest.mark.parametrize("predictors", ["x + shade + z + size", "x + twin", "level"])
+def test_each_fold_gets_the_logistic_model_that_it_would_get_alone(df, predictors):
+    uneven = df.selectExpr(
+        "if(z < 41, NULL, x) AS x",
+        "if(fold = 2, z, 2 * x) AS twin",
+        "if(fold = 1 AND z > 52, 'own', shade) AS shade",
+        "if(z < 43, NULL, fold) AS fold",
+        *("z", "size", "flag", "'one' AS level"),
+    )
+    cases = Cases.of(uneven, f"flag ~ {predictors}", "fold")
+    scaled = ["x"] if "x" in predictors else []
+    for fold, model in enumerate(cases.fit_without_each(3, scaled), start=1):
+        alone = cases.without(fold).fit(scaled)
+        assert (model.design, model.n_fit) == (alone.design, alone.n_fit)
+        assert model.unique == alone.unique
+        assert model.estimates == pytest.approx(alone.estimates)
+        assert model.std_errors == pytest.approx(alone.std_errors)
+
+
 def test_separable_classes_are_reported_and_still_scored(df):
     separable = df.selectExpr("x", "1D AS constant", "int(x > 0) AS flag")
     model = Cases.of(separable, "flag ~ .").fit()

@@ -12,6 +12,7 @@ from tablelab.models.scaling import Scaler
 from tablelab.operators import contingency
 from tablelab.plans import common_sql, profile_files, profile_models, profile_reports
 from tablelab.plans.catalog import STATEMENTS
+from tablelab.profiles import study
 from tablelab.profiles.classifiers import PREDICTORS
 from tests.support import (
     JobResults,
@@ -23,6 +24,7 @@ from tests.support import (
     newton_logit,
     one_hot,
     pair_auc,
+    setting,
     svd_correspondence,
 )
 
@@ -291,5 +293,16 @@ def test_the_study_agrees_with_the_tables_it_writes(spark, sample, duck, tmp_pat
     assert overview.net_auc == pytest.approx(pair_auc(network.not_working, network.probability))
 
 
+def test_the_study_gathers_many_small_files_into_few(monkeypatch, spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for key in range(80):
+        (inbox / f"{key}.csv").write_text(f"profile_id,age\n{key},30\n")
+    monkeypatch.setattr(study, "study_profiles", lambda profiles, *_: profiles)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "8m"):
+        profiles = study.run_profile_study(spark, str(inbox), str(tmp_path / "study"))
+    assert sorted(row.profile_id for row in profiles.collect()) == list(range(80))
+    assert len(profiles.inputFiles()) <= 20
+
+
 def test_the_study_of_no_files_still_finishes(spark, empty):
     assert profile_files.profile_study_run(spark, empty).collect() == [(0, 0, None, 0, None, None)]

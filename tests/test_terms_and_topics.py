@@ -114,6 +114,23 @@ def test_blocks_fill_the_partitions_evenly_though_one_task_made_most(monkeypatch
     assert listed == dict(matrix.rows.selectExpr("_block", "string(id)").collect())
 
 
+def test_tokens_reach_python_as_one_value_per_document_and_stay_intact(monkeypatch, table):
+    into_blocks = term_matrix.into_blocks
+
+    def checked(n_partitions, block_bytes, batches):
+        handed = list(batches)
+        assert all(pa.types.is_binary(batch["tokens"].type) for batch in handed)
+        return into_blocks(n_partitions, block_bytes, handed)
+
+    monkeypatch.setattr(term_matrix, "into_blocks", checked)
+    odd = [["a b", "\0", "ÿ", "", "ÿ", "😀"], [""], [], None, ["", ""]]
+    matrix = TermMatrix.of(table("key int, tokens array<string>", enumerate(odd)).coalesce(1))
+    listed = dict(matrix.listings.select("_place", "term").collect())
+    for key, tokens in enumerate(odd):
+        bags = term_blocks.Bags.of_tokens(matrix.rows.where(f"key = {key}").toArrow())
+        assert dict(zip(map(listed.get, bags.terms), bags.counts)) == Counter(tokens)
+
+
 def test_an_iteration_stores_a_row_per_block_and_not_per_term(monkeypatch, documents):
     matrix, stored, materialize = TermMatrix.of(documents), [], topics.materialize
 
